@@ -48,19 +48,25 @@ def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
 
 
 def best_in_tile(queries: pa.Table, targets: pa.Table, score: Score) -> pa.Table:
-    """``(query, target, score, depth)`` for each query's best targets; earlier ones win ties."""
+    """``(query, target, score, depth)`` for each query's best targets; earlier ones win ties.
+
+    Queries may name a score ``at_least`` below which they want nothing.
+    """
     queries = queries.sort_by("depth")
     dims = np.unique(_flat(targets["dims"]))
     left, left_totals = _dense(queries, dims)
     right, right_totals = _dense(targets, dims)
     depths, sizes = queries["depth"].to_numpy(), targets["size"].to_numpy()
+    lowest = np.full(len(queries), -np.inf)
+    if "at_least" in queries.column_names:
+        lowest = queries["at_least"].fill_null(-np.inf).to_numpy()
 
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int))]
     step = max(1, _CELLS // max(1, len(right)))
     for start in range(0, len(left) if len(right) else 0, step):
         part = slice(start, start + step)
         scores = score(left[part] @ right.T, left_totals[part, None], right_totals[None, :])
-        rows, *rest = _select(scores, depths[part], sizes)
+        rows, *rest = _select(scores, depths[part], lowest[part], sizes)
         found.append((rows + start, *rest))
     rows, columns, scores, drawn = map(np.concatenate, zip(*found))
     query, target = _take(queries["query"], rows), _take(targets["target"], columns)
@@ -73,10 +79,12 @@ def _take(ids: pa.ChunkedArray, indices: np.ndarray) -> pa.ChunkedArray:
     return taken.cast(pa.list_(ids.type.value_type)) if pa.types.is_list(ids.type) else taken
 
 
-def _select(scores: np.ndarray, depths: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+def _select(
+    scores: np.ndarray, depths: np.ndarray, lowest: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The cells whose members can be among their row's best ``depth``, and how many can."""
     deepest = int(min(depths.max(), scores.shape[1]))
-    floor = np.partition(scores, -deepest, axis=1)[:, -deepest]
+    floor = np.maximum(lowest, np.partition(scores, -deepest, axis=1)[:, -deepest])
     # The margin keeps the cells that tie with the floor once they are rounded.
     rows, columns = np.nonzero(scores >= floor[:, None] - 2e-9)
     exact = scores[rows, columns]

@@ -114,12 +114,13 @@ class FactorModel(BiasModel):
         example = self.movies.select(F.size("factors")).first()
         training = replace(training, rank=example[0]) if example else training
         histories = matrix.of_users(changed.select("user_id").distinct())
-        users = self._fit_side(histories.join_movies(self.movies, "left"), "user_id", training)
+        rated = matrix.hot_users.gather(histories.join_movies(self.movies, "left"), "user_id")
+        users = self._fit_side(rated, "user_id", training)
+
         all_users = self.users.join(users, "user_id", "left_anti").unionByName(users)
-        touched = changed.select("movie_id").distinct()
-        audiences = matrix.with_ratings(matrix.join_movies(touched, "left_semi"))
-        movies = self._fit_side(audiences.join_users(all_users, "left"), "movie_id", training)
-        return FactorModel(self.mean, users, movies)
+        audiences = matrix.of_movies(changed.select("movie_id").distinct())
+        raters = matrix.hot_movies.gather(audiences.join_users(all_users, "left"), "movie_id")
+        return FactorModel(self.mean, users, self._fit_side(raters, "movie_id", training))
 
     def _fit_side(self, with_others: DataFrame, key: str, training: Training) -> DataFrame:
         """Ridge regression per ``key``: unknown 0 is its bias and the others are its factors."""

@@ -7,11 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmkin.functions.arrays import distance, sorted_structs, total
+from filmkin.functions.arrays import distance, total
 from filmkin.functions.kernels import RIGHT_HAND_SIDE
 from filmkin.functions.numeric import round9, safe_ratio
 from filmkin.models import ridge
 from filmkin.operators.matrix import RatingMatrix
+from filmkin.operators.ratings import PAIR
 from filmkin.workspace import materialize, materialize_with, task_count
 
 # How much of a genre's general popularity is discounted from the evidence for it.
@@ -26,9 +27,9 @@ def fit_genre_weights(matrix: RatingMatrix, catalog: DataFrame, penalty: float)
     if penalty <= 0:
         raise ValueError("penalty must be positive")
     partners = f"array_append(slice(genre_ids, place + 1, size(genre_ids)), {RIGHT_HAND_SIDE})"
+    rated = matrix.centered().join_movies(catalog.select("movie_id", "genre_ids"))
     equations = (
-        matrix.centered()
-        .join_movies(catalog.select("movie_id", "genre_ids"))
+        matrix.hot_users.gather(rated, "user_id")
         .selectExpr("user_id", "rating", "genre_ids", "posexplode(genre_ids) AS (place, i)")
         .selectExpr("user_id", "rating", "i", f"explode({partners}) AS j")
         .groupBy("user_id", "i", "j")
@@ -103,8 +104,9 @@ def guess_genres(
     fold = f"CAST(pmod(movie_id, {folds}) AS int)"
     per_user = Window.partitionBy("user_id", "fold")
     other_folds = f"explode(array_remove(sequence(0, {folds - 1}), {fold})) AS fold"
+    rated = matrix.join_movies(catalog.select("movie_id", "genre_ids"))
     tastes = materialize(
-        matrix.join_movies(catalog.select("movie_id", "genre_ids"))
+        matrix.hot_users.gather(rated, "user_id")
         .selectExpr("user_id", "movie_id", "explode(genre_ids) AS genre_id")
         .selectExpr("user_id", "genre_id", other_folds)
         .groupBy("user_id", "fold", "genre_id")
@@ -133,9 +135,10 @@ def guess_genres(
             "movie_id", f"{fold} AS fold", "size(genre_ids) > 0 AS labeled", "raters"
         )
     )
+    of_raters = matrix.join_users(tastes).selectExpr(*PAIR, f"tastes[{fold}] AS taste")
     evidence = (
-        matrix.join_users(tastes)
-        .selectExpr("movie_id", f"inline(tastes[{fold}])")
+        matrix.hot_movies.gather(of_raters, "movie_id")
+        .select("movie_id", F.inline("taste"))
         .groupBy("movie_id", "genre_id")
         .agg(F.sum("share").alias("shares"))
     )

@@ -49,7 +49,7 @@ def genre_weights(rated: DataFrame, owner: str) -> DataFrame:
 def user_genre_weights(matrix: RatingMatrix, catalog: DataFrame) -> DataFrame:
     """The :func:`genre_weights` of every user's whole history."""
     rated = matrix.join_movies(catalog.select("movie_id", "genre_ids"), "left")
-    return genre_weights(rated, "user_id")
+    return genre_weights(matrix.hot_users.gather(rated, "user_id"), "user_id")
 
 
 def visitor_genre_weights(typed_in: DataFrame, catalog: DataFrame) -> DataFrame:

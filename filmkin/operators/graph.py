@@ -124,19 +124,19 @@ def closest_by_walk(
     is_hit = F.col("movie_id").isin(*matrix.hot_movies.hubs)
     ordinary_raters = F.when(~is_hit, F.col("raters"))
     movies, largest = materialize_with(matrix.movies(), raters=F.max(ordinary_raters))
-    to_movies = _steps(matrix, matrix.join_movies(movies), "raters")
-    to_users = _steps(matrix, matrix.join_users(matrix.users()), "n_movies").reversed()
+    to_movies = _steps(matrix, matrix.join_movies(movies), "raters").prepacked()
+    to_users = _steps(matrix, matrix.join_users(matrix.users()), "n_movies").reversed().prepacked()
 
     walkers = matrix.users().join(users, "user_id", "left_semi")
     starts = walkers.selectExpr("user_id AS source", "user_id AS target", "1 / n_movies AS value")
-    visits = _walk(starts, NO_HOT_KEYS, to_movies, to_users, tolerance, largest["raters"] or 1, 1)
+    visits = _walk(starts, NO_HOT_KEYS, to_movies, to_users, tolerance, largest["raters"] or 1)
     densities = visits.toDF("user_id", "movie_id", "density").where(~is_hit)
     if matrix.hot_movies:
         raters = max(matrix.hot_movies.hubs.values())
         starts = movies.where(is_hit).selectExpr(
             "movie_id AS source", "movie_id AS target", "1 / raters AS value"
         )
-        visits = _walk(starts, matrix.hot_movies, to_users, to_movies, tolerance, raters, raters)
+        visits = _walk(starts, matrix.hot_movies, to_users, to_movies, tolerance, raters)
         of_hits = visits.toDF("movie_id", "user_id", "density").join(users, "user_id", "left_semi")
         densities = densities.unionByName(of_hits)
 
@@ -149,7 +149,7 @@ def closest_by_walk(
 def _steps(matrix: RatingMatrix, with_degrees: DataFrame, degree: str) -> Links:
     """The links from users to movies, weighted by one over the named degree."""
     cells = with_degrees.selectExpr("user_id", "movie_id", f"1 / {degree} AS rating")
-    return matrix.with_ratings(materialize(cells)).links()
+    return matrix.with_ratings(materialize(cells) if matrix.is_skewed else cells).links()
 
 
 def _walk(
@@ -159,30 +159,32 @@ def _walk(
     back: Links,
     tolerance: float,
     max_raters: int,
-    max_gain: int,
 ) -> DataFrame:
     """``(source, target, density)``: the walkers' time per link at the nodes of the far side.
 
     A score is a density times the movie's raters, at most ``max_raters``. Walkers are dropped
     where they are thinner than a cutoff, which keeps the work per start independent of the
-    graph's size. A step never raises the highest density, so one trip out and back loses at
-    most half the cutoff anywhere. Walkers still under way after ``n`` trips would add at most
-    ``max_gain / 3 / 4**n`` to a score.
+    graph's size. Every step at least halves the highest density, from which follows:
+
+    * dropping on one trip out and back costs a later density at most half the cutoff,
+    * stopping costs at most a sixth of the highest density left,
+    * stopping after ``n`` trips costs a score at most ``4**-n / 3``.
     """
-    trips = next(n for n in count(1) if max_gain / 3 / 4**n <= tolerance / 4)
-    cutoff = 2 * (tolerance * 3 / 4) / max_raters / max(1, trips - 1)
+    trips = next(n for n in count(1) if 4**-n / 3 <= tolerance / 4)
+    allowance = tolerance / max_raters
+    cutoff = 2 * (allowance * 3 / 4) / trips
 
     def step(walkers: DataFrame, links: Links) -> DataFrame:
-        first = Links(walkers, hot_starts, links.hot_sources)
+        first = Links(walkers.where(F.col("value") >= cutoff), hot_starts, links.hot_sources)
         return fold_paths(first, links, {"value": Sum("x * y / 2")}).drop("paths")
 
-    dense_enough = F.col("value") >= cutoff
     arrivals, walkers = [], starts
     for _ in range(trips):
-        arrived, seen = materialize_with(step(walkers, out), moving=F.count_if(dense_enough))
+        arrived, densest = materialize_with(step(walkers, out), value=F.max("value"))
         arrivals.append(arrived)
-        if not seen["moving"]:
+        allowance -= cutoff / 2
+        if (densest["value"] or 0.0) / 6 <= allowance:
             break
-        walkers = step(arrived.where(dense_enough), back).where(dense_enough)
+        walkers = step(arrived, back)
     everywhere = reduce(DataFrame.unionByName, arrivals)
     return everywhere.groupBy("source", "target").agg(F.sum("value") / 2)

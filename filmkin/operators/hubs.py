@@ -9,7 +9,7 @@ the pairs joined by hubs alone, and most questions need few or none of those.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,24 +17,75 @@ from pyspark.sql import functions as F
 
 from filmkin.operators.paths import Folds, Links, fold_paths, with_path_count
 from filmkin.operators.ranking import draw_from_queues, number_within
-from filmkin.operators.skew import find_hot_keys, salted_join
+from filmkin.operators.skew import MAX_HUBS, find_hot_keys, salted_join
 from filmkin.workspace import materialize
 
 
-def hub_profiles(links: Links, hubs: Collection[int]) -> DataFrame:
-    """``(source, profile)`` for every source with a link to a hub."""
-    values = ", ".join(f"max(IF(target = {hub}L, value, NULL))" for hub in hubs)
-    to_hubs = links.rows.where(F.col("target").isin(*hubs))
-    return to_hubs.groupBy("source").agg(F.expr(f"array({values})").alias("profile"))
-
-
-def profile_links(profiles: DataFrame, hubs: Collection[int]) -> DataFrame:
-    """Turn ``(source, profile)`` back into links from the sources to the hubs."""
-    return (
-        profiles.select("source", F.posexplode("profile").alias("i", "value"))
-        .where("value IS NOT NULL")
-        .selectExpr("source", f"{_sql_array(hubs)}[i] AS target", "value")
-    )
+@dataclass(frozen=True)
+class Hubs:
+    """A few middle nodes, hottest first, each with the number of second links that leave it."""
+
+    sizes: Mapping[int, int]
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    @property
+    def sql(self) -> str:
+        """The ids as an SQL array."""
+        return f"array({', '.join(f'{hub}L' for hub in self.sizes)})"
+
+    def include(self, column: str) -> Column:
+        """Whether the column holds one of the hubs."""
+        return F.col(column).isin(*self.sizes)
+
+    def profiles(self, links: Links) -> DataFrame:
+        """``(source, profile)`` for every source with a link to a hub."""
+        values = ", ".join(f"max(IF(target = {hub}L, value, NULL))" for hub in self.sizes)
+        to_hubs = links.rows.where(self.include("target"))
+        return to_hubs.groupBy("source").agg(F.expr(f"array({values})").alias("profile"))
+
+    def links_of(self, profiles: DataFrame) -> DataFrame:
+        """Turn ``(source, profile)`` back into links from the sources to the hubs."""
+        return (
+            profiles.select("source", F.posexplode("profile").alias("i", "value"))
+            .where("value IS NOT NULL")
+            .selectExpr("source", f"{self.sql}[i] AS target", "value")
+        )
+
+    def removed_from(self, first: Links, second: Links) -> tuple[Links, Links]:
+        """Both steps without the links to and from the hubs."""
+        leading_on = second.rows.where(~self.include("source"))
+        return (
+            first.with_rows(first.rows.where(~self.include("target"))),
+            Links(leading_on, second.hot_sources.without(self.sizes), second.hot_targets),
+        )
+
+    def fold_around(
+        self, first: Links, second: Links, folds: Folds, min_paths: int = 1, ascending: bool = False
+    ) -> DataFrame:
+        """The rows of :func:`fold_paths` that have ``min_paths`` paths, not all through hubs."""
+        found = fold_paths(*self.removed_from(first, second), folds, ascending)
+        return self.complete(found, first, second, folds, min_paths)
+
+    def complete(
+        self, found: DataFrame, held: Links, second: Links, folds: Folds, min_paths: int
+    ) -> DataFrame:
+        """Add to the ``found`` pairs their paths that begin with a ``held`` link to a hub."""
+        xs = self.profiles(held).toDF("source", "xs")
+        ys = self.profiles(second.reversed()).toDF("target", "ys")
+        pairs = found.where(f"paths + {len(self)} >= {min_paths}")
+        pairs = salted_join(pairs, xs, "source", "left", left_hot=held.hot_sources)
+        pairs = pairs.where(f"paths >= {min_paths} OR paths + {_link_count('xs')} >= {min_paths}")
+        pairs = salted_join(pairs, ys, "target", "left", left_hot=second.hot_targets)
+        counted = with_path_count(folds)
+        totals = [f"{fold.plus(name, self.sql)} AS {name}" for name, fold in counted.items()]
+        completed = pairs.selectExpr("source", "target", *totals)
+        return completed.where(f"paths >= {min_paths}") if min_paths > 1 else completed
+
+
+def _link_count(profile: str) -> str:
+    return f"array_size(array_compact({profile}))"
 
 
 def fold_paths_with_floor(
@@ -52,23 +103,22 @@ def fold_paths_with_floor(
     filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). A ``miss_rate`` above 0 holds back more,
     and misses each pair with at most that probability; the values returned stay exact.
     """
-    hubs = second.hot_sources.hubs
+    hubs = Hubs(second.hot_sources.hubs)
     if not hubs or min_paths < 2:
-        folded = fold_paths(first, second, folds, ascending)
-    elif len(hubs) < min_paths:
-        folded = fold_around_hubs(first, second, folds, min_paths, ascending)
-    else:
-        to_hub = F.col("target").isin(*hubs)
-        marked = first.rows.where(to_hub).withColumn("held", _held(hubs, min_paths, miss_rate))
-        searching = first.rows.where(~to_hub).unionByName(marked.where("NOT held").drop("held"))
-        found = fold_paths(first.with_rows(searching), second, folds, ascending)
-        folded = _complete(found, first.with_rows(marked.where("held")), second, folds, min_paths)
-    return folded.where(F.col("paths") >= min_paths)
+        return fold_paths(first, second, folds, ascending).where(f"paths >= {min_paths}")
+    if len(hubs) < min_paths:
+        return hubs.fold_around(first, second, folds, min_paths, ascending)
+
+    to_hub = hubs.include("target")
+    marked = first.rows.where(to_hub).withColumn("held", _held(hubs, min_paths, miss_rate))
+    searching = first.rows.where(~to_hub).unionByName(marked.where("NOT held").drop("held"))
+    found = fold_paths(first.with_rows(searching), second, folds, ascending)
+    return hubs.complete(found, first.with_rows(marked.where("held")), second, folds, min_paths)
 
 
-def _held(hubs: Mapping[int, int], min_paths: int, miss_rate: float) -> Column:
+def _held(hubs: Hubs, min_paths: int, miss_rate: float) -> Column:
     """Whether a source holds a hub link back, by the exact rule or a sample if that is cheaper."""
-    place = F.array_position(F.expr(_sql_array(hubs)), F.col("target")).cast("int")
+    place = F.expr(f"CAST(array_position({hubs.sql}, target) AS int)")
     own = Window.partitionBy("source")
     hottest = F.row_number().over(own.orderBy(place)) < min_paths
     if not miss_rate:
@@ -76,50 +126,11 @@ def _held(hubs: Mapping[int, int], min_paths: int, miss_rate: float) -> Column:
     # A pair is missed only if all of its paths, at least min_paths of them, are held back.
     share = miss_rate ** (1 / min_paths)
     sampled = F.pmod(F.xxhash64("source", "target"), F.lit(2**20)) < share * 2**20
-    size = F.element_at(F.lit(list(hubs.values())), place)
+    size = F.element_at(F.lit(list(hubs.sizes.values())), place)
     exact_saving = F.sum(F.when(hottest, size)).over(own)
     return F.when(exact_saving >= share * F.sum(size).over(own), hottest).otherwise(sampled)
 
 
-def fold_around_hubs(
-    first: Links, second: Links, folds: Folds, min_paths: int = 1, ascending: bool = False
-) -> DataFrame:
-    """The rows of :func:`fold_paths` for the pairs with a path that avoids the hubs.
-
-    Pairs that cannot reach ``min_paths`` may be left out.
-    """
-    found = fold_paths(*without_hubs(first, second), folds, ascending)
-    return _complete(found, first, second, folds, min_paths)
-
-
-def without_hubs(first: Links, second: Links) -> tuple[Links, Links]:
-    """Both steps without the links to and from the hubs between them."""
-    hubs = second.hot_sources.hubs
-    leading_on = second.rows.where(~F.col("source").isin(*hubs))
-    return (
-        first.with_rows(first.rows.where(~F.col("target").isin(*hubs))),
-        Links(leading_on, second.hot_sources.without_hubs(), second.hot_targets),
-    )
-
-
-def _complete(
-    found: DataFrame, held: Links, second: Links, folds: Folds, min_paths: int
-) -> DataFrame:
-    """Add to the ``found`` pairs their paths that begin with a ``held`` link to a hub."""
-    hubs = second.hot_sources.hubs
-    xs = hub_profiles(held, hubs).toDF("source", "xs")
-    ys = hub_profiles(second.reversed(), hubs).toDF("target", "ys")
-    hopeful = found.where(F.col("paths") >= min_paths - len(hubs))
-    hopeful = salted_join(hopeful, xs, "source", "left", left_hot=held.hot_sources)
-    hopeful = hopeful.where(f"paths + size(array_compact(coalesce(xs, array()))) >= {min_paths}")
-    both = salted_join(hopeful, ys, "target", "left", left_hot=second.hot_targets)
-    totals = (
-        f"{fold.plus(name, _sql_array(hubs))} AS {name}"
-        for name, fold in with_path_count(folds).items()
-    )
-    return both.selectExpr("source", "target", *totals)
-
-
 def same_profile(profiles: DataFrame) -> DataFrame:
     """Put targets in the same ``queue`` if their hub profiles are equal."""
     return profiles.withColumn("queue", F.col("profile").cast("string"))
@@ -142,56 +153,68 @@ class Shortlist:
 def fold_leading_paths(
     first: Links, second: Links, folds: Folds, shortlist: Shortlist, min_paths: int = 1
 ) -> DataFrame:
-    """Enough rows of :func:`fold_paths` to contain each source's best targets.
+    """Enough rows of :func:`fold_paths_with_floor` to contain each source's best targets.
 
     Targets with the same hub profile wait in one queue, in tie-break order. For a source that
     reaches them through hubs alone they all score alike, so only the front of the queue can make
     its shortlist: the shortlist's length, plus one for each member reached in another way too.
     """
-    hubs = second.hot_sources.hubs
-    enough_paths = F.col("paths") >= min_paths
-    if not hubs:
-        return fold_paths(first, second, folds).where(enough_paths)
+    hubs = _costly_hubs(first, second)
+    if len(hubs) < min_paths:
+        return fold_paths_with_floor(first, second, folds, min_paths)
 
-    enough_hubs = F.size(F.array_compact("profile")) >= min_paths
-    fans = materialize(hub_profiles(first, hubs).where(enough_hubs))
+    enough_hubs = f"{_link_count('profile')} >= {min_paths}"
+    fans = materialize(hubs.profiles(first).where(enough_hubs))
     others, of_fans = (
         first.with_rows(salted_join(first.rows, fans, "source", how, left_hot=first.hot_sources))
         for how in ("left_anti", "left_semi")
     )
     if min_paths == 1:
-        of_others = fold_paths(*without_hubs(others, second), folds)
+        of_others = fold_paths(*hubs.removed_from(others, second), folds)
     else:
-        of_others = fold_around_hubs(others, second, folds, min_paths)
-    direct = materialize(fold_around_hubs(of_fans, second, folds))
-
-    profiles = hub_profiles(second.reversed(), hubs).toDF("target", "profile").where(enough_hubs)
-    members = _queue_up(shortlist.alike(profiles), shortlist.tie_break("target"))
-    heads = members.where("position = 1").selectExpr("target AS source", "profile", "queue", "size")
-    per_queue = fold_paths(
-        Links.measure(profile_links(fans, hubs)),
-        Links.measure(profile_links(heads, hubs)).reversed(),
-        folds,
-    )
+        of_others = hubs.fold_around(others, second, folds, min_paths)
+    direct = materialize(hubs.fold_around(of_fans, second, folds, min_paths))
+
+    targets = hubs.profiles(second.reversed()).toDF("target", "profile").where(enough_hubs)
+    members = _queue_up(targets, shortlist)
+    heads = members.where("position = 1")
+    from_heads = Links.measure(hubs.links_of(heads.selectExpr("target AS source", "profile")))
+    to_hubs = Links(hubs.links_of(fans), hot_targets=first.hot_targets)
     taken = direct.join(members, "target").groupBy("source", "queue").count()
-    depth = F.least("size", F.coalesce("count", F.lit(0)) + shortlist.length).alias("depth")
+    depth = f"least(group_size, coalesce(count, 0) + {shortlist.length}) AS depth"
     wants = (
-        per_queue.where(enough_paths)
-        .join(heads.selectExpr("source AS target", "queue", "size"), "target")
+        fold_paths(to_hubs, from_heads.reversed(), folds)
+        .where(f"paths >= {min_paths}")
+        .join(heads, "target")
         .join(taken, ["source", "queue"], "left")
-        .select("source", "queue", "paths", *folds, depth)
+        .selectExpr("source", "queue", "paths", *folds, depth)
     )
     fronts = draw_from_queues(wants, members.select("queue", "position", "target"), "queue")
     only_by_hubs = fronts.join(direct, ["source", "target"], "left_anti").select(direct.columns)
-    return of_others.unionByName(direct).unionByName(only_by_hubs).where(enough_paths)
-
-
-def _queue_up(profiles: DataFrame, order: Column) -> DataFrame:
-    stored = materialize(profiles)
-    (hot,) = find_hot_keys(stored, ["queue"])
-    numbered = number_within(stored, "queue", [order], hot)
-    return materialize(numbered.withColumnRenamed("group_size", "size"))
+    return of_others.unionByName(direct).unionByName(only_by_hubs)
+
+
+def _costly_hubs(first: Links, second: Links) -> Hubs:
+    """The hot middle nodes with the most paths, or none if making those is cheaper than not."""
+    suspects = Hubs({**first.hot_targets.hubs, **second.hot_sources.hubs})
+    if not suspects:
+        return suspects
+    entering = first.rows.selectExpr("target AS via", "false AS leaves")
+    busiest = (
+        entering.union(second.rows.selectExpr("source", "true"))
+        .where(suspects.include("via"))
+        .groupBy("via")
+        .agg(F.count_if("leaves").alias("size"), F.expr("double(count_if(NOT leaves)) AS fans"))
+        .selectExpr("via", "size", "size * fans AS paths")
+        .where("paths > 0")
+        .orderBy(F.desc("paths"), "via")
+        .take(MAX_HUBS)
+    )
+    worthwhile = sum(hub.paths for hub in busiest) > second.hot_sources.limit**2
+    return Hubs({hub.via: hub.size for hub in busiest} if worthwhile else {})
 
 
-def _sql_array(hubs: Collection[int]) -> str:
-    return f"array({', '.join(f'{hub}L' for hub in hubs)})"
+def _queue_up(targets: DataFrame, shortlist: Shortlist) -> DataFrame:
+    queued = materialize(shortlist.alike(targets))
+    (hot,) = find_hot_keys(queued, ["queue"])
+    return materialize(number_within(queued, "queue", [shortlist.tie_break("target")], hot))

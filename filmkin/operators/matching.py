@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from filmkin.functions import kernels
@@ -20,8 +20,8 @@ from filmkin.operators.ranking import number_all, top_per_group
 from filmkin.operators.skew import MAX_BROADCAST_KEYS, hot_key_rows
 from filmkin.workspace import materialize, materialize_counted, task_count
 
-# The sides of a tile, as multiples of the rows that make a key hot.
-_SHARD_FACTOR, _BLOCK_FACTOR = 4, 16
+# A shard has as many targets as a key may have rows; a block has this many times more queries.
+_BLOCK_FACTOR = 4
 
 # Below this many queries, another block costs more than it gains.
 _SMALLEST_BLOCK = 250
@@ -30,11 +30,6 @@ TieOrder = Sequence[tuple[str, str]]
 _BY_TARGET: TieOrder = (("target", "ascending"),)
 
 
-def shard_size(rows: DataFrame) -> int:
-    """The number of targets that one task compares its queries with."""
-    return _SHARD_FACTOR * hot_key_rows(rows.sparkSession)
-
-
 def best_matches(
     queries: DataFrame, targets: DataFrame, score: kernels.Score, ties: TieOrder = _BY_TARGET
 ) -> DataFrame:
@@ -45,38 +40,39 @@ def best_matches(
     best ``depth`` members; the returned ``depth`` is how many of them the target can supply. Each
     shard answers for itself, so the caller makes the final cut. Scores have nine decimals.
     """
-    targets, count = materialize_counted(targets)
-    shards = max(1, math.ceil(count / shard_size(targets)))
-    return match_shards(
-        materialize(queries).withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))")),
-        targets.withColumn("shard", F.pmod(F.xxhash64("target"), F.lit(shards))),
-        shards,
+    targets, n_targets = materialize_counted(targets)
+    queries, n_queries = materialize_counted(queries)
+    shards = max(1, math.ceil(n_targets / hot_key_rows(targets.sparkSession)))
+    blocks = _block_count(queries.sparkSession, F.lit(n_queries), shards)
+    return _match_tiles(
+        queries.select("*", blocks, F.expr(f"explode(sequence(0L, {shards - 1}L)) AS shard")),
+        targets.select("*", blocks, F.expr(f"pmod(xxhash64(target), {shards}) AS shard")),
         score,
         ties,
     )
 
 
-def match_shards(
-    queries: DataFrame,
-    targets: DataFrame,
-    shards: int,
-    score: kernels.Score,
-    ties: TieOrder = _BY_TARGET,
+def _block_count(spark: SparkSession, queries: Column, shards: int) -> Column:
+    """Enough blocks to bound their size and, where it pays, to give every core a tile or two."""
+    needed = F.ceil(queries / (_BLOCK_FACTOR * hot_key_rows(spark)))
+    spread = math.ceil(2 * task_count(spark) / shards)
+    useful = F.least(F.ceil(queries / _SMALLEST_BLOCK), F.lit(spread))
+    return F.greatest(needed, useful, F.lit(1)).alias("blocks")
+
+
+def _match_tiles(
+    queries: DataFrame, targets: DataFrame, score: kernels.Score, ties: TieOrder = _BY_TARGET
 ) -> DataFrame:
-    """Like :func:`best_matches`, where both sides say in ``shard`` who is to meet whom."""
-    spark = queries.sparkSession
-    tasks = task_count(spark)
-    needed = F.ceil(F.count("*") / (_BLOCK_FACTOR * hot_key_rows(spark)))
-    useful = F.least(F.ceil(F.count("*") / _SMALLEST_BLOCK), F.lit(math.ceil(tasks / shards)))
-    blocks = queries.groupBy("shard").agg(F.greatest(needed, useful).alias("blocks"))
-    if shards <= MAX_BROADCAST_KEYS:
-        blocks = F.broadcast(blocks)
-
-    def tiles(rows: DataFrame, block: str):
-        placed = rows.join(blocks, "shard").withColumn("block", F.expr(block)).drop("blocks")
+    """Match rows that name their ``shard`` and the number of ``blocks`` that visit it."""
+    tasks = task_count(queries.sparkSession)
+
+    def tiles(rows: DataFrame, block: str) -> GroupedData:
+        # There can be as few tiles as cores, so they are dealt out in turn instead of hashed.
+        task = F.expr(f"CAST((shard * blocks + block) % {tasks} AS int)")
+        placed = rows.withColumn("block", F.expr(block)).withColumn("task", task).drop("blocks")
         # Fresh column identities keep the two sides apart where they have a common ancestor.
         renamed = placed.toDF(*placed.columns)
-        return renamed.repartition(tasks, "shard", "block").groupBy("shard", "block")
+        return renamed.repartitionById(tasks, "task").groupBy("task", "shard", "block")
 
     best_in_tile, order = kernels.best_in_tile, list(ties)
     query_type, target_type = dict(queries.dtypes)["query"], dict(targets.dtypes)["target"]
@@ -100,7 +96,7 @@ def best_unrated_by_inner_product(
     Mykytiuk, SIGMOD 2015). The first shard gives each user a score to beat, and the user then
     visits only the shards that could beat it. The result is exact.
     """
-    size = shard_size(movies)
+    size = hot_key_rows(movies.sparkSession)
     dense = ("sequence(0, size(vector) - 1) AS dims", "vector AS `values`")
     targets, count = materialize_counted(
         number_all(movies, [F.desc("potential"), "movie_id"]).selectExpr(
@@ -118,28 +114,34 @@ def best_unrated_by_inner_product(
         )
     )
 
-    def unrated_matches(visits: DataFrame) -> DataFrame:
-        found = match_shards(visits, targets, shards, kernels.inner_product)
+    def unrated_matches(visits: DataFrame, visited: int) -> DataFrame:
+        per_shard = _block_count(visits.sparkSession, F.count("*"), visited)
+        blocks = visits.groupBy("shard").agg(per_shard)
+        if visited <= MAX_BROADCAST_KEYS:
+            blocks = F.broadcast(blocks)
+        sides = visits.join(blocks, "shard"), targets.join(blocks, "shard")
+        found = _match_tiles(*sides, kernels.inner_product)
         return matrix.unseen(found.selectExpr("query AS user_id", "target AS movie_id", "score"))
 
     def cut(scored: DataFrame) -> DataFrame:
         return top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], length)
 
-    best = cut(unrated_matches(queries.withColumn("shard", F.lit(0).cast("bigint"))))
+    best = cut(unrated_matches(queries.withColumn("shard", F.lit(0).cast("bigint")), 1))
     if shards <= 1:
         return best
 
     best = materialize(best)
-    to_beat = best.where(F.col("rank") == length).selectExpr("user_id AS query", "score")
-    needed = F.try_divide(F.col("score") - 1e-9, F.sqrt(dot("values", "values")))
+    last = best.where(F.col("rank") == length).selectExpr("user_id AS query", "score AS at_least")
+    needed = F.try_divide(F.col("at_least") - 1e-9, F.sqrt(dot("values", "values")))
     visits = (
-        queries.join(to_beat, "query", "left")
+        queries.join(last, "query", "left")
         .withColumn("needed", needed)
         .withColumn("end", _first_hopeless_shard(targets, shards))
         .where("end > 1")
-        .selectExpr(*(f"`{c}`" for c in queries.columns), "explode(sequence(1L, end - 1)) AS shard")
+        .withColumn("shard", F.expr("explode(sequence(1L, end - 1))"))
+        .drop("needed", "end")
     )
-    return cut(best.drop("rank").unionByName(unrated_matches(visits)))
+    return cut(best.drop("rank").unionByName(unrated_matches(visits, shards - 1)))
 
 
 def _first_hopeless_shard(targets: DataFrame, shards: int) -> Column:

@@ -74,14 +74,17 @@ class RatingMatrix:
             return self
         return self.with_ratings(self.join_users(users.select("user_id"), "left_semi"))
 
+    def of_movies(self, movies: DataFrame) -> RatingMatrix:
+        """The columns of the given movies."""
+        return self.with_ratings(self.join_movies(movies.select("movie_id"), "left_semi"))
+
     def of_active_users(self, min_movies: int) -> RatingMatrix:
         """The ratings of users with at least ``min_movies``."""
         return self.of_users(self.users().where(F.col("n_movies") >= min_movies))
 
     def of_shared_movies(self, min_raters: int = 2) -> RatingMatrix:
         """The ratings of movies with at least ``min_raters``; one rater connects nobody."""
-        shared = self.movies().where(F.col("raters") >= min_raters)
-        return self.with_ratings(self.join_movies(shared, "left_semi"))
+        return self.of_movies(self.movies().where(F.col("raters") >= min_raters))
 
     def with_user_means(self) -> DataFrame:
         """The ratings with ``user_mean``, the mean of the user's whole history."""

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import sorted_structs
-from filmkin.operators import hubs
+from filmkin.operators.hubs import Hubs
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.paths import Links, Listing, Sum, fold_paths
 from filmkin.operators.ranking import top_per_group
-from filmkin.operators.similarity import USER_PAIR, Measure, pair_stats
+from filmkin.operators.similarity import USER_PAIR, Measure, pair_stats, similarity_graph
 from filmkin.operators.skew import hot_key_rows, salted_join
-from filmkin.workspace import materialize, materialize_counted
+from filmkin.workspace import materialize, materialize_counted, task_count
 
 
 def coratings(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def similarity_matrix(matrix: RatingMatrix, users: DataFrame, measure: Measure)
     """
     group = RatingMatrix.of(matrix.of_users(users).ratings)
     members, count = materialize_counted(group.users())
-    bands = max(1, math.ceil(count / hot_key_rows(members.sparkSession)))
+    spark = members.sparkSession
+    bands = math.ceil(max(count / hot_key_rows(spark), 2 * math.sqrt(task_count(spark))))
     own, every = f"pmod(xxhash64(user_id), {bands})", f"explode(sequence(0L, {bands - 1}L))"
     rows = members.selectExpr("user_id", f"{own} AS row_band", f"{every} AS column_band")
     columns = members.selectExpr(
@@ -82,7 +83,7 @@ def similarity_matrix(matrix: RatingMatrix, users: DataFrame, measure: Measure)
     return (
         cells.where("user_id < neighbor_id")
         .select(USER_PAIR)
-        .join(measure.edges(pair_stats(group, 1, measure.sums)), USER_PAIR, "left")
+        .join(similarity_graph(group, measure, 1), USER_PAIR, "left")
         .fillna({"overlap": 0, "similarity": 0.0})
     )
 
@@ -119,12 +120,11 @@ def _overlap_moves_around_hubs(matrix: RatingMatrix) -> DataFrame:
     Users who rated the same hit movies form a class, so the first moves are products of class
     sizes. Only pairs that share an ordinary movie move again.
     """
-    hits = matrix.hot_movies.hubs
+    hits = Hubs(matrix.hot_movies.hubs)
     links = matrix.links()
-    is_hit = F.col("target").isin(*hits).cast("bigint")
-    first = links.with_rows(links.rows.withColumn("value", is_hit))
+    first = links.with_rows(links.rows.withColumn("value", hits.include("target").cast("bigint")))
     classes = materialize(
-        hubs.hub_profiles(first, hits)
+        hits.profiles(first)
         .groupBy("profile")
         .agg(F.min("source").alias("source"), F.count("*").alias("users"))
         .selectExpr("source", "users", "transform(profile, rated -> rated * users) AS profile")
@@ -132,11 +132,9 @@ def _overlap_moves_around_hubs(matrix: RatingMatrix) -> DataFrame:
     within = classes.selectExpr(
         "0L AS old", "size(array_compact(profile)) AS new", "users * (users - 1) DIV 2 AS pairs"
     )
-    sizes = Links.measure(hubs.profile_links(classes, hits))
+    sizes = Links.measure(hits.links_of(classes))
     between = fold_paths(sizes, sizes.reversed(), {"total": Sum("x * y", "bigint")}, ascending=True)
-    rest = hubs.fold_around_hubs(
-        first, first.reversed(), {"hits": Sum("x", "bigint")}, ascending=True
-    )
+    rest = hits.fold_around(first, first.reversed(), {"hits": Sum("x", "bigint")}, ascending=True)
     return within.union(between.selectExpr("0L", "paths", "total DIV paths")).union(
         rest.selectExpr("hits", "paths", "1L")
     )

@@ -19,7 +19,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.functions.arrays import sorted_structs
 from filmkin.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from filmkin.workspace import materialize, task_count
 
@@ -31,6 +30,7 @@ class Links:
     rows: DataFrame
     hot_sources: HotKeys = NO_HOT_KEYS
     hot_targets: HotKeys = NO_HOT_KEYS
+    stored_packs: DataFrame | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame) -> Links:
@@ -45,7 +45,24 @@ class Links:
 
     def with_rows(self, rows: DataFrame) -> Links:
         """Some of these links, possibly with other values."""
-        return replace(self, rows=rows.select("source", "target", "value"))
+        return Links(rows.select("source", "target", "value"), self.hot_sources, self.hot_targets)
+
+    def packs(self, ordered: bool = False) -> DataFrame:
+        """``(via, targets, ys)``: the links of every ordinary source as two aligned arrays."""
+        if self.stored_packs is not None:
+            return self.stored_packs
+        ordinary, _ = self.hot_sources.split(self.rows, "source")
+        pack = F.collect_list(F.struct("target", "value"))
+        return (
+            ordinary.repartition(task_count(ordinary.sparkSession), "source")
+            .groupBy("source")
+            .agg((F.sort_array(pack) if ordered else pack).alias("pack"))
+            .selectExpr("source AS via", "pack.target AS targets", "pack.value AS ys")
+        )
+
+    def prepacked(self) -> Links:
+        """The same links, prepared for being the second step many times."""
+        return replace(self, stored_packs=materialize(self.packs(ordered=True)))
 
 
 class Fold(Protocol):
@@ -118,8 +135,7 @@ def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = Fals
 
     ordinary, from_hot = first.hot_sources.split(left, "source")
     ordinary, through_hot = second.hot_sources.split(ordinary, "via")
-    packable, _ = second.hot_sources.split(right, "via")
-    packed = fold(_packed_paths(ordinary, packable, first.hot_targets, ascending))
+    packed = fold(_packed_paths(ordinary, second.packs(ascending), first.hot_targets, ascending))
     if not (first.hot_sources or second.hot_sources):
         return packed
 
@@ -139,23 +155,20 @@ def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = Fals
 
 
 def _packed_paths(
-    left: DataFrame, right: DataFrame, left_hot: HotKeys, ascending: bool
+    left: DataFrame, packs: DataFrame, left_hot: HotKeys, ascending: bool
 ) -> DataFrame:
-    """All paths, partitioned by source. No middle node may be hot in ``right``."""
-    packs = (
-        right.groupBy("via")
-        .agg(sorted_structs("target", "y").alias("pack"))
-        .selectExpr("via", "pack.target AS targets", "pack.y AS ys")
-    )
+    """All paths into the packs, partitioned by source."""
     loaded = salted_join(left, packs, "via", left_hot=left_hot, expands=True)
     if ascending:
         # Packs are sorted, so nothing up to the source's own entry needs to travel.
         rest = "CAST(array_position(targets, source) AS int) + 1, size(targets)"
         loaded = loaded.withColumns({c: F.expr(f"slice({c}, {rest})") for c in ("targets", "ys")})
     # Taking one source at a time keeps the aggregation's working set in the processor's cache.
+    # An inner explode would make Spark test every slice for emptiness, by computing it again.
     return (
         loaded.repartition(task_count(left.sparkSession), "source")
         .sortWithinPartitions("source")
-        .selectExpr("source", "via", "x", "ys", "posexplode(targets) AS (i, target)")
+        .selectExpr("source", "via", "x", "ys", "posexplode_outer(targets) AS (i, target)")
+        .where("i IS NOT NULL")
         .selectExpr("source", "via", "target", "x", "ys[i] AS y")
     )

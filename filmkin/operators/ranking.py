@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import or_empty, sorted_structs
-from filmkin.operators.skew import HotKeys, find_hot_keys, hot_key_rows, salted_join
-from filmkin.workspace import materialize
+from filmkin.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    hot_key_rows,
+    row_hash,
+    salted_join,
+)
+from filmkin.workspace import materialize, materialize_counted, task_count
 
 Order = Sequence[Column | str]
 
@@ -31,8 +38,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -
         return candidates.withColumn("rank", rank).where(F.col("rank") <= n)
 
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ids = [name for name, kind in rows.dtypes if kind in ("bigint", "int")]
-        rows = cut(rows, *group, F.pmod(F.xxhash64(*ids), F.lit(256))).drop("rank")
+        salt = F.pmod(row_hash(rows), F.lit(task_count(rows.sparkSession)))
+        rows = cut(rows, *group, salt).drop("rank")
     return cut(rows, *group)
 
 
@@ -101,13 +108,14 @@ def draw_from_queues(wants: DataFrame, members: DataFrame, queue: str) -> DataFr
     pages = members.groupBy(F.struct(queue, page_of("position").alias("_n")).alias("_page")).agg(
         F.collect_list(F.struct("position", *details)).alias("_members")
     )
-    asked = materialize(
+    asked, count = materialize_counted(
         wants.where("depth > 0")
         .withColumn("_n", F.explode(F.sequence(F.lit(0), page_of("depth"))))
         .withColumn("_page", F.struct(queue, "_n"))
     )
-    paths_per_task = hot_key_rows(wants.sparkSession) ** 2
-    (hot,) = find_hot_keys(asked, ["_page"], max(1, paths_per_task // PAGE_SIZE))
+    # A page is hot once it makes as many rows as pairing the rows of a hot key would.
+    limit = max(1, hot_key_rows(wants.sparkSession) ** 2 // PAGE_SIZE)
+    hot = find_hot_keys(asked, ["_page"], limit)[0] if count > limit else NO_HOT_KEYS
     return (
         salted_join(asked, pages, "_page", left_hot=hot, expands=True)
         .select(*wants.columns, F.inline("_members"))

@@ -96,19 +96,15 @@ def lookalikes(
     """
     if not (0 < min_jaccard <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_jaccard and miss_rate must lie between 0 and 1")
-
-    def band(number: int) -> str:
-        seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64({seed}, movie_id))' for seed in seeds)})"
-
-    bands = ", ".join(map(band, range(bands_needed(min_jaccard, miss_rate))))
-    users = materialize(
-        matrix.ratings.groupBy("user_id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({bands})").alias("buckets"))
-        .where(F.col("size") >= min_movies)
-    )
+    users = materialize(matrix.users().toDF("user_id", "size").where(F.col("size") >= min_movies))
+    bands = F.explode(F.sequence(F.lit(1), F.lit(bands_needed(min_jaccard, miss_rate))))
+    minima = (f"min(xxhash64(movie_id, band, {seed}))" for seed in range(_HASHES_PER_BAND))
     buckets = Links.measure(
-        users.selectExpr("user_id AS source", "explode(buckets) AS target", "1D AS value")
+        matrix.hot_users.gather(matrix.of_users(users).ratings.select(PAIR), "user_id")
+        .withColumn("band", bands)
+        .groupBy("user_id", "band")
+        .agg(F.expr(f"xxhash64({', '.join(minima)})").alias("target"))
+        .selectExpr("user_id AS source", "target", "1D AS value")
     )
     candidates = (
         fold_paths_with_floor(buckets, buckets.reversed(), {}, _MIN_BANDS, ascending=True)

@@ -7,110 +7,137 @@ extra work only when there are any.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
-from typing import Any
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from filmkin.workspace import materialize_with, task_count
 
 HOT_KEY_SETTING = "spark.filmkin.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000
+
+# Pairing this many rows with each other keeps one task busy for some seconds.
+DEFAULT_HOT_KEY_ROWS = 5_000
+
+# So many of the hottest keys are *hubs*, which plans refer to by value.
+MAX_HUBS = 32
 
 # Up to this many hot keys are broadcast, some megabytes at most; more are joined by shuffle.
 MAX_BROADCAST_KEYS = 500_000
 
-# So many of the hottest keys are treated one by one as hubs.
-MAX_HUBS = 32
+_INTEGERS = ("bigint", "int")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is hot. It changes plans, never results."""
+    """The number of rows above which a key is hot."""
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of the integer columns. Unlike a random number, it is the same in a retried task."""
+    return F.xxhash64(*(name for name, kind in rows.dtypes if kind in _INTEGERS))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``count`` values of a column that have more than ``limit`` rows. False if none do."""
+    """The ``count`` values of a column that have more than ``limit`` rows. False if none do.
+
+    ``hubs`` gives the sizes of the hottest, in falling order. If there are more hot keys than
+    that, ``table`` lists them all as ``(key, size)``.
+    """
 
-    sizes: DataFrame | None = None
     count: int = 0
     limit: int = DEFAULT_HOT_KEY_ROWS
+    hubs: Mapping[int, int] = field(default_factory=dict)
+    table: DataFrame | None = None
 
     def __bool__(self) -> bool:
         return self.count > 0
 
-    @cached_property
-    def hubs(self) -> dict[Any, int]:
-        """The sizes of at most ``MAX_HUBS`` keys, hottest first."""
-        if not self:
-            return {}
-        hottest = self.sizes.orderBy(F.desc("size"), "key").limit(MAX_HUBS)
-        return {row["key"]: row["size"] for row in hottest.collect()}
-
-    def without_hubs(self) -> HotKeys:
-        """The hot keys that remain when the rows of the hubs are taken out."""
-        if not self:
-            return self
-        sizes = self.sizes.where(~F.col("key").isin(*self.hubs))
-        return replace(self, sizes=sizes, count=self.count - len(self.hubs))
+    def without(self, keys: Collection[int]) -> HotKeys:
+        """The hot keys that can remain when the rows with the given keys are taken out."""
+        hubs = {hub: size for hub, size in self.hubs.items() if hub not in keys}
+        return replace(self, count=self.count - len(self.hubs) + len(hubs), hubs=hubs)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Separate ``rows`` into those with an ordinary ``key`` and those with a hot one."""
         if not self:
             return rows, rows.limit(0)
-        keys = self._lookup(F.col("key").alias(key))
-        cold, hot = (rows.join(keys, key, how) for how in ("left_anti", "left_semi"))
-        return cold.select(rows.columns), hot.select(rows.columns)
+        counted = self._with_salt_count(rows, key, "_salts")
+        return tuple(counted.where(test).drop("_salts") for test in ("_salts = 1", "_salts > 1"))
 
     def salt(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
-        """Deal each hot key's rows over several values of the new column ``salt``.
-
-        The salt is a hash of the row's integer columns, so a retried task deals the same way.
-        """
-        ids = [name for name, kind in rows.dtypes if kind in ("bigint", "int")]
-        dealt = F.pmod(F.xxhash64(*ids), F.col(salt))
+        """Deal each hot key's rows over several values of the new column ``salt``."""
+        dealt = F.pmod(row_hash(rows), F.col(salt))
         return self._with_salt_count(rows, key, salt).withColumn(salt, dealt)
 
     def replicate(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
         """Repeat each row once for every value that :meth:`salt` can give its key."""
-        every = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+        every = F.expr(f"explode(sequence(0L, {salt} - 1))")
         return self._with_salt_count(rows, key, salt).withColumn(salt, every)
 
-    def _with_salt_count(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bring each ordinary key's rows into one task, and share a hot key's among many.
+
+        Do this before multiplying rows that are then aggregated by ``key``: the copies are
+        reduced where they are made, instead of being shuffled.
+        """
+        tasks = task_count(rows.sparkSession)
         if not self:
-            return rows.withColumn(name, F.lit(1).cast("bigint"))
+            return rows.repartition(tasks, key)
+        return self.salt(rows, key, "_salt").repartition(tasks, key, "_salt").drop("_salt")
+
+    def _with_salt_count(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         # A few salts per task already spread a key evenly; more would only copy more rows.
-        enough = F.lit(4 * task_count(rows.sparkSession))
-        count = F.least(F.ceil(F.col("size") / self.limit), enough)
-        counts = self._lookup(F.col("key").alias(key), count.alias(name))
-        return rows.join(counts, key, "left").withColumn(name, F.coalesce(name, F.lit(1)))
+        enough = 4 * task_count(rows.sparkSession)
 
-    def _lookup(self, *columns: Column) -> DataFrame:
-        lookup = self.sizes.select(*columns)
-        return F.broadcast(lookup) if self.count <= MAX_BROADCAST_KEYS else lookup
+        def salts(size: str) -> Column:
+            return F.expr(f"least(ceil(coalesce({size}, 1) / {self.limit}), {enough})")
+
+        if self.table is None:
+            entries = ", ".join(f"{hub}L, {size}L" for hub, size in self.hubs.items())
+            size = f"map({entries})[{_as_number(rows, key)}]" if self else "NULL"
+            return rows.withColumn(name, salts(size))
+        sizes = self.table.toDF("_key", "_size")
+        if self.count <= MAX_BROADCAST_KEYS:
+            sizes = F.broadcast(sizes)
+        sized = rows.join(sizes, F.expr(f"{_as_number(rows, key)} = _key"), "left")
+        return sized.withColumn(name, salts("_size")).drop("_key", "_size")
 
 
 NO_HOT_KEYS = HotKeys()
 
 
+def _as_number(rows: DataFrame, key: str) -> str:
+    """An id itself, or the hash of any other key; a collision only salts one key too many."""
+    return f"CAST({key} AS bigint)" if dict(rows.dtypes)[key] in _INTEGERS else f"xxhash64({key})"
+
+
 def find_hot_keys(
     rows: DataFrame, columns: Sequence[str], limit: int | None = None
 ) -> list[HotKeys]:
-    """The hot keys of each of several equally typed columns, counted in one pass."""
+    """The hot keys of each of the columns, counted in one pass."""
     limit = limit or hot_key_rows(rows.sparkSession)
+    keys = ", ".join(f"'{column}', {_as_number(rows, column)}" for column in columns)
     sizes = (
-        rows.select(F.posexplode(F.array(*columns)).alias("column", "key"))
-        .groupBy("column", "key")
+        rows.selectExpr(f"stack({len(columns)}, {keys}) AS (name, key)")
+        .groupBy("name", "key")
         .agg(F.count("*").alias("size"))
-        .where(F.col("size") > limit)
+        .where(f"size > {limit} AND key IS NOT NULL")
     )
-    belongs = {name: F.col("column") == index for index, name in enumerate(columns)}
-    sizes, counts = materialize_with(sizes, **{c: F.count_if(belongs[c]) for c in columns})
-    return [HotKeys(sizes.where(belongs[c]).drop("column"), counts[c], limit) for c in columns]
+
+    def hottest(among: DataFrame, n: int) -> list[Row]:
+        return among.orderBy(F.desc("size"), "key").limit(n).collect()
+
+    few = hottest(sizes, MAX_HUBS + 1)
+    if len(few) <= MAX_HUBS:
+        hubs = [{key: size for name, key, size in few if name == column} for column in columns]
+        return [HotKeys(len(found), limit, found) for found in hubs]
+
+    sizes, counts = materialize_with(sizes, **{c: F.count_if(F.col("name") == c) for c in columns})
+    tables = {c: sizes.where(F.col("name") == c).drop("name") for c in columns}
+    return [HotKeys(counts[c], limit, dict(hottest(t, MAX_HUBS)), t) for c, t in tables.items()]
 
 
 def salted_join(
@@ -142,5 +169,5 @@ def salted_join(
         keys.append("_right_salt")
     if expands:
         tasks = task_count(left.sparkSession)
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
     return left.join(right, keys, how).drop(*keys[1:])
