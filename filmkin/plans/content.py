@@ -15,6 +15,20 @@ from filmkin.sources.store import Output
 from filmkin.sources.tables import conform, read_table
 from filmkin.workspace import materialize
 
+__all__ = [
+    "run_content_job",
+    "recommend_content",
+    "content_report",
+    "visitor_profiles",
+    "movie_genre_rows",
+    "decode_genres",
+    "content_profiles",
+    "sort_catalog",
+    "recommend_content_all_users",
+    "audience_for_new_movies",
+    "similar_movies_by_genre",
+]
+
 
 def run_content_job(
     spark: SparkSession,

@@ -10,6 +10,8 @@ from filmkin.operators.collaborative import UNSEEN_NEAREST_NEIGHBORS, recommend
 from filmkin.plans.inputs import read_holdout, read_matrix
 from filmkin.sources.tables import read_table
 
+__all__ = ["evaluate_rating_error", "evaluate_top_n", "tune_neighborhood", "catalog_exposure"]
+
 
 def evaluate_rating_error(
     spark: SparkSession, tables_dir: str, *, neighbors: int = 100, min_overlap: int = 10

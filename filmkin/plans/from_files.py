@@ -31,6 +31,18 @@ from filmkin.sources.store import Output
 from filmkin.sources.tables import listed_users, read_table, requested_users
 from filmkin.workspace import materialize
 
+__all__ = [
+    "run_cosine_job",
+    "run_pearson_job",
+    "run_knn_job",
+    "run_title_lists_job",
+    "recommend_cosine",
+    "recommend_pearson",
+    "recommend_knn",
+    "recommend_title_lists",
+    "compare_recommenders",
+]
+
 Users = DataFrame | Iterable[int]
 
 

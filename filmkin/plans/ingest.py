@@ -16,6 +16,18 @@ from filmkin.sources.delivery import Delivery, Intake, quarantine, unpack
 from filmkin.sources.store import Output
 from filmkin.sources.tables import read_table
 
+__all__ = [
+    "load_ratings",
+    "load_movies",
+    "scan_ratings",
+    "scan_movies",
+    "scan_titles",
+    "scan_genres",
+    "rejected_lines",
+    "merge_ratings",
+    "merge_movies",
+]
+
 
 def load_ratings(
     spark: SparkSession, delivery: Delivery | str, output_dir: str | None, strict: bool = False

@@ -19,6 +19,17 @@ from filmkin.sources.store import Output
 from filmkin.sources.tables import read_table
 from filmkin.workspace import materialize
 
+__all__ = [
+    "fit_rating_biases",
+    "learn_rating_factors",
+    "recommend_from_factors",
+    "learn_watch_ranking",
+    "learn_genre_weights",
+    "learn_taste_segments",
+    "learn_missing_genres",
+    "learn_score_blend",
+]
+
 
 def fit_rating_biases(
     spark: SparkSession,

@@ -14,6 +14,23 @@ from filmkin.plans.inputs import read_current, read_matrix
 from filmkin.sources.store import Output
 from filmkin.sources.tables import read_table
 
+__all__ = [
+    "audit_ratings",
+    "distinct_ratings",
+    "current_ratings",
+    "shared_movie_ratings",
+    "movie_raters",
+    "movie_rater_pages",
+    "user_histories",
+    "user_history_pages",
+    "user_means",
+    "centered_ratings",
+    "movie_rating_stats",
+    "top_movies_per_genre",
+    "approx_genre_audience",
+    "approx_size_quantiles",
+]
+
 
 def audit_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the rating log and the catalog, and the faults that would distort recommendations."""

@@ -12,6 +12,21 @@ from filmkin.sources.store import Output
 from filmkin.sources.tables import requested_users
 from filmkin.workspace import materialize
 
+__all__ = [
+    "corating_pairs",
+    "capped_corating_pairs",
+    "all_user_pairs",
+    "overlap_histogram",
+    "common_ratings",
+    "cosine_similarity",
+    "pearson_similarity",
+    "top_k_neighbors",
+    "approx_top_k_neighbors",
+    "neighbor_lists",
+    "similar_movies",
+    "approx_lookalike_users",
+]
+
 _NEIGHBOR_COLUMNS = ("user_id", "rank", "neighbor_id", "similarity", "overlap")
 
 

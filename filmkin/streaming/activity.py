@@ -14,6 +14,8 @@ from filmkin.operators.sessions import merge_spans, slot_spans
 from filmkin.sources.store import Output
 from filmkin.streaming.runner import Flow, Pace, content_of, record, run, stream_table
 
+__all__ = ["stream_rating_sessions", "stream_trending_movies"]
+
 _SESSIONS = (
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,"
     " n_ratings bigint, rating_sum double"

@@ -16,6 +16,14 @@ from filmkin.sources.store import KeyedTable, Output
 from filmkin.streaming.runner import Flow, Pace, content_of, record, run, stream_table
 from filmkin.workspace import materialize
 
+__all__ = [
+    "ingest_rating_files",
+    "stream_ingest_ratings",
+    "stream_current_ratings",
+    "stream_user_means",
+    "stream_user_similarity",
+]
+
 
 def ingest_rating_files(
     spark: SparkSession, landing_dir: str, output_dir: str | None, pace: Pace = Pace()

@@ -19,6 +19,8 @@ from filmkin.sources.tables import read_table
 from filmkin.streaming.runner import Flow, Pace, content_of, record, run, stream_table
 from filmkin.workspace import materialize
 
+__all__ = ["stream_recommend_content", "stream_serve_requests", "stream_refresh_factors"]
+
 # Stands for "no genre" in a table key, which cannot be null.
 _NO_GENRE = -1
 
