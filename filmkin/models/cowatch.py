@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.functions.numeric import BILLION
-from filmkin.operators.collaborative import fill_with_popular
+from filmkin.operators.collaborative import Chart
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.prediction import similar_movie_votes
 from filmkin.operators.ranking import top_per_group
@@ -19,7 +19,7 @@ from filmkin.operators.similarity import both_directions, pair_stats
 
 
 def fit_cowatch(matrix: RatingMatrix, related: int, min_overlap: int) -> DataFrame:
-    """``(watched_id, movie_id, probability)`` for each movie's ``related`` likeliest companions."""
+    """``(watched_id, movie_id, probability)``: each movie's ``related`` likeliest companions."""
     together = both_directions(pair_stats(matrix.transposed(), min_overlap, {})).selectExpr(
         "user_id AS watched_id", "neighbor_id AS movie_id", "overlap"
     )
@@ -31,14 +31,14 @@ def fit_cowatch(matrix: RatingMatrix, related: int, min_overlap: int) -> DataFra
     )
 
 
-def rank_by_cowatch(matrix: RatingMatrix, model: DataFrame, length: int) -> DataFrame:
+def rank_by_cowatch(chart: Chart, model: DataFrame, length: int) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: every user's likeliest unwatched movies.
 
     A score adds up the probabilities that lead to the movie from the user's history. Short lists
     are filled with the most watched movies, at score 0.
     """
     similar = model.selectExpr("movie_id", "watched_id AS similar_id", "probability AS similarity")
-    votes = similar_movie_votes(matrix, similar).where("NOT seen")
+    votes = similar_movie_votes(chart.matrix, similar).where("NOT seen")
     scored = votes.select(*PAIR, (F.col("weight") / BILLION).alias("score"))
     lists = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], length)
-    return fill_with_popular(matrix, lists, matrix.users(), length).fillna({"score": 0.0})
+    return chart.fill(lists, chart.matrix.users(), length).fillna({"score": 0.0})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,14 @@ from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.prediction import Divisor
 from filmkin.operators.ranking import draw_from_queues, number_all, top_per_group
 from filmkin.operators.ratings import PAIR
-from filmkin.operators.similarity import COSINE, PEARSON, Measure, nearest_neighbors
+from filmkin.operators.similarity import (
+    COSINE,
+    PEARSON,
+    Measure,
+    contender_stats,
+    keep_nearest,
+    nearest_neighbors,
+)
 from filmkin.operators.skew import salted_join
 from filmkin.workspace import materialize
 
@@ -83,6 +91,21 @@ def recommend(
     return recommend_from_neighbors(matrix, choose_neighbors(matrix, recipe, users), recipe)
 
 
+def recommend_each(
+    matrix: RatingMatrix, recipes: Mapping[str, Recipe], users: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The lists of several recipes by name, from a single pass over the users' shared movies."""
+    most = max(recipe.neighbors for recipe in recipes.values())
+    lowest = min(recipe.min_overlap for recipe in recipes.values())
+    stats = materialize(contender_stats(matrix, most, lowest, users=users))
+
+    def lists(recipe: Recipe) -> DataFrame:
+        edges = recipe.measure.edges(stats.where(F.col("overlap") >= recipe.min_overlap))
+        return recommend_from_neighbors(matrix, keep_nearest(edges, recipe.neighbors), recipe)
+
+    return {name: lists(recipe) for name, recipe in recipes.items()}
+
+
 def recommend_from_neighbors(
     matrix: RatingMatrix, neighbors: DataFrame, recipe: Recipe = NEAREST_NEIGHBORS
 ) -> DataFrame:
@@ -126,38 +149,47 @@ def recommend_from_similar_movies(
     return _best_voted(votes, score, [F.desc("support"), F.asc("movie_id")], length)
 
 
-def popular_unrated(matrix: RatingMatrix, users: DataFrame, length: int) -> DataFrame:
-    """``(user_id, rank, movie_id)``: the most rated movies that each distinct user has not rated.
-
-    A user with ``n`` ratings never needs more than the ``length + n`` most rated movies.
-    """
-    wants = (
-        users.select("user_id")
-        .join(matrix.users(), "user_id", "left")
-        .selectExpr("user_id", "0 AS chart", f"coalesce(n_movies, 0) + {length} AS depth")
-    )
-    chart = number_all(matrix.movies(), [F.desc("raters"), "movie_id"])
-    drawn = draw_from_queues(wants, chart.selectExpr("0 AS chart", "position", "movie_id"), "chart")
-    ranked = top_per_group(matrix.unseen(drawn), ["user_id"], ["position"], length)
-    return ranked.select("user_id", "rank", "movie_id")
-
-
-def fill_with_popular(
-    matrix: RatingMatrix, lists: DataFrame, users: DataFrame, length: int
-) -> DataFrame:
-    """Extend short or missing lists of unrated movies with :func:`popular_unrated` ones.
-
-    Returns ``(user_id, rank, movie_id, score)``; the added movies have a null score.
-    """
-    listed = materialize(lists.selectExpr(*PAIR, "score", "rank AS place"))
-    short = users.join(listed.where(F.col("place") == length), "user_id", "left_anti")
-    added = (
-        popular_unrated(matrix, short, length)
-        .join(listed, PAIR, "left_anti")
-        .selectExpr(*PAIR, "NULL AS score", f"{length} + rank AS place")
-    )
-    ranked = top_per_group(listed.unionByName(added), ["user_id"], ["place"], length)
-    return ranked.select("user_id", "rank", "movie_id", "score")
+@dataclass(frozen=True)
+class Chart:
+    """A matrix's ``movies`` by ``position``: more raters first, then the smaller id."""
+
+    matrix: RatingMatrix
+    movies: DataFrame
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix) -> Chart:
+        """Rank all rated movies."""
+        ranked = number_all(matrix.movies(), [F.desc("raters"), "movie_id"])
+        return cls(matrix, ranked.select("position", "movie_id"))
+
+    def best_unrated(self, users: DataFrame, length: int) -> DataFrame:
+        """``(user_id, rank, movie_id)``: the first movies that each distinct user has not rated.
+
+        A user with ``n`` ratings never needs more than the first ``length + n`` of the chart.
+        """
+        wants = (
+            users.select("user_id")
+            .join(self.matrix.users(), "user_id", "left")
+            .selectExpr("user_id", "0 AS chart", f"coalesce(n_movies, 0) + {length} AS depth")
+        )
+        drawn = draw_from_queues(wants, self.movies.withColumn("chart", F.lit(0)), "chart")
+        ranked = top_per_group(self.matrix.unseen(drawn), ["user_id"], ["position"], length)
+        return ranked.select("user_id", "rank", "movie_id")
+
+    def fill(self, lists: DataFrame, users: DataFrame, length: int) -> DataFrame:
+        """Extend the users' short or missing lists of unrated movies from the chart.
+
+        Returns ``(user_id, rank, movie_id, score)``; the added movies have a null score.
+        """
+        listed = materialize(lists.selectExpr(*PAIR, "score", "rank AS place"))
+        short = users.join(listed.where(F.col("place") == length), "user_id", "left_anti")
+        added = (
+            self.best_unrated(short, length)
+            .join(listed, PAIR, "left_anti")
+            .selectExpr(*PAIR, "NULL AS score", f"{length} + rank AS place")
+        )
+        ranked = top_per_group(listed.unionByName(added), ["user_id"], ["place"], length)
+        return ranked.select("user_id", "rank", "movie_id", "score")
 
 
 def explain(matrix: RatingMatrix, neighbors: DataFrame, lists: DataFrame) -> DataFrame:

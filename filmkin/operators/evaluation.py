@@ -24,6 +24,7 @@ from filmkin.operators.similarity import (
     both_directions,
     keep_nearest,
     pair_stats,
+    similarity_graph,
 )
 from filmkin.workspace import materialize, materialize_with
 
@@ -91,7 +92,7 @@ def neighborhood_grid(holdout: Holdout, ks: Sequence[int], floors: Sequence[int]
 
     Similarities and neighbors' ratings are found once; each setting then sums its own subset.
     """
-    edges = COSINE.edges(pair_stats(holdout.training, min(floors), COSINE.sums))
+    edges = similarity_graph(holdout.training, COSINE, min(floors))
     per_floor = (
         both_directions(edges)
         .withColumn("floor", F.explode(F.lit(list(floors))))
@@ -148,6 +149,15 @@ def ranking_quality(lists: DataFrame, liked: DataFrame, cutoffs: Sequence[int])
     )
 
 
+def hit_counts(held_out: DataFrame, **lists: DataFrame) -> DataFrame:
+    """``(method, hits)``: how many held-out ratings each named set of lists foresaw."""
+    counts = (
+        held_out.join(rows, PAIR, "left_semi").selectExpr(f"'{name}' AS method", "count(*) AS hits")
+        for name, rows in lists.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _report(rows: DataFrame, lines: Sequence[str]) -> DataFrame:
     """Aggregate ``rows`` once, into one result row for each list of aggregate expressions."""
     structs = ", ".join(f"struct({line})" for line in lines)

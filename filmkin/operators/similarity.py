@@ -118,13 +118,26 @@ def nearest_neighbors(
     The overlap floor applies before the cut. ``users`` limits whose neighbors are wanted, not
     who can be one.
     """
-    if len(matrix.hot_movies.hubs) >= min_overlap:
-        # Hit movies alone can make a neighbor. One spare place allows for the user's own row.
-        first, second = matrix.of_users(users).links(), matrix.links().reversed()
-        folded = fold_leading_paths(first, second, measure.sums, Shortlist(k + 1), min_overlap)
-        return keep_nearest(measure.edges(_as_user_pairs(folded)), k)
-    edges = similarity_graph(matrix, measure, min_overlap, users)
-    return keep_nearest(both_directions(edges) if users is None else edges, k)
+    if users is None and len(matrix.hot_movies.hubs) < min_overlap:
+        return keep_nearest(both_directions(similarity_graph(matrix, measure, min_overlap)), k)
+    stats = contender_stats(matrix, k, min_overlap, measure.sums, users)
+    return keep_nearest(measure.edges(stats), k)
+
+
+def contender_stats(
+    matrix: RatingMatrix,
+    k: int,
+    min_overlap: int,
+    sums: Folds = PAIR_SUMS,
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """Directed :func:`pair_stats` that include each user's ``k`` nearest under any measure.
+
+    Where hit movies alone are enough to make a neighbor, most of their raters are left out.
+    """
+    first, second = matrix.of_users(users).links(), matrix.links().reversed()
+    # One spare place allows for a user's pair with themselves.
+    return _as_user_pairs(fold_leading_paths(first, second, sums, Shortlist(k + 1), min_overlap))
 
 
 def adjacency_lists(users: DataFrame, edges: DataFrame, k: int) -> DataFrame:

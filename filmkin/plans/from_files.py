@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmkin.operators import reports
 from filmkin.operators.catalog import with_titles
@@ -20,6 +19,7 @@ from filmkin.operators.collaborative import (
     PEARSON_FILTERING,
     Recipe,
     recommend,
+    recommend_each,
 )
 from filmkin.operators.evaluation import agreement
 from filmkin.operators.matrix import RatingMatrix
@@ -29,7 +29,7 @@ from filmkin.sources.delivery import Delivery, Intake, unpack
 from filmkin.sources.lines import parse_ratings
 from filmkin.sources.store import Output
 from filmkin.sources.tables import listed_users, read_table, requested_users
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, side_by_side
 
 __all__ = [
     "run_cosine_job",
@@ -82,6 +82,15 @@ def run_knn_job(
     return _publish_lists(intake, users, NEAREST_NEIGHBORS, "title", with_support=True)
 
 
+def _load(intake: Intake) -> tuple[RatingMatrix, DataFrame]:
+    matrix, titles = side_by_side(
+        intake.output.spark,
+        lambda: RatingMatrix.of(highest_ratings(intake.ratings())),
+        lambda: materialize(intake.titles()),
+    )
+    return matrix, titles
+
+
 def _publish_lists(
     intake: Intake, users: Users, recipe: Recipe, title: str, with_support: bool
 ) -> DataFrame:
@@ -89,8 +98,8 @@ def _publish_lists(
     output = intake.output
     if not isinstance(users, DataFrame):
         users = listed_users(output.spark, users)
-    ranked = recommend(RatingMatrix.of(highest_ratings(intake.ratings())), recipe, users)
-    titled = with_titles(ranked, materialize(intake.titles()), title)
+    matrix, titles = _load(intake)
+    titled = with_titles(recommend(matrix, recipe, users), titles, title)
     stored = output.publish("recommendations", titled if with_support else titled.drop("support"))
     lines = reports.title_lines(stored)
     text = reports.under_headings(lines, "user_id", "Recommended movies for user %d")
@@ -108,10 +117,10 @@ def run_title_lists_job(
     """
     output = Output(spark, output_dir)
     intake = Intake(delivery, output, strict)
-    matrix = RatingMatrix.of(highest_ratings(intake.ratings()))
-    titled = with_titles(recommend(matrix), materialize(intake.titles()))
-    counts = (F.lit(n).cast("bigint").alias(name) for name, n in intake.lines_read.items())
-    output.publish("lines_read", spark.range(1, numPartitions=1).select(*counts))
+    matrix, titles = _load(intake)
+    counts = (f"{count}L AS {name}" for name, count in sorted(intake.lines_read.items()))
+    output.publish("lines_read", spark.range(1, numPartitions=1).selectExpr(*counts))
+    titled = with_titles(recommend(matrix), titles)
     users = matrix.users().select("user_id")
     lists = ranked_lists(titled, users, "user_id", movie_ids="movie_id", titles="title")
     return output.publish("title_lists", materialize(lists).orderBy("user_id"))
@@ -154,9 +163,5 @@ def compare_recommenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivered = parse_ratings(read_table(spark, tables_dir, "rating_lines"))
     matrix = RatingMatrix.of(highest_ratings(delivered))
     users = requested_users(spark, tables_dir)
-    return agreement(
-        users,
-        cosine=recommend(matrix, COSINE_FILTERING, users),
-        pearson=recommend(matrix, PEARSON_FILTERING, users),
-        knn=recommend(matrix, NEAREST_NEIGHBORS, users),
-    )
+    recipes = {"cosine": COSINE_FILTERING, "pearson": PEARSON_FILTERING, "knn": NEAREST_NEIGHBORS}
+    return agreement(users, **recommend_each(matrix, recipes, users))

@@ -13,8 +13,9 @@ from filmkin.operators.incremental import changed_rows
 from filmkin.operators.ratings import PAIR, latest_ratings, newer_ratings
 from filmkin.sources import lines as parsers
 from filmkin.sources.delivery import Delivery, Intake, quarantine, unpack
-from filmkin.sources.store import Output
+from filmkin.sources.store import KeyedTable, Output
 from filmkin.sources.tables import read_table
+from filmkin.workspace import side_by_side
 
 __all__ = [
     "load_ratings",
@@ -92,11 +93,13 @@ def merge_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """
     output = Output(spark, output_dir)
     table = output.keyed_table("ratings", *PAIR)
-    if not table.exists():
-        stored = latest_ratings(read_table(spark, tables_dir, "ratings")).drop("versions")
-        table.replace(stored.withColumn("outcome", F.lit("kept")))
     lines = read_table(spark, tables_dir, "rating_lines")
-    quarantine(output, "rating_lines", lines, parsers.rating_line_status())
+    stored = latest_ratings(read_table(spark, tables_dir, "ratings")).drop("versions")
+    side_by_side(
+        spark,
+        lambda: _seed(table, stored),
+        lambda: quarantine(output, "rating_lines", lines, parsers.rating_line_status()),
+    )
     table.upsert(newer_ratings(table.read(), parsers.parse_ratings(lines)))
     return table.read()
 
@@ -108,9 +111,16 @@ def merge_movies(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """
     output = Output(spark, output_dir)
     table = output.keyed_table("movies", "movie_id")
-    if not table.exists():
-        table.replace(read_table(spark, tables_dir, "movies").withColumn("outcome", F.lit("kept")))
     lines = read_table(spark, tables_dir, "movie_lines")
-    quarantine(output, "movie_lines", lines, parsers.movie_line_status())
+    side_by_side(
+        spark,
+        lambda: _seed(table, read_table(spark, tables_dir, "movies")),
+        lambda: quarantine(output, "movie_lines", lines, parsers.movie_line_status()),
+    )
     table.upsert(changed_rows(table.read(), parsers.parse_movies(lines).drop("line_id"), table.key))
     return table.read()
+
+
+def _seed(table: KeyedTable, stored: DataFrame) -> None:
+    if not table.exists():
+        table.replace(stored.withColumn("outcome", F.lit("kept")))

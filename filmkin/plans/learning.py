@@ -12,12 +12,13 @@ from filmkin.models.biases import BiasModel
 from filmkin.models.factors import FactorModel, Training
 from filmkin.operators import content
 from filmkin.operators.catalog import with_titles
-from filmkin.operators.collaborative import popular_unrated
+from filmkin.operators.collaborative import Chart
+from filmkin.operators.evaluation import hit_counts
 from filmkin.operators.ratings import PAIR
 from filmkin.plans.inputs import read_catalog, read_holdout, read_matrix
 from filmkin.sources.store import Output
 from filmkin.sources.tables import read_table
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, side_by_side
 
 __all__ = [
     "fit_rating_biases",
@@ -96,15 +97,17 @@ def learn_watch_ranking(
     holdout = read_holdout(spark, tables_dir)
     training = holdout.training
     output = Output(spark, output_dir)
-    model = output.publish("model", cowatch.fit_cowatch(training, related, min_overlap))
-    ranked = output.publish("rankings", cowatch.rank_by_cowatch(training, model, length))
-
-    def hits(method: str, lists: DataFrame) -> DataFrame:
-        foreseen = holdout.held_out.join(lists, PAIR, "left_semi")
-        return foreseen.selectExpr(f"'{method}' AS method", "count(*) AS hits")
-
-    baseline = popular_unrated(training, training.users(), length)
-    output.publish("hits", hits("model", ranked).unionByName(hits("baseline", baseline)))
+    model, chart = side_by_side(
+        spark,
+        lambda: output.publish("model", cowatch.fit_cowatch(training, related, min_overlap)),
+        lambda: Chart.of(training),
+    )
+    ranked, baseline = side_by_side(
+        spark,
+        lambda: output.publish("rankings", cowatch.rank_by_cowatch(chart, model, length)),
+        lambda: chart.best_unrated(training.users(), length),
+    )
+    output.publish("hits", hit_counts(holdout.held_out, model=ranked, baseline=baseline))
     return ranked
 
 

@@ -13,6 +13,7 @@ from filmkin.operators.ratings import PAIR
 from filmkin.plans.inputs import read_current, read_matrix
 from filmkin.sources.store import Output
 from filmkin.sources.tables import read_table
+from filmkin.workspace import side_by_side
 
 __all__ = [
     "audit_ratings",
@@ -49,8 +50,12 @@ def current_ratings(
     """Publish one current rating per user and movie, and quarantine the unusable rows."""
     output = Output(spark, output_dir)
     log = read_table(spark, tables_dir, "ratings")
-    output.publish("quarantine/ratings", ratings.unusable(log))
-    return output.publish("current_ratings", ratings.latest_ratings(log))
+    current, _ = side_by_side(
+        spark,
+        lambda: output.publish("current_ratings", ratings.latest_ratings(log)),
+        lambda: output.publish("quarantine/ratings", ratings.unusable(log)),
+    )
+    return current
 
 
 def shared_movie_ratings(spark: SparkSession, tables_dir: str, *, min_raters: int = 2) -> DataFrame:

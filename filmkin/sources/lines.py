@@ -63,9 +63,11 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     seconds = text.cast_field(F.get(fields, 3), text.EPOCH_SECONDS, "bigint")
+    # Behind a generator the line is split once, and not again for each later filter on a field.
+    split_once = F.explode(F.array(text.split_on_spaces(F.col("line"))))
     return (
         lines.where(F.col("line").rlike(_RATING_LINE))
-        .select(text.split_on_spaces(F.col("line")).alias("fields"))
+        .select(split_once.alias("fields"))
         .select(
             F.get(fields, 0).try_cast("bigint").alias("user_id"),
             F.get(fields, 1).try_cast("bigint").alias("movie_id"),

@@ -12,9 +12,10 @@ from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user, unusable
 from filmkin.operators.similarity import COSINE, USER_PAIR, similarity_graph
 from filmkin.sources import lines as parsers
+from filmkin.sources.delivery import file_name
 from filmkin.sources.store import KeyedTable, Output
 from filmkin.streaming.runner import Flow, Pace, content_of, record, run, stream_table
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, side_by_side
 
 __all__ = [
     "ingest_rating_files",
@@ -30,7 +31,7 @@ def ingest_rating_files(
 ) -> DataFrame:
     """Load rating text files as they land in a folder; see :func:`stream_ingest_ratings`."""
     lines = pace.reader(spark, "line string").text(landing_dir)
-    return _ingest(lines.select("_metadata.file_name", "line"), Output(spark, output_dir), pace)
+    return _ingest(lines.select(file_name(), "line"), Output(spark, output_dir), pace)
 
 
 def stream_ingest_ratings(
@@ -51,9 +52,13 @@ def _ingest(lines: DataFrame, output: Output, pace: Pace) -> DataFrame:
     status = parsers.rating_line_status()
 
     def load(batch: DataFrame, number: int) -> None:
-        ratings.append(parsers.parse_ratings(batch), number)
-        quarantine.append(parsers.malformed(batch, status), number)
-        counts.append(batch.groupBy("file_name", status.alias("status")).count(), number)
+        counted = batch.groupBy("file_name", status.alias("status")).count()
+        side_by_side(
+            output.spark,
+            lambda: ratings.append(parsers.parse_ratings(batch), number),
+            lambda: quarantine.append(parsers.malformed(batch, status), number),
+            lambda: counts.append(counted, number),
+        )
 
     run(output, pace, ingest=Flow(lines, load))
     kinds = {

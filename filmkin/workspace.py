@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate results.
+"""How jobs use their session: intermediate results, task counts and independent steps.
 
 Everything that a job computes once and reads several times goes to the folder named by
 ``spark.checkpoint.dir``, so losing an executor never loses more than its running tasks.
@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,3 +76,13 @@ def task_count(spark: SparkSession) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results, so a small one idles no executor.
+
+    If a step fails, its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -18,10 +18,7 @@ def spark():
         # A zone with daylight saving time exposes any job that does not treat times as UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
-        # The tests are too short for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("filmkin tests", settings)
     session.sparkContext.setLogLevel("OFF")

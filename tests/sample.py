@@ -1,4 +1,4 @@
-"""Small input tables. Every row, the deliberately corrupted lines included, is made up for tests."""
+"""Small input tables. Every row, the corrupted lines included, is made up for the tests."""
 
 import math
 import random
@@ -10,7 +10,7 @@ MOVIES = [*range(1, 13), *range(95, 125), *(2**50 + n for n in range(8))]
 HITS = MOVIES[:3]
 GUEST_ONLY = list(range(1000, 1090))
 PASSERS_BY = list(range(500, 640))
-LONER, STRANGER = 900, 901
+LONER, STRANGER, NEWCOMER = 900, 901, 902
 
 # Only the guest and the hit movies have more current ratings than this.
 ORDINARY_ROWS = 45
@@ -39,10 +39,10 @@ def tables() -> dict[str, list[tuple]]:
 def _log(rng: random.Random) -> list[tuple]:
     rows = []
 
-    def rate(user, movie, rating, day=None):
+    def rate(user, movie, rating, day=None, delays=(0, 0, 7, 8)):
         day = rng.choice([0, 1, 13, 20, 20, 27]) if day is None else day
         given = _START + timedelta(days=day, minutes=10 * rng.randrange(24))
-        rows.append((user, movie, rating, given, given + timedelta(days=rng.choice([0, 0, 7, 8]))))
+        rows.append((user, movie, rating, given, given + timedelta(days=rng.choice(delays))))
 
     def mark():
         return rng.randint(2, 10) / 2
@@ -68,6 +68,8 @@ def _log(rng: random.Random) -> list[tuple]:
     for user in (*USERS[20:24], 41):
         for movie in [*rng.sample(MOVIES, 20), 777]:
             rate(user, movie, mark(), day=60)
+    for movie in [*MOVIES[20:35], 778]:
+        rate(NEWCOMER, movie, mark(), day=60, delays=[8])
     rows += rng.sample(rows, 40)
     rows += [
         (user, movie, rating, given, _START)

@@ -2,10 +2,12 @@
 
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.plans.inputs_sql import CURRENT, HOLDOUT
@@ -80,6 +82,22 @@ def matrix_of(spark, ratings: dict[tuple[int, int], float]) -> RatingMatrix:
     return RatingMatrix.of(frame(spark, rows, "user_id movie_id rating"))
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping_before(table: str, number: int):
+    """A context in which a job is killed just before it makes the numbered write to a table."""
+    save = DataFrameWriter.save
+
+    def save_or_stop(writer, path=None):
+        if f"/{table}/{number:010d}-" in (path or ""):
+            raise Stop(f"killed before write {number} of {table}")
+        save(writer, path)
+
+    return mock.patch.object(DataFrameWriter, "save", save_or_stop)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from filmkin.cli import table_jobs
+from filmkin.operators.skew import HOT_KEY_SETTING
 from tests import sample
 from tests.support import assert_matches_sql, write_tables
 
@@ -21,19 +23,10 @@ def _statement(name: str) -> str | None:
 
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 
-
-def _check(spark, name: str, tables_dir) -> int:
-    return assert_matches_sql(JOBS[name](spark, str(tables_dir)), tables_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_tables, name):
-    assert _check(spark, name, odd_tables) > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+# The jobs to compare on each kind of input.
+CASES = {
+    "odd rows": list(STATEMENTS),
+    "hot keys": [
         "recommend_cosine",
         "recommend_pearson_all_users",
         "recommend_item_based",
@@ -48,22 +41,8 @@ def test_on_odd_rows(spark, odd_tables, name):
         "evaluate_rating_error",
         "user_history_pages",
     ],
-)
-def test_with_a_hot_guest_and_hot_movies(spark, odd_tables, hot_above, name):
-    hot_above(sample.ORDINARY_ROWS)
-    assert _check(spark, name, odd_tables) > 0
-
-
-@pytest.mark.parametrize(
-    "name", ["recommend_content", "recommend_pearson", "recommend_knn", "recommend_all_users"]
-)
-def test_on_the_supplied_tables(spark, data_dir, name):
-    assert _check(spark, name, data_dir / "sf0.01") > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+    "supplied": ["recommend_content", "recommend_pearson", "recommend_knn", "recommend_all_users"],
+    "empty": [
         "audit_ratings",
         "overlap_histogram",
         "evaluate_top_n",
@@ -72,6 +51,33 @@ def test_on_the_supplied_tables(spark, data_dir, name):
         "refresh_pair_stats",
         "stream_user_means",
     ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    _check(spark, name, write_tables(tmp_path))
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, data_dir, tmp_path_factory):
+    """The selected comparisons, run a few at a time because a small job keeps one core busy."""
+    folders = {
+        "odd rows": odd_tables,
+        "hot keys": odd_tables,
+        "supplied": str(data_dir / "sf0.01"),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(inputs: str, name: str) -> int:
+        session = spark.newSession()
+        if inputs == "hot keys":
+            session.conf.set(HOT_KEY_SETTING, sample.ORDINARY_ROWS)
+        result = JOBS[name](session, folders[inputs])
+        return assert_matches_sql(result, folders[inputs], STATEMENTS[name])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("inputs", "name"), [(k, name) for k in CASES for name in CASES[k]])
+def test_job_matches_its_statement(comparisons, request, inputs, name):
+    rows = comparisons[request.node.name].result()
+    assert rows > 0 or inputs == "empty", f"{name} and its statement agree only on having no rows"
