@@ -123,22 +123,22 @@ def solve_symmetric(rows: pa.Array, columns: pa.Array, values: pa.Array) -> pa.A
     span = int(row.max(initial=0)) + 1
     unknowns = np.unique(owner * span + row)
     offsets = np.searchsorted(unknowns, np.arange(len(rows) + 1) * span)
-    counts = np.diff(offsets)
-    width = int(counts.max(initial=1))
+    widths = np.diff(offsets)
 
     def place(ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(unknowns, owner * span + ids) - offsets[owner]
 
-    i, j, inner = place(row), place(column), column != RIGHT_HAND_SIDE
-    # Smaller systems are padded with equations that say 0 = x.
-    matrices = np.tile(np.eye(width), (len(rows), 1, 1))
-    matrices[owner[inner], i[inner], j[inner]] = value[inner]
-    matrices[owner[inner], j[inner], i[inner]] = value[inner]
-    sides = np.zeros((len(rows), width, 1))
-    sides[owner[~inner], i[~inner], 0] = value[~inner]
-    solutions = np.linalg.solve(matrices, sides)[:, :, 0]
-    used = np.arange(width) < counts[:, None]
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), solutions[used])
+    i, j = place(row), np.where(column == RIGHT_HAND_SIDE, widths[owner], place(column))
+    solutions = np.zeros(len(unknowns))
+    for width in np.unique(widths):
+        systems, cells = np.flatnonzero(widths == width), widths[owner] == width
+        system = np.searchsorted(systems, owner[cells])
+        # The last row and column of each matrix hold the right-hand side.
+        bordered = np.zeros((len(systems), width + 1, width + 1))
+        bordered[system, i[cells], j[cells]] = bordered[system, j[cells], i[cells]] = value[cells]
+        solved = np.linalg.solve(bordered[:, :-1, :-1], bordered[:, :-1, -1:])
+        solutions[offsets[systems, None] + np.arange(width)] = solved[:, :, 0]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), solutions)
 
 
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.workspace import materialize
 
+# Sweeps within one plan share their shuffles of the ratings.
+_SWEEPS_PER_PLAN = 5
+
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -34,11 +37,13 @@ class BiasModel:
             )
 
         with_users = matrix.ratings.withColumn("bias", F.lit(0.0))
-        for _ in range(sweeps):
-            movies = biases(with_users, "movie_id")
-            users = materialize(biases(matrix.join_movies(movies), "user_id"))
+        for sweep in range(1, sweeps):
+            users = biases(matrix.join_movies(biases(with_users, "movie_id")), "user_id")
+            if sweep % _SWEEPS_PER_PLAN == 0:
+                users = materialize(users)
             with_users = matrix.join_users(users)
-        return cls(mean, users, materialize(movies))
+        movies = materialize(biases(with_users, "movie_id"))
+        return cls(mean, materialize(biases(matrix.join_movies(movies), "user_id")), movies)
 
     def to_rows(self) -> DataFrame:
         """The whole model as ``(kind, entity_id, ...)`` rows, so that one write saves it.

@@ -15,21 +15,33 @@ from filmkin.models import ridge
 from filmkin.models.biases import BiasModel
 from filmkin.operators.matching import best_unrated_by_inner_product
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.skew import HotKeys
+from filmkin.operators.skew import HotKeys, with_key_in
 from filmkin.workspace import materialize, task_count
 
+# The solver keeps a table for every pair of user block and movie block.
+_MAX_BLOCKS = 2_000
+
 
 @dataclass(frozen=True)
 class Training:
-    """How a factor model is fitted. The factors' penalty is ``regularization`` per rating."""
+    """How a factor model is fitted.
+
+    The factors' penalty is ``regularization`` per rating. What the biases leave unexplained counts
+    up to ``max_residual`` either way, so that one absurd rating cannot upset the solver.
+    """
 
     rank: int = 8
     iterations: int = 6
     regularization: float = 0.15
     bias_damping: float = 5.0
     bias_sweeps: int = 2
+    max_residual: float = 10.0
     seed: int = 0
 
+    def clipped(self, residual: str) -> str:
+        """SQL for the residual, limited to ``max_residual``."""
+        return f"greatest(least({residual}, {self.max_residual}D), -{self.max_residual}D)"
+
 
 @dataclass(frozen=True)
 class FactorModel(BiasModel):
@@ -50,7 +62,8 @@ class FactorModel(BiasModel):
 
         user_slots = _slots(biases.users, "user", matrix.hot_users)
         movie_slots = _slots(biases.movies, "movie", matrix.hot_movies)
-        residuals = biases.predict(matrix).withColumn("residual", F.expr("rating - predicted"))
+        residual = F.expr(training.clipped("rating - predicted"))
+        residuals = biases.predict(matrix).withColumn("residual", residual)
         residuals = matrix.hot_users.salt(residuals, "user_id", "user_salt")
         residuals = matrix.hot_movies.salt(residuals, "movie_id", "movie_salt")
         cells = materialize(
@@ -58,7 +71,7 @@ class FactorModel(BiasModel):
             .join(movie_slots, ["movie_id", "movie_salt"])
             .select("user_slot", "movie_slot", "residual")
         )
-        blocks = task_count(cells.sparkSession)
+        blocks = min(task_count(cells.sparkSession), _MAX_BLOCKS)
         fitted = ALS(
             rank=training.rank,
             maxIter=training.iterations,
@@ -104,28 +117,28 @@ class FactorModel(BiasModel):
         return best.join(self.users, "user_id").select("user_id", "rank", "movie_id", score)
 
     def refit(
-        self, matrix: RatingMatrix, changed: DataFrame, training: Training = Training()
+        self, ratings: DataFrame, changed: DataFrame, training: Training = Training()
     ) -> FactorModel:
-        """The part of the model that the ``changed`` cells of the matrix affect, fitted anew.
+        """The part of the model that the ``changed`` ones of the current ratings affect, anew.
 
         Their users are fitted to the known movies, then their movies to the updated users. This
         is how a new user or movie gets factors between two full trainings.
         """
         example = self.movies.select(F.size("factors")).first()
         training = replace(training, rank=example[0]) if example else training
-        histories = matrix.of_users(changed.select("user_id").distinct())
-        rated = matrix.hot_users.gather(histories.join_movies(self.movies, "left"), "user_id")
+        histories = RatingMatrix.of(with_key_in(ratings, changed, "user_id"))
+        rated = histories.hot_users.gather(histories.join_movies(self.movies, "left"), "user_id")
         users = self._fit_side(rated, "user_id", training)
 
         all_users = self.users.join(users, "user_id", "left_anti").unionByName(users)
-        audiences = matrix.of_movies(changed.select("movie_id").distinct())
-        raters = matrix.hot_movies.gather(audiences.join_users(all_users, "left"), "movie_id")
+        audiences = RatingMatrix.of(with_key_in(ratings, changed, "movie_id"))
+        raters = audiences.hot_movies.gather(audiences.join_users(all_users, "left"), "movie_id")
         return FactorModel(self.mean, users, self._fit_side(raters, "movie_id", training))
 
     def _fit_side(self, with_others: DataFrame, key: str, training: Training) -> DataFrame:
         """Ridge regression per ``key``: unknown 0 is its bias and the others are its factors."""
         inputs = ["1D", *(f"coalesce(factors[{i}], 0D)" for i in range(training.rank))]
-        residual = f"(rating - {self.mean!r}D - coalesce(bias, 0D))"
+        residual = training.clipped(f"rating - {self.mean!r}D - coalesce(bias, 0D)")
         cells = []
         for i, a in enumerate(inputs):
             penalty = f"{training.regularization}D * count(*)" if i else f"{training.bias_damping}D"

@@ -30,7 +30,8 @@ from filmkin.workspace import materialize
 class Recipe:
     """The choices that define one user-based recommender.
 
-    ``centered`` predicts deviations from each user's mean rather than ratings. Equal scores go
+    ``centered`` predicts deviations from each user's mean rather than ratings, and ``damping``
+    then pulls a prediction toward that mean like so many fully similar neighbors. Equal scores go
     to the movie with more support and then the smaller id, or with ``ties_by_id_text`` to the id
     that sorts last as text.
     """
@@ -40,6 +41,7 @@ class Recipe:
     min_overlap: int = 10
     length: int = 30
     centered: bool = False
+    damping: float = 0.0
     divisor: Divisor = Divisor.SUM
     exclude_seen: bool = False
     ties_by_id_text: bool = False
@@ -48,6 +50,8 @@ class Recipe:
         for name in ("neighbors", "min_overlap", "length"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if self.damping < 0 or (self.damping and not self.centered):
+            raise ValueError("damping must not be negative, and needs a centered recipe")
 
 
 NEAREST_NEIGHBORS = Recipe()
@@ -72,6 +76,7 @@ STABLE_PEARSON = Recipe(
     divisor=Divisor.SUM_OF_ABS,
     exclude_seen=True,
 )
+DAMPED = Recipe(centered=True, damping=10.0, divisor=Divisor.SUM_OF_ABS, exclude_seen=True)
 
 
 def choose_neighbors(
@@ -114,7 +119,7 @@ def recommend_from_neighbors(
     shortlist = Shortlist(recipe.length, tie_break)
     if recipe.centered:
         votes = prediction.centered_votes(matrix, neighbors, recipe.exclude_seen, shortlist)
-        score = prediction.centered_score(recipe.divisor)
+        score = prediction.centered_score(recipe.divisor, recipe.damping)
     else:
         votes = prediction.neighbor_votes(matrix, neighbors, recipe.exclude_seen, shortlist)
         score = prediction.weighted_score(recipe.divisor)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.paths import Links
-from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user
+from filmkin.operators.ranking import top_per_group
+from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user, within_reach
 from filmkin.operators.skew import HotKeys, find_hot_keys, salted_join
 from filmkin.workspace import materialize
 
@@ -74,6 +75,18 @@ class RatingMatrix:
             return self
         return self.with_ratings(self.join_users(users.select("user_id"), "left_semi"))
 
+    def around(self, users: DataFrame) -> RatingMatrix:
+        """A matrix that gives these users the same neighbors and votes, smaller if they are few."""
+        reached = within_reach(self.ratings, users)
+        return self if reached is self.ratings else RatingMatrix.of(reached)
+
+    def without_surplus_copies(self, keep: int) -> RatingMatrix:
+        """Of all users with exactly the same ratings, only the ``keep`` with the smallest ids."""
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "movie_id", "rating")) for seed in (1, 2))
+        users = self.ratings.groupBy("user_id").agg(F.struct(*halves).alias("fingerprint"))
+        kept = top_per_group(users, ["fingerprint"], ["user_id"], keep)
+        return RatingMatrix.of(self.of_users(kept).ratings)
+
     def of_movies(self, movies: DataFrame) -> RatingMatrix:
         """The columns of the given movies."""
         return self.with_ratings(self.join_movies(movies.select("movie_id"), "left_semi"))

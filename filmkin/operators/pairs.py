@@ -60,14 +60,13 @@ def shared_ratings(matrix: RatingMatrix, min_overlap: int) -> DataFrame:
     return listed.withColumn("shared", F.sort_array("shared").cast(entries))
 
 
-def similarity_matrix(matrix: RatingMatrix, users: DataFrame, measure: Measure) -> DataFrame:
+def similarity_matrix(group: RatingMatrix, measure: Measure) -> DataFrame:
     """Every cell above the diagonal of a chosen group's similarity matrix, zeros included.
 
     The result itself has ``n * (n - 1) / 2`` rows, so this is for inspecting a group; no
     recommender uses it. Similarities are computed only where movies are shared, and the cells
     are laid out in square tiles of bounded size.
     """
-    group = RatingMatrix.of(matrix.of_users(users).ratings)
     members, count = materialize_counted(group.users())
     spark = members.sparkSession
     bands = math.ceil(max(count / hot_key_rows(spark), 2 * math.sqrt(task_count(spark))))

@@ -41,9 +41,12 @@ def weighted_score(divisor: Divisor) -> Column:
     return round9(safe_ratio("weighted", F.expr(divisor.value)))
 
 
-def centered_score(divisor: Divisor) -> Column:
-    """``user_mean`` plus the weighted mean of the voted deviations, or 0 if the divisor is 0."""
-    score = F.col("user_mean") + F.try_divide("weighted", F.expr(divisor.value))
+def centered_score(divisor: Divisor, damping: float = 0.0) -> Column:
+    """``user_mean`` plus the weighted mean of the voted deviations, or 0 if the divisor is 0.
+
+    ``damping`` adds that much weight voting for no deviation, which holds back thin evidence.
+    """
+    score = F.col("user_mean") + F.try_divide("weighted", F.expr(divisor.value) + damping * BILLION)
     return round9(F.coalesce(score, F.lit(0.0)))
 
 

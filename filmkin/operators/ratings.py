@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import sorted_structs
 from filmkin.functions.numeric import is_finite, round9
+from filmkin.operators.skew import with_key_in
 
 PAIR = ["user_id", "movie_id"]
 
 # The scale on which ratings are normally given.
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
+# Up to this many users are served from their own part of the ratings.
+FEW_USERS = 32
+
 
 def as_ratings(rows: DataFrame, user: str, movie: str, rating: str) -> DataFrame:
     """View three columns of any table as ``(user_id, movie_id, rating)``."""
@@ -77,6 +81,19 @@ def newer_ratings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Rating rows that suffice to find the users' neighbors and those neighbors' votes.
+
+    For a few users that is the rows of everyone who shares a movie with them, which three scans
+    find without shuffling the rest. More users reach so far that all rows are returned.
+    """
+    ids = [row.user_id for row in users.select("user_id").dropna().take(FEW_USERS + 1)]
+    if len(ids) > FEW_USERS:
+        return ratings
+    own = ratings.where(F.col("user_id").isin(ids))
+    return with_key_in(ratings, with_key_in(ratings, own, "movie_id"), "user_id")
+
+
 def split_by_arrival(log: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """The rows received more than ``days`` before the log's last row, and the rest."""
     # As text the time makes the trip through Python untouched by any time zone.

@@ -18,6 +18,7 @@ from filmkin.operators.hubs import Shortlist, fold_leading_paths, fold_paths_wit
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.paths import Folds, Sum
 from filmkin.operators.ranking import ranked_lists, top_per_group
+from filmkin.operators.skew import MAX_HUBS
 
 USER_PAIR = ["user_id", "neighbor_id"]
 
@@ -133,11 +134,23 @@ def contender_stats(
 ) -> DataFrame:
     """Directed :func:`pair_stats` that include each user's ``k`` nearest under any measure.
 
-    Where hit movies alone are enough to make a neighbor, most of their raters are left out.
+    Where hit movies alone are enough to make a neighbor, most of their raters are left out. So
+    are most of a crowd of copied accounts, which shows as more hot movies than there can be hubs.
     """
-    first, second = matrix.of_users(users).links(), matrix.links().reversed()
     # One spare place allows for a user's pair with themselves.
-    return _as_user_pairs(fold_leading_paths(first, second, sums, Shortlist(k + 1), min_overlap))
+    places = k + 1
+    crowded = matrix.hot_movies.count > MAX_HUBS
+    candidates = matrix.without_surplus_copies(places) if crowded else matrix
+    first, second = matrix.of_users(users).links(), candidates.links().reversed()
+    return _as_user_pairs(fold_leading_paths(first, second, sums, Shortlist(places), min_overlap))
+
+
+def connecting_pairs(matrix: RatingMatrix, min_overlap: int) -> DataFrame:
+    """Enough of the pairs that share ``min_overlap`` movies to connect all whom they connect."""
+    if len(matrix.hot_movies.hubs) < min_overlap:
+        return pair_stats(matrix, min_overlap, {})
+    unmarked = matrix.with_ratings(matrix.ratings.withColumn("rating", F.lit(1.0)))
+    return contender_stats(unmarked, 1, min_overlap, {})
 
 
 def adjacency_lists(users: DataFrame, edges: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from filmkin.workspace import materialize_with, task_count
+from filmkin.workspace import materialize_counted, materialize_with, task_count
 
 HOT_KEY_SETTING = "spark.filmkin.hotKeyRows"
 
@@ -23,7 +23,7 @@ DEFAULT_HOT_KEY_ROWS = 5_000
 # So many of the hottest keys are *hubs*, which plans refer to by value.
 MAX_HUBS = 32
 
-# Up to this many hot keys are broadcast, some megabytes at most; more are joined by shuffle.
+# Up to this many keys are broadcast, some megabytes at most; more are joined by shuffle.
 MAX_BROADCAST_KEYS = 500_000
 
 _INTEGERS = ("bigint", "int")
@@ -140,6 +140,12 @@ def find_hot_keys(
     return [HotKeys(counts[c], limit, dict(hottest(t, MAX_HUBS)), t) for c, t in tables.items()]
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``; without a shuffle if those keys are few."""
+    keys, count = materialize_counted(others.select(key).distinct())
+    return rows.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -18,13 +18,15 @@ from filmkin.operators.collaborative import (
     NEAREST_NEIGHBORS,
     PEARSON_FILTERING,
     Recipe,
+    nearest_movies,
     recommend,
     recommend_each,
+    recommend_from_similar_movies,
 )
 from filmkin.operators.evaluation import agreement
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ranking import ranked_lists
-from filmkin.operators.ratings import highest_ratings
+from filmkin.operators.ratings import as_ratings, highest_ratings, usable, within_reach
 from filmkin.sources.delivery import Delivery, Intake, unpack
 from filmkin.sources.lines import parse_ratings
 from filmkin.sources.store import Output
@@ -41,6 +43,7 @@ __all__ = [
     "recommend_knn",
     "recommend_title_lists",
     "compare_recommenders",
+    "recommend_for_visitors",
 ]
 
 Users = DataFrame | Iterable[int]
@@ -82,13 +85,15 @@ def run_knn_job(
     return _publish_lists(intake, users, NEAREST_NEIGHBORS, "title", with_support=True)
 
 
-def _load(intake: Intake) -> tuple[RatingMatrix, DataFrame]:
-    matrix, titles = side_by_side(
-        intake.output.spark,
-        lambda: RatingMatrix.of(highest_ratings(intake.ratings())),
-        lambda: materialize(intake.titles()),
-    )
-    return matrix, titles
+def _load(intake: Intake, users: DataFrame | None = None) -> tuple[RatingMatrix, DataFrame]:
+    """The delivery's rating matrix, as far as the given users need it, and its titles."""
+
+    def load_matrix() -> RatingMatrix:
+        ratings = intake.ratings()
+        needed = ratings if users is None else within_reach(ratings, users)
+        return RatingMatrix.of(highest_ratings(needed))
+
+    return side_by_side(intake.output.spark, load_matrix, lambda: materialize(intake.titles()))
 
 
 def _publish_lists(
@@ -98,7 +103,7 @@ def _publish_lists(
     output = intake.output
     if not isinstance(users, DataFrame):
         users = listed_users(output.spark, users)
-    matrix, titles = _load(intake)
+    matrix, titles = _load(intake, users)
     titled = with_titles(recommend(matrix, recipe, users), titles, title)
     stored = output.publish("recommendations", titled if with_support else titled.drop("support"))
     lines = reports.title_lines(stored)
@@ -165,3 +170,24 @@ def compare_recommenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = requested_users(spark, tables_dir)
     recipes = {"cosine": COSINE_FILTERING, "pearson": PEARSON_FILTERING, "knn": NEAREST_NEIGHBORS}
     return agreement(users, **recommend_each(matrix, recipes, users))
+
+
+def recommend_for_visitors(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    neighbors: int = 20,
+    min_overlap: int = 10,
+    length: int = 20,
+) -> DataFrame:
+    """Recommend to visitors without an account the movies that users rate like their own.
+
+    A few typed-in ratings are too few to find similar users, but enough to start from similar
+    movies, and those tell apart the movies that share the same genres.
+    """
+    delivered = parse_ratings(read_table(spark, tables_dir, "rating_lines"))
+    similar = nearest_movies(RatingMatrix.of(highest_ratings(delivered)), neighbors, min_overlap)
+    typed_in = read_table(spark, tables_dir, "visitor_ratings")
+    visitors = highest_ratings(usable(as_ratings(typed_in, "visitor_id", "movie_id", "rating")))
+    ranked = recommend_from_similar_movies(RatingMatrix.of(visitors), similar, length)
+    return ranked.withColumnRenamed("user_id", "visitor_id")

@@ -1,6 +1,15 @@
 """The results of :mod:`filmkin.plans.from_files`, stated in DuckDB SQL."""
 
-from filmkin.plans.inputs_sql import MOVIE_LINES, RATING_LINES, REQUESTED, knn_lists, ranked, votes
+from filmkin.plans.inputs_sql import (
+    MOVIE_LINES,
+    RATING_LINES,
+    REQUESTED,
+    item_lists,
+    knn_lists,
+    nearest_movies,
+    ranked,
+    votes,
+)
 
 _COSINE = f"""{votes("cosine", "delivered", "cosine", 100, 1, only_requested=True)},
 {ranked("cosine", "abs_score", 20, "movie_id::VARCHAR DESC")}"""
@@ -48,3 +57,12 @@ SELECT user_id, count(c) AS n_cosine, count(p) AS n_pearson, count(k) AS n_knn,
     count(c + p + k) AS in_all
 FROM requested LEFT JOIN listed USING (user_id) GROUP BY user_id
 """
+
+RECOMMEND_FOR_VISITORS = f"""
+WITH {RATING_LINES}, {nearest_movies("delivered")},
+typed_in AS (
+    SELECT visitor_id AS user_id, movie_id, max(rating) AS rating FROM visitor_ratings
+    WHERE isfinite(rating) GROUP BY ALL),
+{item_lists("typed_in")}
+SELECT user_id AS visitor_id, rank, movie_id, score, support FROM item_lists
+"""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filmkin.operators.catalog import with_genre_ids
 from filmkin.operators.evaluation import Holdout
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.ratings import PAIR, latest_ratings
-from filmkin.sources.tables import read_table
+from filmkin.operators.ratings import PAIR, latest_ratings, within_reach
+from filmkin.sources.tables import read_table, requested_users
 
 
 def read_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,6 +21,12 @@ def read_matrix(spark: SparkSession, tables_dir: str) -> RatingMatrix:
     return RatingMatrix.from_log(read_table(spark, tables_dir, "ratings"))
 
 
+def read_requested(spark: SparkSession, tables_dir: str) -> tuple[RatingMatrix, DataFrame]:
+    """As much of the matrix as the requested users' neighborhoods need, and those users."""
+    log, users = read_table(spark, tables_dir, "ratings"), requested_users(spark, tables_dir)
+    return RatingMatrix.from_log(within_reach(log, users)), users
+
+
 def read_holdout(spark: SparkSession, tables_dir: str) -> Holdout:
     """The current ratings, with each user's latest fifth held out."""
     return Holdout.of_latest(read_table(spark, tables_dir, "ratings"))

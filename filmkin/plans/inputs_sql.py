@@ -133,7 +133,8 @@ def votes(
         round(coalesce(weighted / weight, 0), 9) AS mean_score,
         round(coalesce(weighted / abs(weight), 0), 9) AS abs_score,
         round(coalesce(mean + deviations / abs(weight), 0), 9) AS centered_score,
-        round(coalesce(mean + deviations / abs_weight, 0), 9) AS stable_score
+        round(coalesce(mean + deviations / abs_weight, 0), 9) AS stable_score,
+        round(mean + deviations / (coalesce(abs_weight, 0) + 10), 9) AS damped_score
     FROM {name}_sums JOIN {name}_means USING (user_id)
         LEFT JOIN {ratings} USING (user_id, movie_id))"""
 
@@ -152,3 +153,25 @@ def knn_lists(name: str, ratings: str, unseen: bool = False, only_requested: boo
     """``<name>_lists``: 30 movies from the 200 nearest by cosine who share 10 movies."""
     return f"""{votes(name, ratings, "cosine", 200, 10, only_requested)},
 {ranked(name, "mean_score", 30, "support DESC, movie_id", unseen)}"""
+
+
+def nearest_movies(ratings: str) -> str:
+    """``nearest_movies``: each movie's 20 nearest by cosine among those sharing 10 raters."""
+    return f"""
+transposed AS (SELECT movie_id AS user_id, user_id AS movie_id, rating FROM {ratings}),
+{neighbors("movie", "transposed", "cosine", 20, 10)},
+nearest_movies AS (
+    SELECT user_id AS movie_id, rank, neighbor_id AS similar_id, similarity, overlap
+    FROM movie_neighbors)"""
+
+
+def item_lists(ratings: str) -> str:
+    """``item_lists``: 20 unrated movies per user, from their ratings of ``nearest_movies``."""
+    return f"""
+item_votes AS (
+    SELECT * FROM (
+        SELECT user_id, n.movie_id, count(*) AS support, round(coalesce(
+            sum(similarity * rating) / nullif(round(sum(similarity), 9), 0), 0), 9) AS mean_score
+        FROM nearest_movies n JOIN {ratings} r ON r.movie_id = n.similar_id GROUP BY ALL)
+    ANTI JOIN {ratings} USING (user_id, movie_id)),
+{ranked("item", "mean_score", 20, "support DESC, movie_id")}"""

@@ -1,8 +1,15 @@
 """The results of :mod:`filmkin.plans.recommend`, stated in DuckDB SQL."""
 
 from filmkin.plans.content_sql import USER_SCORES
-from filmkin.plans.inputs_sql import CURRENT, REQUESTED, knn_lists, ranked, votes
-from filmkin.plans.similarity_sql import NEAREST_MOVIES
+from filmkin.plans.inputs_sql import (
+    CURRENT,
+    REQUESTED,
+    item_lists,
+    knn_lists,
+    nearest_movies,
+    ranked,
+    votes,
+)
 
 RECOMMEND_ALL_USERS = f"""
 WITH {CURRENT}, {knn_lists("knn", "latest")}
@@ -20,16 +27,14 @@ WITH {CURRENT}, {votes("pearson", "latest", "pearson", 100, 10)},
 SELECT * FROM pearson_lists
 """
 
+RECOMMEND_DAMPED = f"""
+WITH {CURRENT}, {votes("damped", "latest", "cosine", 200, 10)},
+{ranked("damped", "damped_score", 30, "support DESC, movie_id", unseen=True)}
+SELECT * FROM damped_lists
+"""
+
 RECOMMEND_ITEM_BASED = f"""
-WITH {NEAREST_MOVIES},
-item_votes AS (
-    SELECT * FROM (
-        SELECT user_id, n.movie_id, count(*) AS support, round(coalesce(
-            sum(similarity * rating) / nullif(round(sum(similarity), 9), 0), 0), 9) AS mean_score
-        FROM nearest_movies n JOIN latest r ON r.movie_id = n.similar_id GROUP BY ALL)
-    ANTI JOIN latest USING (user_id, movie_id)),
-{ranked("item", "mean_score", 20, "support DESC, movie_id")}
-SELECT * FROM item_lists
+WITH {CURRENT}, {nearest_movies("latest")}, {item_lists("latest")} SELECT * FROM item_lists
 """
 
 RECOMMEND_HYBRID = f"""

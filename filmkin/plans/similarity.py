@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmkin.operators import pairs, similarity, sketches
 from filmkin.operators.collaborative import nearest_movies
+from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.similarity import COSINE, PEARSON
-from filmkin.plans.inputs import read_current, read_matrix
+from filmkin.operators.skew import with_key_in
+from filmkin.plans.inputs import read_current, read_matrix, read_requested
 from filmkin.sources.store import Output
-from filmkin.sources.tables import requested_users
+from filmkin.sources.tables import read_table, requested_users
 from filmkin.workspace import materialize
 
 __all__ = [
@@ -32,7 +34,7 @@ _NEIGHBOR_COLUMNS = ("user_id", "rank", "neighbor_id", "similarity", "overlap")
 
 def corating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair each requested user with everyone who rated the same movie, with both ratings."""
-    return pairs.coratings(read_matrix(spark, tables_dir), requested_users(spark, tables_dir))
+    return pairs.coratings(*read_requested(spark, tables_dir))
 
 
 def capped_corating_pairs(
@@ -44,8 +46,9 @@ def capped_corating_pairs(
 
 def all_user_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give the cosine matrix of the requested users, including pairs with nothing in common."""
-    users = requested_users(spark, tables_dir)
-    return pairs.similarity_matrix(read_matrix(spark, tables_dir), users, COSINE)
+    log, users = read_table(spark, tables_dir, "ratings"), requested_users(spark, tables_dir)
+    group = RatingMatrix.from_log(with_key_in(log, users, "user_id"))
+    return pairs.similarity_matrix(group, COSINE)
 
 
 def overlap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`filmkin.plans.similarity`, stated in DuckDB SQL."""
 
-from filmkin.plans.inputs_sql import CURRENT, REQUESTED, neighbors, pair_sums
+from filmkin.plans.inputs_sql import CURRENT, REQUESTED, nearest_movies, neighbors, pair_sums
 
 CORATING_PAIRS = f"""
 WITH {CURRENT}, {REQUESTED}
@@ -71,11 +71,4 @@ LEFT JOIN (
     FROM best_neighbors GROUP BY ALL) USING (user_id)
 """
 
-NEAREST_MOVIES = f"""{CURRENT},
-transposed AS (SELECT movie_id AS user_id, user_id AS movie_id, rating FROM latest),
-{neighbors("movie", "transposed", "cosine", 20, 10)},
-nearest_movies AS (
-    SELECT user_id AS movie_id, rank, neighbor_id AS similar_id, similarity, overlap
-    FROM movie_neighbors)"""
-
-SIMILAR_MOVIES = f"WITH {NEAREST_MOVIES} SELECT * FROM nearest_movies"
+SIMILAR_MOVIES = f"""WITH {CURRENT}, {nearest_movies("latest")} SELECT * FROM nearest_movies"""

@@ -11,6 +11,7 @@ from filmkin.operators.incremental import changed_rows, pair_stats_touching
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user, unusable
 from filmkin.operators.similarity import COSINE, USER_PAIR, similarity_graph
+from filmkin.operators.skew import with_key_in
 from filmkin.sources import lines as parsers
 from filmkin.sources.delivery import file_name
 from filmkin.sources.store import KeyedTable, Output
@@ -93,7 +94,7 @@ def stream_user_means(
     means = output.keyed_table("user_means", "user_id")
 
     def update(users: DataFrame, number: int) -> None:
-        means.upsert(means_by_user(current.read()).join(users, "user_id", "left_semi"), number)
+        means.upsert(means_by_user(with_key_in(current.read(), users, "user_id")), number)
 
     log = stream_table(spark, tables_dir, "ratings", pace)
     run(output, pace, means=_keep_current(log, current, update))
@@ -117,12 +118,14 @@ def stream_user_similarity(
     graph = output.keyed_table("similarities", *USER_PAIR)
 
     def update(users: DataFrame, number: int) -> None:
-        matrix = RatingMatrix.of(current.read().drop("rated_at"))
-        if graph.exists():
-            fresh = COSINE.edges(pair_stats_touching(matrix, users, min_overlap))
-            graph.upsert(changed_rows(graph.read(), fresh, graph.key).drop("outcome"), number)
-        else:
-            graph.upsert(similarity_graph(matrix, COSINE, min_overlap), number)
+        ratings = current.read().drop("rated_at")
+        if not graph.exists():
+            graph.upsert(similarity_graph(RatingMatrix.of(ratings), COSINE, min_overlap), number)
+            return
+        of_their_movies = with_key_in(ratings, with_key_in(ratings, users, "user_id"), "movie_id")
+        stats = pair_stats_touching(RatingMatrix.of(of_their_movies), users, min_overlap)
+        changed = changed_rows(graph.read(), COSINE.edges(stats), graph.key)
+        graph.upsert(changed.drop("outcome"), number)
 
     log = stream_table(spark, tables_dir, "ratings", pace)
     run(output, pace, similarity=_keep_current(log, current, update))

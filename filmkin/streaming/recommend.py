@@ -70,7 +70,7 @@ def stream_serve_requests(
     def answer(batch: DataFrame, number: int) -> None:
         asked = record(requests, batch, number)
         users = asked.select("user_id").distinct()
-        ranked = recommend(matrix, NEAREST_NEIGHBORS, users)
+        ranked = recommend(matrix.around(users), NEAREST_NEIGHBORS, users)
         lists = materialize(ranked_lists(ranked, users, "user_id", movie_ids="movie_id"))
         answered = asked.join(lists, "user_id", "left")
         movie_ids = or_empty("movie_ids").alias("movie_ids")
@@ -106,21 +106,17 @@ def stream_refresh_factors(
             raise ValueError(f"{saved.path} belongs to another job; pass it as start_from")
         old, _ = split_by_arrival(read_table(spark, tables_dir, "ratings"), days)
         known.replace(latest_ratings(old).drop("versions"))
-
-    def known_matrix() -> RatingMatrix:
-        return RatingMatrix.of(known.read().drop("rated_at"))
-
     if start_from and not saved.exists():
         saved.replace(KeyedTable(spark, start_from, saved.key).read())
     elif not saved.exists():
-        saved.replace(FactorModel.train(known_matrix()).to_rows())
+        saved.replace(FactorModel.train(RatingMatrix.of(known.read().drop("rated_at"))).to_rows())
 
     def refit(batch: DataFrame, batch_number: int) -> None:
         # Write 0 of both tables is their starting content.
         number = batch_number + 1
         changed = known.upsert(newer_ratings(known.read(), batch).drop("outcome"), number)
         if not changed.isEmpty():
-            refitted = FactorModel.from_rows(saved.read()).refit(known_matrix(), changed)
+            refitted = FactorModel.from_rows(saved.read()).refit(known.read(), changed)
             saved.upsert(refitted.entity_rows(), number)
 
     run(output, pace, factors=Flow(stream_table(spark, tables_dir, "ratings", pace), refit))

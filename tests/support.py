@@ -72,6 +72,15 @@ def histories(pairs) -> dict[int, set[int]]:
     return movies
 
 
+def components_of(nodes, edges) -> dict[int, set[int]]:
+    component = {node: {node} for node in nodes}
+    for a, b, *_ in edges:
+        if b not in component[a]:
+            joined = component[a] | component[b]
+            component.update(dict.fromkeys(joined, joined))
+    return component
+
+
 def frame(spark, rows, columns: str):
     """A DataFrame of non-empty rows, built without a Python worker."""
     return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows))))))

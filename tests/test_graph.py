@@ -10,7 +10,15 @@ from filmkin.operators.graph import connected_components, dense_core
 from filmkin.plans import graph
 from filmkin.plans.similarity_sql import TOP_K_NEIGHBORS
 from tests import sample
-from tests.support import assert_same_rows, current_ratings, frame, histories, matrix_of, query
+from tests.support import (
+    assert_same_rows,
+    components_of,
+    current_ratings,
+    frame,
+    histories,
+    matrix_of,
+    query,
+)
 
 
 def test_the_core_of_odd_rows(spark, odd_tables):
@@ -33,11 +41,8 @@ def test_pruning_follows_a_chain_of_removals(spark):
 
 def test_components_of_odd_rows(spark, odd_tables):
     movies = histories(current_ratings(odd_tables))
-    component = {user: {user} for user in movies}
-    for a, b in combinations(movies, 2):
-        if len(movies[a] & movies[b]) >= 10:
-            joined = component[a] | component[b]
-            component.update(dict.fromkeys(joined, joined))
+    links = [(a, b) for a, b in combinations(movies, 2) if len(movies[a] & movies[b]) >= 10]
+    component = components_of(movies, links)
     expected = [(user, min(members), len(members)) for user, members in component.items()]
     assert_same_rows(graph.neighbor_components(spark, odd_tables).collect(), expected)
 

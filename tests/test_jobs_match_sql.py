@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -71,7 +72,7 @@ def comparisons(request, spark, odd_tables, data_dir, tmp_path_factory):
         result = JOBS[name](session, folders[inputs])
         return assert_matches_sql(result, folders[inputs], STATEMENTS[name])
 
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
     yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
@@ -81,3 +82,8 @@ def comparisons(request, spark, odd_tables, data_dir, tmp_path_factory):
 def test_job_matches_its_statement(comparisons, request, inputs, name):
     rows = comparisons[request.node.name].result()
     assert rows > 0 or inputs == "empty", f"{name} and its statement agree only on having no rows"
+
+
+def test_every_other_job_has_a_test_of_its_own():
+    sources = "".join(path.read_text() for path in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in JOBS.keys() - STATEMENTS.keys() if f".{name}" not in sources] == []

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from filmkin.models.biases import BiasModel
+from filmkin.models.blend import blended_score, fit_blend
+from filmkin.models.factors import FactorModel, Training
 from filmkin.operators.matching import best_unrated_by_inner_product
 from filmkin.plans import learning
 from filmkin.plans.inputs_sql import HOLDOUT, movie_genres, votes
@@ -96,6 +98,22 @@ def test_score_blend(spark, odd_tables):
     assert_same_rows(learning.learn_score_blend(spark, odd_tables).collect(), expected)
 
 
+def test_a_blend_of_equal_inputs_shares_their_weight(spark):
+    rows = [(1.0, x, x, x, 1 + 3 * x) for x in (1.0, 2.5, 4.0)]
+    inputs = frame(spark, rows, "intercept user_mean movie_mean neighbors rating")
+    coefficients = fit_blend(inputs)
+    assert list(coefficients.values()) == pytest.approx([1, 1, 1, 1])
+    predicted = inputs.select(blended_score(coefficients)).collect()
+    assert_same_rows(predicted, [row[-1:] for row in rows])
+
+
+def test_an_absurd_rating_leaves_predictions_finite(spark):
+    ratings = {(user, movie): 1 + user * movie % 5 for user in range(6) for movie in range(5)}
+    matrix = matrix_of(spark, ratings | {(0, 0): 1e60})
+    predicted = FactorModel.train(matrix, Training(iterations=2)).predict(matrix).collect()
+    assert len(predicted) == len(ratings) and all(math.isfinite(row[-1]) for row in predicted)
+
+
 @pytest.mark.parametrize("hot_rows", [10_000, 200])
 def test_factors_beat_the_users_mean_on_later_ratings(spark, supplied, hot_above, hot_rows):
     hot_above(hot_rows)

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from filmkin.operators.hubs import Shortlist, fold_leading_paths, fold_paths_with_floor
 from filmkin.operators.paths import Links, Sum
 from filmkin.operators.ranking import draw_from_queues, number_within, top_per_group
+from filmkin.operators.similarity import (
+    COSINE,
+    connecting_pairs,
+    contender_stats,
+    keep_nearest,
+    nearest_neighbors,
+    pair_stats,
+)
 from filmkin.operators.skew import MAX_HUBS, find_hot_keys, salted_join
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, components_of, frame, histories, matrix_of
 
 DOT = {"dot": Sum("x * y")}
 
@@ -59,8 +67,8 @@ def test_path_sums_do_not_depend_on_what_is_hot(
     assert fewest_hot <= links.hot_targets.count <= most_hot
 
     folded = fold_paths_with_floor(links, links.reversed(), DOT, min_paths, ascending)
-    expected = [r for r in brute_force(rows) if r[2] >= min_paths and (r[0] < r[1] or not ascending)]
-    assert_same_rows(folded.collect(), expected)
+    wanted = [row for row in brute_force(rows) if row[0] < row[1] or not ascending]
+    assert_same_rows(folded.collect(), [row for row in wanted if row[2] >= min_paths])
 
 
 def test_sampling_hubs_misses_few_pairs_and_distorts_none(spark, hot_above):
@@ -81,7 +89,8 @@ def test_a_shortlist_keeps_the_best_targets_and_skips_most_others(spark, hot_abo
     hot_above(50)
     rng = random.Random(8)
     rows = [(s, hub, rng.choice([1.0, 2.0])) for s in range(300) for hub in range(s % 4)]
-    rows += [(s, t, float(rng.randint(-3, 2))) for s in range(300) for t in (10 + s // 6, 99 + s // 4)]
+    ordinary = [(s, via) for s in range(300) for via in (10 + s // 6, 99 + s // 4)]
+    rows += [(*link, float(rng.randint(-3, 2))) for link in ordinary]
     links = measured(spark, rows)
 
     folded = fold_leading_paths(links, links.reversed(), DOT, Shortlist(3), min_paths).collect()
@@ -97,6 +106,33 @@ def test_a_shortlist_keeps_the_best_targets_and_skips_most_others(spark, hot_abo
     assert len(set(folded)) == len(folded) < len(everything) / 3
 
 
+@pytest.fixture(scope="module")
+def crowd() -> dict[tuple[int, int], float]:
+    """Two crowds of copied accounts, and a few other users who know some of the same movies."""
+    rng = random.Random(4)
+    ratings = {(user, m): 1 + m % 5 for user in range(100, 160) for m in range(MAX_HUBS + 4)}
+    ratings |= {(user, m): 3 for user in range(200, 230) for m in range(50, 60)}
+    return ratings | {(u, m): rng.randint(1, 5) for u in range(9) for m in rng.sample(range(45), 7)}
+
+
+def test_a_crowd_of_copies_is_not_paired_with_itself(spark, hot_above, crowd):
+    plain = matrix_of(spark, crowd)
+    expected = nearest_neighbors(plain, COSINE, 3, 4).collect()
+    hot_above(25)
+    stats = contender_stats(matrix_of(spark, crowd), 3, 4)
+    assert_same_rows(keep_nearest(COSINE.edges(stats), 3).collect(), expected)
+    assert stats.count() < pair_stats(plain, 4).count() / 2
+
+
+def test_a_few_pairs_keep_crowds_connected(spark, hot_above, crowd):
+    hot_above(25)
+    pairs = connecting_pairs(matrix_of(spark, crowd), 6).collect()
+    everything = [row for row in brute_force([(*pair, 1) for pair in crowd]) if row[2] >= 6]
+    users = histories(crowd)
+    assert components_of(users, pairs) == components_of(users, everything)
+    assert len(pairs) < len(everything) / 4
+
+
 def test_a_key_that_is_hot_on_both_sides_is_shared_among_tasks(spark, hot_above):
     hot_above(20)
     rows = spark.range(600).selectExpr("IF(id < 200, 0, id) AS key", "id")
@@ -132,9 +168,8 @@ def test_drawing_crosses_pages_and_survives_a_queue_that_everyone_wants(spark, h
     hot_above(20)
     wants = [(n, "all", n) for n in range(80)] + [(80, "few", 9), (81, "none", 3)]
     members = [("all", p, -p) for p in range(1, 71)] + [("few", 1, 5)]
-    drawn = draw_from_queues(
-        frame(spark, wants, "who queue depth"), frame(spark, members, "queue position item"), "queue"
-    )
+    queues = frame(spark, members, "queue position item")
+    drawn = draw_from_queues(frame(spark, wants, "who queue depth"), queues, "queue")
     expected = [(w, q, p, i) for w, q, d in wants for at, p, i in members if at == q and p <= d]
     assert_same_rows(drawn.collect(), expected)
 

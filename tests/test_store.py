@@ -29,8 +29,8 @@ def test_a_failed_write_leaves_the_old_rows_and_a_rerun_replaces_them(spark, tmp
 def test_files_without_a_success_marker_do_not_count(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(2), 0)
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "0000000001-part-stopped"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(9).write.options(**unmarked).parquet(str(tmp_path / "0000000001-part-stopped"))
     assert ids(table.read()) == [0, 1]
 
     table.append(spark.range(2, 3), 1)

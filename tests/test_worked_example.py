@@ -113,6 +113,14 @@ def test_rankings(matrix, asking, recipe, expected):
     assert [row[:3] for row in ranked] == [(1, n, m) for n, m in enumerate(expected, start=1)]
 
 
+def test_one_user_is_served_from_the_histories_of_those_who_share_a_movie(spark, matrix):
+    user = listed_users(spark, [4])
+    nearby = matrix.around(user)
+    assert dict(nearby.users().collect()) == {1: 3, 2: 4, 3: 5, 4: 3}
+    part, whole = (recommend(m, COSINE_FILTERING, user).collect() for m in (nearby, matrix))
+    assert sorted(part) == sorted(whole) != []
+
+
 def test_a_recipe_refuses_an_empty_list():
     with pytest.raises(ValueError, match="length"):
         Recipe(length=0)
