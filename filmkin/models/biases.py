@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, side_by_side
 
-# Sweeps within one plan share their shuffles of the ratings.
-_SWEEPS_PER_PLAN = 5
+_SWEEPS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -28,22 +27,30 @@ class BiasModel:
         """Alternately fit all movies, then all users, each as if it had ``damping`` more zeros."""
         if sweeps < 1:
             raise ValueError("sweeps must be at least 1")
-        mean = matrix.ratings.agg(F.avg("rating")).first()[0] or 0.0
+        mean, of_users, of_movies = side_by_side(
+            matrix.ratings.sparkSession,
+            lambda: matrix.ratings.agg(F.avg("rating")).first()[0] or 0.0,
+            matrix.links().prepacked,
+            matrix.links().reversed().prepacked,
+        )
 
-        def biases(with_others: DataFrame, key: str) -> DataFrame:
-            residual = F.sum(F.col("rating") - mean - F.col("bias"))
-            return with_others.groupBy(key).agg(
-                F.count("*").alias("n_ratings"), (residual / (F.count("*") + damping)).alias("bias")
-            )
+        def biases(links_with_bias: DataFrame) -> DataFrame:
+            bias = F.expr(f"sum(value - {mean!r}D - bias) / (count(*) + {damping}D) AS bias")
+            per_target = links_with_bias.groupBy(F.col("target").alias("source"))
+            return per_target.agg(F.expr("count(*) AS n_ratings"), bias)
 
-        with_users = matrix.ratings.withColumn("bias", F.lit(0.0))
+        movies = biases(of_users.rows.withColumn("bias", F.lit(0.0)))
         for sweep in range(1, sweeps):
-            users = biases(matrix.join_movies(biases(with_users, "movie_id")), "user_id")
-            if sweep % _SWEEPS_PER_PLAN == 0:
-                users = materialize(users)
-            with_users = matrix.join_users(users)
-        movies = materialize(biases(with_users, "movie_id"))
-        return cls(mean, materialize(biases(matrix.join_movies(movies), "user_id")), movies)
+            movies = biases(of_users.join_sources(biases(of_movies.join_sources(movies))))
+            if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+                movies = materialize(movies)
+        movies = materialize(movies)
+        users = materialize(biases(of_movies.join_sources(movies)))
+        return cls(
+            mean,
+            users.withColumnRenamed("source", "user_id"),
+            movies.withColumnRenamed("source", "movie_id"),
+        )
 
     def to_rows(self) -> DataFrame:
         """The whole model as ``(kind, entity_id, ...)`` rows, so that one write saves it.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS
@@ -16,10 +17,11 @@ from filmkin.models.biases import BiasModel
 from filmkin.operators.matching import best_unrated_by_inner_product
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.skew import HotKeys, with_key_in
-from filmkin.workspace import materialize, task_count
+from filmkin.workspace import materialize
 
 # The solver keeps a table for every pair of user block and movie block.
 _MAX_BLOCKS = 2_000
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 50_000, 10_000_000
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,14 @@ class FactorModel(BiasModel):
         part as several stand-ins with a share of its ratings each, and gets their mean factors.
         """
         biases = BiasModel.fit(matrix, training.bias_sweeps, training.bias_damping)
-        if matrix.ratings.isEmpty():
+        blocks = _block_count(matrix)
+        if not blocks:
             none = F.lit(None).cast("array<double>")
             users, movies = (x.withColumn("factors", none) for x in (biases.users, biases.movies))
             return cls(biases.mean, users, movies)
 
-        user_slots = _slots(biases.users, "user", matrix.hot_users)
-        movie_slots = _slots(biases.movies, "movie", matrix.hot_movies)
+        user_slots = _slots(biases.users, "user", matrix.hot_users, blocks)
+        movie_slots = _slots(biases.movies, "movie", matrix.hot_movies, blocks)
         residual = F.expr(training.clipped("rating - predicted"))
         residuals = biases.predict(matrix).withColumn("residual", residual)
         residuals = matrix.hot_users.salt(residuals, "user_id", "user_salt")
@@ -71,7 +74,6 @@ class FactorModel(BiasModel):
             .join(movie_slots, ["movie_id", "movie_salt"])
             .select("user_slot", "movie_slot", "residual")
         )
-        blocks = min(task_count(cells.sparkSession), _MAX_BLOCKS)
         fitted = ALS(
             rank=training.rank,
             maxIter=training.iterations,
@@ -159,10 +161,17 @@ class FactorModel(BiasModel):
         )
 
 
-def _slots(entities: DataFrame, kind: str, hot: HotKeys) -> DataFrame:
+def _block_count(matrix: RatingMatrix) -> int:
+    """One solver block per core, unless that would make blocks too small or too large."""
+    ratings = matrix.ratings.count()
+    cores = matrix.ratings.sparkSession.sparkContext.defaultParallelism
+    wanted = max(ratings / _LARGEST_BLOCK, min(cores, ratings / _SMALLEST_BLOCK))
+    return min(math.ceil(wanted), _MAX_BLOCKS)
+
+
+def _slots(entities: DataFrame, kind: str, hot: HotKeys, tasks: int) -> DataFrame:
     """Give every stand-in the distinct 32-bit number that the solver needs in place of an id."""
     key, salt = f"{kind}_id", f"{kind}_salt"
-    tasks = task_count(entities.sparkSession)
     # The low 33 bits of this id count the rows of a partition.
     slot = f"(monotonically_increasing_id() & {2**33 - 1}) * {tasks} + spark_partition_id()"
     return materialize(

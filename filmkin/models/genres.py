@@ -13,7 +13,7 @@ from filmkin.functions.numeric import round9, safe_ratio
 from filmkin.models import ridge
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ratings import PAIR
-from filmkin.workspace import materialize, materialize_with, task_count
+from filmkin.workspace import materialize, materialize_with, spread
 
 # How much of a genre's general popularity is discounted from the evidence for it.
 _POPULARITY_DISCOUNT = 0.65
@@ -63,9 +63,9 @@ def segment_users(profiles: DataFrame, segments: int, seed: int = 0) -> tuple[Da
     position in the profile is the genre id.
     """
     positive, seen = materialize_with(
-        profiles.withColumn("total", total(F.map_values("weights")))
+        spread(profiles, "user_id")
+        .withColumn("total", total(F.map_values("weights")))
         .where("total > 0")
-        .repartition(task_count(profiles.sparkSession), "user_id")
         .sortWithinPartitions("user_id"),
         last_genre=F.max(F.array_max(F.map_keys("weights"))),
         users=F.count("*"),

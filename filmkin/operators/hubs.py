@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from filmkin.operators.paths import Folds, Links, fold_paths, with_path_count
 from filmkin.operators.ranking import draw_from_queues, number_within
 from filmkin.operators.skew import MAX_HUBS, find_hot_keys, salted_join
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, materialize_with
+
+# Queues pay only if they spare at least this share of their members.
+_WORTH_QUEUEING = 0.1
 
 
 @dataclass(frozen=True)
@@ -164,6 +167,11 @@ def fold_leading_paths(
         return fold_paths_with_floor(first, second, folds, min_paths)
 
     enough_hubs = f"{_link_count('profile')} >= {min_paths}"
+    targets = hubs.profiles(second.reversed()).toDF("target", "profile").where(enough_hubs)
+    members, waiting = _queue_up(targets, shortlist)
+    if waiting < _WORTH_QUEUEING:
+        return fold_paths_with_floor(first, second, folds, min_paths)
+
     fans = materialize(hubs.profiles(first).where(enough_hubs))
     others, of_fans = (
         first.with_rows(salted_join(first.rows, fans, "source", how, left_hot=first.hot_sources))
@@ -175,23 +183,32 @@ def fold_leading_paths(
         of_others = hubs.fold_around(others, second, folds, min_paths)
     direct = materialize(hubs.fold_around(of_fans, second, folds, min_paths))
 
-    targets = hubs.profiles(second.reversed()).toDF("target", "profile").where(enough_hubs)
-    members = _queue_up(targets, shortlist)
+    to_hubs = Links(hubs.links_of(fans), hot_targets=first.hot_targets)
+    per_queue = _fold_per_queue(hubs, to_hubs, members, folds).where(f"paths >= {min_paths}")
+    only_by_hubs = _queue_fronts(per_queue, members, direct, shortlist.length)
+    return of_others.unionByName(direct).unionByName(only_by_hubs.select(direct.columns))
+
+
+def _fold_per_queue(hubs: Hubs, to_hubs: Links, members: DataFrame, folds: Folds) -> DataFrame:
+    """The folds from each source to each queue through hubs; a queue's head stands for it."""
     heads = members.where("position = 1")
     from_heads = Links.measure(hubs.links_of(heads.selectExpr("target AS source", "profile")))
-    to_hubs = Links(hubs.links_of(fans), hot_targets=first.hot_targets)
+    folded = fold_paths(to_hubs, from_heads.reversed(), folds).join(heads, "target")
+    return folded.select("source", "queue", "group_size", "paths", *folds)
+
+
+def _queue_fronts(
+    per_queue: DataFrame, members: DataFrame, direct: DataFrame, length: int
+) -> DataFrame:
+    """For each source and queue, at least the first ``length`` members not reached directly."""
     taken = direct.join(members, "target").groupBy("source", "queue").count()
-    depth = f"least(group_size, coalesce(count, 0) + {shortlist.length}) AS depth"
     wants = (
-        fold_paths(to_hubs, from_heads.reversed(), folds)
-        .where(f"paths >= {min_paths}")
-        .join(heads, "target")
-        .join(taken, ["source", "queue"], "left")
-        .selectExpr("source", "queue", "paths", *folds, depth)
+        per_queue.join(taken, ["source", "queue"], "left")
+        .withColumn("depth", F.expr(f"least(group_size, coalesce(count, 0) + {length})"))
+        .drop("group_size", "count")
     )
     fronts = draw_from_queues(wants, members.select("queue", "position", "target"), "queue")
-    only_by_hubs = fronts.join(direct, ["source", "target"], "left_anti").select(direct.columns)
-    return of_others.unionByName(direct).unionByName(only_by_hubs)
+    return fronts.join(direct, ["source", "target"], "left_anti")
 
 
 def _costly_hubs(first: Links, second: Links) -> Hubs:
@@ -214,7 +231,12 @@ def _costly_hubs(first: Links, second: Links) -> Hubs:
     return Hubs({hub.via: hub.size for hub in busiest} if worthwhile else {})
 
 
-def _queue_up(targets: DataFrame, shortlist: Shortlist) -> DataFrame:
+def _queue_up(targets: DataFrame, shortlist: Shortlist) -> tuple[DataFrame, float]:
+    """The targets with their place in a queue, and the share of them behind a full shortlist."""
     queued = materialize(shortlist.alike(targets))
     (hot,) = find_hot_keys(queued, ["queue"])
-    return materialize(number_within(queued, "queue", [shortlist.tie_break("target")], hot))
+    members, shares = materialize_with(
+        number_within(queued, "queue", [shortlist.tie_break("target")], hot),
+        waiting=F.expr(f"avg(int(position > {shortlist.length}))"),
+    )
+    return members, shares["waiting"] or 0.0

@@ -47,6 +47,7 @@ def best_matches(
     return _match_tiles(
         queries.select("*", blocks, F.expr(f"explode(sequence(0L, {shards - 1}L)) AS shard")),
         targets.select("*", blocks, F.expr(f"pmod(xxhash64(target), {shards}) AS shard")),
+        shards * n_queries,
         score,
         ties,
     )
@@ -55,16 +56,20 @@ def best_matches(
 def _block_count(spark: SparkSession, queries: Column, shards: int) -> Column:
     """Enough blocks to bound their size and, where it pays, to give every core a tile or two."""
     needed = F.ceil(queries / (_BLOCK_FACTOR * hot_key_rows(spark)))
-    spread = math.ceil(2 * task_count(spark) / shards)
-    useful = F.least(F.ceil(queries / _SMALLEST_BLOCK), F.lit(spread))
+    per_shard = math.ceil(2 * spark.sparkContext.defaultParallelism / shards)
+    useful = F.least(F.ceil(queries / _SMALLEST_BLOCK), F.lit(per_shard))
     return F.greatest(needed, useful, F.lit(1)).alias("blocks")
 
 
 def _match_tiles(
-    queries: DataFrame, targets: DataFrame, score: kernels.Score, ties: TieOrder = _BY_TARGET
+    queries: DataFrame,
+    targets: DataFrame,
+    most_visits: int,
+    score: kernels.Score,
+    ties: TieOrder = _BY_TARGET,
 ) -> DataFrame:
     """Match rows that name their ``shard`` and the number of ``blocks`` that visit it."""
-    tasks = task_count(queries.sparkSession)
+    tasks = min(task_count(queries.sparkSession), 1 + most_visits // _SMALLEST_BLOCK)
 
     def tiles(rows: DataFrame, block: str) -> GroupedData:
         # There can be as few tiles as cores, so they are dealt out in turn instead of hashed.
@@ -108,7 +113,7 @@ def best_unrated_by_inner_product(
         )
     )
     shards = math.ceil(count / size)
-    queries = materialize(
+    queries, n_queries = materialize_counted(
         users.join(matrix.users(), "user_id", "left").selectExpr(
             "user_id AS query", *dense, f"coalesce(n_movies, 0) + {length} AS depth"
         )
@@ -120,7 +125,7 @@ def best_unrated_by_inner_product(
         if visited <= MAX_BROADCAST_KEYS:
             blocks = F.broadcast(blocks)
         sides = visits.join(blocks, "shard"), targets.join(blocks, "shard")
-        found = _match_tiles(*sides, kernels.inner_product)
+        found = _match_tiles(*sides, visited * n_queries, kernels.inner_product)
         return matrix.unseen(found.selectExpr("query AS user_id", "target AS movie_id", "score"))
 
     def cut(scored: DataFrame) -> DataFrame:

@@ -68,17 +68,15 @@ def similarity_matrix(group: RatingMatrix, measure: Measure) -> DataFrame:
     are laid out in square tiles of bounded size.
     """
     members, count = materialize_counted(group.users())
-    spark = members.sparkSession
-    bands = math.ceil(max(count / hot_key_rows(spark), 2 * math.sqrt(task_count(spark))))
+    tasks = task_count(members.sparkSession)
+    bands = math.ceil(max(count / hot_key_rows(members.sparkSession), 2 * math.sqrt(tasks)))
     own, every = f"pmod(xxhash64(user_id), {bands})", f"explode(sequence(0L, {bands - 1}L))"
     rows = members.selectExpr("user_id", f"{own} AS row_band", f"{every} AS column_band")
     columns = members.selectExpr(
         "user_id AS neighbor_id", f"{own} AS column_band", f"{every} AS row_band"
     )
-    tile = F.struct("row_band", "column_band").alias("tile")
-    cells = salted_join(
-        rows.select("user_id", tile), columns.select("neighbor_id", tile), "tile", expands=True
-    )
+    tile = ["row_band", "column_band"]
+    cells = rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile)
     return (
         cells.where("user_id < neighbor_id")
         .select(USER_PAIR)

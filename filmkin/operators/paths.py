@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
-from filmkin.workspace import materialize, task_count
+from filmkin.workspace import materialize, spread
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,27 @@ class Links:
         ordinary, _ = self.hot_sources.split(self.rows, "source")
         pack = F.collect_list(F.struct("target", "value"))
         return (
-            ordinary.repartition(task_count(ordinary.sparkSession), "source")
+            spread(ordinary, "source")
             .groupBy("source")
             .agg((F.sort_array(pack) if ordered else pack).alias("pack"))
             .selectExpr("source AS via", "pack.target AS targets", "pack.value AS ys")
         )
 
     def prepacked(self) -> Links:
-        """The same links, prepared for being the second step many times."""
+        """The same links, prepared for being followed many times."""
         return replace(self, stored_packs=materialize(self.packs(ordered=True)))
 
+    def join_sources(self, per_source: DataFrame) -> DataFrame:
+        """Join the links to a table keyed by ``source``, pack by pack instead of link by link."""
+        packs = self.packs().withColumnRenamed("via", "source")
+        joined = packs.join(per_source.hint("shuffle_hash"), "source").selectExpr(
+            *per_source.columns, "inline(arrays_zip(targets, ys)) AS (target, value)"
+        )
+        if not self.hot_sources:
+            return joined
+        _, hot = self.hot_sources.split(self.rows, "source")
+        return joined.unionByName(salted_join(hot, per_source, "source", left_hot=self.hot_sources))
+
 
 class Fold(Protocol):
     """An aggregate over paths, as SQL over the middle node ``via`` and link values ``x``, ``y``."""
@@ -166,7 +177,7 @@ def _packed_paths(
     # Taking one source at a time keeps the aggregation's working set in the processor's cache.
     # An inner explode would make Spark test every slice for emptiness, by computing it again.
     return (
-        loaded.repartition(task_count(left.sparkSession), "source")
+        spread(loaded, "source")
         .sortWithinPartitions("source")
         .selectExpr("source", "via", "x", "ys", "posexplode_outer(targets) AS (i, target)")
         .where("i IS NOT NULL")

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from filmkin.workspace import materialize_counted, materialize_with, task_count
+from filmkin.workspace import materialize_counted, materialize_with, spread, task_count
 
 HOT_KEY_SETTING = "spark.filmkin.hotKeyRows"
 
@@ -83,10 +83,9 @@ class HotKeys:
         Do this before multiplying rows that are then aggregated by ``key``: the copies are
         reduced where they are made, instead of being shuffled.
         """
-        tasks = task_count(rows.sparkSession)
         if not self:
-            return rows.repartition(tasks, key)
-        return self.salt(rows, key, "_salt").repartition(tasks, key, "_salt").drop("_salt")
+            return spread(rows, key)
+        return spread(self.salt(rows, key, "_salt"), key, "_salt").drop("_salt")
 
     def _with_salt_count(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         # A few salts per task already spread a key evenly; more would only copy more rows.
@@ -173,7 +172,11 @@ def salted_join(
         right = right_hot.salt(right, key, "_right_salt")
         left = right_hot.replicate(left, key, "_right_salt")
         keys.append("_right_salt")
-    if expands:
+    if expands and len(keys) > 1:
+        # The cells of a hot key are tiny as input and huge as output, so none may be coalesced.
         tasks = task_count(left.sparkSession)
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
-    return left.join(right, keys, how).drop(*keys[1:])
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    elif expands:
+        left, right = spread(left, key), spread(right, key)
+    # A broadcast would run the join, and make all its output, in the other side's few tasks.
+    return left.join(right.hint("merge") if expands else right, keys, how).drop(*keys[1:])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,12 +40,11 @@ class _CommitFolder:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_commits())
+        return self.last_number() >= 0
 
     def last_number(self) -> int:
         """The number of the last completed write, or -1."""
-        commits = self._live_commits()
-        return commits[-1].number if commits else -1
+        return next((commit.number for commit in self._newest_first()), -1)
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current content. Older ones are safe to expire."""
@@ -83,13 +82,15 @@ class _CommitFolder:
     def _live_commits(self) -> list[_Commit]:
         """The last whole commit and the parts after it, oldest first."""
         live = []
-        for commit in sorted(self._attempts(), reverse=True):
-            if self._completed(commit):
-                live.append(commit)
-                if commit.kind == _WHOLE:
-                    break
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.kind == _WHOLE:
+                break
         return live[::-1]
 
+    def _newest_first(self) -> Iterator[_Commit]:
+        return filter(self._completed, sorted(self._attempts(), reverse=True))
+
     def _attempts(self) -> list[_Commit]:
         file_system, folder = self._locate(self.path)
         if not file_system.exists(folder):

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from filmkin.sources.store import KeyedTable, Output, Table
 from filmkin.sources.tables import schema_of
+from filmkin.workspace import PARTITIONS_SETTING, task_count
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,17 +56,18 @@ def run(output: Output, pace: Pace, **flows: Flow) -> None:
     """Run the named flows side by side until all have finished or one has failed."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     queries = []
-    with _state_on_disk(output.spark):
-        try:
+    try:
+        with _stream_defaults(output.spark):
             for name, flow in flows.items():
                 writer = flow.rows.writeStream.outputMode("update").trigger(**trigger)
                 writer = writer.option("checkpointLocation", f"{output.path}/checkpoints/{name}")
                 queries.append(writer.foreachBatch(flow.on_batch).start())
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
-        finally:
-            for query in queries:
-                query.stop()
+        # Waiting for each in turn raises the error of whichever fails first.
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def record(table: Table | KeyedTable, batch: DataFrame, number: int) -> DataFrame:
@@ -87,13 +89,17 @@ def content_of(table: Table | KeyedTable, schema: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep stream state in RocksDB instead of the heap, unless the session has chosen a store."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    if chosen is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Let streams start with these settings where the session has not made its own choice.
+
+    State goes to RocksDB, since it has a row per rating and would not fit the executors' heaps.
+    """
+    defaults = {_STATE_STORE_SETTING: _ROCKSDB, PARTITIONS_SETTING: task_count(spark)}
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for setting in unset:
+            spark.conf.unset(setting)

@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_PINNED_TASKS_PER_CORE = 2
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="filmkin-"))
     return configured or context.getCheckpointDir()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_folder(spark: SparkSession) -> str:
     """Return an unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/filmkin-{uuid.uuid4().hex}"
@@ -70,12 +77,24 @@ def spill(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of partitions for a stage whose work is far larger than its input.
+    """The session's number of shuffle partitions, and at least one per core.
+
+    Spark's default of 200 is meant for a cluster, so a local session must ask for it to get it.
+    """
+    configured = spark.conf.get(PARTITIONS_SETTING, "1" if _is_local(spark) else "200")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a stage that makes some tens of rows from each one.
 
-    Adaptive execution sizes partitions by input bytes and would run such a stage on a few cores.
+    Adaptive execution sizes partitions by their bytes and would leave cores idle, so a modest
+    number of partitions is pinned. A large number is a ceiling that it may still coalesce.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    tasks = task_count(spark)
+    modest = tasks <= _PINNED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *keys) if modest else rows.repartition(*keys)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:

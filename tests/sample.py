@@ -109,12 +109,12 @@ def _rating_lines(rng: random.Random, log: list[tuple]) -> list[tuple]:
     ]
     lines += [
         "",
-        " \t ",
+        " \t\u00a0",
         "user movie rating time",
         "10 4",
         "10,4,3,99",
         "\t0010   004 \t+4.25  ",
-        "11 5 3 soon",
+        "11\u00a05\u20033\u00a0soon",
         "42 5 -1 12345678901 extra",
         "42 6 3. 1",
         "42 7 .5",

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -41,6 +42,14 @@ def kill_and_resume(spark, job, tables: str, output: Output, table: str, number:
     return job(spark, tables, output.path, FILE_BY_FILE)
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with two state partitions, since every restart reopens a store for each."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    return session
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))
@@ -90,6 +99,13 @@ def test_derived_tables(spark, tmp_path, output, job, source, last_table, statem
     assert assert_matches_sql(result, tables, getattr(statements, job.__name__.upper())) > 0
 
 
+def test_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, odd_tables, output):
+    before = spark.conf.getAll
+    ratings.stream_user_means(spark, odd_tables, output.path)
+    assert "RocksDB" in Path(output.path, "checkpoints/means/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path, output):
     noon = datetime(2023, 5, 1, 12)
 
