@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, job: Job, run: Callable[..., DataFrame]) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(job).splitlines()[0]
-        sub = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        description = re.sub(":func:|`", "", inspect.getdoc(job))
+        sub = commands.add_parser(name, help=description.splitlines()[0], description=description)
         sub.add_argument("--input", required=True, metavar="FOLDER")
         sub.add_argument("--output", required=True, metavar="FOLDER")
         sub.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")
@@ -106,7 +107,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if isinstance(default, bool):
             parser.add_argument(flag, action="store_true")
         else:
-            parser.add_argument(flag, type=type(default), default=default, help=f"({default!r})")
+            hint = f"default: {default!r}"
+            parser.add_argument(flag, type=type(default), default=default, help=hint)
     if "pace" in parameters:
         parser.add_argument("--files-per-batch", type=int, default=Pace().files_per_batch)
         parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")

@@ -8,13 +8,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.functions.numeric import round9
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.paths import Links, Sum, fold_paths
-from filmkin.operators.ranking import top_per_group
 from filmkin.operators.similarity import USER_PAIR
-from filmkin.operators.skew import NO_HOT_KEYS, HotKeys
-from filmkin.workspace import materialize, materialize_counted, materialize_with, spill
+from filmkin.workspace import materialize, materialize_counted, spill
 
 DAMPING = 0.85
 _PASSES_PER_CHECKPOINT = 5
@@ -106,85 +102,3 @@ def influence(users: DataFrame, neighbors: DataFrame, iterations: int) -> DataFr
     return final.select(
         "user_id", (base + DAMPING * F.col("amount")).alias("influence"), "chosen_by"
     )
-
-
-def closest_by_walk(
-    matrix: RatingMatrix, users: DataFrame, length: int, tolerance: float
-) -> DataFrame:
-    """``(user_id, movie_id, rank, score)``: the unrated movies nearest to each given user.
-
-    ``score`` is the share of time spent at the movie by a walker who, at every step, returns to
-    the user with probability one half and otherwise follows a random rating. It falls short of
-    the true share by at most ``tolerance``.
-
-    The error that pruning causes at a movie grows with its number of raters. So that hit movies
-    do not dictate everyone's precision, their scores come from walks that start at the movie: the
-    graph is undirected, and the time per link is the same in both directions.
-    """
-    is_hit = F.col("movie_id").isin(*matrix.hot_movies.hubs)
-    ordinary_raters = F.when(~is_hit, F.col("raters"))
-    movies, largest = materialize_with(matrix.movies(), raters=F.max(ordinary_raters))
-    to_movies = _steps(matrix, matrix.join_movies(movies), "raters").prepacked()
-    to_users = _steps(matrix, matrix.join_users(matrix.users()), "n_movies").reversed().prepacked()
-
-    walkers = matrix.users().join(users, "user_id", "left_semi")
-    starts = walkers.selectExpr("user_id AS source", "user_id AS target", "1 / n_movies AS value")
-    visits = _walk(starts, NO_HOT_KEYS, to_movies, to_users, tolerance, largest["raters"] or 1)
-    densities = visits.toDF("user_id", "movie_id", "density").where(~is_hit)
-    if matrix.hot_movies:
-        raters = max(matrix.hot_movies.hubs.values())
-        starts = movies.where(is_hit).selectExpr(
-            "movie_id AS source", "movie_id AS target", "1 / raters AS value"
-        )
-        visits = _walk(starts, matrix.hot_movies, to_users, to_movies, tolerance, raters)
-        of_hits = visits.toDF("movie_id", "user_id", "density").join(users, "user_id", "left_semi")
-        densities = densities.unionByName(of_hits)
-
-    score = round9(F.col("density") * F.col("raters"))
-    scored = matrix.unseen(densities).join(movies, "movie_id").withColumn("score", score)
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], length)
-    return ranked.select("user_id", "movie_id", "rank", "score")
-
-
-def _steps(matrix: RatingMatrix, with_degrees: DataFrame, degree: str) -> Links:
-    """The links from users to movies, weighted by one over the named degree."""
-    cells = with_degrees.selectExpr("user_id", "movie_id", f"1 / {degree} AS rating")
-    return matrix.with_ratings(materialize(cells) if matrix.is_skewed else cells).links()
-
-
-def _walk(
-    starts: DataFrame,
-    hot_starts: HotKeys,
-    out: Links,
-    back: Links,
-    tolerance: float,
-    max_raters: int,
-) -> DataFrame:
-    """``(source, target, density)``: the walkers' time per link at the nodes of the far side.
-
-    A score is a density times the movie's raters, at most ``max_raters``. Walkers are dropped
-    where they are thinner than a cutoff, which keeps the work per start independent of the
-    graph's size. Every step at least halves the highest density, from which follows:
-
-    * dropping on one trip out and back costs a later density at most half the cutoff,
-    * stopping costs at most a sixth of the highest density left,
-    * stopping after ``n`` trips costs a score at most ``4**-n / 3``.
-    """
-    trips = next(n for n in count(1) if 4**-n / 3 <= tolerance / 4)
-    allowance = tolerance / max_raters
-    cutoff = 2 * (allowance * 3 / 4) / trips
-
-    def step(walkers: DataFrame, links: Links) -> DataFrame:
-        first = Links(walkers.where(F.col("value") >= cutoff), hot_starts, links.hot_sources)
-        return fold_paths(first, links, {"value": Sum("x * y / 2")}).drop("paths")
-
-    arrivals, walkers = [], starts
-    for _ in range(trips):
-        arrived, densest = materialize_with(step(walkers, out), value=F.max("value"))
-        arrivals.append(arrived)
-        allowance -= cutoff / 2
-        if (densest["value"] or 0.0) / 6 <= allowance:
-            break
-        walkers = step(arrived, back)
-    everywhere = reduce(DataFrame.unionByName, arrivals)
-    return everywhere.groupBy("source", "target").agg(F.sum("value") / 2)

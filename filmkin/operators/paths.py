@@ -67,8 +67,10 @@ class Links:
     def join_sources(self, per_source: DataFrame) -> DataFrame:
         """Join the links to a table keyed by ``source``, pack by pack instead of link by link."""
         packs = self.packs().withColumnRenamed("via", "source")
-        joined = packs.join(per_source.hint("shuffle_hash"), "source").selectExpr(
-            *per_source.columns, "inline(arrays_zip(targets, ys)) AS (target, value)"
+        joined = (
+            packs.join(per_source.hint("shuffle_hash"), "source")
+            .selectExpr(*per_source.columns, "ys", "posexplode(targets) AS (i, target)")
+            .selectExpr(*per_source.columns, "target", "ys[i] AS value")
         )
         if not self.hot_sources:
             return joined

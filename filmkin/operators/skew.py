@@ -118,10 +118,10 @@ def find_hot_keys(
 ) -> list[HotKeys]:
     """The hot keys of each of the columns, counted in one pass."""
     limit = limit or hot_key_rows(rows.sparkSession)
-    keys = ", ".join(f"'{column}', {_as_number(rows, column)}" for column in columns)
+    keys = ", ".join(_as_number(rows, column) for column in columns)
     sizes = (
-        rows.selectExpr(f"stack({len(columns)}, {keys}) AS (name, key)")
-        .groupBy("name", "key")
+        rows.selectExpr(f"posexplode(array({keys})) AS (place, key)")
+        .groupBy("place", "key")
         .agg(F.count("*").alias("size"))
         .where(f"size > {limit} AND key IS NOT NULL")
     )
@@ -131,11 +131,12 @@ def find_hot_keys(
 
     few = hottest(sizes, MAX_HUBS + 1)
     if len(few) <= MAX_HUBS:
-        hubs = [{key: size for name, key, size in few if name == column} for column in columns]
+        hubs = [{key: size for place, key, size in few if place == n} for n in range(len(columns))]
         return [HotKeys(len(found), limit, found) for found in hubs]
 
-    sizes, counts = materialize_with(sizes, **{c: F.count_if(F.col("name") == c) for c in columns})
-    tables = {c: sizes.where(F.col("name") == c).drop("name") for c in columns}
+    belongs = {column: F.col("place") == n for n, column in enumerate(columns)}
+    sizes, counts = materialize_with(sizes, **{c: F.count_if(belongs[c]) for c in columns})
+    tables = {column: sizes.where(belongs[column]).drop("place") for column in columns}
     return [HotKeys(counts[c], limit, dict(hottest(t, MAX_HUBS)), t) for c, t in tables.items()]
 
 

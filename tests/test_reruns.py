@@ -1,9 +1,9 @@
-"""Jobs that update a table change nothing when they run again, and finish after a stop."""
+"""Jobs build on earlier runs: they reuse results, repeat no change, and finish after a stop."""
 
 import pytest
 
-from filmkin.plans import ingest, ingest_sql, refresh, refresh_sql
-from filmkin.plans.recommend_sql import RECOMMEND_ALL_USERS
+from filmkin.plans import ingest, ingest_sql, recommend, refresh, refresh_sql, similarity
+from filmkin.plans.recommend_sql import RECOMMEND_ALL_USERS, RECOMMEND_UNSEEN
 from filmkin.sources.store import Output
 from tests.support import Stop, assert_matches_sql, stopping_before
 
@@ -39,3 +39,9 @@ def test_a_refresh_stopped_after_its_feed_neither_loses_nor_repeats_changes(
     lists = output.keyed_table("lists", "user_id", "movie_id").read()
     full_run = f"SELECT user_id, movie_id, rank FROM ({RECOMMEND_ALL_USERS})"
     assert_matches_sql(lists, odd_tables, full_run)
+
+
+def test_published_neighbors_give_the_same_lists(spark, odd_tables, tmp_path):
+    similarity.top_k_neighbors(spark, odd_tables, str(tmp_path))
+    lists = recommend.recommend_unseen(spark, odd_tables, neighbors_from=str(tmp_path))
+    assert assert_matches_sql(lists, odd_tables, RECOMMEND_UNSEEN) > 0
