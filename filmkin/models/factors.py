@@ -16,8 +16,9 @@ from filmkin.models import ridge
 from filmkin.models.biases import BiasModel
 from filmkin.operators.matching import best_unrated_by_inner_product
 from filmkin.operators.matrix import RatingMatrix
+from filmkin.operators.ratings import PAIR
 from filmkin.operators.skew import HotKeys, with_key_in
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, side_by_side
 
 # The solver keeps a table for every pair of user block and movie block.
 _MAX_BLOCKS = 2_000
@@ -51,11 +52,7 @@ class FactorModel(BiasModel):
 
     @classmethod
     def train(cls, matrix: RatingMatrix, training: Training = Training()) -> FactorModel:
-        """Fit the biases, then factorize what they leave unexplained by alternating least squares.
-
-        The solver keeps all ratings of an id in one task. A hot user or movie therefore takes
-        part as several stand-ins with a share of its ratings each, and gets their mean factors.
-        """
+        """Fit the biases, then factorize what they leave unexplained."""
         biases = BiasModel.fit(matrix, training.bias_sweeps, training.bias_damping)
         blocks = _block_count(matrix)
         if not blocks:
@@ -63,44 +60,15 @@ class FactorModel(BiasModel):
             users, movies = (x.withColumn("factors", none) for x in (biases.users, biases.movies))
             return cls(biases.mean, users, movies)
 
-        user_slots = _slots(biases.users, "user", matrix.hot_users, blocks)
-        movie_slots = _slots(biases.movies, "movie", matrix.hot_movies, blocks)
-        residual = F.expr(training.clipped("rating - predicted"))
-        residuals = biases.predict(matrix).withColumn("residual", residual)
-        residuals = matrix.hot_users.salt(residuals, "user_id", "user_salt")
-        residuals = matrix.hot_movies.salt(residuals, "movie_id", "movie_salt")
-        cells = materialize(
-            residuals.join(user_slots, ["user_id", "user_salt"])
-            .join(movie_slots, ["movie_id", "movie_salt"])
-            .select("user_slot", "movie_slot", "residual")
-        )
-        fitted = ALS(
-            rank=training.rank,
-            maxIter=training.iterations,
-            regParam=training.regularization,
-            seed=training.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol="user_slot",
-            itemCol="movie_slot",
-            ratingCol="residual",
-            checkpointInterval=5,
-        ).fit(cells)
-
-        def gather(entities: DataFrame, slots: DataFrame, factors: DataFrame, kind: str):
-            means = (F.avg(F.col("features")[i]) for i in range(training.rank))
-            merged = (
-                slots.join(factors.withColumnRenamed("id", f"{kind}_slot"), f"{kind}_slot")
-                .groupBy(f"{kind}_id")
-                .agg(F.array(*means).alias("factors"))
-            )
-            return materialize(entities.join(merged, f"{kind}_id"))
-
-        return cls(
-            biases.mean,
-            gather(biases.users, user_slots, fitted.userFactors, "user"),
-            gather(biases.movies, movie_slots, fitted.itemFactors, "movie"),
+        residual = f"{training.clipped('rating - predicted')} AS rating"
+        residuals = matrix.with_ratings(biases.predict(matrix).selectExpr(*PAIR, residual))
+        of_users, of_movies = _factorize(residuals, blocks, training)
+        users, movies = side_by_side(
+            matrix.ratings.sparkSession,
+            lambda: materialize(biases.users.join(of_users, "user_id")),
+            lambda: materialize(biases.movies.join(of_movies, "movie_id")),
         )
+        return cls(biases.mean, users, movies)
 
     def _prediction(self) -> Column:
         taste = F.coalesce(dot("of_user.factors", "of_movie.factors"), F.lit(0.0))
@@ -121,10 +89,10 @@ class FactorModel(BiasModel):
     def refit(
         self, ratings: DataFrame, changed: DataFrame, training: Training = Training()
     ) -> FactorModel:
-        """The part of the model that the ``changed`` ones of the current ratings affect, anew.
+        """Fit anew the users and movies of the ``changed`` current ratings; return only those.
 
-        Their users are fitted to the known movies, then their movies to the updated users. This
-        is how a new user or movie gets factors between two full trainings.
+        The users are fitted to the known movies, then the movies to the updated users. This is
+        how a new user or movie gets factors between two full trainings.
         """
         example = self.movies.select(F.size("factors")).first()
         training = replace(training, rank=example[0]) if example else training
@@ -161,6 +129,45 @@ class FactorModel(BiasModel):
         )
 
 
+def _factorize(matrix: RatingMatrix, blocks: int, training: Training) -> tuple[DataFrame, ...]:
+    """``(id, factors)`` for the users and for the movies, by alternating least squares.
+
+    The solver keeps all ratings of an id in one task. A hot user or movie therefore takes part as
+    several stand-ins with a share of its ratings each, and gets the mean of their factors.
+    """
+    user_slots, movie_slots = side_by_side(
+        matrix.ratings.sparkSession,
+        lambda: _slots(matrix.users(), "user", matrix.hot_users, blocks),
+        lambda: _slots(matrix.movies(), "movie", matrix.hot_movies, blocks),
+    )
+    salted = matrix.hot_users.salt(matrix.ratings, "user_id", "user_salt")
+    cells = materialize(
+        matrix.hot_movies.salt(salted, "movie_id", "movie_salt")
+        .join(user_slots, ["user_id", "user_salt"])
+        .join(movie_slots, ["movie_id", "movie_salt"])
+        .select("user_slot", "movie_slot", "rating")
+    )
+    fitted = ALS(
+        rank=training.rank,
+        maxIter=training.iterations,
+        regParam=training.regularization,
+        seed=training.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        userCol="user_slot",
+        itemCol="movie_slot",
+        checkpointInterval=5,
+    ).fit(cells)
+
+    def per_id(slots: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
+        means = ", ".join(f"avg(features[{i}])" for i in range(training.rank))
+        joined = slots.join(factors.withColumnRenamed("id", f"{kind}_slot"), f"{kind}_slot")
+        return joined.groupBy(f"{kind}_id").agg(F.expr(f"array({means}) AS factors"))
+
+    users = per_id(user_slots, fitted.userFactors, "user")
+    return users, per_id(movie_slots, fitted.itemFactors, "movie")
+
+
 def _block_count(matrix: RatingMatrix) -> int:
     """One solver block per core, unless that would make blocks too small or too large."""
     ratings = matrix.ratings.count()

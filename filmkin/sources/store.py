@@ -1,4 +1,4 @@
-"""Publishing results as Parquet folders that a stopped job cannot damage.
+"""Publishing results as folders of files that a stopped job cannot damage.
 
 Every write goes to a new numbered subfolder and counts only once Spark has put its success
 marker there. Readers therefore see the old or the new content, never a mixture, and no write
@@ -22,6 +22,15 @@ from filmkin.workspace import new_folder
 _WHOLE, _PART = "whole", "part"
 _COMMIT_NAME = re.compile(rf"(\d{{10}})-({_PART}|{_WHOLE})-\w+")
 
+# Standard quoting, and no trimming: a title must come back as it went in.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 class _Commit(NamedTuple):
     number: int
@@ -36,6 +45,7 @@ class _CommitFolder:
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._options = _CSV_OPTIONS if file_format == "csv" else {}
         self._written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -66,7 +76,7 @@ class _CommitFolder:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
         commit = _Commit(number, kind, f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
-        writer = rows.write.format(self.file_format).option("header", True)
+        writer = rows.write.format(self.file_format).options(**self._options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(commit.path)
         self._written[commit.path] = rows.schema
         return self._load([commit])
@@ -74,7 +84,7 @@ class _CommitFolder:
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"no completed write in {self.path}")
-        reader = self.spark.read.format(self.file_format).option("header", True)
+        reader = self.spark.read.format(self.file_format).options(**self._options)
         if commits[-1].path in self._written:
             reader = reader.schema(self._written[commits[-1].path])
         return reader.load([commit.path for commit in commits])

@@ -44,6 +44,13 @@ def test_a_replayed_append_returns_what_it_wrote_the_first_time(spark, tmp_path)
     assert ids(table.read()) == [0, 1]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_awkward_titles_come_back_unchanged(spark, tmp_path, file_format):
+    titles = dict(enumerate([None, "", "  padded ", '"Open, \\', "two\nlines", "Émigré 映画"]))
+    table = Table(spark, str(tmp_path), file_format)
+    assert dict(table.replace(frame(spark, titles.items(), "id title")).collect()) == titles
+
+
 def test_other_files_in_the_folder_are_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for _ in range(2):

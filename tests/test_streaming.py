@@ -1,6 +1,8 @@
 """Streams reach the batch result over several batches, in any order, and after being killed."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -73,6 +75,23 @@ def test_text_files_are_picked_up_as_they_land(spark, tmp_path, output):
     assert sorted(map(tuple, counts.collect())) == [("a.txt", 1, 1, 1), ("b c.txt", 1, 0, 0)]
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.txt").write_text("1 2 3\n")
+    arguments = (spark, str(landing), output.path, Pace(every="1 second"))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ratings.ingest_rating_files, *arguments)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        stream.processAllAvailable()
+        still_running = not job.done()
+        stream.stop()
+    assert still_running
+    assert [tuple(row) for row in job.result().collect()] == [("a.txt", 1, 0, 0)]
+
+
 def test_current_ratings(spark, tmp_path, output):
     tables = in_two_files(tmp_path, "ratings")
     job = ratings.stream_current_ratings
