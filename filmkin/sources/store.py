@@ -22,10 +22,11 @@ from filmkin.workspace import new_folder
 _WHOLE, _PART = "whole", "part"
 _COMMIT_NAME = re.compile(rf"(\d{{10}})-({_PART}|{_WHOLE})-\w+")
 
-# Standard quoting, and no trimming: a title must come back as it went in.
+# Standard quoting, no trimming, and a null that differs from an empty title.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "nullValue": r"\N",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
