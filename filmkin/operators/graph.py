@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.similarity import USER_PAIR
-from filmkin.workspace import materialize, materialize_counted, spill
+from filmkin.operators.skew import NO_HOT_KEYS, find_hot_keys, hot_key_rows, look_up, salted_join
+from filmkin.workspace import materialize, materialize_counted, spill, spill_counted
 
 DAMPING = 0.85
 _PASSES_PER_CHECKPOINT = 5
@@ -28,47 +26,54 @@ def dense_core(matrix: RatingMatrix, min_movies: int, min_raters: int) -> Rating
         previous = remaining
 
 
-def connected_components(users: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(user_id, component_id, component_size)``; the id is the component's smallest user id.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for both ends of every edge; connected nodes get one of them as label.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each pass merges every node into
-    the first of its neighborhood under a fresh hash order. The graph shrinks geometrically, so
-    even a long chain takes a logarithmic number of passes.
+    ``edges`` has two columns of 64-bit ids. Randomised contraction (Bögeholz, Brand and Todor,
+    ICDE 2020): each pass merges every node into the first of its neighborhood under a fresh hash
+    order. The graph shrinks geometrically, so even a long chain takes a logarithmic number of
+    passes. A node with very many edges is salted in every join.
     """
-    graph = spill(edges.select(USER_PAIR))
-    merges = []
-    for seed in count():
-        if graph.isEmpty():
-            break
-        ends = F.array(*USER_PAIR)
+    graph, n_edges = spill_counted(edges.toDF("a", "b"))
+    labels, passes = graph.toDF("node", "label"), []
+    while n_edges:
+        ends = graph.selectExpr("explode(array(a, b)) AS node", "a", "b")
+        crowded = n_edges > hot_key_rows(edges.sparkSession)
+        hubs = find_hot_keys(ends, ["node"])[0] if crowded else NO_HOT_KEYS
         merged = spill(
-            graph.select(F.explode(ends).alias("node"), ends.alias("ends"))
-            .select("node", F.explode("ends").alias("end"))
+            ends.selectExpr("node", "explode(array(a, b)) AS end")
             .groupBy("node")
-            .agg(F.min_by("end", F.xxhash64(F.lit(seed), "end")).alias("label"))
+            .agg(F.min_by("end", F.xxhash64(F.lit(len(passes)), "end")).alias("label"))
         )
-        merges.append(merged)
-        graph = spill(
-            graph.join(merged.toDF("user_id", "a"), "user_id")
-            .join(merged.toDF("neighbor_id", "b"), "neighbor_id")
-            .where("a != b")
-            .selectExpr("least(a, b) AS user_id", "greatest(a, b) AS neighbor_id")
+        passes.append((merged, hubs))
+        for end in ("a", "b"):
+            graph = salted_join(graph, merged.toDF(end, f"new_{end}"), end, left_hot=hubs)
+        graph, n_edges = spill_counted(
+            graph.where("new_a != new_b")
+            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
 
     # Resolving the merges from the last to the first keeps all but the final joins small.
-    everyone = users.selectExpr("user_id AS node", "user_id AS label")
-    labels = materialize(reduce(_follow, reversed([everyone, *merges])))
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_size")
-    )
-    members = labels.join(materialize(components), "label")
-    return members.selectExpr("node AS user_id", "component_id", "component_size")
+    for merged, hubs in reversed(passes):
+        later = labels.toDF("label", "next")
+        followed = salted_join(merged, later, "label", "left", left_hot=hubs)
+        labels = followed.selectExpr("node", "coalesce(next, label) AS label")
+    return labels
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = earlier.join(later.toDF("label", "next"), "label", "left")
-    return followed.selectExpr("node", "coalesce(next, label) AS label")
+def connected_components(users: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(user_id, component_id, component_size)``; the id is the component's smallest user id."""
+    linked = component_labels(edges.select(USER_PAIR)).toDF("user_id", "label")
+    labels = materialize(
+        users.join(linked, "user_id", "left").selectExpr(
+            "user_id", "coalesce(label, user_id) AS label"
+        )
+    )
+    components = labels.groupBy("label").agg(
+        F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return look_up(labels, components, "label").drop("label")
 
 
 def influence(users: DataFrame, neighbors: DataFrame, iterations: int) -> DataFrame:

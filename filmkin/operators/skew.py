@@ -181,3 +181,14 @@ def salted_join(
         left, right = spread(left, key), spread(right, key)
     # A broadcast would run the join, and make all its output, in the other side's few tasks.
     return left.join(right.hint("merge") if expands else right, keys, how).drop(*keys[1:])
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with few rows per ``key``, salting the keys that prove hot.
+
+    The keys of ``rows`` are counted first, so they should be stored or cheap to compute.
+    """
+    hot = find_hot_keys(rows, [key])[0]
+    # Rows that agree in all their integers are still parted by the task that reads them.
+    marked = rows.withColumn("_task", F.spark_partition_id()) if hot else rows
+    return salted_join(marked, table, key, how, left_hot=hot).drop("_task")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -65,17 +65,24 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["count"]
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them backed by a table in the shared folder.
+def spill(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them backed by a Parquet table in the shared folder.
 
-    Unlike a checkpoint, a table forgets the size estimate of the plan that made it. Loops that
-    join a result with itself need that, because the estimate would compound with every pass.
+    Unlike a checkpoint, a table is compressed, can be read column by column, and forgets the size
+    estimate of the plan that made it. Loops that join a result with itself need the last, because
+    the estimate would compound with every pass.
     """
     path = new_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spill_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Spill ``rows`` and count them, which takes only the footers of the files."""
+    stored = spill(rows)
+    return stored, stored.count()
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, and at least one per core.
 
