@@ -35,7 +35,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     passes. A node with very many edges is salted in every join.
     """
     graph, n_edges = spill_counted(edges.toDF("a", "b"))
-    labels, passes = graph.toDF("node", "label"), []
+    passes = []
     while n_edges:
         ends = graph.selectExpr("explode(array(a, b)) AS node", "a", "b")
         crowded = n_edges > hot_key_rows(edges.sparkSession)
@@ -55,6 +55,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         )
 
     # Resolving the merges from the last to the first keeps all but the final joins small.
+    labels = graph.toDF("node", "label").limit(0)
     for merged, hubs in reversed(passes):
         later = labels.toDF("label", "next")
         followed = salted_join(merged, later, "label", "left", left_hot=hubs)
