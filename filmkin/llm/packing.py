@@ -9,6 +9,7 @@ they are cut; only the two ends of each run are shuffled to meet their other par
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ from filmkin.workspace import spill
 # About one window in so many lies across two runs.
 _WINDOWS_PER_RUN = 64
 
+# The more text is tokenized at once, the fewer words are looked up twice.
+_TEXT_BYTES = 10 << 20
+
 # Runs are large rows, and Spark reads thousands of rows of a Parquet row group at once.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 _RUN = (
     "partition bigint, before bigint, n_tokens bigint, "
-    "doc_ids array<bigint>, doc_tokens array<bigint>, token_ids binary"
+    "doc_ids array<bigint>, doc_tokens array<bigint>, token_ids binary, outer_ids binary"
 )
 _BOUNDARY = ("offset", "length", "doc_id", "start", "doc_tokens")
 _SEQUENCE = (
@@ -60,12 +64,14 @@ def pack(
     if length < 1:
         raise ValueError(f"cannot cut sequences of {length} tokens")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    encode = partial(_encode_runs, tokenizer, end_id, _WINDOWS_PER_RUN * length)
+    encode = partial(_encode_runs, tokenizer, end_id, length)
     runs = spill(over_batches(texts, encode, _RUN), _SMALL_ROW_GROUPS)
     offsets = _partition_offsets(runs)
 
     def windows(complete: bool) -> DataFrame:
-        return over_batches(runs, partial(_cut_runs, offsets, length, complete), _SEQUENCE)
+        ids = F.col("token_ids" if complete else "outer_ids")
+        needed = runs.withColumn("token_ids", ids).drop("outer_ids")
+        return over_batches(needed, partial(_cut_runs, offsets, length, complete), _SEQUENCE)
 
     joined = _join_fragments(windows(complete=False))
     return windows(complete=True).unionByName(
@@ -83,25 +89,29 @@ def pieces(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(F.transform("boundaries", with_ids)))
 
 
-def _encode_runs(tokenizer: Tokenizer, end_id: int, run_tokens: int, batches: Batches) -> Batches:
-    """Tokenize one partition; each run knows how many of its tokens come ``before`` it."""
-    partition, before = TaskContext.get().partitionId(), 0
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+def _encode_runs(tokenizer: Tokenizer, end_id: int, length: int, batches: Batches) -> Batches:
+    """Tokenize one partition; each run knows how many of its tokens come ``before`` it.
+
+    ``outer_ids`` repeats a window's worth from each end, so fragments are cut without the rest.
+    """
+    partition, before, window = TaskContext.get().partitionId(), 0, length * ID_BYTES
+    for docs in (batch[part] for batch in batches for part in slices(batch["text"], _TEXT_BYTES)):
         ids = pc.binary_join_element_wise(tokenizer.encode(docs["text"]), id_bytes([end_id]), b"")
         sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
-        for run in slices(ids, run_tokens * ID_BYTES):
-            doc_ids, n_tokens = docs["doc_id"][run], int(sizes[run].sum())
+        for run in slices(ids, _WINDOWS_PER_RUN * window):
+            doc_ids, joined = docs["doc_id"][run], b"".join(as_list(ids[run]))
             yield pa.record_batch(
                 {
                     "partition": [partition],
                     "before": [before],
-                    "n_tokens": [n_tokens],
+                    "n_tokens": [len(joined) // ID_BYTES],
                     "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                     "doc_tokens": [sizes[run]],
-                    "token_ids": [b"".join(as_list(ids[run]))],
+                    "token_ids": [joined],
+                    "outer_ids": [joined[:window] + joined[-window:]],
                 }
             )
-            before += n_tokens
+            before += len(joined) // ID_BYTES
 
 
 def _partition_offsets(runs: DataFrame) -> dict[int, int]:
@@ -136,12 +146,14 @@ def _cut(run: pa.StructScalar, first: int, length: int) -> pa.RecordBatch:
         starts - doc_starts[owner],
         sizes[owner],
     ]
-    ids, byte_cuts = run["token_ids"].as_py(), (cuts - first) * ID_BYTES
+    # All but the first window are measured from the end, which holds for the outer ids too.
+    ids = run["token_ids"].as_py()
+    later = (ids[start:stop] for start, stop in pairwise(len(ids) - (end - cuts[1:]) * ID_BYTES))
     return pa.record_batch(
         {
             "sequence_id": cuts[:-1] // length,
             "n_tokens": np.diff(cuts),
-            "token_ids": [ids[start:stop] for start, stop in zip(byte_cuts, byte_cuts[1:])],
+            "token_ids": [ids[: (cuts[1] - first) * ID_BYTES], *later],
             "boundaries": pa.ListArray.from_arrays(
                 np.searchsorted(starts, cuts), pa.StructArray.from_arrays(records, _BOUNDARY)
             ),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -21,8 +21,13 @@ from filmkin.llm.words import WordMemo, split_words
 ID_BYTES = 4
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
-_REMEMBERED_WORDS = 900_000
-_SPACING_PROBE = " Two  words,\tit's\n\n42\r\n\vé\f (end). "
+
+# About 170 MB in each worker.
+_REMEMBERED_WORDS = 1_200_000
+
+# The lower-case letters of Latin-1.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PROBE = f" Two  words,\tit's\n\n4.2,\r\n\v{_PLAIN_LETTERS}\f (end). A.B,'S... "
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -63,43 +68,71 @@ class Tokenizer:
         """The pieces of a SentencePiece vocabulary, with a space where one begins a word."""
         if self._suffix != ".model":
             raise ValueError("only a SentencePiece file lists its pieces as plain text")
-        model = sentencepiece.SentencePieceProcessor(model_proto=self._content)
-        return [model.id_to_piece(n).replace("▁", " ") for n in range(model.get_piece_size())]
+        return [self._model.id_to_piece(n).replace("▁", " ") for n in range(len(self._model))]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
-        if not self._ignores_spacing:
-            return pa.array([id_bytes(self._ids(text)) for text in as_list(texts)], pa.binary())
-        words = split_words(texts)
-        ids = pa.array(self._memo.look_up(words.distinct), pa.binary()).take(words.index)
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"")
+        if self._by_word:
+            return self._by_word.encode(texts)
+        return pa.array([id_bytes(self._ids(text)) for text in as_list(texts)], pa.binary())
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         return pc.divide(pc.binary_length(self.encode(texts)).cast(pa.int64()), ID_BYTES)
 
+    def _ids(self, text: str) -> list[int]:
+        if self._suffix == ".model":
+            return self._model.encode(text)
+        return self._model.encode(text, add_special_tokens=False).ids
+
     @cached_property
-    def _ids(self) -> Callable[[str], list[int]]:
+    def _model(self) -> sentencepiece.SentencePieceProcessor | tokenizers.Tokenizer:
         if self._suffix == ".model":
-            return sentencepiece.SentencePieceProcessor(model_proto=self._content).encode
+            return sentencepiece.SentencePieceProcessor(model_proto=self._content)
         model = tokenizers.Tokenizer.from_buffer(self._content)
         model.no_truncation()
         model.no_padding()
-        return lambda text: model.encode(text, add_special_tokens=False).ids
+        return model
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        """Whether white space only separates words, so that each can be encoded on its own."""
-        if self._suffix == ".model":
-            return False
-        added = tokenizers.Tokenizer.from_buffer(self._content).get_added_tokens_decoder().values()
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        spaced = any(token.content.split() != [token.content] for token in added)
-        return by_word == self._ids(_SPACING_PROBE) and not spaced
+    def _by_word(self) -> _WordEncoder | None:
+        """The word-by-word encoder, if it gives this tokenizer's ids for a searching probe."""
+        if self._suffix == ".model" or self._model.pre_tokenizer is None:
+            return None
+        encoder = _WordEncoder(self._model)
+        agrees = encoder.encode(pa.array([_PROBE]))[0].as_py() == id_bytes(self._ids(_PROBE))
+        return encoder if agrees and encoder.keeps_special_tokens else None
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        ids = self._ids
-        return WordMemo(
-            lambda words: (id_bytes(ids(word.decode())) for word in words), _REMEMBERED_WORDS
+
+class _WordEncoder:
+    """Encodes each distinct word once, for a tokenizer that ignores case and white space.
+
+    That is several times faster than encoding whole texts. Words of plain letters are already
+    normalised and split, so they go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # Where case or a space before a stop could matter, a text is left as it is.
+        self._delicate = "|".join([r"\pM", "_[.,]", *(f"(?i:{re.escape(s)})" for s in special)])
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        spelling = {ord(letter): split(letter)[0][0] for letter in _PLAIN_LETTERS}
+        is_plain, tokenize = re.compile(f"[{_PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+        def ids(word: str) -> list[int]:
+            if is_plain(word):
+                return [token.id for token in tokenize(word.translate(spelling))]
+            return tokenizer.encode(word, add_special_tokens=False).ids
+
+        self.keeps_special_tokens = all(s.split() == [s] and not s.isalpha() for s in special)
+        self._memo = WordMemo(
+            lambda words: map(id_bytes, map(ids, map(bytes.decode, words))), _REMEMBERED_WORDS
         )
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        # Without capitals and with stops set apart, there are far fewer distinct words.
+        simpler = pc.replace_substring_regex(pc.ascii_lower(texts), r"\b[.,]", r" \0")
+        delicate = pc.match_substring_regex(texts, self._delicate)
+        words = split_words(pc.if_else(delicate, texts, simpler))
+        ids = pa.array(self._memo.look_up(words.distinct), pa.binary()).take(words.index)
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"")

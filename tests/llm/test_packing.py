@@ -13,6 +13,8 @@ from filmkin.llm.tokenizer import Tokenizer, id_bytes
 from filmkin.llm.words import WordMemo
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, library_encoder, prose
 
+DELICATE = [*" \t\n\x85'sSJé.,_Σ1<|>\u0301\u030c", "<|endoftext|>", "<|EndOfText|>"]
+
 
 def ids_of(text):
     return [*library_encoder(queries.WORD_TOKENIZER)(text), 1]
@@ -31,9 +33,9 @@ def test_every_kind_of_tokenizer_gives_its_librarys_ids(name):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.sampled_from(" \t\n'sS.Σ1<|>́\x85") | st.characters(codec="utf-8"))))
+@given(st.lists(st.lists(st.sampled_from(DELICATE) | st.characters(codec="utf-8")).map("".join)))
 def test_encoding_word_by_word_equals_encoding_whole_texts(word_tokenizer, texts):
-    encoded = word_tokenizer.encode(pa.array(texts, pa.string())).to_pylist()
+    encoded = word_tokenizer._by_word.encode(pa.array(texts, pa.string())).to_pylist()
     assert [[*unpacked(data), 1] for data in encoded] == list(map(ids_of, texts))
 
 
