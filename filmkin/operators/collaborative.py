@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from filmkin.operators.similarity import (
     PEARSON,
     Measure,
     contender_stats,
+    edges_of_each,
     keep_nearest,
     nearest_neighbors,
 )
@@ -102,13 +104,14 @@ def recommend_each(
     """The lists of several recipes by name, from a single pass over the users' shared movies."""
     most = max(recipe.neighbors for recipe in recipes.values())
     lowest = min(recipe.min_overlap for recipe in recipes.values())
-    stats = materialize(contender_stats(matrix, most, lowest, users=users))
+    stats = partial(contender_stats, k=most, min_overlap=lowest, users=users)
+    graphs = edges_of_each(matrix, (recipe.measure for recipe in recipes.values()), stats)
 
-    def lists(recipe: Recipe) -> DataFrame:
-        edges = recipe.measure.edges(stats.where(F.col("overlap") >= recipe.min_overlap))
+    def lists(recipe: Recipe, graph: DataFrame) -> DataFrame:
+        edges = graph.where(F.col("overlap") >= recipe.min_overlap)
         return recommend_from_neighbors(matrix, keep_nearest(edges, recipe.neighbors), recipe)
 
-    return {name: lists(recipe) for name, recipe in recipes.items()}
+    return {name: lists(recipes[name], graph) for name, graph in zip(recipes, graphs)}
 
 
 def recommend_from_neighbors(

@@ -17,7 +17,7 @@ from filmkin.functions import kernels
 from filmkin.functions.arrays import constant_map, sorted_structs, total
 from filmkin.functions.numeric import is_finite, round9, safe_ratio
 from filmkin.operators.hubs import Shortlist
-from filmkin.operators.matching import best_matches
+from filmkin.operators.matching import best_covered_targets, best_matches
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.prediction import Divisor, neighbor_votes, weighted_score
 from filmkin.operators.ranking import (
@@ -27,7 +27,7 @@ from filmkin.operators.ranking import (
     number_within,
     top_per_group,
 )
-from filmkin.operators.skew import find_hot_keys
+from filmkin.operators.skew import enrich, find_hot_keys, look_up, salted_join
 from filmkin.workspace import materialize
 
 _PROFILE_VECTOR = ("map_keys(weights) AS dims", "map_values(weights) AS `values`")
@@ -53,8 +53,8 @@ def user_genre_weights(matrix: RatingMatrix, catalog: DataFrame) -> DataFrame:
 
 
 def visitor_genre_weights(typed_in: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The :func:`genre_weights` of what visitors typed in, repeats included; takes a stream too."""
-    rated = typed_in.join(catalog.select("movie_id", "genre_ids"), "movie_id", "left")
+    """The :func:`genre_weights` of what visitors typed in, repeats included."""
+    rated = look_up(typed_in, catalog.select("movie_id", "genre_ids"), "movie_id", "left")
     counted = F.when(is_finite("rating"), F.col("genre_ids"))
     return genre_weights(rated.withColumn("genre_ids", counted), "visitor_id")
 
@@ -134,15 +134,15 @@ def _cut(scored: DataFrame, owner: str, length: int) -> DataFrame:
 
 def best_audience(catalog: DataFrame, users: DataFrame, size: int) -> DataFrame:
     """``(movie_id, rank, user_id, score)``: for each movie, the best fitting user profiles."""
-    combinations = catalog.select("genre_ids").distinct()
-    winners = best_matches(
-        combinations.selectExpr("genre_ids AS query", *_GENRE_VECTOR, f"{size}L AS depth"),
-        users.selectExpr("user_id AS target", *_PROFILE_VECTOR, "1L AS size"),
-        kernels.share_of_target,
-    ).selectExpr("query AS genre_ids", "target AS user_id", "score")
-    audiences = top_per_group(winners, ["genre_ids"], [F.desc("score"), "user_id"], size)
-    per_movie = catalog.join(materialize(audiences), "genre_ids")
-    return per_movie.select("movie_id", "rank", "user_id", "score")
+    first = F.min("movie_id").alias("query")
+    combinations = materialize(catalog.groupBy("genre_ids").agg(first))
+    audiences = best_covered_targets(
+        combinations.selectExpr("query", *_GENRE_VECTOR),
+        users.selectExpr("user_id AS target", *_PROFILE_VECTOR),
+        size,
+    )
+    per_movie = look_up(catalog, audiences.join(combinations, "query"), "genre_ids")
+    return per_movie.selectExpr("movie_id", "rank", "target AS user_id", "score")
 
 
 def closest_by_genre(catalog: DataFrame, length: int) -> DataFrame:
@@ -198,12 +198,15 @@ def blend_with_neighbors(
         return described.withColumn("queue", F.struct("profile", "genre_ids").cast("string"))
 
     shortlist = Shortlist(length, alike=same_votes_and_genres)
-    scored = (
+    candidates = (
         neighbor_votes(matrix, neighbors, mark_seen=True, shortlist=shortlist)
         .where("NOT seen")
         .select("user_id", "movie_id", weighted_score(Divisor.SUM).alias("collaborative"))
-        .join(genres, "movie_id", "left")
-        .join(profiles(user_genre_weights(matrix, catalog), "user_id"), "user_id")
+    )
+    described = enrich(candidates, genres, "movie_id")
+    tastes = profiles(user_genre_weights(matrix, catalog), "user_id")
+    scored = (
+        salted_join(described, tastes, "user_id", left_hot=matrix.hot_users)
         .withColumn("content", content_score(F.col("weights")))
         .withColumn("score", round9(F.col("collaborative") + content_weight * F.col("content")))
     )

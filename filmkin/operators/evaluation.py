@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,13 @@ from filmkin.operators.similarity import (
     COSINE,
     PEARSON,
     USER_PAIR,
-    Measure,
     both_directions,
+    edges_of_each,
     keep_nearest,
     pair_stats,
     similarity_graph,
 )
-from filmkin.workspace import materialize, materialize_with
+from filmkin.workspace import materialize_with
 
 
 @dataclass(frozen=True)
@@ -60,17 +60,18 @@ class Holdout:
 def rating_errors(holdout: Holdout, k: int, min_overlap: int) -> DataFrame:
     """``(method, held_out, predicted, rmse, mae)`` for the user's mean and both similarities."""
     training = holdout.training
-    stats = materialize(pair_stats(training, min_overlap))
+    stats = partial(pair_stats, min_overlap=min_overlap)
+    cosine, pearson = edges_of_each(training, (COSINE, PEARSON), stats)
 
-    def vote(name: str, measure: Measure, voters: RatingMatrix) -> DataFrame:
-        neighbors = keep_nearest(both_directions(measure.edges(stats)), k)
+    def vote(name: str, edges: DataFrame, voters: RatingMatrix) -> DataFrame:
+        neighbors = keep_nearest(both_directions(edges), k)
         votes = votes_on(voters, neighbors, holdout.held_out)
         return votes.selectExpr(*PAIR, f"try_divide(weighted, abs_weight) AS {name}")
 
     errors = (
         holdout.with_user_means()
-        .join(vote("mean_vote", COSINE, training), PAIR, "left")
-        .join(vote("mean_deviation", PEARSON, training.centered()), PAIR, "left")
+        .join(vote("mean_vote", cosine, training), PAIR, "left")
+        .join(vote("mean_deviation", pearson, training.centered()), PAIR, "left")
         .selectExpr(
             "user_mean - rating AS user_mean",
             "mean_vote - rating AS cosine",

@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.paths import Folds, Links, fold_paths, with_path_count
-from filmkin.operators.ranking import draw_from_queues, number_within
-from filmkin.operators.skew import MAX_HUBS, find_hot_keys, salted_join
+from filmkin.operators.paths import Folds, Links, fold_paths, merge_parts, sum_up, with_path_count
+from filmkin.operators.ranking import draw_from_queues, number_within, top_per_group
+from filmkin.operators.skew import MAX_HUBS, find_hot_keys, materialize_measured, salted_join
 from filmkin.workspace import materialize, materialize_with
 
 # Queues pay only if they spare at least this share of their members.
@@ -92,46 +92,52 @@ def _link_count(profile: str) -> str:
 
 
 def fold_paths_with_floor(
-    first: Links,
-    second: Links,
-    folds: Folds,
-    min_paths: int,
-    ascending: bool = False,
-    miss_rate: float = 0.0,
+    first: Links, second: Links, folds: Folds, min_paths: int, ascending: bool = False
 ) -> DataFrame:
     """The rows of :func:`fold_paths` that have at least ``min_paths`` paths.
 
-    Each source holds back its ``min_paths - 1`` hottest hub links from the search: a pair that
-    reaches the floor must have another path, and is found through that one. This is the prefix
-    filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). A ``miss_rate`` above 0 holds back more,
-    and misses each pair with at most that probability; the values returned stay exact.
+    Each source holds back its ``min_paths - 1`` hottest links to hot nodes from the search: a pair
+    that reaches the floor must have another path, and is found through that one. This is the prefix
+    filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). It works for any number of hot nodes.
     """
-    hubs = Hubs(second.hot_sources.hubs)
-    if not hubs or min_paths < 2:
+    hot, hubs = second.hot_sources, Hubs(second.hot_sources.hubs)
+    if not hot or min_paths < 2:
         return fold_paths(first, second, folds, ascending).where(f"paths >= {min_paths}")
-    if len(hubs) < min_paths:
+    if hot.count == len(hubs) < min_paths:
         return hubs.fold_around(first, second, folds, min_paths, ascending)
 
-    to_hub = hubs.include("target")
-    marked = first.rows.where(to_hub).withColumn("held", _held(hubs, min_paths, miss_rate))
-    searching = first.rows.where(~to_hub).unionByName(marked.where("NOT held").drop("held"))
+    ordinary, to_hot = hot.split(first.rows, "target")
+    sized = hot.with_sizes(to_hot, "target", "size")
+    hottest = top_per_group(sized, ["source"], [F.desc("size"), "target"], min_paths - 1)
+    held = first.with_rows(materialize(hottest))
+    searching = ordinary.unionByName(to_hot.join(held.rows, ["source", "target"], "left_anti"))
     found = fold_paths(first.with_rows(searching), second, folds, ascending)
-    return hubs.complete(found, first.with_rows(marked.where("held")), second, folds, min_paths)
-
-
-def _held(hubs: Hubs, min_paths: int, miss_rate: float) -> Column:
-    """Whether a source holds a hub link back, by the exact rule or a sample if that is cheaper."""
-    place = F.expr(f"CAST(array_position({hubs.sql}, target) AS int)")
-    own = Window.partitionBy("source")
-    hottest = F.row_number().over(own.orderBy(place)) < min_paths
-    if not miss_rate:
-        return hottest
-    # A pair is missed only if all of its paths, at least min_paths of them, are held back.
-    share = miss_rate ** (1 / min_paths)
-    sampled = F.pmod(F.xxhash64("source", "target"), F.lit(2**20)) < share * 2**20
-    size = F.element_at(F.lit(list(hubs.sizes.values())), place)
-    exact_saving = F.sum(F.when(hottest, size)).over(own)
-    return F.when(exact_saving >= share * F.sum(size).over(own), hottest).otherwise(sampled)
+    if hot.count == len(hubs):
+        return hubs.complete(found, held, second, folds, min_paths)
+    return complete_by_lookup(found, held, second, folds, min_paths)
+
+
+def complete_by_lookup(
+    found: DataFrame, held: Links, second: Links, folds: Folds, min_paths: int
+) -> DataFrame:
+    """Like :meth:`Hubs.complete`, for ``held`` links to any nodes: each is looked up by a join."""
+    spare = held.rows.groupBy("source").agg(F.count("*").alias("spare"))
+    counted = salted_join(found, spare, "source", "left", left_hot=held.hot_sources)
+    hopeful = counted.where(f"paths + coalesce(spare, 0) >= {min_paths}").drop("spare")
+    pairs, (crowded,) = materialize_measured(hopeful, "source")
+
+    steps = held.rows.selectExpr("source", "target AS via", "value AS x")
+    asked = salted_join(
+        pairs.select("source", "target"),
+        steps,
+        "source",
+        left_hot=crowded,
+        right_hot=held.hot_sources,
+        expands=True,
+    )
+    ends = second.rows.selectExpr("source AS via", "target", "value AS y")
+    parts = pairs.unionByName(sum_up(asked.join(ends, ["via", "target"]), folds))
+    return merge_parts(parts, folds).where(f"paths >= {min_paths}")
 
 
 def same_profile(profiles: DataFrame) -> DataFrame:

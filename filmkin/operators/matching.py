@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from filmkin.functions import kernels
-from filmkin.functions.arrays import dot
+from filmkin.functions.arrays import dot, total
 from filmkin.operators.matrix import RatingMatrix
+from filmkin.operators.paths import Links, Sum, fold_paths
 from filmkin.operators.ranking import number_all, top_per_group
 from filmkin.operators.skew import MAX_BROADCAST_KEYS, hot_key_rows
 from filmkin.workspace import materialize, materialize_counted, task_count
@@ -91,6 +93,76 @@ def _match_tiles(
     )
 
 
+def best_covered_targets(queries: DataFrame, targets: DataFrame, depth: int) -> DataFrame:
+    """``(query, target, score, rank)``: the targets with most of their weight in a query's dims.
+
+    Queries have integer ids and only ones as values. Targets with the same strongest dimensions
+    share a shard, and no score in a shard exceeds the sum of its greatest shares. Each query takes
+    a score to beat from its most promising shard and then visits only the shards that could reach
+    it. The result is exact.
+    """
+    share = "transform(`values`, x -> coalesce(try_divide(x, total), 0D))"
+    ranked = "sort_array(arrays_zip(shares, dims), false)"
+    shared = targets.withColumn("total", total("values")).withColumn("shares", F.expr(share))
+    order = [F.expr(f"slice({ranked}.dims, 1, 3)"), F.array_max("shares"), "target"]
+    targets = materialize(
+        number_all(materialize(shared), order).selectExpr(
+            *targets.columns,
+            "shares",
+            "1L AS size",
+            f"(position - 1) DIV {hot_key_rows(targets.sparkSession)} AS shard",
+        )
+    )
+    bounds, n_bounds = materialize_counted(_share_bounds(queries, targets))
+    shards = targets.select("shard").distinct().count()
+
+    def best_of(visits: DataFrame, *earlier: DataFrame) -> DataFrame:
+        asking = visits.select("query", "shard").join(queries, "query")
+        deep = asking.withColumn("depth", F.lit(depth).cast("bigint"))
+        found = _visit(deep, targets.drop("shares"), shards, n_bounds, kernels.share_of_target)
+        scored = reduce(DataFrame.unionByName, earlier, found.drop("depth"))
+        return top_per_group(scored, ["query"], [F.desc("score"), "target"], depth)
+
+    first = materialize(top_per_group(bounds, ["query"], [F.desc("bound"), "shard"], 1))
+    best = best_of(first)
+    if shards <= 1:
+        return best
+    best = materialize(best)
+    hopeful = (
+        bounds.join(first, ["query", "shard"], "left_anti")
+        .join(best.where(F.col("rank") == depth), "query", "left")
+        .where("score IS NULL OR bound * (1 + 1e-9) + 1e-9 >= score")
+    )
+    return best_of(materialize(hopeful), best.drop("rank"))
+
+
+def _share_bounds(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(query, shard, bound)``. A dimension -1 that all have gives every shard a bound."""
+    shares = "arrays_zip(array_append(dims, -1), array_append(shares, 0D))"
+    peaks = (
+        targets.selectExpr("shard", f"inline({shares}) AS (dim, share)")
+        .groupBy(F.col("dim").alias("source"), F.col("shard").alias("target"))
+        .agg(F.greatest(F.max("share"), F.lit(0.0)).alias("value"))
+    )
+    covered = queries.selectExpr(
+        "query AS source", "explode(array_append(dims, -1)) AS target", "1D AS value"
+    )
+    summed = fold_paths(Links.measure(covered), Links.measure(peaks), {"bound": Sum("y")})
+    return summed.selectExpr("source AS query", "target AS shard", "bound")
+
+
+def _visit(
+    visits: DataFrame, targets: DataFrame, shards: int, most_visits: int, score: kernels.Score
+) -> DataFrame:
+    """Match each query with the targets of the ``shard`` that its row names."""
+    per_shard = _block_count(visits.sparkSession, F.count("*"), max(shards, 1))
+    blocks = visits.groupBy("shard").agg(per_shard)
+    if shards <= MAX_BROADCAST_KEYS:
+        blocks = F.broadcast(blocks)
+    sides = visits.join(blocks, "shard"), targets.join(blocks, "shard")
+    return _match_tiles(*sides, most_visits, score)
+
+
 def best_unrated_by_inner_product(
     matrix: RatingMatrix, users: DataFrame, movies: DataFrame, length: int
 ) -> DataFrame:
@@ -120,12 +192,7 @@ def best_unrated_by_inner_product(
     )
 
     def unrated_matches(visits: DataFrame, visited: int) -> DataFrame:
-        per_shard = _block_count(visits.sparkSession, F.count("*"), visited)
-        blocks = visits.groupBy("shard").agg(per_shard)
-        if visited <= MAX_BROADCAST_KEYS:
-            blocks = F.broadcast(blocks)
-        sides = visits.join(blocks, "shard"), targets.join(blocks, "shard")
-        found = _match_tiles(*sides, visited * n_queries, kernels.inner_product)
+        found = _visit(visits, targets, visited, visited * n_queries, kernels.inner_product)
         return matrix.unseen(found.selectExpr("query AS user_id", "target AS movie_id", "score"))
 
     def cut(scored: DataFrame) -> DataFrame:

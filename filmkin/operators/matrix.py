@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from filmkin.operators.paths import Links
 from filmkin.operators.ranking import top_per_group
-from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user, within_reach
-from filmkin.operators.skew import HotKeys, find_hot_keys, salted_join
+from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user
+from filmkin.operators.skew import HotKeys, look_up, materialize_measured, salted_join
 from filmkin.workspace import materialize
 
+# Sums over smaller ratings keep ample precision for nine decimals.
+_FAR_FROM_ZERO = 16
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -25,8 +29,11 @@ class RatingMatrix:
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
         """Materialize and measure ``(user_id, movie_id, rating, ...)`` rows with unique pairs."""
-        stored = materialize(ratings)
-        return cls(stored, *find_hot_keys(stored, PAIR))
+        for column in PAIR:
+            if not isinstance(kind := ratings.schema[column].dataType, (IntegerType, LongType)):
+                raise TypeError(f"{column} must be int or bigint, not {kind.simpleString()}")
+        stored, hot = materialize_measured(ratings, *PAIR)
+        return cls(stored, *hot)
 
     @classmethod
     def from_log(cls, log: DataFrame, with_times: bool = False) -> RatingMatrix:
@@ -75,16 +82,20 @@ class RatingMatrix:
             return self
         return self.with_ratings(self.join_users(users.select("user_id"), "left_semi"))
 
-    def around(self, users: DataFrame) -> RatingMatrix:
-        """A matrix that gives these users the same neighbors and votes, smaller if they are few."""
-        reached = within_reach(self.ratings, users)
-        return self if reached is self.ratings else RatingMatrix.of(reached)
-
     def without_surplus_copies(self, keep: int) -> RatingMatrix:
-        """Of all users with exactly the same ratings, only the ``keep`` with the smallest ids."""
-        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "movie_id", "rating")) for seed in (1, 2))
-        users = self.ratings.groupBy("user_id").agg(F.struct(*halves).alias("fingerprint"))
-        kept = top_per_group(users, ["fingerprint"], ["user_id"], keep)
+        """Of all users with exactly the same ratings, only the ``keep`` with the smallest ids.
+
+        A hash of the history proposes the groups. One is thinned only after a count has shown that
+        each of its ratings is given by all of its members.
+        """
+        fingerprint = F.bit_xor(_cell_hash()).alias("copy_of")
+        users = materialize(self.ratings.groupBy("user_id").agg(fingerprint))
+        givers = self.join_users(users).groupBy("copy_of", "movie_id", "rating").count()
+        members = users.groupBy("copy_of").count()
+        confirmed = givers.groupBy("copy_of").min("count").intersect(members)
+        grouped = look_up(users, confirmed.toDF("copy_of", "members"), "copy_of", "left")
+        apart = grouped.withColumn("own", F.when(F.isnull("members"), F.col("user_id")))
+        kept = top_per_group(apart, ["copy_of", "own"], ["user_id"], keep)
         return RatingMatrix.of(self.of_users(kept).ratings)
 
     def of_movies(self, movies: DataFrame) -> RatingMatrix:
@@ -109,6 +120,25 @@ class RatingMatrix:
         deviations = self.with_user_means().selectExpr(*PAIR, "rating - user_mean AS rating")
         return self.with_ratings(deviations)
 
+    def anchored(self) -> RatingMatrix:
+        """The matrix with each user whose ratings all lie far from zero shifted up to it.
+
+        Squares of such ratings would drown their differences. If there is no such user, the result
+        is this very matrix.
+        """
+        nearest_zero = F.least(F.greatest(F.min("rating"), F.lit(0.0)), F.max("rating"))
+        anchors = self.ratings.groupBy("user_id").agg(nearest_zero.alias("anchor"))
+        far = anchors.where(F.abs("anchor") > _FAR_FROM_ZERO)
+        if not far.count():
+            return self
+        rating = "rating - coalesce(anchor, 0D) AS rating"
+        shifted = self.join_users(far, "left").selectExpr(*PAIR, rating)
+        return self.with_ratings(materialize(shifted))
+
     def unseen(self, candidates: DataFrame) -> DataFrame:
         """The ``(user_id, movie_id, ...)`` rows whose user has not rated the movie."""
         return candidates.join(self.ratings.select(PAIR), PAIR, "left_anti")
+
+
+def _cell_hash() -> Column:
+    return F.xxhash64("movie_id", "rating")

@@ -19,7 +19,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
+from filmkin.operators.skew import NO_HOT_KEYS, HotKeys, materialize_measured, salted_join
 from filmkin.workspace import materialize, spread
 
 
@@ -35,8 +35,9 @@ class Links:
     @classmethod
     def measure(cls, rows: DataFrame) -> Links:
         """Materialize the links and find their hot nodes."""
-        stored = materialize(rows.select("source", "target", "value"))
-        return cls(stored, *find_hot_keys(stored, ["source", "target"]))
+        links = rows.select("source", "target", "value")
+        stored, hot = materialize_measured(links, "source", "target")
+        return cls(stored, *hot)
 
     def reversed(self) -> Links:
         """The same links pointing the other way."""
@@ -132,6 +133,20 @@ def with_path_count(folds: Folds) -> Folds:
     return {"paths": Sum("1", "bigint"), **folds}
 
 
+def sum_up(paths: DataFrame, folds: Folds) -> DataFrame:
+    """``(source, target, paths, *folds)`` from one ``(source, via, target, x, y)`` row per path."""
+    counted = with_path_count(folds).items()
+    results = [F.expr(each.of_paths()).alias(name) for name, each in counted]
+    return paths.groupBy("source", "target").agg(*results)
+
+
+def merge_parts(parts: DataFrame, folds: Folds) -> DataFrame:
+    """Combine the results of :func:`sum_up` over disjoint sets of paths."""
+    counted = with_path_count(folds).items()
+    results = [F.expr(each.of_parts(name)).alias(name) for name, each in counted]
+    return parts.groupBy("source", "target").agg(*results)
+
+
 def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = False) -> DataFrame:
     """``(source, target, paths, *folds)`` for all nodes joined by a first and a second link.
 
@@ -139,12 +154,9 @@ def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = Fals
     """
     left = first.rows.selectExpr("source", "target AS via", "value AS x")
     right = second.rows.selectExpr("source AS via", "target", "value AS y")
-    folds = with_path_count(folds)
 
     def fold(paths: DataFrame) -> DataFrame:
-        wanted = paths.where("source < target") if ascending else paths
-        results = [F.expr(each.of_paths()).alias(name) for name, each in folds.items()]
-        return wanted.groupBy("source", "target").agg(*results)
+        return sum_up(paths.where("source < target") if ascending else paths, folds)
 
     ordinary, from_hot = first.hot_sources.split(left, "source")
     ordinary, through_hot = second.hot_sources.split(ordinary, "via")
@@ -161,10 +173,7 @@ def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = Fals
         expands=True,
     )
     parts = packed.unionByName(fold(salted))
-    if not second.hot_sources:
-        return parts
-    merged = [F.expr(each.of_parts(name)).alias(name) for name, each in folds.items()]
-    return parts.groupBy("source", "target").agg(*merged)
+    return merge_parts(parts, folds) if second.hot_sources else parts
 
 
 def _packed_paths(

@@ -65,9 +65,8 @@ def neighbor_votes(
     own = f"struct(user_id AS target, {_OWN} AS value)"
     links = f"IF(rank = 1, array({link}, {own}), array({link}))" if mark_seen else f"array({link})"
     rows = neighbors.selectExpr("user_id AS source", f"inline({links})")
-    # Without hot users or movies, nobody shares movies with enough others to be a hot neighbor.
-    first = Links.measure(rows) if matrix.is_skewed else Links(rows)
-    return _votes(first, matrix.links(), "x", "y", shortlist)
+    # Even a user with a short history can be the neighbor of very many others.
+    return _votes(Links.measure(rows), matrix.links(), "x", "y", shortlist)
 
 
 def centered_votes(

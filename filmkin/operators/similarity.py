@@ -7,8 +7,9 @@ matrix, the same operators compare movies over the users who rated both.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.paths import Folds, Sum
 from filmkin.operators.ranking import ranked_lists, top_per_group
 from filmkin.operators.skew import MAX_HUBS
+from filmkin.workspace import materialize
 
 USER_PAIR = ["user_id", "neighbor_id"]
 
@@ -52,6 +54,11 @@ class Measure:
 
     sums: Folds
     formula: Callable[[], Column]
+    ignores_shifts: bool = False
+
+    def prepared(self, matrix: RatingMatrix) -> RatingMatrix:
+        """The matrix over which to sum: the given one, unless a shift makes sums more precise."""
+        return matrix.anchored() if self.ignores_shifts else matrix
 
     def edges(self, stats: DataFrame) -> DataFrame:
         """``(user_id, neighbor_id, overlap, similarity)`` from the rows of :func:`pair_stats`."""
@@ -59,7 +66,7 @@ class Measure:
 
 
 COSINE = Measure(PRODUCT_SUMS, _cosine)
-PEARSON = Measure(PAIR_SUMS, _pearson)
+PEARSON = Measure(PAIR_SUMS, _pearson, ignores_shifts=True)
 
 
 def pair_stats(
@@ -67,7 +74,6 @@ def pair_stats(
     min_overlap: int,
     sums: Folds = PAIR_SUMS,
     users: DataFrame | None = None,
-    miss_rate: float = 0.0,
 ) -> DataFrame:
     """``(user_id, neighbor_id, overlap, *sums)`` for users sharing ``min_overlap`` movies or more.
 
@@ -75,15 +81,23 @@ def pair_stats(
     the given users and ``neighbor_id`` anyone else, and no other pairs are computed.
     """
     first, second = matrix.of_users(users).links(), matrix.links().reversed()
-    folded = fold_paths_with_floor(first, second, sums, min_overlap, users is None, miss_rate)
-    return _as_user_pairs(folded)
+    return _as_user_pairs(fold_paths_with_floor(first, second, sums, min_overlap, users is None))
 
 
 def similarity_graph(
     matrix: RatingMatrix, measure: Measure, min_overlap: int, users: DataFrame | None = None
 ) -> DataFrame:
     """``(user_id, neighbor_id, overlap, similarity)`` for the pairs of :func:`pair_stats`."""
-    return measure.edges(pair_stats(matrix, min_overlap, measure.sums, users))
+    return measure.edges(pair_stats(measure.prepared(matrix), min_overlap, measure.sums, users))
+
+
+def edges_of_each(
+    matrix: RatingMatrix, measures: Iterable[Measure], stats: Callable[[RatingMatrix], DataFrame]
+) -> list[DataFrame]:
+    """The edges under each measure. Those that sum over the same matrix share one pass."""
+    shared = cache(lambda: materialize(stats(matrix)))
+    prepared = ((measure, measure.prepared(matrix)) for measure in measures)
+    return [measure.edges(shared() if own is matrix else stats(own)) for measure, own in prepared]
 
 
 def _as_user_pairs(folded: DataFrame) -> DataFrame:
@@ -121,7 +135,7 @@ def nearest_neighbors(
     """
     if users is None and len(matrix.hot_movies.hubs) < min_overlap:
         return keep_nearest(both_directions(similarity_graph(matrix, measure, min_overlap)), k)
-    stats = contender_stats(matrix, k, min_overlap, measure.sums, users)
+    stats = contender_stats(measure.prepared(matrix), k, min_overlap, measure.sums, users)
     return keep_nearest(measure.edges(stats), k)
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from filmkin.functions.times import month_label
 from filmkin.operators.catalog import with_genre_ids
-from filmkin.operators.hubs import fold_paths_with_floor
+from filmkin.operators.hubs import complete_by_lookup, fold_paths_with_floor
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.paths import Links
+from filmkin.operators.paths import Folds, Links
+from filmkin.operators.ranking import number_all, top_per_group
 from filmkin.operators.ratings import PAIR
 from filmkin.operators.similarity import USER_PAIR
-from filmkin.operators.skew import salted_join
+from filmkin.operators.skew import look_up, materialize_measured, salted_join
 from filmkin.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8%.
@@ -25,6 +26,9 @@ _HLL_PRECISION = 14
 # Two users become candidates when they agree on all hashes of at least two bands.
 _HASHES_PER_BAND, _MIN_BANDS = 3, 2
 
+# In a sampled search, two users become candidates when they meet at this many movies.
+_MEETINGS = 2
+
 
 def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(genre_id, period, n_rows, users)`` for every month and for the period ``all``.
@@ -33,10 +37,10 @@ def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     into the total, so no user id is shuffled for the count.
     """
     genres = with_genre_ids(movies).select("movie_id", "genre_ids")
+    month = month_label(F.col("rated_at")).alias("month")
+    dated = ratings.where("rated_at IS NOT NULL").select(*PAIR, month)
     monthly = (
-        ratings.where("rated_at IS NOT NULL")
-        .select(*PAIR, month_label(F.col("rated_at")).alias("month"))
-        .join(genres, "movie_id")
+        look_up(dated, genres, "movie_id")
         .select("user_id", "month", F.explode("genre_ids").alias("genre_id"))
         .groupBy("genre_id", "month")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("user_id", _HLL_PRECISION).alias("hll"))
@@ -73,17 +77,67 @@ def size_quantiles(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
+def search_share(min_overlap: int, miss_rate: float) -> tuple[int, int, float]:
+    """How :func:`sampled_pair_stats` searches: movies skipped, meetings needed and share followed.
+
+    The share is the smallest, in hundredths, at which a pair that just reaches the floor is missed
+    with at most the given probability.
+    """
+    if not 0 < miss_rate < 1:
+        raise ValueError("miss_rate must lie between 0 and 1")
+    meetings = min(_MEETINGS, min_overlap)
+    skipped = (min_overlap - meetings) // 2
+    shares = (percent / 100 for percent in range(1, 101))
+    safe = (p for p in shares if _fewer_than(meetings, min_overlap - skipped, p) <= miss_rate)
+    return skipped, meetings, next(safe)
+
+
+def _fewer_than(hits: int, tries: int, chance: float) -> float:
+    """The probability of fewer than so many hits in independent tries."""
+    return sum(math.comb(tries, n) * chance**n * (1 - chance) ** (tries - n) for n in range(hits))
+
+
+def sampled_pair_stats(
+    matrix: RatingMatrix, min_overlap: int, sums: Folds, miss_rate: float
+) -> DataFrame:
+    """Nearly all pairs that share ``min_overlap`` movies, once each, with their exact sums.
+
+    Of two users, the one with the shorter history looks for the other. They skip their most-rated
+    movies and follow a hashed share of the rest, and whoever they meet often enough is checked
+    against their whole history. The rule is the same for data of any size.
+    """
+    skipped, meetings, share = search_share(min_overlap, miss_rate)
+    able = matrix.users().where(F.col("n_movies") >= min_overlap)
+    numbers = materialize(number_all(able, ["n_movies", "user_id"]).select("user_id", "position"))
+    rated = matrix.with_ratings(matrix.join_users(numbers)).join_movies(matrix.movies())
+    drawn = F.pmod(F.xxhash64(*PAIR), F.lit(100)) < round(100 * share)
+    rows, hot = materialize_measured(
+        rated.withColumn("drawn", drawn).selectExpr(
+            "position AS source", "movie_id AS target", "rating AS value", "raters", "drawn"
+        ),
+        "source",
+        "target",
+    )
+    most_rated = top_per_group(rows, ["source"], [F.desc("raters"), "target"], skipped or 1)
+    marked = materialize(
+        rows.join(most_rated.select("source", "target", "rank"), ["source", "target"], "left")
+        .withColumn("followed", F.expr(f"drawn AND (rank IS NULL OR rank > {skipped})"))
+        .drop("raters", "drawn", "rank")
+    )
+
+    links = Links(rows.select("source", "target", "value"), *hot)
+    followed, held = (links.with_rows(marked.where(test)) for test in ("followed", "NOT followed"))
+    met = fold_paths_with_floor(followed, links.reversed(), sums, meetings, ascending=True)
+    pairs = complete_by_lookup(met, held, links.reversed(), sums, min_overlap)
+    for end, name in zip(("source", "target"), USER_PAIR):
+        pairs = salted_join(pairs, numbers.toDF(name, end), end, left_hot=links.hot_sources)
+    return pairs.select(*USER_PAIR, F.col("paths").alias("overlap"), *sums)
+
+
 def bands_needed(min_jaccard: float, miss_rate: float) -> int:
     """The fewest bands that miss a pair at the threshold with at most the given probability."""
     hit = min_jaccard**_HASHES_PER_BAND
-
-    def missed(bands: int) -> float:
-        return sum(
-            math.comb(bands, hits) * hit**hits * (1 - hit) ** (bands - hits)
-            for hits in range(_MIN_BANDS)
-        )
-
-    return next(bands for bands in count(_MIN_BANDS) if missed(bands) <= miss_rate)
+    return next(n for n in count(_MIN_BANDS) if _fewer_than(_MIN_BANDS, n, hit) <= miss_rate)
 
 
 def lookalikes(

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from filmkin.workspace import materialize_counted, materialize_with, spread, task_count
+from filmkin.workspace import materialize_counted, materialize_with, spill, spread, task_count
 
 HOT_KEY_SETTING = "spark.filmkin.hotKeyRows"
 
@@ -26,6 +26,9 @@ MAX_HUBS = 32
 # Up to this many keys are broadcast, some megabytes at most; more are joined by shuffle.
 MAX_BROADCAST_KEYS = 500_000
 
+# The same limit for tables whose rows vary in size, measured as JSON.
+MAX_BROADCAST_BYTES = 32 << 20
+
 _INTEGERS = ("bigint", "int")
 
 
@@ -87,22 +90,22 @@ class HotKeys:
             return spread(rows, key)
         return spread(self.salt(rows, key, "_salt"), key, "_salt").drop("_salt")
 
-    def _with_salt_count(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        # A few salts per task already spread a key evenly; more would only copy more rows.
-        enough = 4 * task_count(rows.sparkSession)
-
-        def salts(size: str) -> Column:
-            return F.expr(f"least(ceil(coalesce({size}, 1) / {self.limit}), {enough})")
-
+    def with_sizes(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the size of each row's ``key`` as the column ``name``, or null if it is not hot."""
         if self.table is None:
             entries = ", ".join(f"{hub}L, {size}L" for hub, size in self.hubs.items())
             size = f"map({entries})[{_as_number(rows, key)}]" if self else "NULL"
-            return rows.withColumn(name, salts(size))
-        sizes = self.table.toDF("_key", "_size")
+            return rows.withColumn(name, F.expr(size))
+        sizes = self.table.toDF("_key", name)
         if self.count <= MAX_BROADCAST_KEYS:
             sizes = F.broadcast(sizes)
-        sized = rows.join(sizes, F.expr(f"{_as_number(rows, key)} = _key"), "left")
-        return sized.withColumn(name, salts("_size")).drop("_key", "_size")
+        return rows.join(sizes, F.expr(f"{_as_number(rows, key)} = _key"), "left").drop("_key")
+
+    def _with_salt_count(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        # A few salts per task already spread a key evenly; more would only copy more rows.
+        enough = 4 * task_count(rows.sparkSession)
+        salts = F.expr(f"least(ceil(coalesce({name}, 1) / {self.limit}), {enough})")
+        return self.with_sizes(rows, key, name).withColumn(name, salts)
 
 
 NO_HOT_KEYS = HotKeys()
@@ -140,6 +143,14 @@ def find_hot_keys(
     return [HotKeys(counts[c], limit, dict(hottest(t, MAX_HUBS)), t) for c, t in tables.items()]
 
 
+def materialize_measured(rows: DataFrame, *columns: str) -> tuple[DataFrame, list[HotKeys]]:
+    """Materialize ``rows``, and find the hot keys of the columns if there are rows enough."""
+    stored, count = materialize_counted(rows)
+    limit = hot_key_rows(rows.sparkSession)
+    none = [HotKeys(limit=limit)] * len(columns)
+    return stored, find_hot_keys(stored, columns) if count > limit else none
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``others``; without a shuffle if those keys are few."""
     keys, count = materialize_counted(others.select(key).distinct())
@@ -192,3 +203,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     # Rows that agree in all their integers are still parted by the task that reads them.
     marked = rows.withColumn("_task", F.spark_partition_id()) if hot else rows
     return salted_join(marked, table, key, how, left_hot=hot).drop("_task")
+
+
+def enrich(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join computed ``rows`` to a stored table with one row per ``key``, such as a catalog.
+
+    A table that is measured to be small is broadcast. Otherwise the rows are stored, so that their
+    hot keys can be counted and salted.
+    """
+    widths = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    count, size = widths.limit(MAX_BROADCAST_KEYS + 1).agg(F.count("*"), F.sum("bytes")).first()
+    if count <= MAX_BROADCAST_KEYS and (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    return look_up(spill(rows), table, key, how)

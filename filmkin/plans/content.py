@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmkin.operators import content, reports
 from filmkin.operators.catalog import genre_rows, with_genre_ids, with_genre_names, with_titles
 from filmkin.operators.ratings import stats_by_movie
+from filmkin.operators.skew import enrich
 from filmkin.plans.inputs import read_catalog, read_current, read_matrix
 from filmkin.sources.delivery import Delivery, Intake, unpack
 from filmkin.sources.lines import parse_genres, parse_movies
@@ -88,7 +89,7 @@ def _described_lists(
     catalog = materialize(with_genre_ids(movies))
     visitors = content.profiles(content.visitor_genre_weights(typed_in, catalog), "visitor_id")
     best = content.best_movies(visitors, "visitor_id", content.genre_queues(catalog), length)
-    return best.join(with_genre_names(catalog, genres), "movie_id")
+    return enrich(best, with_genre_names(catalog, genres), "movie_id", "inner")
 
 
 def _publish_report(output: Output, described: DataFrame) -> DataFrame:

@@ -93,13 +93,13 @@ def approx_top_k_neighbors(
     min_overlap: int = 10,
     miss_rate: float = 0.03,
 ) -> DataFrame:
-    """Find nearly all nearest neighbors without comparing everyone who shares a hit movie.
+    """Find nearly all nearest neighbors without comparing everyone who shares a movie.
 
-    Users who rated many hit movies search through a sample of them, sized so that a true pair is
-    missed with probability ``miss_rate`` at most. Returned similarities and overlaps are exact.
+    Users search through a sample of their movies, sized so that a true pair is missed with
+    probability ``miss_rate`` at most. Returned similarities and overlaps are exact.
     """
     matrix = read_matrix(spark, tables_dir)
-    stats = similarity.pair_stats(matrix, min_overlap, COSINE.sums, miss_rate=miss_rate)
+    stats = sketches.sampled_pair_stats(matrix, min_overlap, COSINE.sums, miss_rate)
     nearest = similarity.keep_nearest(similarity.both_directions(COSINE.edges(stats)), neighbors)
     return nearest.select("user_id", "neighbor_id", "rank", "similarity", "overlap")
 

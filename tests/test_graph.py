@@ -1,5 +1,6 @@
 """The graph jobs agree with plain in-memory versions of the same algorithms."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from filmkin.operators.graph import connected_components, dense_core
+from filmkin.operators.walks import closest_by_walk
 from filmkin.plans import graph
 from filmkin.plans.similarity_sql import TOP_K_NEIGHBORS
 from tests import sample
@@ -72,10 +74,8 @@ def test_influence(spark, odd_tables):
     assert_same_rows(graph.neighbor_influence(spark, odd_tables).collect(), expected)
 
 
-@pytest.mark.parametrize("hot_rows", [10_000, sample.ORDINARY_ROWS])
-def test_walk_scores_are_within_the_tolerance(spark, odd_tables, hot_above, hot_rows):
-    hot_above(hot_rows)
-    rated = histories(current_ratings(odd_tables))
+def walk_shares(rated: dict[int, set[int]]) -> tuple[np.ndarray, dict]:
+    """The exact share of time at each node from each start, and the nodes' places in it."""
     movies = set().union(*rated.values())
     nodes = [("user", user) for user in rated] + [("movie", movie) for movie in movies]
     index = {node: n for n, node in enumerate(nodes)}
@@ -83,7 +83,36 @@ def test_walk_scores_are_within_the_tolerance(spark, odd_tables, hot_above, hot_
     for user, own in rated.items():
         links[index["user", user], [index["movie", movie] for movie in own]] = 1
     links += links.T
-    shares = np.linalg.inv(np.eye(len(nodes)) - links / links.sum(axis=1, keepdims=True) / 2) / 2
+    steps = links / links.sum(axis=1, keepdims=True)
+    return np.linalg.inv(np.eye(len(nodes)) - steps / 2) / 2, index
+
+
+def test_forty_hits_cost_the_walk_neither_precision_nor_pruning(spark, hot_above):
+    rng, tolerance = random.Random(2), 2e-3
+    rated = {u: {*rng.sample(range(40), 4), 100 + u // 4, 1000 + u // 7} for u in range(1600)}
+    assert min(Counter(m for own in rated.values() for m in own if m < 40).values()) > 112
+    shares, index = walk_shares(rated)
+
+    def scores(hot_rows: int) -> list:
+        hot_above(hot_rows)
+        matrix = matrix_of(spark, {(user, m): 3 for user, own in rated.items() for m in own})
+        return closest_by_walk(matrix, spark.range(5).toDF("user_id"), 900, tolerance).collect()
+
+    found = {row[:2]: row.score for row in scores(5_000)}
+    assert {row[:2]: row.score for row in scores(100)} == pytest.approx(found, abs=2e-9)
+    movies = set().union(*rated.values())
+    for user, movie in ((user, movie) for user in range(5) for movie in movies - rated[user]):
+        true = shares[index["user", user], index["movie", movie]]
+        assert -1e-9 <= true - found.get((user, movie), 0) <= tolerance
+    assert any(movie < 40 for _, movie in found) and len(found) < 5 * len(movies)
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, sample.ORDINARY_ROWS])
+def test_walk_scores_are_within_the_tolerance(spark, odd_tables, hot_above, hot_rows):
+    hot_above(hot_rows)
+    rated = histories(current_ratings(odd_tables))
+    movies = set().union(*rated.values())
+    shares, index = walk_shares(rated)
 
     lists = defaultdict(list)
     for row in sorted(graph.recommend_random_walk(spark, odd_tables).collect(), key=lambda r: r[2]):

@@ -5,6 +5,8 @@ from itertools import combinations
 
 import pytest
 
+from filmkin.operators import sketches
+from filmkin.operators.hubs import complete_by_lookup
 from filmkin.plans import ratings, similarity
 from filmkin.plans.inputs_sql import CURRENT, movie_genres
 from filmkin.plans.similarity_sql import TOP_K_NEIGHBORS
@@ -66,3 +68,19 @@ def test_nearly_all_neighbors_are_found_when_most_movies_are_hits(spark, odd_tab
     found = set(map(tuple, nearest.collect()))
     assert found <= exact
     assert len(found) >= 0.9 * len(exact) > 0
+
+
+def test_nearly_all_neighbors_are_found_from_fewer_candidates(spark, data_dir, monkeypatch):
+    tables, checked = str(data_dir / "sf0.01"), []
+
+    def recording(found, *arguments):
+        checked.append(found.count())
+        return complete_by_lookup(found, *arguments)
+
+    monkeypatch.setattr(sketches, "complete_by_lookup", recording)
+    found = set(map(tuple, similarity.approx_top_k_neighbors(spark, tables).drop("rank").collect()))
+    exact = {(user, *rest) for user, _, *rest in query(tables, TOP_K_NEIGHBORS)[1]}
+    movies = histories(current_ratings(tables)).values()
+    sharing = sum(not a.isdisjoint(b) for a, b in combinations(movies, 2))
+    assert 0.9 * len(exact) <= len(found & exact) < len(exact)
+    assert checked[0] < 0.75 * sharing

@@ -2,13 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from filmkin.operators import hubs, skew
+from filmkin.operators import matrix as matrix_module
+from filmkin.operators.graph import component_labels
 from filmkin.operators.hubs import Shortlist, fold_leading_paths, fold_paths_with_floor
-from filmkin.operators.paths import Links, Sum
+from filmkin.operators.paths import Links, Sum, fold_paths
+from filmkin.operators.prediction import neighbor_votes
 from filmkin.operators.ranking import draw_from_queues, number_within, top_per_group
 from filmkin.operators.similarity import (
     COSINE,
@@ -18,7 +22,8 @@ from filmkin.operators.similarity import (
     nearest_neighbors,
     pair_stats,
 )
-from filmkin.operators.skew import MAX_HUBS, find_hot_keys, salted_join
+from filmkin.operators.sketches import sampled_pair_stats
+from filmkin.operators.skew import MAX_HUBS, enrich, find_hot_keys, look_up, salted_join
 from tests.support import assert_same_rows, components_of, frame, histories, matrix_of
 
 DOT = {"dot": Sum("x * y")}
@@ -71,19 +76,82 @@ def test_path_sums_do_not_depend_on_what_is_hot(
     assert_same_rows(folded.collect(), [row for row in wanted if row[2] >= min_paths])
 
 
-def test_sampling_hubs_misses_few_pairs_and_distorts_none(spark, hot_above):
-    hot_above(20)
+def test_sampling_misses_few_pairs_distorts_none_and_ignores_what_is_hot(spark, hot_above):
     rng = random.Random(5)
     rows = [(s, t, float(rng.randint(1, 5))) for s in range(120) for t in rng.sample(range(30), 17)]
-    links = measured(spark, rows)
 
-    folded = fold_paths_with_floor(links, links.reversed(), DOT, 10, True, miss_rate=0.03)
-    found = set(map(tuple, folded.collect()))
+    def sampled(hot_rows: int) -> set[tuple]:
+        hot_above(hot_rows)
+        matrix = matrix_of(spark, {row[:2]: row[2] for row in rows})
+        return set(map(tuple, sampled_pair_stats(matrix, 10, DOT, 0.03).collect()))
+
+    found = sampled(20)
     expected = {row for row in brute_force(rows) if row[2] >= 10 and row[0] < row[1]}
-    assert found < expected
+    assert sampled(5_000) == found < expected
     assert len(found) >= 0.9 * len(expected)
 
 
+@pytest.mark.parametrize("n_hits", [12, 40, 90])
+def test_with_a_floor_few_pairs_are_made_however_many_hits_there_are(
+    spark, hot_above, monkeypatch, n_hits
+):
+    hot_above(12)
+    rng = random.Random(6)
+    rows = [
+        (user, movie, float(rng.randint(1, 5)))
+        for user in range(300)
+        for movie in rng.sample(range(n_hits), 8) + [100 + user // 10 * 8 + n for n in range(8)]
+    ]
+    made = []
+
+    def recording(*arguments):
+        made.append(fold_paths(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(hubs, "fold_paths", recording)
+    links, everything = measured(spark, rows), brute_force(rows)
+    folded = fold_paths_with_floor(links, links.reversed(), DOT, 10)
+    assert links.hot_targets.count == n_hits
+    assert_same_rows(folded.collect(), [row for row in everything if row[2] >= 10])
+    assert sum(pairs.count() for pairs in made) == 300 * 10 < len(everything) / 15
+
+
+def test_a_neighbor_of_many_is_salted_although_no_user_or_movie_is_hot(spark, hot_above, capsys):
+    hot_above(12)
+    ratings = {(0, m): 3 for m in range(10)} | {(u, u % 10): 4 for u in range(1, 101)}
+    matrix = matrix_of(spark, ratings)
+    votes = neighbor_votes(matrix, nearest_neighbors(matrix, COSINE, 1, 1))
+    votes.explain()
+    assert not matrix.is_skewed and "_left_salt" in capsys.readouterr().out
+    assert votes.where("user_id > 0").count() == 100 * 10
+
+
+@pytest.mark.parametrize("join", [look_up, enrich])
+def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, monkeypatch, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set(skew.HOT_KEY_SETTING, 50)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(6_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    table = session.range(6_000).selectExpr("id AS key", "-id AS value")
+
+    joined = join(rows, table, "key").select("id", "value", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in joined) == [(n, -n * bool(n % 3)) for n in range(6_000)]
+    assert max(Counter(row[2] for row in joined).values()) < 6_000 / 4
+
+
+def test_every_node_of_a_star_a_chain_and_triangles_gets_one_label(spark, hot_above):
+    hot_above(20)
+    edges = [*((7, n) for n in range(100, 300)), *pairwise(range(12)), (50, 51), (51, 50)]
+    edges += [(n + a, n + b) for n in range(900, 990, 3) for a, b in ((0, 1), (0, 2), (1, 2))]
+    labels = component_labels(frame(spark, edges, "a b")).collect()
+    expected = components_of({node for edge in edges for node in edge}, edges)
+    assert sorted(node for node, _ in labels) == sorted(expected)
+    assert components_of(expected, labels) == expected
+    assert len({label for _, label in labels}) == 2 + 30
+
+
 @pytest.mark.parametrize("min_paths", [1, 2])
 def test_a_shortlist_keeps_the_best_targets_and_skips_most_others(spark, hot_above, min_paths):
     hot_above(50)
@@ -124,6 +192,14 @@ def test_a_crowd_of_copies_is_not_paired_with_itself(spark, hot_above, crowd):
     assert stats.count() < pair_stats(plain, 4).count() / 2
 
 
+def test_users_whose_hashes_collide_are_not_taken_for_copies(spark, monkeypatch):
+    monkeypatch.setattr(matrix_module, "_cell_hash", lambda: F.col("movie_id"))
+    copies = {(user, 1): 3 for user in range(5)}
+    lookalikes = {(user, 2): 3 + (user == 14) for user in range(10, 15)}
+    thinned = matrix_of(spark, copies | lookalikes).without_surplus_copies(2)
+    assert sorted(row.user_id for row in thinned.users().collect()) == [0, 1, *range(10, 15)]
+
+
 def test_a_few_pairs_keep_crowds_connected(spark, hot_above, crowd):
     hot_above(25)
     pairs = connecting_pairs(matrix_of(spark, crowd), 6).collect()

@@ -14,8 +14,17 @@ from filmkin.operators.collaborative import (
     choose_neighbors,
     recommend,
 )
+from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.prediction import Divisor
-from filmkin.operators.similarity import COSINE, PEARSON, nearest_neighbors, similarity_graph
+from filmkin.operators.ratings import within_reach
+from filmkin.operators.similarity import (
+    COSINE,
+    PEARSON,
+    edges_of_each,
+    nearest_neighbors,
+    pair_stats,
+    similarity_graph,
+)
 from filmkin.sources.tables import listed_users, typed_in_ratings
 from tests.support import frame, matrix_of
 
@@ -64,10 +73,19 @@ def test_similarities(matrix, measure, place):
     assert {e[:2]: e.similarity for e in edges} == near({p: v[place] for p, v in PAIRS.items()})
 
 
-def test_pearson_ignores_a_shift_of_one_users_ratings(spark):
-    shifted = {pair: rating + 100.1 * (pair[0] in (3, 4)) for pair, rating in RATINGS.items()}
+@pytest.mark.parametrize("shift", [100.1, 100_000.1, -1e8])
+def test_pearson_ignores_a_shift_of_one_users_ratings(spark, matrix, shift):
+    shifted = {pair: rating + shift * (pair[0] in (3, 4)) for pair, rating in RATINGS.items()}
     edges = similarity_graph(matrix_of(spark, shifted), PEARSON, min_overlap=1).collect()
     assert {e[:2]: e.similarity for e in edges} == near({p: v[2] for p, v in PAIRS.items()})
+    assert sorted(edges) == sorted(similarity_graph(matrix, PEARSON, min_overlap=1).collect())
+
+
+def test_a_shift_for_pearson_does_not_reach_the_cosine_of_the_same_pass(spark):
+    far = matrix_of(spark, {pair: r + 1e8 * (pair[0] == 3) for pair, r in RATINGS.items()})
+    together = edges_of_each(far, (COSINE, PEARSON), lambda own: pair_stats(own, 1))
+    for measure, edges in zip((COSINE, PEARSON), together):
+        assert sorted(edges.collect()) == sorted(similarity_graph(far, measure, 1).collect())
 
 
 @pytest.mark.parametrize(("min_overlap", "expected"), [(1, [10, 2]), (2, [2, 4]), (3, [2, 3])])
@@ -115,7 +133,7 @@ def test_rankings(matrix, asking, recipe, expected):
 
 def test_one_user_is_served_from_the_histories_of_those_who_share_a_movie(spark, matrix):
     user = listed_users(spark, [4])
-    nearby = matrix.around(user)
+    nearby = RatingMatrix.of(within_reach(matrix.ratings, user))
     assert dict(nearby.users().collect()) == {1: 3, 2: 4, 3: 5, 4: 3}
     part, whole = (recommend(m, COSINE_FILTERING, user).collect() for m in (nearby, matrix))
     assert sorted(part) == sorted(whole) != []
