@@ -9,18 +9,24 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmkin.workspace import new_folder
+from filmkin.operators.skew import with_key_in
+from filmkin.workspace import materialize_counted, new_folder, task_count
 
-# A "whole" commit replaces everything before it; a "part" adds to it.
-_WHOLE, _PART = "whole", "part"
-_COMMIT_NAME = re.compile(rf"(\d{{10}})-({_PART}|{_WHOLE})-\w+")
+# A "whole" commit replaces everything before it, and a "part" adds to it. One called "sinceN"
+# merges the parts from number N on. The name of a bucketed commit ends in its number of buckets.
+_WHOLE, _PART, _SINCE = "whole", "part", "since"
+_COMMIT_NAME = re.compile(rf"(\d{{10}})-({_PART}|{_SINCE}\d+|{_WHOLE})-\w+(?:-(\d+))?")
+_BUCKET = "bucket_number"
+
+# The buckets to read, or None for all.
+_Buckets = Collection[int] | None
 
 # Standard quoting, no trimming, and a null that differs from an empty title.
 _CSV_OPTIONS = {
@@ -37,17 +43,32 @@ class _Commit(NamedTuple):
     number: int
     kind: str
     path: str
+    buckets: int = 0
+
+    @property
+    def first(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return 0 if self.kind == _WHOLE else self.number
 
 
 class _CommitFolder:
-    """The numbered writes in one folder."""
+    """The numbered writes in one folder.
+
+    An ``exclusive`` holder is the only writer for as long as it lives, so it lists the folder once.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", exclusive: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._exclusive = exclusive
         self._options = _CSV_OPTIONS if file_format == "csv" else {}
         self._written: dict[str, StructType] = {}
+        self._live: list[_Commit] | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -55,7 +76,8 @@ class _CommitFolder:
 
     def last_number(self) -> int:
         """The number of the last completed write, or -1."""
-        return next((commit.number for commit in self._newest_first()), -1)
+        commits = reversed(self._live_commits()) if self._exclusive else self._newest_first()
+        return next((commit.number for commit in commits), -1)
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current content. Older ones are safe to expire."""
@@ -76,39 +98,58 @@ class _CommitFolder:
         return self.read_part(number)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
-        commit = _Commit(number, kind, f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
-        writer = rows.write.format(self.file_format).options(**self._options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(commit.path)
+        path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        commit = self._save(rows, _Commit(number, kind, path))
         self._written[commit.path] = rows.schema
+        if self._live is not None:
+            self._live = [*(older for older in self._live if older.number < commit.first), commit]
         return self._load([commit])
 
-    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _save(self, rows: DataFrame, commit: _Commit, *partition_by: str) -> _Commit:
+        writer = rows.write.format(self.file_format).options(**self._options)
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        (marked.partitionBy(*partition_by) if partition_by else marked).save(commit.path)
+        return commit
+
+    def _load(self, commits: Sequence[_Commit], buckets: _Buckets = None) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"no completed write in {self.path}")
         reader = self.spark.read.format(self.file_format).options(**self._options)
         if commits[-1].path in self._written:
             reader = reader.schema(self._written[commits[-1].path])
-        return reader.load([commit.path for commit in commits])
+        folders = [folder for commit in commits for folder in self._folders_of(commit, buckets)]
+        rows = reader.load(folders or commits[-1].path, recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)
+
+    def _folders_of(self, commit: _Commit, buckets: _Buckets) -> list[str]:
+        if buckets is None or not commit.buckets:
+            return [commit.path]
+        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+        return [f"{commit.path}/{name}" for name in self._names_in(commit.path) if name in wanted]
 
     def _live_commits(self) -> list[_Commit]:
-        """The last whole commit and the parts after it, oldest first."""
-        live = []
-        for commit in self._newest_first():
-            live.append(commit)
-            if commit.kind == _WHOLE:
-                break
-        return live[::-1]
+        """The commits that no later one stands for, oldest first."""
+        if self._live is not None:
+            return self._live
+        live = list(self._newest_first())[::-1]
+        self._live = live if self._exclusive else None
+        return live
 
     def _newest_first(self) -> Iterator[_Commit]:
-        return filter(self._completed, sorted(self._attempts(), reverse=True))
+        covered_from = float("inf")
+        for commit in sorted(self._attempts(), reverse=True):
+            if commit.number < covered_from and self._completed(commit):
+                covered_from = commit.first
+                yield commit
 
     def _attempts(self) -> list[_Commit]:
-        file_system, folder = self._locate(self.path)
-        if not file_system.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(folder))
-        found = filter(None, map(_COMMIT_NAME.fullmatch, names))
-        return [_Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in found]
+        found = filter(None, map(_COMMIT_NAME.fullmatch, self._names_in(self.path)))
+        return [_Commit(int(n[1]), n[2], f"{self.path}/{n[0]}", int(n[3] or 0)) for n in found]
+
+    def _names_in(self, path: str) -> list[str]:
+        file_system, folder = self._locate(path)
+        entries = file_system.listStatus(folder) if file_system.exists(folder) else ()
+        return [entry.getPath().getName() for entry in entries]
 
     def _completed(self, commit: _Commit) -> bool:
         file_system, marker = self._locate(f"{commit.path}/_SUCCESS")
@@ -139,30 +180,41 @@ class Table(_CommitFolder):
 class KeyedTable(_CommitFolder):
     """A table with one row per non-null key, in which an upsert writes only the changed rows.
 
-    Reading lays the changes over the last whole version. After ``max_parts`` upserts they are
-    folded into a new whole version, which keeps reading cheap.
+    Reading lays the changes over the last whole version. Beyond ``max_parts`` of them, the recent
+    ones are merged; a version is rewritten only when the changes after it have grown as large.
+
+    With ``bucket_by``, one of the key's columns, rows are filed under a hash of that column, so
+    that :meth:`read_for` opens only the folders it needs. The number of ``buckets``, by default
+    that of the session's tasks, is fixed by the first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 32):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_parts: int = 32,
+        *,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+        exclusive: bool = False,
+    ):
+        super().__init__(spark, path, exclusive=exclusive)
+        if bucket_by not in (None, *key):
+            raise ValueError(f"{bucket_by} is not part of the key")
         self.key = list(key)
         self.max_parts = max_parts
+        self.bucket_by = bucket_by
+        self._first_buckets = buckets or task_count(spark)
 
     def read(self) -> DataFrame:
         """The current row of every key. Later writes do not change the returned rows."""
-        commits = self._live_commits()
-        parts = [commit for commit in commits if commit.kind == _PART]
-        if not parts:
-            return self._load(commits)
-        changes = latest = self._load(parts)
-        if len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_number")))
-            latest = changes.withColumn("_age", age).where("_age = 1")
-        live = latest.where("NOT _deleted").drop("_age", "_number", "_deleted")
-        if commits[0].kind == _PART:
-            return live
-        unchanged = self._load(commits[:1]).join(changes, self.key, "left_anti")
-        return live.unionByName(unchanged)
+        return self._read(None)
+
+    def read_for(self, others: DataFrame) -> DataFrame:
+        """The current rows that agree with one of the stored ``others`` in the bucket column."""
+        touched = others.select(self._bucket(self._bucket_count())).distinct().collect()
+        return with_key_in(self._read([row[0] for row in touched]), others, self.bucket_by)
 
     def upsert(
         self, rows: DataFrame, number: int | None = None, delete: DataFrame | None = None
@@ -179,25 +231,82 @@ class KeyedTable(_CommitFolder):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         numbered = changes.withColumn("_number", F.lit(number).cast("bigint"))
         stored = self._add(numbered, number)
-        if len(self.folders()) > self.max_parts:
-            self._write(self.read(), _WHOLE, self.last_number())
-        return stored.where("NOT _deleted").drop("_number", "_deleted")
+        if len(commits := self._live_commits()) > self.max_parts:
+            self._merge_recent(commits)
+        return _without_tombstones(stored)
+
+    def _read(self, buckets: _Buckets) -> DataFrame:
+        commits = self._live_commits()
+        parts = [commit for commit in commits if commit.kind != _WHOLE]
+        if not parts:
+            return self._load(commits, buckets)
+        changes = self._load(parts, buckets)
+        live = _without_tombstones(self._latest(changes) if len(parts) > 1 else changes)
+        if commits[0].kind != _WHOLE:
+            return live
+        unchanged = self._load(commits[:1], buckets).join(changes, self.key, "left_anti")
+        return live.unionByName(unchanged)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_number")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _merge_recent(self, commits: list[_Commit]) -> None:
+        """Merge from the oldest commit that is no larger than all later ones together."""
+        places = (self._locate(commit.path) for commit in commits)
+        sizes = [system.getContentSummary(folder).getLength() for system, folder in places]
+        outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+        start, number = next(outgrown, len(commits) - 2), commits[-1].number
+        if start == 0:
+            self._write(self.read(), _WHOLE, number)
+        else:
+            merged = self._latest(self._load(commits[start:]))
+            self._write(merged, f"{_SINCE}{commits[start].first}", number)
+
+    def _save(self, rows: DataFrame, commit: _Commit) -> _Commit:
+        if self.bucket_by is None:
+            return super()._save(rows, commit)
+        buckets = self._bucket_count()
+        commit = commit._replace(path=f"{commit.path}-{buckets}", buckets=buckets)
+        rows, count = materialize_counted(rows)
+        if not count:
+            # Only a write without subfolders leaves a file that tells the schema of no rows.
+            return super()._save(rows, commit)
+        filed = rows.withColumn(_BUCKET, self._bucket(buckets))
+        return super()._save(filed.repartitionByRange(_BUCKET, *self.key), commit, _BUCKET)
+
+    def _bucket_count(self) -> int:
+        return next((c.buckets for c in self._live_commits() if c.buckets), self._first_buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(buckets))
+
+
+def _without_tombstones(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _deleted").drop("_number", "_deleted")
 
 
 class Output:
-    """A job's output folder. Without a path, a new one is made in the shared folder."""
+    """A job's output folder. Without a path, a new one is made in the shared folder.
+
+    A long-running job that is the ``exclusive`` writer spares its tables from listing their past.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, exclusive: bool = False):
         self.spark = spark
         self.path = str(path) if path else new_folder(spark)
+        self.exclusive = exclusive
 
     def table(self, name: str, file_format: str = "parquet") -> Table:
         """The table called ``name`` in this folder."""
-        return Table(self.spark, f"{self.path}/{name}", file_format)
+        return Table(self.spark, f"{self.path}/{name}", file_format, self.exclusive)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+    def keyed_table(
+        self, name: str, *key: str, bucket_by: str | None = None, buckets: int | None = None
+    ) -> KeyedTable:
         """The keyed table called ``name`` in this folder."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", key)
+        layout = {"bucket_by": bucket_by, "buckets": buckets, "exclusive": self.exclusive}
+        return KeyedTable(self.spark, f"{self.path}/{name}", key, **layout)
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace table ``name`` with ``rows``, and return them as stored."""

@@ -1,5 +1,7 @@
 """Published tables survive stops and replays."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -63,10 +65,10 @@ def test_reading_an_unwritten_table_says_so(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
-@pytest.mark.parametrize("max_parts", [2, 32])
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, max_parts):
+@pytest.mark.parametrize(("max_parts", "bucket_by"), [(2, None), (32, None), (2, "key")])
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, max_parts, bucket_by):
     def table():
-        return KeyedTable(spark, str(tmp_path), ["key"], max_parts)
+        return KeyedTable(spark, str(tmp_path), ["key"], max_parts, bucket_by=bucket_by)
 
     expected = {1: "a", 2: "b", 3: "c"}
     table().replace(frame(spark, expected.items(), "key value"))
@@ -79,3 +81,24 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, max_parts
         del expected[gone]
         assert sorted(map(tuple, table().read().collect())) == sorted(expected.items())
         assert len(table().folders()) <= max_parts
+
+
+def test_small_changes_neither_rewrite_nor_read_a_large_table(spark, tmp_path):
+    def table(buckets: int):
+        layout = {"bucket_by": "id", "buckets": buckets, "exclusive": True}
+        return KeyedTable(spark, str(tmp_path), ["id"], max_parts=2, **layout)
+
+    writer = table(4)
+    writer.replace(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    (base,) = writer.folders()
+    for n in range(3):
+        writer.upsert(frame(spark, [(n, -1)], "id value"), delete=frame(spark, [(9 + n,)], "id"))
+    writer.upsert(writer.read().limit(0))
+
+    reopened = table(99)
+    assert reopened.folders() == writer.folders() and writer.folders()[0] == base
+    assert len(writer.folders()) == 2 and reopened.read().count() == 50_000 - 3
+    assert ids(reopened.read_for(frame(spark, [(1,), (1,), (9,), (77,), (-5,)], "id"))) == [1, 77]
+    one = reopened.read_for(frame(spark, [(0,)], "id"))
+    assert [tuple(row) for row in one.collect()] == [(0, -1)]
+    assert len({Path(file).parent.name for file in one.inputFiles()}) == 1
