@@ -2,12 +2,12 @@
 
 The ``run_*`` jobs take a folder of text files. The others run them on a delivery that is archived
 as tables of lines, for the users in the request table. Where a user rated a movie more than once,
-the highest rating counts.
+the highest rating counts. A call without any user is refused before anything is written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +30,8 @@ from filmkin.operators.ratings import as_ratings, highest_ratings, usable, withi
 from filmkin.sources.delivery import Delivery, Intake, unpack
 from filmkin.sources.lines import parse_ratings
 from filmkin.sources.store import Output
-from filmkin.sources.tables import listed_users, read_table, requested_users
-from filmkin.workspace import materialize, side_by_side
+from filmkin.sources.tables import NoUsersError, listed_users, no_rows, read_table, requested_users
+from filmkin.workspace import materialize, materialize_counted, side_by_side
 
 __all__ = [
     "run_cosine_job",
@@ -48,6 +48,9 @@ __all__ = [
 
 Users = DataFrame | Iterable[int]
 
+_RANKED = "user_id bigint, rank int, movie_id bigint, score double, title string"
+_RANKED_WITH_SUPPORT = _RANKED.replace("title", "support bigint, title")
+
 
 def run_cosine_job(
     spark: SparkSession,
@@ -103,6 +106,8 @@ def _publish_lists(
     output = intake.output
     if not isinstance(users, DataFrame):
         users = listed_users(output.spark, users)
+    elif users.select("user_id").dropna().isEmpty():
+        raise NoUsersError
     matrix, titles = _load(intake, users)
     titled = with_titles(recommend(matrix, recipe, users), titles, title)
     stored = output.publish("recommendations", titled if with_support else titled.drop("support"))
@@ -135,24 +140,37 @@ def recommend_cosine(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Recommend titled movies to each requested user by cosine similarity between users."""
-    delivery = unpack(spark, tables_dir, "rating_lines", "movie_lines")
-    return run_cosine_job(spark, delivery, requested_users(spark, tables_dir), output_dir, strict)
+    return _for_requests(run_cosine_job, _RANKED, spark, tables_dir, output_dir, strict)
 
 
 def recommend_pearson(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Recommend titled movies to each requested user by Pearson correlation between users."""
-    delivery = unpack(spark, tables_dir, "rating_lines", "movie_lines")
-    return run_pearson_job(spark, delivery, requested_users(spark, tables_dir), output_dir, strict)
+    return _for_requests(run_pearson_job, _RANKED, spark, tables_dir, output_dir, strict)
 
 
 def recommend_knn(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Recommend titled movies to each requested user by neighbors who share enough movies."""
+    return _for_requests(run_knn_job, _RANKED_WITH_SUPPORT, spark, tables_dir, output_dir, strict)
+
+
+def _for_requests(
+    job: Callable[..., DataFrame],
+    schema: str,
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None,
+    strict: bool,
+) -> DataFrame:
+    """Run a job for the requested users. If there are none, what is published stays as it is."""
+    users, count = materialize_counted(requested_users(spark, tables_dir))
+    if not count:
+        return no_rows(spark, schema)
     delivery = unpack(spark, tables_dir, "rating_lines", "movie_lines")
-    return run_knn_job(spark, delivery, requested_users(spark, tables_dir), output_dir, strict)
+    return job(spark, delivery, users, output_dir, strict)
 
 
 def recommend_title_lists(

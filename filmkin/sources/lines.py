@@ -56,27 +56,43 @@ def malformed(lines: DataFrame, status: Column) -> DataFrame:
     return lines.withColumn("reason", status).where(~F.col("reason").isin(ACCEPTED, BLANK))
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """One ``(user_id, movie_id, rating, rated_at)`` row per accepted line.
+def judge_rating_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``status`` and, if it is accepted, its typed fields in place of its text.
 
     A missing or unreadable time does not reject the line; ``rated_at`` is then null.
     """
-    fields = F.col("fields")
+    fields, accepted = F.col("fields"), F.col("status") == ACCEPTED
     seconds = text.cast_field(F.get(fields, 3), text.EPOCH_SECONDS, "bigint")
-    # Behind a generator the line is split once, and not again for each later filter on a field.
-    split_once = F.explode(F.array(text.split_on_spaces(F.col("line"))))
+    # Behind a generator a value is computed once, and not again for each later filter on it.
     return (
-        lines.where(F.col("line").rlike(_RATING_LINE))
-        .select(split_once.alias("fields"))
-        .select(
-            F.get(fields, 0).try_cast("bigint").alias("user_id"),
-            F.get(fields, 1).try_cast("bigint").alias("movie_id"),
-            F.get(fields, 2).try_cast("double").alias("rating"),
-            from_epoch_seconds(seconds).alias("rated_at"),
+        lines.withColumn("status", F.explode(F.array(rating_line_status())))
+        .withColumn(
+            "fields", F.explode(F.array(F.when(accepted, text.split_on_spaces(F.col("line")))))
+        )
+        .withColumns(
+            {
+                "line": F.when(~accepted, F.col("line")),
+                "user_id": F.get(fields, 0).try_cast("bigint"),
+                "movie_id": F.get(fields, 1).try_cast("bigint"),
+                "rating": F.get(fields, 2).try_cast("double"),
+                "rated_at": from_epoch_seconds(seconds),
+            }
         )
+        .drop("fields")
     )
 
 
+def accepted_ratings(judged: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, rating, rated_at)`` from the rows of :func:`judge_rating_lines`."""
+    accepted = judged.where(F.col("status") == ACCEPTED)
+    return accepted.select("user_id", "movie_id", "rating", "rated_at")
+
+
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """One ``(user_id, movie_id, rating, rated_at)`` row per accepted line."""
+    return accepted_ratings(judge_rating_lines(lines))
+
+
 def parse_movies(lines: DataFrame) -> DataFrame:
     """``(movie_id, title, genre_flags, line_id)`` from each movie's last accepted line."""
     fields = _movie_fields()

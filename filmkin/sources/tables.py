@@ -35,6 +35,13 @@ class SchemaError(ValueError):
     """An input table lacks a column or stores it with an unusable type."""
 
 
+class NoUsersError(ValueError):
+    """A job for chosen users was called without any."""
+
+    def __init__(self) -> None:
+        super().__init__("at least one user id is needed")
+
+
 def schema_of(name: str) -> str:
     """The declared schema of a table as a DDL string."""
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
@@ -60,6 +67,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{tables_dir}/{name}.parquet"), name)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def requested_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct users for whom recommendations were requested."""
     return read_table(spark, tables_dir, "rec_requests").select("user_id").dropna().distinct()
@@ -69,7 +81,7 @@ def listed_users(spark: SparkSession, user_ids: Iterable[int]) -> DataFrame:
     """Turn user ids, such as those on a command line, into a table."""
     ids = sorted({int(user_id) for user_id in user_ids or ()})
     if not ids:
-        raise ValueError("at least one user id is needed")
+        raise NoUsersError
     return spark.createDataFrame(pa.table({"user_id": pa.array(ids, pa.int64())}))
 
 

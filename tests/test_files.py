@@ -10,13 +10,13 @@ import pytest
 from filmkin import cli
 from filmkin.operators import catalog
 from filmkin.operators.ratings import as_ratings
-from filmkin.plans.from_files import run_cosine_job
-from filmkin.plans.ingest import load_movies, load_ratings
+from filmkin.plans.from_files import recommend_cosine, recommend_knn, run_cosine_job
+from filmkin.plans.ingest import load_movies, load_ratings, rejected_lines, scan_ratings
 from filmkin.sources.delivery import Delivery, MalformedLinesError
 from filmkin.sources.lines import parse_titles
 from filmkin.sources.store import Output
 from filmkin.sources.tables import SchemaError, conform
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, matrix_of, write_tables
 
 RATINGS = "1\t1\t5\t881250949\r\n\t1  2 3\n\n2 1 4\n2 3 4.5\n2 4 2\nuser movie rating\n3 1\n"
 MOVIES = '3|"Open||||1|1\n1|Misérables||||1|0\n2|Plain||||0|1\n5|Bad flag||||2\n'
@@ -55,10 +55,34 @@ def test_ratings_are_typed_and_malformed_lines_quarantined(spark, folder, output
     assert_same_rows(loaded.collect(), expected)
     assert_same_rows(
         output.table("quarantine/rating_lines").read().collect(),
-        [("january.txt", "user movie rating", "id"), ("january.txt", "3 1", "short")],
+        [("january.txt", 7, "user movie rating", "id"), ("january.txt", 8, "3 1", "short")],
     )
 
 
+def test_the_quarantine_gives_line_numbers_across_splits(spark, tmp_path):
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / name).write_text("".join(f"{n}{' 1 3' * (n % 700)}\n" for n in range(1, 2_200)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500_000)
+    output = Output(session, str(tmp_path / "output"))
+    load_ratings(session, Delivery(str(tmp_path), ratings="*.txt"), output.path)
+    assert_same_rows(
+        output.table("quarantine/rating_lines").read().collect(),
+        [(name, n, str(n), "short") for name in ("a.txt", "b.txt") for n in (700, 1_400, 2_100)],
+    )
+
+
+def test_an_archived_line_is_judged_by_its_content_and_keeps_its_address(spark, tmp_path, output):
+    marked = [(5, "tab\tand é+.txt", "\ufeff1 2 3"), (9, "b.txt", "\ufeff4 5\r1")]
+    tables = write_tables(tmp_path, rating_lines=[marked[0], (7, "b.txt", "\t1\t2\t4"), marked[1]])
+    assert_same_rows(scan_ratings(spark, tables, output.path).collect(), [(1, 2, 4.0)])
+    assert_same_rows(
+        output.table("quarantine/rating_lines").read().collect(),
+        [(name, line_id, line, "id") for line_id, name, line in marked],
+    )
+    assert sorted(row.line_id for row in rejected_lines(spark, tables).collect()) == [5, 9]
+
+
 def test_strict_mode_stops_before_publishing(spark, folder, output):
     with pytest.raises(MalformedLinesError, match="1 malformed movie lines"):
         load_movies(spark, str(folder), output.path, strict=True)
@@ -87,9 +111,25 @@ def test_a_call_without_a_user_is_refused(spark, folder, output):
         run_command(output, "knn", folder)
     with pytest.raises(ValueError, match="user id"):
         run_cosine_job(spark, str(folder), [], output.path)
+    for nobody in (spark.range(0), spark.range(1).selectExpr("CAST(NULL AS bigint)")):
+        with pytest.raises(ValueError, match="user id"):
+            run_cosine_job(spark, str(folder), nobody.toDF("user_id"), output.path)
     assert not Path(output.path).exists()
 
 
+@pytest.mark.parametrize("job", [recommend_cosine, recommend_knn])
+def test_without_requests_the_published_lists_stay(spark, odd_tables, tmp_path, output, job):
+    published = job(spark, odd_tables, output.path)
+    nothing = job(spark, write_tables(tmp_path), output.path)
+    assert nothing.collect() == [] and nothing.dtypes == published.dtypes
+    assert output.table("recommendations").read().count() == published.count() > 0
+
+
+def test_text_ids_are_refused_with_a_reason(spark):
+    with pytest.raises(TypeError, match="user_id must be int or bigint, not string"):
+        matrix_of(spark, {("ann", 1): 3})
+
+
 def test_the_content_command_reports_in_catalog_order(folder, output):
     run_command(output, "content", folder, "--rated", "2=4.5", "77=1")
     assert text_of(output, "report") == [
