@@ -1,11 +1,15 @@
 """Jobs build on earlier runs: they reuse results, repeat no change, and finish after a stop."""
 
+from collections.abc import Iterator
+from datetime import timedelta
+
 import pytest
 
 from filmkin.plans import ingest, ingest_sql, recommend, refresh, refresh_sql, similarity
 from filmkin.plans.recommend_sql import RECOMMEND_ALL_USERS, RECOMMEND_UNSEEN
 from filmkin.sources.store import Output
-from tests.support import Stop, assert_matches_sql, stopping_before
+from tests import sample
+from tests.support import Stop, assert_matches_sql, stopping_before, write_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -41,6 +45,51 @@ def test_a_refresh_stopped_after_its_feed_neither_loses_nor_repeats_changes(
     assert_matches_sql(lists, odd_tables, full_run)
 
 
+def deliver_in_steps(folder) -> Iterator[str]:
+    """The sample's log, growing by weeks at a time; one late file brings some of its first rows."""
+    log = sorted(sample.tables()["ratings"], key=lambda row: row[-1])
+    forgotten, log = log[:40], log[40:]
+    half, most = len(log) // 2, len(log) * 3 // 4
+    assert log[-1][-1] - log[most][-1] > timedelta(days=30)
+    for n, rows in enumerate([log[:half], log[half:most], log[most:], forgotten]):
+        write_rows(folder / "ratings.parquet" / f"{n}.parquet", "ratings", rows)
+        yield str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "killed_before", "table", "key", "sql"),
+    [
+        (
+            refresh.refresh_pair_stats,
+            "pair_stats",
+            "pair_stats",
+            ("user_id", "neighbor_id"),
+            f"SELECT * EXCLUDE outcome FROM ({refresh_sql.REFRESH_PAIR_STATS})",
+        ),
+        (
+            refresh.refresh_recommendations,
+            "similarities",
+            "lists",
+            ("user_id", "movie_id"),
+            f"SELECT user_id, movie_id, rank FROM ({RECOMMEND_ALL_USERS})",
+        ),
+    ],
+    ids=["pairs", "lists"],
+)
+def test_a_refresh_after_a_stop_and_a_long_gap_equals_a_full_run(
+    spark, tmp_path, job, killed_before, table, key, sql
+):
+    write_tables(tmp_path)
+    output, steps = Output(spark, str(tmp_path / "output")), deliver_in_steps(tmp_path)
+    job(spark, next(steps), output.path)
+    with stopping_before(killed_before, 2), pytest.raises(Stop):
+        job(spark, next(steps), output.path)
+    for tables in steps:
+        job(spark, tables, output.path)
+        stored = output.keyed_table(table, *key).read().drop("outcome")
+        assert assert_matches_sql(stored, tables, sql) > 0
+
+
 def test_published_neighbors_give_the_same_lists(spark, odd_tables, tmp_path):
     similarity.top_k_neighbors(spark, odd_tables, str(tmp_path))
     lists = recommend.recommend_unseen(spark, odd_tables, neighbors_from=str(tmp_path))
