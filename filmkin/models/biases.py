@@ -76,12 +76,14 @@ class BiasModel:
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Self:
         """Load a model from the rows of :meth:`to_rows`."""
-
-        def of_kind(kind: str) -> DataFrame:
-            chosen = rows.where(F.col("kind") == kind).drop("kind")
-            return chosen.withColumnRenamed("entity_id", f"{kind}_id")
-
-        return cls(of_kind("mean").first()["bias"], of_kind("user"), of_kind("movie"))
+        mean, users, movies = (cls.of_kind(rows, kind) for kind in ("mean", "user", "movie"))
+        return cls(mean.first()["bias"], users, movies)
+
+    @staticmethod
+    def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+        """The users or the movies among some rows of :meth:`to_rows`."""
+        chosen = rows.where(F.col("kind") == kind).drop("kind")
+        return chosen.withColumnRenamed("entity_id", f"{kind}_id")
 
     def predict(self, cells: RatingMatrix) -> DataFrame:
         """Add ``predicted`` to the cells. An unknown user or movie counts as an average one."""

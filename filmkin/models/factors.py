@@ -1,11 +1,14 @@
-"""Matrix factorization: biases plus the inner product of a user's and a movie's factors."""
+"""Matrix factorization: biases plus the inner product of a user's and a movie's factors.
+
+Training is by alternating least squares. Each user, and then each movie, gets the exact solution
+of its own ridge regression, whose sums many tasks add up. The start depends on the ids alone, so
+the model is the same whatever the partitioning and however many ratings one key has.
+"""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,34 +19,29 @@ from filmkin.models import ridge
 from filmkin.models.biases import BiasModel
 from filmkin.operators.matching import best_unrated_by_inner_product
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.ratings import PAIR
-from filmkin.operators.skew import HotKeys, with_key_in
-from filmkin.workspace import materialize, side_by_side
+from filmkin.workspace import spill
 
-# The solver keeps a table for every pair of user block and movie block.
-_MAX_BLOCKS = 2_000
-_SMALLEST_BLOCK, _LARGEST_BLOCK = 50_000, 10_000_000
+# Raising the diagonal by this share keeps a system solvable where huge values swamp the penalty.
+_JITTER = 1e-10
 
 
 @dataclass(frozen=True)
 class Training:
     """How a factor model is fitted.
 
-    The factors' penalty is ``regularization`` per rating. What the biases leave unexplained counts
-    up to ``max_residual`` either way, so that one absurd rating cannot upset the solver.
+    The factors' penalty is ``regularization`` per rating, and a bias is fitted as if it had
+    ``bias_damping`` more ratings at the mean.
     """
 
     rank: int = 8
     iterations: int = 6
     regularization: float = 0.15
     bias_damping: float = 5.0
-    bias_sweeps: int = 2
-    max_residual: float = 10.0
     seed: int = 0
 
-    def clipped(self, residual: str) -> str:
-        """SQL for the residual, limited to ``max_residual``."""
-        return f"greatest(least({residual}, {self.max_residual}D), -{self.max_residual}D)"
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations) < 1 or self.regularization <= 0:
+            raise ValueError("rank, iterations and regularization must be positive")
 
 
 @dataclass(frozen=True)
@@ -52,23 +50,22 @@ class FactorModel(BiasModel):
 
     @classmethod
     def train(cls, matrix: RatingMatrix, training: Training = Training()) -> FactorModel:
-        """Fit the biases, then factorize what they leave unexplained."""
-        biases = BiasModel.fit(matrix, training.bias_sweeps, training.bias_damping)
-        blocks = _block_count(matrix)
-        if not blocks:
-            none = F.lit(None).cast("array<double>")
-            users, movies = (x.withColumn("factors", none) for x in (biases.users, biases.movies))
-            return cls(biases.mean, users, movies)
-
-        residual = f"{training.clipped('rating - predicted')} AS rating"
-        residuals = matrix.with_ratings(biases.predict(matrix).selectExpr(*PAIR, residual))
-        of_users, of_movies = _factorize(residuals, blocks, training)
-        users, movies = side_by_side(
-            matrix.ratings.sparkSession,
-            lambda: materialize(biases.users.join(of_users, "user_id")),
-            lambda: materialize(biases.movies.join(of_movies, "movie_id")),
+        """Fit users and movies in turn, starting from movie factors that are hashes of the id."""
+        mean = matrix.ratings.agg(F.avg("rating")).first()[0] or 0.0
+        draws = (F.expr(f"xxhash64(movie_id, {training.seed}, {n})") for n in range(training.rank))
+        movies = matrix.ratings.groupBy("movie_id").agg(
+            (F.sum(F.col("rating") - mean) / (F.count("*") + training.bias_damping)).alias("bias"),
+            F.array(*(draw / 2.0**64 for draw in draws)).alias("factors"),
         )
-        return cls(biases.mean, users, movies)
+        for _ in range(training.iterations):
+            users = fit_users(matrix, movies, mean, training)
+            movies = fit_movies(matrix, users, mean, training)
+        return cls(mean, users, movies)
+
+    def rank(self) -> int | None:
+        """The number of factors, or ``None`` if the model knows no movie."""
+        example = self.movies.select(F.size("factors")).first()
+        return example and example[0]
 
     def _prediction(self) -> Column:
         taste = F.coalesce(dot("of_user.factors", "of_movie.factors"), F.lit(0.0))
@@ -86,104 +83,47 @@ class FactorModel(BiasModel):
         score = round9(self.mean + F.col("bias") + F.col("score")).alias("score")
         return best.join(self.users, "user_id").select("user_id", "rank", "movie_id", score)
 
-    def refit(
-        self, ratings: DataFrame, changed: DataFrame, training: Training = Training()
-    ) -> FactorModel:
-        """Fit anew the users and movies of the ``changed`` current ratings; return only those.
 
-        The users are fitted to the known movies, then the movies to the updated users. This is
-        how a new user or movie gets factors between two full trainings.
-        """
-        example = self.movies.select(F.size("factors")).first()
-        training = replace(training, rank=example[0]) if example else training
-        histories = RatingMatrix.of(with_key_in(ratings, changed, "user_id"))
-        rated = histories.hot_users.gather(histories.join_movies(self.movies, "left"), "user_id")
-        users = self._fit_side(rated, "user_id", training)
-
-        all_users = self.users.join(users, "user_id", "left_anti").unionByName(users)
-        audiences = RatingMatrix.of(with_key_in(ratings, changed, "movie_id"))
-        raters = audiences.hot_movies.gather(audiences.join_users(all_users, "left"), "movie_id")
-        return FactorModel(self.mean, users, self._fit_side(raters, "movie_id", training))
-
-    def _fit_side(self, with_others: DataFrame, key: str, training: Training) -> DataFrame:
-        """Ridge regression per ``key``: unknown 0 is its bias and the others are its factors."""
-        inputs = ["1D", *(f"coalesce(factors[{i}], 0D)" for i in range(training.rank))]
-        residual = training.clipped(f"rating - {self.mean!r}D - coalesce(bias, 0D)")
-        cells = []
-        for i, a in enumerate(inputs):
-            penalty = f"{training.regularization}D * count(*)" if i else f"{training.bias_damping}D"
-            cells.append((i, RIGHT_HAND_SIDE, f"sum({a} * {residual})"))
-            cells.append((i, i, f"sum({a} * {a}) + {penalty}"))
-            cells.extend((i, j, f"sum({a} * {b})") for j, b in enumerate(inputs) if j > i)
-        structs = ", ".join(f"struct({i} AS i, {j} AS j, {v} AS value)" for i, j, v in cells)
-        return materialize(
-            with_others.groupBy(key)
-            .agg(F.count("*").alias("n"), F.expr(f"array({structs})").alias("cells"))
-            .select(key, "n", ridge.solve(F.col("cells")).alias("solution"))
-            .selectExpr(
-                key,
-                "n AS n_ratings",
-                "solution[0] AS bias",
-                f"slice(solution, 2, {training.rank}) AS factors",
-            )
-        )
+def fit_users(
+    matrix: RatingMatrix, movies: DataFrame, mean: float, training: Training
+) -> DataFrame:
+    """The best bias and factors for each user, given the ``movies``; unknown ones are average."""
+    rated = matrix.hot_users.gather(matrix.join_movies(movies, "left"), "user_id")
+    return _fit_side(rated, "user_id", mean, training)
 
 
-def _factorize(matrix: RatingMatrix, blocks: int, training: Training) -> tuple[DataFrame, ...]:
-    """``(id, factors)`` for the users and for the movies, by alternating least squares.
+def fit_movies(
+    matrix: RatingMatrix, users: DataFrame, mean: float, training: Training
+) -> DataFrame:
+    """The best bias and factors for each movie, given the ``users``; unknown ones are average."""
+    raters = matrix.hot_movies.gather(matrix.join_users(users, "left"), "movie_id")
+    return _fit_side(raters, "movie_id", mean, training)
 
-    The solver keeps all ratings of an id in one task. A hot user or movie therefore takes part as
-    several stand-ins with a share of its ratings each, and gets the mean of their factors.
-    """
-    user_slots, movie_slots = side_by_side(
-        matrix.ratings.sparkSession,
-        lambda: _slots(matrix.users(), "user", matrix.hot_users, blocks),
-        lambda: _slots(matrix.movies(), "movie", matrix.hot_movies, blocks),
-    )
-    salted = matrix.hot_users.salt(matrix.ratings, "user_id", "user_salt")
-    cells = materialize(
-        matrix.hot_movies.salt(salted, "movie_id", "movie_salt")
-        .join(user_slots, ["user_id", "user_salt"])
-        .join(movie_slots, ["movie_id", "movie_salt"])
-        .select("user_slot", "movie_slot", "rating")
+
+def _fit_side(with_others: DataFrame, key: str, mean: float, training: Training) -> DataFrame:
+    """Ridge regression per ``key``: unknown 0 is its bias and the others are its factors."""
+    inputs = with_others.selectExpr(
+        key,
+        f"rating - {mean!r}D - coalesce(bias, 0D) AS y",
+        "1D AS x0",
+        *(f"coalesce(factors[{n}], 0D) AS x{n + 1}" for n in range(training.rank)),
     )
-    fitted = ALS(
-        rank=training.rank,
-        maxIter=training.iterations,
-        regParam=training.regularization,
-        seed=training.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_slot",
-        itemCol="movie_slot",
-        checkpointInterval=5,
-    ).fit(cells)
-
-    def per_id(slots: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
-        means = ", ".join(f"avg(features[{i}])" for i in range(training.rank))
-        joined = slots.join(factors.withColumnRenamed("id", f"{kind}_slot"), f"{kind}_slot")
-        return joined.groupBy(f"{kind}_id").agg(F.expr(f"array({means}) AS factors"))
-
-    users = per_id(user_slots, fitted.userFactors, "user")
-    return users, per_id(movie_slots, fitted.itemFactors, "movie")
-
-
-def _block_count(matrix: RatingMatrix) -> int:
-    """One solver block per core, unless that would make blocks too small or too large."""
-    ratings = matrix.ratings.count()
-    cores = matrix.ratings.sparkSession.sparkContext.defaultParallelism
-    wanted = max(ratings / _LARGEST_BLOCK, min(cores, ratings / _SMALLEST_BLOCK))
-    return min(math.ceil(wanted), _MAX_BLOCKS)
-
-
-def _slots(entities: DataFrame, kind: str, hot: HotKeys, tasks: int) -> DataFrame:
-    """Give every stand-in the distinct 32-bit number that the solver needs in place of an id."""
-    key, salt = f"{kind}_id", f"{kind}_salt"
-    # The low 33 bits of this id count the rows of a partition.
-    slot = f"(monotonically_increasing_id() & {2**33 - 1}) * {tasks} + spark_partition_id()"
-    return materialize(
-        hot.replicate(entities.select(key), key, salt)
-        .repartition(tasks, key, salt)
-        .sortWithinPartitions(key, salt)
-        .selectExpr(key, salt, f"CAST({slot} AS int) AS {kind}_slot")
+    cells = []
+    for i in range(training.rank + 1):
+        penalty = f"{training.regularization}D * count(*)" if i else f"{training.bias_damping}D"
+        cells.append((i, RIGHT_HAND_SIDE, f"sum(x{i} * y)"))
+        cells.append((i, i, f"sum(x{i} * x{i}) * {1 + _JITTER!r}D + {penalty}"))
+        cells.extend((i, j, f"sum(x{i} * x{j})") for j in range(i + 1, training.rank + 1))
+    rows, columns, sums = (f"array({', '.join(map(str, part))})" for part in zip(*cells))
+    solution = ridge.solve_arrays(F.expr(rows), F.expr(columns), F.col("sums"))
+    return spill(
+        inputs.groupBy(key)
+        .agg(F.count("*").alias("n_ratings"), F.expr(sums).alias("sums"))
+        .select(key, "n_ratings", solution.alias("solution"))
+        .selectExpr(
+            key,
+            "n_ratings",
+            "solution[0] AS bias",
+            f"slice(solution, 2, {training.rank}) AS factors",
+        )
     )

@@ -18,5 +18,9 @@ def solve(cells: Column) -> Column:
     The cells are the upper triangle, ``i <= j``, and the right-hand side under
     ``j = RIGHT_HAND_SIDE``. The solution lists the unknowns by ascending ``i``.
     """
-    solver = F.arrow_udf(kernels.solve_symmetric, "array<double>")
-    return solver(cells["i"], cells["j"], cells["value"])
+    return solve_arrays(cells["i"], cells["j"], cells["value"])
+
+
+def solve_arrays(rows: Column, columns: Column, values: Column) -> Column:
+    """Like :func:`solve`, for cells that are given as three aligned arrays."""
+    return F.arrow_udf(kernels.solve_symmetric, "array<double>")(rows, columns, values)

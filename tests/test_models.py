@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,10 +10,13 @@ import pytest
 from filmkin.models.biases import BiasModel
 from filmkin.models.blend import blended_score, fit_blend
 from filmkin.models.factors import FactorModel, Training
+from filmkin.operators import matching
 from filmkin.operators.matching import best_unrated_by_inner_product
+from filmkin.operators.skew import HOT_KEY_SETTING
 from filmkin.plans import learning
 from filmkin.plans.inputs_sql import HOLDOUT, movie_genres, votes
 from filmkin.sources.store import Output
+from filmkin.workspace import PARTITIONS_SETTING, side_by_side
 from tests import sample
 from tests.support import (
     assert_same_rows,
@@ -25,6 +29,8 @@ from tests.support import (
     write_tables,
 )
 
+SPARSE = "target dims values"
+
 
 @pytest.fixture
 def supplied(data_dir) -> str:
@@ -114,15 +120,20 @@ def test_an_absurd_rating_leaves_predictions_finite(spark):
     assert len(predicted) == len(ratings) and all(math.isfinite(row[-1]) for row in predicted)
 
 
-@pytest.mark.parametrize("hot_rows", [10_000, 200])
-def test_factors_beat_the_users_mean_on_later_ratings(spark, supplied, hot_above, hot_rows):
-    hot_above(hot_rows)
-    rows = learning.learn_rating_factors(spark, supplied).collect()
-    assert sorted(row[:3] for row in rows) == sorted(
+def test_factors_beat_the_users_mean_whatever_the_partitions_and_hot_keys(spark, supplied):
+    def learned(hot_rows: int, partitions: int) -> list:
+        session = spark.newSession()
+        session.conf.set(HOT_KEY_SETTING, hot_rows)
+        session.conf.set(PARTITIONS_SETTING, partitions)
+        return sorted(learning.learn_rating_factors(session, supplied).collect())
+
+    rows, salted = side_by_side(spark, lambda: learned(5_000, 8), lambda: learned(200, 13))
+    assert [row[:3] for row in rows] == sorted(
         (*pair, rating) for pair, rating in training_and_held_out(supplied)[1].items()
     )
     rating, baseline, predicted = np.array([row[2:] for row in rows]).T
     assert math.dist(rating, predicted) <= 0.9 * math.dist(rating, baseline)
+    assert [row.predicted for row in salted] == pytest.approx(predicted, abs=1e-6)
 
 
 def test_factor_lists_are_the_best_predictions_of_the_saved_model(spark, odd_tables, output):
@@ -165,6 +176,34 @@ def test_skipping_shards_loses_no_best_movie(spark, hot_above):
         assert [row.movie_id for row in lists[user]] == unrated[:5]
 
 
+def test_an_audience_skips_shards_and_loses_nobody(spark, hot_above, monkeypatch):
+    rng = np.random.default_rng(3)
+    weights = np.round(20 * rng.dirichlet(np.full(6, 0.3), 400))
+    weights[:9] = [[0] * 6, [3, -3, 0, 0, 0, 0], [-2, 0, 1, 0, 0, 0]] * 3
+    genres = [list(some) for n in (1, 2) for some in combinations(range(7), n)]
+    visited = []
+
+    def recording(visits, *arguments):
+        visited.append(visits.count())
+        return visit(visits, *arguments)
+
+    visit = matching._visit
+    monkeypatch.setattr(matching, "_visit", recording)
+    hot_above(10)
+    found = matching.best_covered_targets(
+        frame(spark, [(n, g, [1.0] * len(g)) for n, g in enumerate(genres)], "query dims values"),
+        frame(spark, [(n, *w.nonzero(), w[w != 0]) for n, w in enumerate(weights)], SPARSE),
+        5,
+    )
+    expected = []
+    for n, own in enumerate(genres):
+        shares = [w[[g for g in own if g < 6]].sum() / (w.sum() or math.inf) for w in weights]
+        best = sorted(enumerate(shares), key=lambda user: (-round(user[1], 9), user[0]))[:5]
+        expected += [(n, user, share, rank) for rank, (user, share) in enumerate(best, 1)]
+    assert_same_rows(found.collect(), expected)
+    assert sum(visited) < len(genres) * 40 / 2
+
+
 def test_watch_ranking_beats_the_most_rated_movies(spark, supplied, output):
     lists = lists_of(learning.learn_watch_ranking(spark, supplied, output.path))
     training, held_out = training_and_held_out(supplied)
