@@ -12,7 +12,8 @@ from filmkin.operators.ranking import top_per_group
 from filmkin.operators.ratings import PAIR, usable
 from filmkin.operators.sessions import merge_spans, slot_spans
 from filmkin.sources.store import Output
-from filmkin.streaming.runner import Flow, Pace, content_of, record, run, stream_table
+from filmkin.streaming.runner import Flow, Pace, content_of, known_for, record, run, stream_table
+from filmkin.workspace import materialize
 
 __all__ = ["stream_rating_sessions", "stream_trending_movies"]
 
@@ -21,6 +22,11 @@ _SESSIONS = (
     " n_ratings bigint, rating_sum double"
 )
 _CHARTS = "week_start date, rank int, movie_id bigint, raters bigint"
+_COUNTS = "week_start date, movie_id bigint, raters bigint"
+_RATERS = "week_start date, user_id bigint, movie_id bigint"
+
+# With this many buckets, every week has one to itself.
+_BY_WEEK = {"bucket_by": "week_start", "buckets": 2**31 - 1}
 
 
 def stream_rating_sessions(
@@ -37,12 +43,13 @@ def stream_rating_sessions(
     Session windows would need a watermark for that, and would keep a user in one task.
     """
     gap = timedelta(minutes=gap_minutes)
-    output = Output(spark, output_dir)
-    spans, sessions = output.table("spans"), output.keyed_table("sessions", "user_id", "started_at")
+    output = Output(spark, output_dir, exclusive=True)
+    spans = output.table("spans")
+    sessions = output.keyed_table("sessions", "user_id", "started_at", bucket_by="user_id")
 
     def update(batch: DataFrame, number: int) -> None:
         new_spans = record(spans, slot_spans(batch, gap), number)
-        grown, absorbed = merge_spans(content_of(sessions, _SESSIONS), new_spans, gap)
+        grown, absorbed = merge_spans(known_for(sessions, new_spans, _SESSIONS), new_spans, gap)
         sessions.upsert(grown, number, delete=absorbed)
 
     ratings = _timed_ratings(spark, tables_dir, pace).select(*PAIR, "rating", "rated_at")
@@ -59,22 +66,35 @@ def stream_trending_movies(
     *,
     length: int = 10,
     late_days: int = 7,
-    expire_state: bool = False,
 ) -> DataFrame:
     """Keep weekly charts of the movies with the most distinct raters.
 
     A row received more than ``late_days`` after it was given goes to ``too_late`` instead. That
     depends on the row alone, so the charts do not depend on how the stream is cut into batches.
 
-    ``expire_state`` forgets who rated what once a week can get no more rows. Use it if files land
-    in order of ``received_at`` and no rating is dated after its arrival.
+    The stream holds no state. Who rated what is filed by week, and a batch opens only the weeks
+    that it has rows for. A closed week thus costs nothing, yet a file that lands out of order
+    still counts in full.
     """
-    output = Output(spark, output_dir)
-    counts = output.keyed_table("weekly_raters", "week_start", "movie_id")
-    charts = output.keyed_table("charts", "week_start", "rank")
+    output = Output(spark, output_dir, exclusive=True)
+    raters = output.keyed_table("raters", "week_start", *PAIR, **_BY_WEEK)
+    counts = output.keyed_table("weekly_raters", "week_start", "movie_id", **_BY_WEEK)
+    charts, too_late = output.keyed_table("charts", "week_start", "rank"), output.table("too_late")
+    late = F.col("received_at") > F.col("rated_at") + F.lit(timedelta(days=late_days))
 
     def update(batch: DataFrame, number: int) -> None:
-        risen = record(counts, batch, number)
+        too_late.append(batch.where(late), number)
+        week = week_start(F.col("rated_at")).alias("week_start")
+        rated = materialize(batch.where(~late).select(week, *PAIR).distinct())
+        new = rated.join(known_for(raters, rated, _RATERS), raters.key, "left_anti")
+        added = raters.upsert(new, number)
+        totals = added.groupBy(counts.key).agg(F.count("*").alias("added"))
+        risen = counts.upsert(
+            totals.join(known_for(counts, added, _COUNTS), counts.key, "left").selectExpr(
+                *counts.key, "added + coalesce(raters, 0) AS raters"
+            ),
+            number,
+        )
         # Counts only rise, so a movie that is neither charted nor in this batch stays out.
         contenders = (
             content_of(charts, _CHARTS)
@@ -86,18 +106,7 @@ def stream_trending_movies(
         ranked = top_per_group(contenders, ["week_start"], [F.desc("raters"), "movie_id"], length)
         charts.upsert(ranked.select("week_start", "rank", "movie_id", "raters"), number)
 
-    ratings = _timed_ratings(spark, tables_dir, pace)
-    late = F.col("received_at") > F.col("rated_at") + F.lit(timedelta(days=late_days))
-    in_time = ratings.where(~late).withColumn("week_start", week_start(F.col("rated_at")))
-    if expire_state:
-        arriving = in_time.withColumn("arrival", F.col("received_at").cast("timestamp"))
-        watermarked = arriving.withWatermark("arrival", f"{7 + late_days} days")
-        first_times = watermarked.dropDuplicatesWithinWatermark(["week_start", *PAIR])
-    else:
-        first_times = in_time.select("week_start", *PAIR).dropDuplicates()
-    raters = first_times.groupBy(counts.key).agg(F.count("*").alias("raters"))
-    set_aside = Flow(ratings.where(late), output.table("too_late").append)
-    run(output, pace, charts=Flow(raters, update), too_late=set_aside)
+    run(output, pace, charts=Flow(_timed_ratings(spark, tables_dir, pace), update))
     return content_of(charts, _CHARTS)
 
 

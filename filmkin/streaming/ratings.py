@@ -11,7 +11,6 @@ from filmkin.operators.incremental import changed_rows, pair_stats_touching
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user, unusable
 from filmkin.operators.similarity import COSINE, USER_PAIR, similarity_graph
-from filmkin.operators.skew import with_key_in
 from filmkin.sources import lines as parsers
 from filmkin.sources.delivery import file_name
 from filmkin.sources.store import KeyedTable, Output
@@ -32,7 +31,7 @@ def ingest_rating_files(
 ) -> DataFrame:
     """Load rating text files as they land in a folder; see :func:`stream_ingest_ratings`."""
     lines = pace.reader(spark, "line string").text(landing_dir)
-    return _ingest(lines.select(file_name(), "line"), Output(spark, output_dir), pace)
+    return _ingest(lines.select(file_name(), "line"), output_dir, pace)
 
 
 def stream_ingest_ratings(
@@ -44,20 +43,22 @@ def stream_ingest_ratings(
     numbers of accepted, rejected and blank lines per file.
     """
     lines = stream_table(spark, tables_dir, "rating_lines", pace)
-    return _ingest(lines, Output(spark, output_dir), pace)
+    return _ingest(lines, output_dir, pace)
 
 
-def _ingest(lines: DataFrame, output: Output, pace: Pace) -> DataFrame:
+def _ingest(lines: DataFrame, output_dir: str | None, pace: Pace) -> DataFrame:
+    output = Output(lines.sparkSession, output_dir, exclusive=True)
     ratings, counts = output.table("ratings"), output.table("line_counts")
     quarantine = output.table("quarantine/rating_lines")
-    status = parsers.rating_line_status()
 
     def load(batch: DataFrame, number: int) -> None:
-        counted = batch.groupBy("file_name", status.alias("status")).count()
+        judged = materialize(parsers.judge_rating_lines(batch))
+        counted = judged.groupBy("file_name", "status").count()
+        rejected = parsers.malformed(judged, F.col("status")).select(*batch.columns, "reason")
         side_by_side(
             output.spark,
-            lambda: ratings.append(parsers.parse_ratings(batch), number),
-            lambda: quarantine.append(parsers.malformed(batch, status), number),
+            lambda: ratings.append(parsers.accepted_ratings(judged), number),
+            lambda: quarantine.append(rejected, number),
             lambda: counts.append(counted, number),
         )
 
@@ -76,7 +77,7 @@ def stream_current_ratings(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the table of current ratings up to date, despite late and repeated rows."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir, exclusive=True)
     log = stream_table(spark, tables_dir, "ratings", pace)
     current = output.keyed_table("current_ratings", *PAIR)
     rejected = Flow(unusable(log), output.table("quarantine/ratings").append)
@@ -88,13 +89,16 @@ def stream_current_ratings(
 def stream_user_means(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each user's mean rating up to date as ratings arrive and are revised."""
-    output = Output(spark, output_dir)
-    current = output.keyed_table("current_ratings", *PAIR)
+    """Keep each user's mean rating up to date as ratings arrive and are revised.
+
+    A batch averages anew the ratings of its own users, so a replaced rating leaves no trace.
+    """
+    output = Output(spark, output_dir, exclusive=True)
+    current = output.keyed_table("current_ratings", *PAIR, bucket_by="user_id")
     means = output.keyed_table("user_means", "user_id")
 
-    def update(users: DataFrame, number: int) -> None:
-        means.upsert(means_by_user(with_key_in(current.read(), users, "user_id")), number)
+    def update(changed: DataFrame, number: int) -> None:
+        means.upsert(means_by_user(current.read_for(changed)), number)
 
     log = stream_table(spark, tables_dir, "ratings", pace)
     run(output, pace, means=_keep_current(log, current, update))
@@ -112,20 +116,22 @@ def stream_user_similarity(
     """Keep the cosine similarity graph up to date as ratings arrive and are revised.
 
     Each batch recomputes only the pairs of the users who rated, and writes those that changed.
+    The ratings are filed by user and by movie, to get from those users to their co-raters.
     """
-    output = Output(spark, output_dir)
-    current = output.keyed_table("current_ratings", *PAIR)
-    graph = output.keyed_table("similarities", *USER_PAIR)
+    output = Output(spark, output_dir, exclusive=True)
+    current = output.keyed_table("current_ratings", *PAIR, bucket_by="user_id")
+    by_movie = output.keyed_table("ratings_by_movie", *PAIR, bucket_by="movie_id")
+    graph = output.keyed_table("similarities", *USER_PAIR, bucket_by="user_id")
 
-    def update(users: DataFrame, number: int) -> None:
-        ratings = current.read().drop("rated_at")
+    def update(changed: DataFrame, number: int) -> None:
+        changed = by_movie.upsert(changed.drop("rated_at"), number)
         if not graph.exists():
-            graph.upsert(similarity_graph(RatingMatrix.of(ratings), COSINE, min_overlap), number)
+            graph.upsert(similarity_graph(RatingMatrix.of(changed), COSINE, min_overlap), number)
             return
-        of_their_movies = with_key_in(ratings, with_key_in(ratings, users, "user_id"), "movie_id")
-        stats = pair_stats_touching(RatingMatrix.of(of_their_movies), users, min_overlap)
-        changed = changed_rows(graph.read(), COSINE.edges(stats), graph.key)
-        graph.upsert(changed.drop("outcome"), number)
+        nearby = RatingMatrix.of(by_movie.read_for(materialize(current.read_for(changed))))
+        users = materialize(changed.select("user_id").distinct())
+        edges = materialize(COSINE.edges(pair_stats_touching(nearby, users, min_overlap)))
+        graph.upsert(changed_rows(graph.read_for(edges), edges, graph.key).drop("outcome"), number)
 
     log = stream_table(spark, tables_dir, "ratings", pace)
     run(output, pace, similarity=_keep_current(log, current, update))
@@ -136,7 +142,7 @@ def stream_user_similarity(
 def _keep_current(
     log: DataFrame, current: KeyedTable, then: Callable[[DataFrame, int], None] | None = None
 ) -> Flow:
-    """Upsert the winning rating of every pair in a batch, ``then`` pass on the users who rated.
+    """Upsert the winning rating of every pair in a batch, ``then`` pass on those rows.
 
     The winners live in the stream's state, one small row per user and movie. There is no
     watermark, because a rating can be revised at any time.
@@ -145,6 +151,6 @@ def _keep_current(
     def on_batch(batch: DataFrame, number: int) -> None:
         changed = record(current, batch, number)
         if then:
-            then(materialize(changed.select("user_id").distinct()), number)
+            then(changed, number)
 
     return Flow(latest_ratings(log).drop("versions"), on_batch)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import or_empty
-from filmkin.models.factors import FactorModel
+from filmkin.functions.numeric import is_finite
+from filmkin.models.factors import FactorModel, Training, fit_movies, fit_users
 from filmkin.operators import content
 from filmkin.operators.catalog import with_genre_ids
 from filmkin.operators.collaborative import NEAREST_NEIGHBORS, recommend
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ranking import ranked_lists
 from filmkin.operators.ratings import PAIR, latest_ratings, newer_ratings, split_by_arrival
+from filmkin.operators.skew import look_up
 from filmkin.sources.lines import parse_movies
 from filmkin.sources.store import KeyedTable, Output
 from filmkin.sources.tables import read_table
@@ -21,8 +23,8 @@ from filmkin.workspace import materialize
 
 __all__ = ["stream_recommend_content", "stream_serve_requests", "stream_refresh_factors"]
 
-# Stands for "no genre" in a table key, which cannot be null.
-_NO_GENRE = -1
+# Stands for "no movie" in a table key, which cannot be null. No catalog line can have this id.
+_NO_MOVIE = -1
 
 
 def stream_recommend_content(
@@ -35,24 +37,27 @@ def stream_recommend_content(
 ) -> DataFrame:
     """Renew a visitor's content recommendations each time they type in another rating.
 
-    The stream's state holds the genre weights. The catalog is fixed, so every list has the same
-    length and a new list replaces the old one rank by rank.
+    The stream's state holds the sum of each visitor's ratings of each movie. The catalog is fixed,
+    so every list has the same length and a new list replaces the old one rank by rank.
     """
-    output = Output(spark, output_dir)
-    weights = output.keyed_table("genre_weights", "visitor_id", "genre_id")
+    output = Output(spark, output_dir, exclusive=True)
+    sums = output.keyed_table("rating_sums", "visitor_id", "movie_id", bucket_by="visitor_id")
     lists = output.keyed_table("recommendations", "visitor_id", "rank")
     movies = parse_movies(read_table(spark, tables_dir, "movie_lines"))
     queues = content.genre_queues(materialize(with_genre_ids(movies)))
 
     def renew(batch: DataFrame, number: int) -> None:
-        changed = record(weights, batch.fillna({"genre_id": _NO_GENRE}), number)
-        of_changed = weights.read().join(changed, "visitor_id", "left_semi")
-        known = of_changed.withColumn("genre_id", F.nullif("genre_id", F.lit(_NO_GENRE)))
-        visitors = content.profiles(known, "visitor_id")
+        theirs = materialize(sums.read_for(record(sums, batch, number)))
+        visitors = content.profiles(content.visitor_genre_weights(theirs, queues), "visitor_id")
         lists.upsert(content.best_movies(visitors, "visitor_id", queues, length), number)
 
-    typed_in = stream_table(spark, tables_dir, "visitor_ratings", pace)
-    run(output, pace, content=Flow(content.visitor_genre_weights(typed_in, queues), renew))
+    summed = (
+        stream_table(spark, tables_dir, "visitor_ratings", pace)
+        .fillna({"movie_id": _NO_MOVIE})
+        .groupBy(sums.key)
+        .agg(F.sum(F.when(is_finite("rating"), F.col("rating"))).alias("rating"))
+    )
+    run(output, pace, content=Flow(summed, renew))
     return content_of(lists, "visitor_id bigint, rank int, movie_id bigint, score double")
 
 
@@ -61,18 +66,19 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer each recommendation request exactly once, from the stored ratings.
 
-    A batch computes neighbors and lists only for the users who ask in it, once per user.
+    The first run publishes everyone's list as the table ``lists``. A request is then a lookup.
     """
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir, exclusive=True)
     requests, answers = output.table("requests"), output.table("answers")
-    matrix = RatingMatrix.from_log(read_table(spark, tables_dir, "ratings"))
+    lists = output.keyed_table("lists", "user_id", bucket_by="user_id")
+    if not lists.exists():
+        matrix = RatingMatrix.from_log(read_table(spark, tables_dir, "ratings"))
+        ranked, users = recommend(matrix, NEAREST_NEIGHBORS), matrix.users().select("user_id")
+        lists.replace(ranked_lists(ranked, users, "user_id", movie_ids="movie_id"))
 
     def answer(batch: DataFrame, number: int) -> None:
         asked = record(requests, batch, number)
-        users = asked.select("user_id").distinct()
-        ranked = recommend(matrix.around(users), NEAREST_NEIGHBORS, users)
-        lists = materialize(ranked_lists(ranked, users, "user_id", movie_ids="movie_id"))
-        answered = asked.join(lists, "user_id", "left")
+        answered = look_up(asked, lists.read_for(asked), "user_id", "left")
         movie_ids = or_empty("movie_ids").alias("movie_ids")
         answers.append(answered.select("request_id", "user_id", movie_ids), number)
 
@@ -91,33 +97,48 @@ def stream_refresh_factors(
 ) -> DataFrame:
     """Update a saved factor model from the rating stream, between two full trainings.
 
-    Each batch refits the users and movies whose current ratings change, new ones included, and
-    upserts them into the table ``model``, which is returned: ``(kind, entity_id, n_ratings, bias,
-    factors)``.
+    Each batch refits the users whose current ratings change and then their movies, new ones
+    included, and upserts them into the table ``model``, which is returned: ``(kind, entity_id,
+    n_ratings, bias, factors)``.
 
     The first run takes the ratings received more than ``days`` before the end of the log as known.
     It starts from the model table at the path ``start_from``, or else trains one on them.
     """
-    output = Output(spark, output_dir)
-    saved = output.keyed_table("model", "kind", "entity_id")
-    known = output.keyed_table("known_ratings", *PAIR)
+    output = Output(spark, output_dir, exclusive=True)
+    saved = output.keyed_table("model", "kind", "entity_id", bucket_by="entity_id")
+    known = output.keyed_table("known_ratings", *PAIR, bucket_by="user_id")
+    by_movie = output.keyed_table("known_ratings_by_movie", *PAIR, bucket_by="movie_id")
     if not known.exists():
         if saved.exists():
             raise ValueError(f"{saved.path} belongs to another job; pass it as start_from")
         old, _ = split_by_arrival(read_table(spark, tables_dir, "ratings"), days)
         known.replace(latest_ratings(old).drop("versions"))
+    if not by_movie.exists():
+        by_movie.replace(known.read())
     if start_from and not saved.exists():
         saved.replace(KeyedTable(spark, start_from, saved.key).read())
     elif not saved.exists():
         saved.replace(FactorModel.train(RatingMatrix.of(known.read().drop("rated_at"))).to_rows())
+    start = FactorModel.from_rows(saved.read())
+    training = Training(rank=start.rank() or Training.rank)
+
+    def fitted(kind: str, ratings: RatingMatrix) -> DataFrame:
+        wanted = ratings.ratings.selectExpr(f"{kind}_id AS entity_id")
+        return FactorModel.of_kind(saved.read_for(wanted), kind)
 
     def refit(batch: DataFrame, batch_number: int) -> None:
-        # Write 0 of both tables is their starting content.
+        # Write 0 of every table is its starting content.
         number = batch_number + 1
-        changed = known.upsert(newer_ratings(known.read(), batch).drop("outcome"), number)
-        if not changed.isEmpty():
-            refitted = FactorModel.from_rows(saved.read()).refit(known.read(), changed)
-            saved.upsert(refitted.entity_rows(), number)
+        winners = newer_ratings(known.read_for(batch), batch).drop("outcome")
+        changed = by_movie.upsert(known.upsert(winners, number), number)
+        if changed.isEmpty():
+            return
+        histories = RatingMatrix.of(known.read_for(changed))
+        users = fit_users(histories, fitted("movie", histories), start.mean, training)
+        audiences = RatingMatrix.of(by_movie.read_for(changed))
+        raters = fitted("user", audiences).join(users, "user_id", "left_anti").unionByName(users)
+        movies = fit_movies(audiences, raters, start.mean, training)
+        saved.upsert(FactorModel(start.mean, users, movies).entity_rows(), number)
 
     run(output, pace, factors=Flow(stream_table(spark, tables_dir, "ratings", pace), refit))
     return saved.read()

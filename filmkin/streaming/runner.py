@@ -3,6 +3,8 @@
 Spark's checkpoint, kept in the job's output folder, fixes which files make up each batch. Every
 table write carries the batch's number and happens at most once, so a batch that is replayed after
 a stop only finishes what it had left undone. To resume, run the job with the same output folder.
+
+Tables that a batch must consult are bucketed, so that it reads only the buckets of its own keys.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from filmkin.sources.store import KeyedTable, Output, Table
-from filmkin.sources.tables import schema_of
+from filmkin.sources.tables import no_rows, schema_of
 from filmkin.workspace import PARTITIONS_SETTING, task_count
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -85,7 +87,12 @@ def record(table: Table | KeyedTable, batch: DataFrame, number: int) -> DataFram
 
 def content_of(table: Table | KeyedTable, schema: str) -> DataFrame:
     """The table's rows, or none if the stream has not had a batch yet."""
-    return table.read() if table.exists() else table.spark.createDataFrame([], schema).limit(0)
+    return table.read() if table.exists() else no_rows(table.spark, schema)
+
+
+def known_for(table: KeyedTable, batch: DataFrame, schema: str) -> DataFrame:
+    """The rows of a bucketed table that concern a stored batch, read from its buckets alone."""
+    return table.read_for(batch) if table.exists() else no_rows(table.spark, schema)
 
 
 @contextmanager

@@ -6,11 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from filmkin.models.factors import FactorModel
-from filmkin.sources.store import Output
+from filmkin.models.factors import FactorModel, Training
+from filmkin.sources.store import KeyedTable, Output
 from filmkin.streaming import activity, activity_sql, ratings, ratings_sql, recommend, recommend_sql
 from filmkin.streaming.runner import Pace
 from tests import sample
@@ -138,10 +139,42 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path, output):
     assert sessions_after("late.parquet", 1800, 0) == [3, 1]
 
 
-def test_charts_with_expiring_state_when_rows_arrive_in_order(spark, tmp_path, output):
+@pytest.fixture
+def buckets_read(monkeypatch) -> list[tuple[str, set[str]]]:
+    """For each keyed read that a job makes, the table and the buckets whose files it opens."""
+    reads, read = [], KeyedTable._read
+
+    def recording(table, buckets):
+        rows = read(table, buckets)
+        reads.append((Path(table.path).name, {Path(f).parent.name for f in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_read", recording)
+    return reads
+
+
+def stored_buckets(output: Output, table: str) -> set[str]:
+    return {folder.name for folder in Path(output.path, table).glob("*/bucket*")}
+
+
+def test_a_batch_of_one_user_reads_one_bucket(spark, tmp_path, output, buckets_read):
+    tables, later = write_tables(tmp_path, **sample.tables()), datetime(2024, 1, 1)
+    ratings.stream_user_means(spark, tables, output.path)
+    buckets_read.clear()
+    write_rows(tmp_path / "ratings.parquet" / "1.parquet", "ratings", [(9, 1, 0.5, later, later)])
+    means = ratings.stream_user_means(spark, tables, output.path)
+    assert_matches_sql(means, tables, ratings_sql.STREAM_USER_MEANS)
+    (opened,) = (buckets for table, buckets in buckets_read if table == "current_ratings")
+    assert len(opened) == 1 and opened < stored_buckets(output, "current_ratings")
+
+
+def test_charts_keep_no_state_and_leave_closed_weeks_alone(spark, tmp_path, output, buckets_read):
     tables = in_two_files(tmp_path, "ratings", order=lambda row: row[-1])
-    job = activity.stream_trending_movies
-    charts = job(spark, tables, output.path, FILE_BY_FILE, expire_state=True)
+    charts = activity.stream_trending_movies(spark, tables, output.path, FILE_BY_FILE)
+    assert not list(Path(output.path, "checkpoints").glob("*/state"))
+    (opened,) = (buckets for table, buckets in buckets_read if table == "raters")
+    first_batch = {folder.name for folder in Path(output.path).glob("raters/0000000000-*/bucket*")}
+    assert opened < first_batch
     assert_matches_sql(charts, tables, activity_sql.STREAM_TRENDING_MOVIES)
     late = f"FROM ratings WHERE NOT ({UNUSABLE}) AND received_at > rated_at + INTERVAL 7 DAY"
     assert assert_matches_sql(output.table("too_late").read(), tables, late) > 0
@@ -160,3 +193,22 @@ def test_new_users_and_movies_enter_the_factor_model(spark, tmp_path, output):
     predicted = model.predict(matrix_of(spark, theirs)).collect()
     error = sum((row.predicted - row.rating) ** 2 for row in predicted)
     assert error < 0.7 * sum((model.mean - rating) ** 2 for rating in theirs.values())
+
+
+def test_a_saved_model_is_updated_only_where_ratings_changed(spark, tmp_path, output):
+    early, late = datetime(2023, 1, 1), datetime(2023, 3, 1)
+    old = {(user, movie): 1 + user * movie % 5 for user in range(6) for movie in range(5)}
+    model = FactorModel.train(matrix_of(spark, old), Training(rank=2, iterations=1))
+    before = {row[:2]: row for row in output.publish("trained", model.to_rows()).collect()}
+    log = [*((*pair, rating, early, early) for pair, rating in old.items()), (9, 3, 5, late, late)]
+
+    tables, start_from = write_tables(tmp_path, ratings=log), f"{output.path}/trained"
+    rows = recommend.stream_refresh_factors(spark, tables, output.path, start_from=start_from)
+    after = {row[:2]: row for row in rows.collect()}
+    assert {key for key in after if after[key] != before.get(key)} == {("user", 9), ("movie", 3)}
+
+    movie, newcomer = before["movie", 3], after["user", 9]
+    inputs = np.array([1, *movie.factors])
+    system = np.outer(inputs, inputs) + np.diag([5, 0.15, 0.15])
+    solution = np.linalg.solve(system, inputs * (5 - model.mean - movie.bias))
+    assert [newcomer.bias, *newcomer.factors] == pytest.approx(solution)
