@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 GUEST = 7
 USERS = [GUEST, *range(8, 40), *(2**40 + n for n in range(12))]
@@ -36,6 +37,18 @@ def tables() -> dict[str, list[tuple]]:
     }
 
 
+def crowded_log() -> list[tuple]:
+    """A log in which everyone has over 200 candidate neighbors, in groups of four that tie."""
+    rng, rows = random.Random(12), []
+    for first in range(0, 256, 4):
+        history = [(movie, float(rng.randint(1, 5))) for movie in rng.sample(range(32), 27)]
+        for user, (day, (movie, rating)) in product(range(first, first + 4), enumerate(history)):
+            rows.append((user, movie, rating, *[_START + timedelta(days=day)] * 2))
+        # Only this tells the four apart, so it shows which of them made a cut.
+        rows += [(user, 1000 + user, 5.0, None, _START) for user in range(first, first + 4)]
+    return rows
+
+
 def _log(rng: random.Random) -> list[tuple]:
     rows = []
 

@@ -10,7 +10,7 @@ import pytest
 from filmkin.cli import table_jobs
 from filmkin.operators.skew import HOT_KEY_SETTING
 from tests import sample
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, query, write_tables
 
 JOBS = table_jobs()
 
@@ -42,6 +42,14 @@ CASES = {
         "evaluate_rating_error",
         "user_history_pages",
     ],
+    "crowded": [
+        "top_k_neighbors",
+        "neighbor_lists",
+        "recommend_all_users",
+        "recommend_pearson_all_users",
+        "evaluate_rating_error",
+        "tune_neighborhood",
+    ],
     "supplied": ["recommend_content", "recommend_pearson", "recommend_knn", "recommend_all_users"],
     "empty": [
         "audit_ratings",
@@ -56,11 +64,17 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_tables, data_dir, tmp_path_factory):
+def crowded_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), ratings=sample.crowded_log())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, crowded_tables, data_dir, tmp_path_factory):
     """The selected comparisons, run a few at a time because a small job keeps one core busy."""
     folders = {
         "odd rows": odd_tables,
         "hot keys": odd_tables,
+        "crowded": crowded_tables,
         "supplied": str(data_dir / "sf0.01"),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
@@ -84,6 +98,14 @@ def test_job_matches_its_statement(comparisons, request, inputs, name):
     assert rows > 0 or inputs == "empty", f"{name} and its statement agree only on having no rows"
 
 
+def test_in_the_crowded_tables_every_cut_takes_effect(crowded_tables):
+    _, edges = query(crowded_tables, STATEMENTS["cosine_similarity"])
+    of_first = sorted((edge[3], edge[2]) for edge in edges if edge[0] == 3 or edge[1] == 3)[::-1]
+    assert len(of_first) > 200 and of_first[199] == of_first[200]
+    _, grid = query(crowded_tables, STATEMENTS["tune_neighborhood"])
+    assert len({round(rmse, 6) for _, floor, *_, rmse in grid if floor == 10}) == 3
+
+
 def test_every_other_job_has_a_test_of_its_own():
     sources = "".join(path.read_text() for path in Path(__file__).parent.glob("test_*.py"))
     assert [name for name in JOBS.keys() - STATEMENTS.keys() if f".{name}" not in sources] == []
