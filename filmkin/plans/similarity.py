@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmkin.operators import pairs, similarity, sketches
+from filmkin.operators import pairs, rules, similarity, sketches
 from filmkin.operators.collaborative import nearest_movies
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.similarity import COSINE, PEARSON
@@ -26,6 +26,7 @@ __all__ = [
     "approx_top_k_neighbors",
     "neighbor_lists",
     "similar_movies",
+    "movie_association_rules",
     "approx_lookalike_users",
 ]
 
@@ -126,6 +127,20 @@ def similar_movies(
     return Output(spark, output_dir).publish("similar_movies", nearest)
 
 
+def movie_association_rules(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    liked_from: float = 4.0,
+    min_support: int = 10,
+    min_confidence: float = 0.5,
+) -> DataFrame:
+    """Find the rules that those who like one movie, or two, mostly like another as well."""
+    current = read_current(spark, tables_dir)
+    likes = RatingMatrix.of(current.where(current.rating >= liked_from))
+    return rules.association_rules(likes, min_support, min_confidence)
+
+
 def approx_lookalike_users(
     spark: SparkSession,
     tables_dir: str,

@@ -72,3 +72,23 @@ LEFT JOIN (
 """
 
 SIMILAR_MOVIES = f"""WITH {CURRENT}, {nearest_movies("latest")} SELECT * FROM nearest_movies"""
+
+MOVIE_ASSOCIATION_RULES = f"""
+WITH {CURRENT},
+likes AS (SELECT user_id, movie_id FROM latest WHERE rating >= 4),
+premises AS (
+    SELECT *, count(*) OVER (PARTITION BY liked_ids) AS premise FROM (
+        SELECT user_id, [movie_id] AS liked_ids FROM likes
+        UNION ALL
+        SELECT user_id, [a.movie_id, b.movie_id] FROM likes a JOIN likes b USING (user_id)
+        WHERE a.movie_id < b.movie_id)
+    QUALIFY premise >= 10),
+shares AS (
+    SELECT movie_id, count(*) / (SELECT count(DISTINCT user_id) FROM likes) AS share
+    FROM likes GROUP BY movie_id)
+SELECT liked_ids, movie_id, count(*) AS support, count(*) / premise AS confidence,
+    count(*) / premise / share AS lift
+FROM premises JOIN likes USING (user_id) JOIN shares USING (movie_id)
+WHERE NOT list_contains(liked_ids, movie_id)
+GROUP BY liked_ids, movie_id, premise, share HAVING support >= 10 AND confidence >= 0.5
+"""

@@ -41,6 +41,7 @@ CASES = {
         "common_ratings",
         "evaluate_rating_error",
         "user_history_pages",
+        "movie_association_rules",
     ],
     "crowded": [
         "top_k_neighbors",
@@ -49,6 +50,7 @@ CASES = {
         "recommend_pearson_all_users",
         "evaluate_rating_error",
         "tune_neighborhood",
+        "movie_association_rules",
     ],
     "supplied": ["recommend_content", "recommend_pearson", "recommend_knn", "recommend_all_users"],
     "empty": [
