@@ -24,6 +24,9 @@ SCHEMAS = {
     "rec_requests": {"request_id": "bigint", "user_id": "bigint"},
 }
 
+# What a request has besides, for the jobs that ask for it.
+REQUEST_TIME = {"requested_at": "timestamp_ntz"}
+
 # Stored types that convert to a declared type without loss.
 _NARROWER = {
     "bigint": {"int", "smallint", "tinyint"},
@@ -42,29 +45,29 @@ class NoUsersError(ValueError):
         super().__init__("at least one user id is needed")
 
 
-def schema_of(name: str) -> str:
-    """The declared schema of a table as a DDL string."""
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+def schema_of(name: str, **extra: str) -> str:
+    """The declared schema of a table, and any ``extra`` columns, as a DDL string."""
+    return ", ".join(f"{column} {kind}" for column, kind in (SCHEMAS[name] | extra).items())
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
+def conform(rows: DataFrame, name: str, **extra: str) -> DataFrame:
     """Return the declared columns of table ``name``, or raise with everything that is wrong."""
-    found = dict(rows.dtypes)
+    found, declared = dict(rows.dtypes), SCHEMAS[name] | extra
     faults = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
-        for column, kind in SCHEMAS[name].items()
+        for column, kind in declared.items()
         if found.get(column) not in {kind, *_NARROWER.get(kind, ())}
     ]
     if faults:
         raise SchemaError(f"table {name}: {'; '.join(faults)}")
     return rows.selectExpr(
-        *(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
+        *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items())
     )
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, **extra: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``, a file or a folder, and check its schema."""
-    return conform(spark.read.parquet(f"{tables_dir}/{name}.parquet"), name)
+    return conform(spark.read.parquet(f"{tables_dir}/{name}.parquet"), name, **extra)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

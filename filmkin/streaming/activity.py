@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmkin.functions.times import week_start
+from filmkin.operators.attribution import credit, follow_up
+from filmkin.operators.collaborative import UNSEEN_NEAREST_NEIGHBORS, recommend
+from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ranking import top_per_group
 from filmkin.operators.ratings import PAIR, usable
 from filmkin.operators.sessions import merge_spans, slot_spans
 from filmkin.sources.store import Output
+from filmkin.sources.tables import REQUEST_TIME, read_table
 from filmkin.streaming.runner import Flow, Pace, content_of, known_for, record, run, stream_table
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, materialize_with
 
-__all__ = ["stream_rating_sessions", "stream_trending_movies"]
+__all__ = ["stream_rating_sessions", "stream_trending_movies", "stream_attribute_ratings"]
 
 _SESSIONS = (
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,"
     " n_ratings bigint, rating_sum double"
 )
 _CHARTS = "week_start date, rank int, movie_id bigint, raters bigint"
+_FOLLOW_UPS = "request_id bigint, user_id bigint, n_ratings bigint, mean_rating double, hits bigint"
 _COUNTS = "week_start date, movie_id bigint, raters bigint"
 _RATERS = "week_start date, user_id bigint, movie_id bigint"
 
@@ -110,5 +115,61 @@ def stream_trending_movies(
     return content_of(charts, _CHARTS)
 
 
+def stream_attribute_ratings(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    *,
+    days: int = 7,
+) -> DataFrame:
+    """Follow what users rate in the ``days`` after each request, and whether it was on their list.
+
+    The lists are made once, from the ratings that were received before any request. Ratings
+    and requests are read as one stream, and each batch settles anew its users' requests from
+    ``days`` before its earliest row. No row is too late, so a late request can take over ratings.
+    """
+    within = timedelta(days=days)
+    output = Output(spark, output_dir, exclusive=True)
+    served = output.keyed_table("served", *PAIR, bucket_by="user_id")
+    ratings = output.keyed_table("ratings", *PAIR, "rating", "rated_at", bucket_by="user_id")
+    requests = output.keyed_table("requests", "request_id", "user_id", bucket_by="user_id")
+    follow_ups = output.keyed_table("follow_ups", "request_id")
+
+    def update(batch: DataFrame, number: int) -> None:
+        batch, earliest = materialize_with(
+            batch, time=F.min(F.coalesce("rated_at", "requested_at")).cast("string")
+        )
+        since = F.lit(earliest["time"]).cast("timestamp_ntz") - F.lit(within)
+        asked = batch.where("request_id IS NOT NULL").select(*requests.key, "requested_at")
+        requests.upsert(asked.where("user_id IS NOT NULL"), number)
+        ratings.upsert(batch.where("request_id IS NULL").select(ratings.key).distinct(), number)
+
+        open_requests = materialize(requests.read_for(batch).where(F.col("requested_at") >= since))
+        settled = open_requests.unionByName(asked.where("user_id IS NULL"))
+        if settled.isEmpty():
+            return
+        if not served.exists():
+            served.replace(_lists_before_any_request(spark, tables_dir).select(PAIR))
+        recent = materialize(ratings.read_for(open_requests).where(F.col("rated_at") >= since))
+        credited = credit(recent, open_requests, within)
+        follow_ups.upsert(follow_up(settled, credited, served.read_for(open_requests)), number)
+
+    both = _timed_ratings(spark, tables_dir, pace).unionByName(
+        stream_table(spark, tables_dir, "rec_requests", pace, **REQUEST_TIME),
+        allowMissingColumns=True,
+    )
+    run(output, pace, attribution=Flow(both, update))
+    return content_of(follow_ups, _FOLLOW_UPS)
+
+
+def _lists_before_any_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = read_table(spark, tables_dir, "rec_requests", **REQUEST_TIME)
+    first = F.lit(requests.agg(F.min("requested_at").cast("string")).first()[0])
+    log = read_table(spark, tables_dir, "ratings")
+    earlier = log.where(F.col("received_at") < first.cast("timestamp_ntz"))
+    return recommend(RatingMatrix.from_log(earlier), UNSEEN_NEAREST_NEIGHBORS)
+
+
 def _timed_ratings(spark: SparkSession, tables_dir: str, pace: Pace) -> DataFrame:
     return usable(stream_table(spark, tables_dir, "ratings", pace)).where("rated_at IS NOT NULL")

@@ -1,6 +1,6 @@
 """The final results of :mod:`filmkin.streaming.activity`, stated in DuckDB SQL."""
 
-from filmkin.plans.inputs_sql import CURRENT
+from filmkin.plans.inputs_sql import CURRENT, knn_lists
 
 STREAM_RATING_SESSIONS = f"""
 WITH {CURRENT},
@@ -28,3 +28,25 @@ SELECT week_start,
     movie_id, raters
 FROM weekly QUALIFY rank <= 10
 """
+
+STREAM_ATTRIBUTE_RATINGS = f"""
+WITH {CURRENT},
+earlier AS (
+    SELECT user_id, movie_id, rating FROM usable
+    WHERE received_at < (SELECT min(requested_at) FROM rec_requests)
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1),
+{knn_lists("served", "earlier", unseen=True)},
+credited AS (
+    SELECT request_id, user_id, movie_id, rating
+    FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM usable)
+        JOIN rec_requests USING (user_id)
+    WHERE requested_at BETWEEN rated_at - INTERVAL 7 DAY AND rated_at
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id, rating, rated_at
+        ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT request_id, user_id, count(rating) AS n_ratings, avg(rating) AS mean_rating,
+    count(DISTINCT movie_id) FILTER (rank IS NOT NULL) AS hits
+FROM rec_requests LEFT JOIN credited USING (request_id, user_id)
+    LEFT JOIN served_lists USING (user_id, movie_id)
+GROUP BY request_id, user_id
+"""

@@ -48,10 +48,12 @@ class Flow:
     on_batch: Callable[[DataFrame, int], object]
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, pace: Pace) -> DataFrame:
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, pace: Pace, **extra: str
+) -> DataFrame:
     """Follow ``<tables_dir>/<name>.parquet``: one file, or a folder in which files land."""
     # A file source accepts a single file only if its path is written as a pattern.
-    return pace.reader(spark, schema_of(name)).parquet(f"{tables_dir}/{{{name}.parquet}}")
+    return pace.reader(spark, schema_of(name, **extra)).parquet(f"{tables_dir}/{{{name}.parquet}}")
 
 
 def run(output: Output, pace: Pace, **flows: Flow) -> None:

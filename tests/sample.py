@@ -31,9 +31,7 @@ def tables() -> dict[str, list[tuple]]:
             enumerate(["Heist|0", "Farce|1", " Kid's |02|x", "Old|3", "no id", "x|-4", "New|3", ""])
         ),
         "visitor_ratings": _visitor_ratings(rng),
-        "rec_requests": list(
-            enumerate([GUEST, GUEST, None, LONER, STRANGER, *USERS[1::4], *PASSERS_BY[:20]])
-        ),
+        "rec_requests": _requests(),
     }
 
 
@@ -102,6 +100,13 @@ def _log(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _requests() -> list[tuple]:
+    users = [GUEST, GUEST, None, LONER, STRANGER, *USERS[1::4], *PASSERS_BY[:20]]
+    asked = [(user, 13) for user in users] + [(user, 19.5) for user in USERS[1:30:8]]
+    asked += [(user, 59) for user in (USERS[21], GUEST)]
+    return [(n, user, _START + timedelta(days=day)) for n, (user, day) in enumerate(asked)]
+
+
 def _flags(rng: random.Random) -> list[int]:
     return [int(rng.random() < 0.3) for _ in range(6)]
 

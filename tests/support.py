@@ -9,8 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
+from filmkin import cli
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.plans.inputs_sql import CURRENT, HOLDOUT
+from filmkin.sources.store import Output
 
 _ID, _TIME = pa.int64(), pa.timestamp("us")
 ARROW_SCHEMAS = {
@@ -26,7 +28,7 @@ ARROW_SCHEMAS = {
     "movie_lines": {"line_id": _ID, "line": pa.binary()},
     "genre_lines": {"line_id": _ID, "line": pa.string()},
     "visitor_ratings": {"visitor_id": _ID, "movie_id": _ID, "rating": pa.float64()},
-    "rec_requests": {"request_id": _ID, "user_id": _ID},
+    "rec_requests": {"request_id": _ID, "user_id": _ID, "requested_at": _TIME},
 }
 
 
@@ -91,6 +93,12 @@ def matrix_of(spark, ratings: dict[tuple[int, int], float]) -> RatingMatrix:
     return RatingMatrix.of(frame(spark, rows, "user_id movie_id rating"))
 
 
+def run_command(output: Output, command: str, source, *options: str) -> None:
+    argv = [command, "--input", str(source), "--output", output.path, *options]
+    arguments = cli.build_parser().parse_args(argv)
+    arguments.run(output.spark, arguments)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from filmkin import cli
 from filmkin.operators import catalog
 from filmkin.operators.ratings import as_ratings
 from filmkin.plans.from_files import recommend_cosine, recommend_knn, run_cosine_job
@@ -16,7 +15,7 @@ from filmkin.sources.delivery import Delivery, MalformedLinesError
 from filmkin.sources.lines import parse_titles
 from filmkin.sources.store import Output
 from filmkin.sources.tables import SchemaError, conform
-from tests.support import assert_same_rows, frame, matrix_of, write_tables
+from tests.support import assert_same_rows, frame, matrix_of, run_command, write_tables
 
 RATINGS = "1\t1\t5\t881250949\r\n\t1  2 3\n\n2 1 4\n2 3 4.5\n2 4 2\nuser movie rating\n3 1\n"
 MOVIES = '3|"Open||||1|1\n1|Misérables||||1|0\n2|Plain||||0|1\n5|Bad flag||||2\n'
@@ -37,12 +36,6 @@ def output(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))
 
 
-def run_command(output: Output, command: str, source, *options: str) -> None:
-    argv = [command, "--input", str(source), "--output", output.path, *options]
-    arguments = cli.build_parser().parse_args(argv)
-    arguments.run(output.spark, arguments)
-
-
 def text_of(output: Output, name: str) -> list[str]:
     (current,) = output.table(name).folders()
     parts = sorted(Path(current).glob("part-*"))

@@ -117,7 +117,7 @@ def test_walk_scores_are_within_the_tolerance(spark, odd_tables, hot_above, hot_
     lists = defaultdict(list)
     for row in sorted(graph.recommend_random_walk(spark, odd_tables).collect(), key=lambda r: r[2]):
         lists[row.user_id].append(row)
-    requested = {user for _, user in sample.tables()["rec_requests"]} & set(rated)
+    requested = {user for _, user, _ in sample.tables()["rec_requests"]} & set(rated)
     assert set(lists) == requested - {sample.LONER}
     for user, rows in lists.items():
         true = {m: shares[index["user", user], index["movie", m]] for m in movies - rated[user]}

@@ -109,6 +109,7 @@ def test_current_ratings(spark, tmp_path, output):
         (ratings.stream_user_similarity, "ratings", "similarities", ratings_sql),
         (activity.stream_rating_sessions, "ratings", "sessions", activity_sql),
         (activity.stream_trending_movies, "ratings", "charts", activity_sql),
+        (activity.stream_attribute_ratings, "ratings", "follow_ups", activity_sql),
         (recommend.stream_recommend_content, "visitor_ratings", "recommendations", recommend_sql),
         (recommend.stream_serve_requests, "rec_requests", "answers", recommend_sql),
     ],
@@ -139,6 +140,23 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path, output):
     assert sessions_after("late.parquet", 1800, 0) == [3, 1]
 
 
+def test_a_late_request_takes_ratings_over(spark, tmp_path, output):
+    def at(days: float) -> datetime:
+        return datetime(2023, 5, 1) + timedelta(days=days)
+
+    rated = [(1, n, float(n), at(day), at(9)) for n, day in enumerate([-0.1, 0, 2, 7, 7.1])]
+    tables = write_tables(tmp_path, ratings=rated * 2, rec_requests=[(5, 1, at(0))])
+
+    def follow_ups():
+        found = activity.stream_attribute_ratings(spark, tables, output.path)
+        return {row.request_id: (row.n_ratings, row.mean_rating) for row in found.collect()}
+
+    assert follow_ups() == {5: (3, 2.0)}
+    late = [(3, 1, at(2)), (4, 1, at(2)), (6, None, at(2))]
+    write_rows(tmp_path / "rec_requests.parquet" / "late.parquet", "rec_requests", late)
+    assert follow_ups() == {5: (1, 1.0), 4: (3, 3.0), 3: (0, None), 6: (0, None)}
+
+
 @pytest.fixture
 def buckets_read(monkeypatch) -> list[tuple[str, set[str]]]:
     """For each keyed read that a job makes, the table and the buckets whose files it opens."""

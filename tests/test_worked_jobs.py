@@ -33,7 +33,7 @@ def log_of(histories: dict[int, dict[int, float]]) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory) -> str:
-    requests = list(enumerate([1, 99]))
+    requests = [(user, user, datetime(2024, 1, 1)) for user in (1, 99)]
     folder = tmp_path_factory.mktemp("worked")
     return write_tables(folder, ratings=log_of(HISTORIES), movies=MOVIES, rec_requests=requests)
 
