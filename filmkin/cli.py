@@ -13,9 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from filmkin import plans, streaming
-from filmkin.plans import content, from_files, ingest
+from filmkin.plans import content, from_files, ingest, releases
 from filmkin.session import build_session
 from filmkin.sources.delivery import Delivery, MalformedLinesError
+from filmkin.sources.releases import Releases
 from filmkin.sources.store import Output
 from filmkin.sources.tables import SchemaError, typed_in_ratings
 from filmkin.streaming.ratings import ingest_rating_files
@@ -92,6 +93,14 @@ def build_parser() -> argparse.ArgumentParser:
     file_command("load-ratings", ingest.load_ratings, _run_on_files)
     file_command("load-movies", ingest.load_movies, _run_on_files)
 
+    sub = file_command("release", releases.run_release_job, _run_release)
+    sub.add_argument("--tables", required=True, metavar="FOLDER", help="the stored tables")
+    sub = command("erase", releases.run_erasure_job, _run_erasure)
+    sub.add_argument("--users", type=int, nargs="+", required=True, metavar="ID")
+    sub = commands.add_parser("roll-back", help=inspect.getdoc(Releases.roll_back))
+    sub.add_argument("--output", required=True, metavar="FOLDER")
+    sub.set_defaults(run=_roll_back, show=None)
+
     for name, job in {"ingest_rating_files": ingest_rating_files, **table_jobs()}.items():
         _add_job_options(command(name.replace("_", "-"), job, _run_with_options), job)
     return parser
@@ -150,6 +159,19 @@ def _run_content(spark: SparkSession, arguments: argparse.Namespace) -> DataFram
     return ranked.orderBy("visitor_id", "rank")
 
 
+def _run_release(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    delivery = _delivery(arguments)
+    return arguments.job(spark, arguments.tables, delivery, arguments.output, arguments.strict)
+
+
+def _run_erasure(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return arguments.job(spark, arguments.input, arguments.users, arguments.output)
+
+
+def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Releases(Output(spark, arguments.output)).roll_back()
+
+
 def _run_with_options(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(arguments.job).parameters
     given = {**vars(arguments), "output_dir": arguments.output}

@@ -93,6 +93,20 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     return accepted_ratings(judge_rating_lines(lines))
 
 
+def judge_text_id_lines(lines: DataFrame) -> DataFrame:
+    """Add ``status``, ``user_text``, ``movie_text`` and ``rating``, taking any text as an id."""
+    fields = text.split_on_spaces(F.col("line"))
+    rating = text.cast_field(F.get(fields, 2), text.DECIMAL, "double")
+    status = (
+        F.when(rating.isNotNull(), ACCEPTED)
+        .when(F.size(fields) == 0, BLANK)
+        .when(F.size(fields) < _RATING_FIELDS, "short")
+        .otherwise("value")
+    )
+    ids = {"user_text": F.get(fields, 0), "movie_text": F.get(fields, 1)}
+    return lines.withColumns({"status": status, **ids, "rating": rating})
+
+
 def parse_movies(lines: DataFrame) -> DataFrame:
     """``(movie_id, title, genre_flags, line_id)`` from each movie's last accepted line."""
     fields = _movie_fields()

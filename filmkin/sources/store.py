@@ -39,6 +39,19 @@ _CSV_OPTIONS = {
 }
 
 
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and its view of a path, so that any store Spark can write to works."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    file_system, folder = locate(spark, path)
+    entries = file_system.listStatus(folder) if file_system.exists(folder) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 class _Commit(NamedTuple):
     number: int
     kind: str
@@ -125,7 +138,8 @@ class _CommitFolder:
         if buckets is None or not commit.buckets:
             return [commit.path]
         wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
-        return [f"{commit.path}/{name}" for name in self._names_in(commit.path) if name in wanted]
+        present = wanted.intersection(names_in(self.spark, commit.path))
+        return [f"{commit.path}/{name}" for name in present]
 
     def _live_commits(self) -> list[_Commit]:
         """The commits that no later one stands for, oldest first."""
@@ -143,23 +157,13 @@ class _CommitFolder:
                 yield commit
 
     def _attempts(self) -> list[_Commit]:
-        found = filter(None, map(_COMMIT_NAME.fullmatch, self._names_in(self.path)))
+        found = filter(None, map(_COMMIT_NAME.fullmatch, names_in(self.spark, self.path)))
         return [_Commit(int(n[1]), n[2], f"{self.path}/{n[0]}", int(n[3] or 0)) for n in found]
 
-    def _names_in(self, path: str) -> list[str]:
-        file_system, folder = self._locate(path)
-        entries = file_system.listStatus(folder) if file_system.exists(folder) else ()
-        return [entry.getPath().getName() for entry in entries]
-
     def _completed(self, commit: _Commit) -> bool:
-        file_system, marker = self._locate(f"{commit.path}/_SUCCESS")
+        file_system, marker = locate(self.spark, f"{commit.path}/_SUCCESS")
         return file_system.exists(marker)
 
-    def _locate(self, path: str):
-        """Hadoop's view of a path, so that any file system Spark can write to works."""
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
-
 
 class Table(_CommitFolder):
     """A folder of rows that are replaced as a whole or appended to."""
@@ -253,7 +257,7 @@ class KeyedTable(_CommitFolder):
 
     def _merge_recent(self, commits: list[_Commit]) -> None:
         """Merge from the oldest commit that is no larger than all later ones together."""
-        places = (self._locate(commit.path) for commit in commits)
+        places = (locate(self.spark, commit.path) for commit in commits)
         sizes = [system.getContentSummary(folder).getLength() for system, folder in places]
         outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
         start, number = next(outgrown, len(commits) - 2), commits[-1].number
