@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from filmkin.llm.tasks import Batches, over_batches
 from filmkin.operators.ranking import top_per_group
+from filmkin.sources.store import Output
 from filmkin.workspace import materialize, materialize_with, task_count
 
 # A shard has at most so many rows and so many components; a block has a quarter of that.
@@ -59,13 +60,13 @@ def top_k(
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. Ranks start at 1 and ties go to the
     smaller id. With ``exclude_own``, no query finds the row with its own id. Queries are broadcast
-    if they have at most ``max_broadcast_cells`` components in all, and shuffled otherwise.
+    in waves of about ``max_broadcast_cells`` components, and the rows stay where they are.
 
     Rows with a null id, vector or component take no part, and a repeated id counts once, with its
     greatest vector. A shorter vector is filled up with zeros. A score must fit into 64 bits.
     """
-    if k < 1 or lists < 1:
-        raise ValueError("k and the number of lists must be at least 1")
+    if min(k, lists, max_broadcast_cells) < 1:
+        raise ValueError("k, lists and max_broadcast_cells must be at least 1")
     # Of many equal vectors only the first can win, and one more if a query is among them.
     contenders = top_per_group(_usable(rows), ["vector"], ["vec_id"], k + 1).drop("rank")
     measures = {"count": F.count("*"), "width": F.coalesce(F.max(F.size("vector")), F.lit(0))}
@@ -75,28 +76,36 @@ def top_k(
     width = max(of_rows["width"], of_queries["width"], 1)
     shard_rows = max(4, min(_SHARD_ROWS, _SHARD_CELLS // width))
     n_shards = math.ceil(of_rows["count"] / shard_rows) or 1
-    n_blocks = math.ceil(of_queries["count"] / (shard_rows // 4)) or 1
     tasks = min(n_shards, task_count(rows.sparkSession))
     shards = materialize(_bundles(rows, "shard", n_shards, "rows").repartition(tasks))
-    broadcast = of_queries["count"] * width <= max_broadcast_cells
+    n_waves = math.ceil(of_queries["count"] * width / max_broadcast_cells) or 1
+    n_blocks = math.ceil(of_queries["count"] / n_waves / (shard_rows // 4)) or 1
 
     def best(asking: DataFrame, choose: Callable[[_Tile], Pairs]) -> DataFrame:
-        blocks = _bundles(asking, "block", n_blocks, "queries")
-        tiles = _tiles(blocks, n_blocks, shards, n_shards, broadcast)
-        kernel = partial(_score_chosen, choose, k, lists, width, exclude_own)
-        scored = over_batches(tiles, kernel, "query_id bigint, vec_id bigint, score bigint")
-        return top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
+        """Each query's k best among the rows that ``choose`` picks in every shard."""
+        blocks = F.broadcast(_bundles(asking, "block", n_blocks, "queries"))
+        visits = shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))"))
+        scored = over_batches(
+            visits.join(blocks, "block").select("queries", "rows"),
+            partial(_score_chosen, choose, k, lists, width, exclude_own),
+            "query_id bigint, vec_id bigint, score bigint",
+        )
+        ranked = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
     unbounded = {"cutoff": F.lit(_NO_CUTOFF), "cutoff_id": F.lit(-_NO_CUTOFF)}
-    gathered = best(queries.withColumns(unbounded), partial(_heads_of_lists, k + 1))
-    cutoffs = gathered.where(F.col("rank") == k).selectExpr(
-        "query_id AS vec_id", "score AS cutoff", "vec_id AS cutoff_id"
-    )
-    bounded = queries.join(cutoffs, "vec_id", "left").withColumns(
-        {name: F.coalesce(name, default) for name, default in unbounded.items()}
-    )
-    found = best(materialize(bounded), _above_threshold)
-    return found.select("query_id", "rank", "vec_id", "score")
+    found = Output(rows.sparkSession, exclusive=True).table("found")
+    for number in range(n_waves):
+        wave = queries.where(f"pmod(xxhash64('wave', vec_id), {n_waves}) = {number}")
+        gathered = best(wave.withColumns(unbounded), partial(_heads_of_lists, k + 1))
+        cutoffs = gathered.where(F.col("rank") == k).selectExpr(
+            "query_id AS vec_id", "score AS cutoff", "vec_id AS cutoff_id"
+        )
+        bounded = wave.join(cutoffs, "vec_id", "left").withColumns(
+            {name: F.coalesce(name, default) for name, default in unbounded.items()}
+        )
+        found.append(best(materialize(bounded), _above_threshold))
+    return found.read()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -111,19 +120,6 @@ def _bundles(vectors: DataFrame, key: str, count: int, name: str) -> DataFrame:
     return vectors.groupBy(number).agg(F.collect_list(F.struct(*vectors.columns)).alias(name))
 
 
-def _tiles(
-    blocks: DataFrame, n_blocks: int, shards: DataFrame, n_shards: int, broadcast: bool
-) -> DataFrame:
-    """``(queries, rows)``: every block of queries with every shard."""
-    visits = shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))"))
-    if broadcast:
-        return visits.join(F.broadcast(blocks), "block").select("queries", "rows")
-    lanes = min(n_shards, math.ceil(4 * task_count(shards.sparkSession) / n_blocks))
-    copies = blocks.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
-    dealt = visits.withColumn("lane", F.col("shard") % lanes)
-    return dealt.join(copies.hint("merge"), ["block", "lane"]).select("queries", "rows")
-
-
 class _Tile:
     """A block of queries and a shard of rows, as matrices in which arithmetic is exact."""
 

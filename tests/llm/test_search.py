@@ -32,7 +32,7 @@ def tied_rows():
     return [*rows, *copies, (200, [0] * 7), (205, []), (210, [-9]), (215, [1] * 9)]
 
 
-@pytest.mark.parametrize(("lists", "broadcast_cells"), [(2, 10**6), (3, 0), (12, 10**6)])
+@pytest.mark.parametrize(("lists", "broadcast_cells"), [(2, 10**6), (3, 200), (12, 10**6)])
 def test_the_search_equals_scoring_every_pair(spark, monkeypatch, lists, broadcast_cells):
     monkeypatch.setattr(search, "_SHARD_ROWS", 64)
     rows = tied_rows()
