@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from filmkin.llm.columns import whole_text
 from filmkin.llm.lattice import Lattice, Vocabulary
 from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts, slices
 from filmkin.llm.tokenizer import Tokenizer
-from filmkin.llm.words import WordMemo, letter_runs
+from filmkin.llm.words import WordMemo, only_letters, split_words
 from filmkin.workspace import spill
 
 UNDETERMINED = "und"
@@ -32,7 +31,6 @@ UNDETERMINED = "und"
 _SMOOTHING = 1e-3
 
 _WORDS_PER_LATTICE = 16_384
-_MEMO_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -55,9 +53,9 @@ class LanguageModel:
         return over_texts(self._identify, "struct<lang: string, score: double>", text)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
-        words = letter_runs(texts)
-        by_word = np.frombuffer(b"".join(self._memo.look_up(words.distinct)), np.float32)
-        columns, owners = by_word.reshape(-1, len(self.languages)).T, words.owners()
+        words, by_word = self._memo.look_up(only_letters(texts))
+        columns = by_word.flatten().to_numpy().reshape(-1, len(self.languages)).T
+        owners = words.owners()
         totals = np.array([np.bincount(owners, own[words.index], len(texts)) for own in columns])
         confidence = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         lettered = pc.match_substring_regex(texts, r"\pL")
@@ -71,12 +69,13 @@ class LanguageModel:
     def _memo(self) -> WordMemo:
         vocabulary, log_probs = self.vocabulary, self.log_probs
 
-        def log_likelihoods(words: list[bytes]) -> Iterator[bytes]:
-            for some in batched(words, _WORDS_PER_LATTICE):
-                rows = Lattice(vocabulary, some).log_likelihoods(log_probs)
-                yield from map(np.ndarray.tobytes, rows.astype(np.float32))
+        def log_likelihoods(words: pa.Array) -> pa.Array:
+            lattices = (Lattice(vocabulary, as_list(some)) for some in _few_at_a_time(words))
+            rows = [log_probs[:0], *(lattice.log_likelihoods(log_probs) for lattice in lattices)]
+            values = np.concatenate(rows, axis=None, dtype=np.float32)
+            return pa.FixedSizeListArray.from_arrays(values, log_probs.shape[1])
 
-        return WordMemo(log_likelihoods, _MEMO_BYTES // (144 + 4 * len(self.languages)))
+        return WordMemo(lambda words: log_likelihoods(words.cast(pa.binary())))
 
 
 def fit_languages(
@@ -140,6 +139,10 @@ def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     return LanguageModel(model.languages, model.vocabulary, np.log(shares))
 
 
+def _few_at_a_time[Rows: (pa.Array, pa.RecordBatch)](words: Rows) -> Iterator[Rows]:
+    return (words.slice(n, _WORDS_PER_LATTICE) for n in range(0, len(words), _WORDS_PER_LATTICE))
+
+
 def _by_language(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         for language in as_list(batch["lang"].unique()):
@@ -149,7 +152,7 @@ def _by_language(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
 def _count_words(batches: Batches) -> Batches:
     for language, docs in _by_language(batches):
         for part in slices(docs["text"]):
-            words = letter_runs(docs["text"][part])
+            words = split_words(only_letters(docs["text"][part]))
             yield pa.record_batch(
                 {
                     "lang": pa.repeat(language, len(words.distinct)),
@@ -163,8 +166,7 @@ def _count_pieces(model: LanguageModel, batches: Batches) -> Batches:
     counts = np.zeros_like(model.log_probs)
     for language, words in _by_language(batches):
         column = model.languages.index(language)
-        for start in range(0, len(words), _WORDS_PER_LATTICE):
-            some = words.slice(start, _WORDS_PER_LATTICE)
+        for some in _few_at_a_time(words):
             counts[:, column] += Lattice(model.vocabulary, as_list(some["word"])).expected_counts(
                 model.log_probs[:, column], some["n"].to_numpy()
             )

@@ -9,7 +9,6 @@ they are cut; only the two ends of each run are shuffled to meet their other par
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import sorted_structs
-from filmkin.llm.columns import whole_text
-from filmkin.llm.tasks import Batches, as_list, over_batches, slices
+from filmkin.llm.columns import once, whole_text
+from filmkin.llm.tasks import Batches, over_batches, slices
 from filmkin.llm.tokenizer import ID_BYTES, Tokenizer, id_bytes
+from filmkin.operators.skew import enrich
 from filmkin.workspace import spill
 
 # About one window in so many lies across two runs.
 _WINDOWS_PER_RUN = 64
 
-# The more text is tokenized at once, the fewer words are looked up twice.
-_TEXT_BYTES = 10 << 20
-
 # Runs are large rows, and Spark reads thousands of rows of a Parquet row group at once.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 _RUN = (
-    "partition bigint, before bigint, n_tokens bigint, "
-    "doc_ids array<bigint>, doc_tokens array<bigint>, token_ids binary, outer_ids binary"
-)
-_BOUNDARY = ("offset", "length", "doc_id", "start", "doc_tokens")
-_SEQUENCE = (
-    "sequence_id bigint, n_tokens bigint, token_ids binary, "
-    f"boundaries array<struct<{', '.join(f'{field}: bigint' for field in _BOUNDARY)}>>"
+    "partition bigint, before bigint, n_tokens bigint, token_ids binary, "
+    "docs array<struct<doc_id: bigint, before: bigint, n_tokens: bigint>>"
 )
 
 
@@ -66,17 +58,10 @@ def pack(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     encode = partial(_encode_runs, tokenizer, end_id, length)
     runs = spill(over_batches(texts, encode, _RUN), _SMALL_ROW_GROUPS)
-    offsets = _partition_offsets(runs)
-
-    def windows(complete: bool) -> DataFrame:
-        ids = F.col("token_ids" if complete else "outer_ids")
-        needed = runs.withColumn("token_ids", ids).drop("outer_ids")
-        return over_batches(needed, partial(_cut_runs, offsets, length, complete), _SEQUENCE)
-
-    joined = _join_fragments(windows(complete=False))
-    return windows(complete=True).unionByName(
-        joined.withColumn("token_ids", _padded(length, pad_id))
-    )
+    placed = enrich(runs, _partition_offsets(runs), "partition")
+    joined = _join_fragments(_windows(placed, length, complete=False))
+    padded = joined.withColumn("token_ids", _padded(length, pad_id))
+    return _windows(placed, length, complete=True).unionByName(padded)
 
 
 def pieces(sequences: DataFrame) -> DataFrame:
@@ -90,75 +75,78 @@ def pieces(sequences: DataFrame) -> DataFrame:
 
 
 def _encode_runs(tokenizer: Tokenizer, end_id: int, length: int, batches: Batches) -> Batches:
-    """Tokenize one partition; each run knows how many of its tokens come ``before`` it.
-
-    ``outer_ids`` repeats a window's worth from each end, so fragments are cut without the rest.
-    """
-    partition, before, window = TaskContext.get().partitionId(), 0, length * ID_BYTES
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"], _TEXT_BYTES)):
+    """Tokenize one partition. Runs and documents know how many of its tokens come ``before``."""
+    partition, before = TaskContext.get().partitionId(), 0
+    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
         ids = pc.binary_join_element_wise(tokenizer.encode(docs["text"]), id_bytes([end_id]), b"")
-        sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
-        for run in slices(ids, _WINDOWS_PER_RUN * window):
-            doc_ids, joined = docs["doc_id"][run], b"".join(as_list(ids[run]))
+        for run in slices(ids, _WINDOWS_PER_RUN * length * ID_BYTES):
+            sizes = pc.binary_length(ids[run]).to_numpy().astype(np.int64) // ID_BYTES
+            records = pa.StructArray.from_arrays(
+                [docs["doc_id"][run], before + np.cumsum(sizes) - sizes, sizes],
+                ["doc_id", "before", "n_tokens"],
+            )
             yield pa.record_batch(
                 {
                     "partition": [partition],
                     "before": [before],
-                    "n_tokens": [len(joined) // ID_BYTES],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-                    "doc_tokens": [sizes[run]],
-                    "token_ids": [joined],
-                    "outer_ids": [joined[:window] + joined[-window:]],
+                    "n_tokens": [sizes.sum()],
+                    "token_ids": pc.binary_join(_one_list(ids[run]), b""),
+                    "docs": _one_list(records),
                 }
             )
-            before += len(joined) // ID_BYTES
+            before += sizes.sum()
+
 
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
-def _partition_offsets(runs: DataFrame) -> dict[int, int]:
-    """The number of tokens before each partition: one number for each task of the first pass."""
-    offsets, so_far = {}, 0
-    for partition, total in sorted(runs.groupBy("partition").sum("n_tokens").collect()):
-        offsets[partition] = so_far
-        so_far += total
-    return offsets
 
+def _partition_offsets(runs: DataFrame) -> DataFrame:
+    """``(partition, shift)``: the tokens before each partition, from one total for each task."""
+    totals = runs.groupBy("partition").sum("n_tokens").toArrow().sort_by("partition")
+    partitions, sizes = (column.to_numpy() for column in totals.columns)
+    shifts = pa.table({"partition": partitions, "shift": np.cumsum(sizes) - sizes})
+    return runs.sparkSession.createDataFrame(shifts)
 
-def _cut_runs(offsets: dict[int, int], length: int, complete: bool, batches: Batches) -> Batches:
+
+def _windows(runs: DataFrame, length: int, complete: bool) -> DataFrame:
     """The ``complete`` windows of each run, or else the fragments at its ends."""
-    for run in (run for batch in batches for run in batch.to_struct_array()):
-        first = offsets[run["partition"].as_py()] + run["before"].as_py()
-        windows = _cut(run, first, length)
-        yield windows.filter((windows["n_tokens"].to_numpy() == length) == complete)
-
-
-def _cut(run: pa.StructScalar, first: int, length: int) -> pa.RecordBatch:
-    """Cut a run that begins at position ``first`` of the global stream."""
-    sizes = run["doc_tokens"].values.to_numpy()
-    end = first + sizes.sum()
-    doc_starts = first + np.cumsum(sizes) - sizes
-    cuts = np.union1d([first, end], np.arange(first + -first % length, end, length))
-    starts = np.union1d(doc_starts, cuts[:-1])
-    owner = np.searchsorted(doc_starts, starts, side="right") - 1
-    records = [
-        starts % length,
-        np.diff(starts, append=end),
-        run["doc_ids"].values.take(owner),
-        starts - doc_starts[owner],
-        sizes[owner],
-    ]
-    # All but the first window are measured from the end, which holds for the outer ids too.
-    ids = run["token_ids"].as_py()
-    later = (ids[start:stop] for start, stop in pairwise(len(ids) - (end - cuts[1:]) * ID_BYTES))
-    return pa.record_batch(
-        {
-            "sequence_id": cuts[:-1] // length,
-            "n_tokens": np.diff(cuts),
-            "token_ids": [ids[: (cuts[1] - first) * ID_BYTES], *later],
-            "boundaries": pa.ListArray.from_arrays(
-                np.searchsorted(starts, cuts), pa.StructArray.from_arrays(records, _BOUNDARY)
-            ),
-        }
+    first = F.col("shift") + F.col("before")
+
+    def overlap(number: Column, start: Column, size: Column) -> tuple[Column, Column]:
+        """Where a stretch of the stream enters the numbered window, and how long it stays."""
+        entry = F.greatest(start, number * length)
+        return entry, F.least(start + size, (number + 1) * length) - entry
+
+    def boundary(number: Column, doc: Column) -> Column:
+        start = F.col("shift") + doc["before"]
+        entry, size = overlap(number, start, doc["n_tokens"])
+        return F.struct(
+            (entry % length).alias("offset"),
+            size.alias("length"),
+            doc["doc_id"].alias("doc_id"),
+            (entry - start).alias("start"),
+            doc["n_tokens"].alias("doc_tokens"),
+        )
+
+    def window(number: Column, ids: Column) -> Column:
+        entry, size = overlap(number, first, F.col("n_tokens"))
+        inside = F.filter("docs", lambda doc: boundary(number, doc)["length"] > 0)
+        return F.struct(
+            number.alias("sequence_id"),
+            size.alias("n_tokens"),
+            F.substring(ids, (entry - first) * ID_BYTES + 1, size * ID_BYTES).alias("token_ids"),
+            F.transform(inside, lambda doc: boundary(number, doc)).alias("boundaries"),
+        )
+
+    touched = F.expr(
+        f"sequence((shift + before) DIV {length}, (shift + before + n_tokens - 1) DIV {length})"
+    )
+    wanted = F.filter(
+        touched, lambda number: (overlap(number, first, F.col("n_tokens"))[1] == length) == complete
     )
+    cut = once(F.col("token_ids"), lambda ids: F.transform(wanted, lambda n: window(n, ids)))
+    return runs.select(F.inline(cut))
 
 
 def _join_fragments(fragments: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from filmkin.llm.columns import whole_text
 
-# A kernel's arrays take some tens of times the bytes of the text that it is given.
-SLICE_BYTES = 4 << 20
+# A kernel's arrays take some fifteen times the bytes of the text that it is given.
+SLICE_BYTES = 10 << 20
 
 Batches = Iterator[pa.RecordBatch]
 

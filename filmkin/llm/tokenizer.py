@@ -6,25 +6,24 @@ import hashlib
 import os
 import re
 import struct
-from functools import cached_property
+from array import array
+from functools import cached_property, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from filmkin.llm.tasks import as_list
-from filmkin.llm.words import WordMemo, split_words
+from filmkin.llm.words import WordMemo
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 
-# About 170 MB in each worker.
-_REMEMBERED_WORDS = 1_200_000
-
 # The lower-case letters of Latin-1.
 _PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PROBE = f" Two  words,\tit's\n\n4.2,\r\n\v{_PLAIN_LETTERS}\f (end). A.B,'S... "
@@ -117,22 +116,29 @@ class _WordEncoder:
         self._delicate = "|".join([r"\pM", "_[.,]", *(f"(?i:{re.escape(s)})" for s in special)])
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         spelling = {ord(letter): split(letter)[0][0] for letter in _PLAIN_LETTERS}
-        is_plain, tokenize = re.compile(f"[{_PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
-
-        def ids(word: str) -> list[int]:
-            if is_plain(word):
-                return [token.id for token in tokenize(word.translate(spelling))]
-            return tokenizer.encode(word, add_special_tokens=False).ids
-
         self.keeps_special_tokens = all(s.split() == [s] and not s.isalpha() for s in special)
-        self._memo = WordMemo(
-            lambda words: map(id_bytes, map(ids, map(bytes.decode, words))), _REMEMBERED_WORDS
-        )
+        self._memo = WordMemo(partial(_encode_words, tokenizer, spelling))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         # Without capitals and with stops set apart, there are far fewer distinct words.
         simpler = pc.replace_substring_regex(pc.ascii_lower(texts), r"\b[.,]", r" \0")
         delicate = pc.match_substring_regex(texts, self._delicate)
-        words = split_words(pc.if_else(delicate, texts, simpler))
-        ids = pa.array(self._memo.look_up(words.distinct), pa.binary()).take(words.index)
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"")
+        words, ids = self._memo.look_up(pc.if_else(delicate, texts, simpler))
+        in_order = pa.LargeListArray.from_arrays(words.offsets, ids.take(words.index))
+        return pc.binary_join(in_order, b"")
+
+
+def _encode_words(
+    tokenizer: tokenizers.Tokenizer, spelling: dict[int, str], words: pa.Array
+) -> pa.Array:
+    """The ids of each word. ``spelling`` says how the tokenizer's model writes plain letters."""
+    plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")
+    tokenize, ids, ends = tokenizer.model.tokenize, array("I"), [0]
+    for word, is_plain in zip(as_list(words), as_list(plain)):
+        if is_plain:
+            ids.fromlist([token.id for token in tokenize(word.translate(spelling))])
+        else:
+            ids.fromlist(tokenizer.encode(word, add_special_tokens=False).ids)
+        ends.append(len(ids))
+    buffers = (np.array(ends, np.int32) * ID_BYTES, np.array(ids, "<u4"))
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from filmkin.llm.factorization import FactorizationMachine, Training
 from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts
-from filmkin.llm.words import letter_runs
+from filmkin.llm.words import only_letters, split_words
 from filmkin.workspace import spill
 
 # Scores from here upwards count as toxic.
@@ -141,7 +141,7 @@ def _choose_terms(
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text and the 32-bit hash for every word, and for every long word's stem."""
-    words = letter_runs(texts)
+    words = split_words(only_letters(texts))
     has_stem = pc.utf8_length(words.distinct).to_numpy()[words.index] >= _STEM_LETTERS
     stems = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS)
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from filmkin.llm.tasks import as_list
+_NO_WORDS = pa.array([], pa.string())
 
 
 class Words(NamedTuple):
@@ -25,42 +24,41 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words between ASCII white space, as they are written."""
+def split_words(texts: pa.Array, known: pa.Array = _NO_WORDS) -> Words:
+    """The words between ASCII white space. The distinct ``known`` words keep their numbers."""
     lists = pc.ascii_split_whitespace(texts)
     filled = pc.binary_length(lists.values).to_numpy() > 0
-    coded = lists.values.filter(filled).dictionary_encode()
-    offsets = np.concatenate([[0], np.cumsum(filled)])[lists.offsets.to_numpy()]
-    return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
+    coded = pa.chunked_array([known, lists.values.filter(filled)]).dictionary_encode()
+    offsets = lists.offsets.to_numpy()
+    offsets = offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
+    if not offsets[-1]:
+        return Words(known, np.zeros(0, np.int32), offsets)
+    return Words(coded.chunks[-1].dictionary, coded.chunks[-1].indices.to_numpy(), offsets)
 
 
-def letter_runs(texts: pa.Array) -> Words:
-    """The runs of letters and their marks, in any script, in lower case."""
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " "))
+def only_letters(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces for all but letters and their marks, in any script."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
 
 
 class WordMemo:
-    """Remembers the bytes that ``compute`` makes of each word, for a bounded number of words.
+    """Remembers what ``compute`` makes of each word, for up to ``capacity`` bytes of both.
 
     Frequent words turn up early, so a full memo forgets its younger half.
     """
 
-    _LONGEST_WORD = 48
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 64 << 20):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def look_up(self, distinct: pa.Array) -> list[bytes]:
-        """The result for each word, computing those that are not remembered."""
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        words = as_list(distinct.cast(pa.binary()))
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._compute([words[place] for place in missing])):
-            results[place] = result
-            if len(words[place]) <= self._LONGEST_WORD:
-                self._known[words[place]] = result
-        return results
+        self._words = _NO_WORDS
+        self._results = compute(_NO_WORDS)
+
+    def look_up(self, texts: pa.Array) -> tuple[Words, pa.Array]:
+        """The words of the texts, and a result for each of their ``distinct`` entries."""
+        while self._words.nbytes + self._results.nbytes > self._capacity and len(self._words):
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
+        words = split_words(texts, self._words)
+        computed = self._compute(words.distinct[len(self._words) :])
+        self._words, self._results = words.distinct, pa.concat_arrays([self._results, computed])
+        return words, self._results

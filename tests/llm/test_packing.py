@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,13 +44,14 @@ def test_a_full_memo_keeps_its_oldest_words_and_stays_right():
     computed = Counter()
 
     def reverse(words):
-        computed.update(words)
-        return [word[::-1] for word in words]
-
-    memo = WordMemo(reverse, capacity=4)
-    for words in (["ab", "cd", "ef"], ["gh", "ij"], ["ab", "ij"]):
-        assert memo.look_up(pa.array(words)) == [word[::-1].encode() for word in words]
-    assert (computed[b"ab"], computed[b"ij"]) == (1, 2)
+        computed.update(words.to_pylist())
+        return pc.utf8_reverse(words)
+
+    memo = WordMemo(reverse, capacity=50)
+    for text in ("ab cd ef", "", " gh ij", "ab ij ab"):
+        words, results = memo.look_up(pa.array([text]))
+        assert results.take(words.index).to_pylist() == [word[::-1] for word in text.split()]
+    assert (computed["ab"], computed["ij"]) == (1, 2)
 
 
 @pytest.mark.parametrize("length", [7, 2048])
