@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 # This share of each language's probability is spread evenly, so no piece is ever impossible.
 _SMOOTHING = 1e-3
 
-_WORDS_PER_LATTICE = 16_384
+_WORDS_PER_LATTICE = 4096
 
 
 @dataclass(frozen=True)

@@ -14,9 +14,6 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 
-# No piece reaches across a multiple of so many bytes in a word, which bounds the number of steps.
-_LONGEST_CHAIN = 4096
-
 
 class Vocabulary:
     """Numbered pieces. Every single byte is one, so that any word has a segmentation."""
@@ -50,31 +47,29 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, words: Sequence[bytes]):
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        word_of = np.repeat(np.arange(len(words)), sizes)
-        depth = (np.arange(len(word_of)) - (np.cumsum(sizes) - sizes)[word_of]) % _LONGEST_CHAIN + 1
-        self._n_bytes = len(depth)
-        self._chain_ends = np.flatnonzero(np.append(depth[1:], 1) == 1)
-        self._chain_words = word_of[self._chain_ends]
+        self._word_ends = np.cumsum(sizes) - 1
+        self._n_bytes = sizes.sum()
+        depth = np.arange(self._n_bytes) - np.repeat(self._word_ends - sizes, sizes)
 
         last, piece = vocabulary.occurrences(b" " + b" ".join(words))
         inside = np.flatnonzero(vocabulary.sizes[piece] <= depth[last])
-        edges = inside[np.argsort(depth[last[inside]].astype(np.uint16), kind="stable")]
+        narrow = depth.astype(np.min_scalar_type(sizes.max()))
+        edges = inside[np.argsort(narrow[last[inside]], kind="stable")]
         last, piece = last[edges], piece[edges]
-        # The byte before an edge; -1, a spare cell, where the edge begins its chain.
+        # The byte before an edge; -1, a spare cell, where the edge begins its word.
         before = np.where(vocabulary.sizes[piece] < depth[last], last - vocabulary.sizes[piece], -1)
         cuts = np.flatnonzero(np.diff(depth[last])) + 1
         self._steps = list(zip(*(np.split(values, cuts) for values in (before, last, piece))))
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """A row for each word, given a row for each piece; each column is a model of its own."""
-        firsts = np.flatnonzero(np.diff(self._chain_words, prepend=-1))
-        return np.add.reduceat(self._forward(log_probs)[self._chain_ends], firsts)
+        return self._forward(log_probs)[self._word_ends]
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations weighted by their probability."""
         forward, counts = self._forward(log_probs), np.zeros(len(log_probs))
         flow = np.zeros(self._n_bytes + 1)
-        flow[self._chain_ends] = word_counts[self._chain_words]
+        flow[self._word_ends] = word_counts
         for before, last, piece in reversed(self._steps):
             through = flow[last] * np.exp(forward[before] + log_probs[piece] - forward[last])
             flow[before] += through
@@ -82,7 +77,7 @@ class Lattice:
         return counts
 
     def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        """For each byte, the log probability of its chain up to and including it."""
+        """For each byte, the log probability of its word up to and including it."""
         forward = np.zeros((self._n_bytes + 1, *log_probs.shape[1:]))
         for before, last, piece in self._steps:
             firsts = np.flatnonzero(np.diff(last, prepend=-1))

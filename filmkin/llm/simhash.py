@@ -25,6 +25,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _HASH_SEED = 42
+_HASHES_AT_ONCE = 2**16 - 1
 
 
 def simhash(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -100,6 +101,9 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
         words = text.lower().split()
         shifted = (islice(words, n, None) for n in range(min(shingle_words, len(words))))
         digests = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED))
-        bits = np.unpackbits(np.fromiter(digests, np.uint64).view(np.uint8)).reshape(-1, 64)
-        prints[row] = np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2)
+        ones, count = np.zeros(64, np.int64), 0
+        while len(hashes := np.fromiter(islice(digests, _HASHES_AT_ONCE), np.uint64)):
+            ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
+            count += len(hashes)
+        prints[row] = np.packbits(2 * ones > count)
     return pa.array(prints.view(np.int64).ravel())

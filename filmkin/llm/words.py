@@ -37,8 +37,12 @@ def split_words(texts: pa.Array, known: pa.Array = _NO_WORDS) -> Words:
 
 
 def only_letters(texts: pa.Array) -> pa.Array:
-    """The texts in lower case, with spaces for all but letters and their marks, in any script."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
+    """The texts in lower case, with spaces for all but letters and their marks, in any script.
+
+    A run of more than 200 letters becomes several words.
+    """
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
+    return pc.replace_substring_regex(letters, "[^ ]{200}", r"\0 ")
 
 
 class WordMemo:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from filmkin.llm import hamming, queries
 from filmkin.llm.bktree import BKTree
-from filmkin.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from filmkin.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpus import ODD_ROWS, documents, plain_components, plain_simhash, prose
 from tests.support import components_of
 
@@ -94,6 +94,12 @@ def test_groups_and_survivors_equal_the_plain_version(spark, hot_above, hot_rows
     assert set(kept) <= set(docs.collect())
 
 
+def test_every_shingle_of_a_very_long_text_counts(spark):
+    text = prose(5, 70_000)
+    (found,) = documents(spark, [(1, text)]).select(simhash()).first()
+    assert found % 2**64 == plain_simhash(text)
+
+
 def test_no_documents_give_no_groups(spark):
     docs = documents(spark, [])
     assert near_duplicate_groups(docs).collect() == drop_near_duplicates(docs).collect() == []
