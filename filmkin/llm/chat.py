@@ -44,7 +44,8 @@ def expand_examples(
     empty mask, so that no turn is lost.
 
     Rows are ordered by ``turn``, null last, then by role and text; a repeated row is a repeated
-    turn. A null role or text is empty, and rows without a ``conv_id`` form one conversation.
+    turn. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Texts
+    are never cut, other columns are ignored, and no rows give no examples.
 
     The examples of a conversation grow with the square of its length. One with more than
     ``page_turns`` turns is therefore shared among tasks, none of which gathers more text than the

@@ -79,6 +79,7 @@ def with_sketches(rows: DataFrame, sketcher: Sketcher = Sketcher(), **texts: str
     """Add a sketch column for each keyword: ``with_sketches(docs, sketch="text")``.
 
     Every row stays, repeated or not, and a column that already has a keyword's name is replaced.
+    No rows give no rows.
     """
     return rows.withColumns({name: sketcher.sketch(text) for name, text in texts.items()})
 

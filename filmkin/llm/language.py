@@ -114,7 +114,8 @@ def keep_identified(
     """The rows whose ``text`` is in one of the ``languages``, by default any that is known.
 
     Texts without a letter go, and so do those whose language is less likely than ``min_score``.
-    A model that knows no language cannot doubt any, and keeps every text that has a letter.
+    A model that knows no language cannot doubt any, and keeps every text that has a letter. Each
+    row is judged on its own, other columns pass through, and no rows give no rows.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))

@@ -100,7 +100,7 @@ def scan(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     best match has right, and 0 without a match.
 
     Texts of any length are scanned whole; a null text has no words. Rows with a null or repeated
-    ``doc_id`` are scanned like any other.
+    ``doc_id`` are scanned like any other. Other columns are ignored, and no rows give no rows.
     """
     if not notices:
         raise ValueError("at least one notice is needed")

@@ -42,7 +42,12 @@ class Mixture:
 
 
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, repeated so that each source supplies about its target in words."""
+    """The rows of ``docs``, repeated so that each source supplies about its target in words.
+
+    A null or empty text has no words but is repeated like the rest of its source, and a text of
+    any length is taken whole or not at all. Repeated rows each count. Other columns pass through
+    whatever they are called, and no rows give no rows.
+    """
     return repeat_documents(docs, source_rates(docs, mixture, word_count()), seed)
 
 

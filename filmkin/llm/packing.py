@@ -51,7 +51,8 @@ def pack(
     all (``doc_tokens``).
 
     A null or empty text adds only ``end_id``, and a long one runs on through many sequences. Rows
-    with a null or repeated ``doc_id`` are packed like any other. No rows give no sequences.
+    with a null or repeated ``doc_id`` are packed like any other. Other columns are ignored, and no
+    rows give no sequences.
     """
     if length < 1:
         raise ValueError(f"cannot cut sequences of {length} tokens")

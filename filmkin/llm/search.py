@@ -63,7 +63,8 @@ def top_k(
     in waves of about ``max_broadcast_cells`` components, and the rows stay where they are.
 
     Rows with a null id, vector or component take no part, and a repeated id counts once, with its
-    greatest vector. A shorter vector is filled up with zeros. A score must fit into 64 bits.
+    greatest vector. A shorter vector is filled up with zeros. A score must fit into 64 bits. Other
+    columns are ignored, and if either table is empty, so is the result.
     """
     if min(k, lists, max_broadcast_cells) < 1:
         raise ValueError("k, lists and max_broadcast_cells must be at least 1")

@@ -48,7 +48,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest ``doc_id`` that a row can reach by links, its own included. All texts without
     words are in one group. Rows are grouped by their text alone, also where a ``doc_id`` is null
-    or repeated; ``component_id`` is null only if the whole group has no id.
+    or repeated; ``component_id`` is null only if the whole group has no id. Other columns are
+    ignored, and no rows give no groups.
     """
     prints = _stored_prints(docs, shingle_words)
     return look_up(prints, _leaders(prints, max_distance), "fingerprint").select(
@@ -62,6 +63,7 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`.
 
     It is the one with the smallest ``doc_id``, null last, and any one if that row is repeated.
+    Other columns pass through whatever they are called, and no rows give no rows.
     """
     leaders = _leaders(_stored_prints(docs, shingle_words), max_distance)
     staying = leaders.where("leader = first").select(F.col("leader").alias("row"))

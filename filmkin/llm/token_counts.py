@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str | None =
     Runs that name the same ``cache_dir`` share their counts; without one, a new cache is started
     in the shared folder. Content is normalised only in ways that cannot change a count: a null
     text is empty, with no bytes and no tokens, and broken UTF-8 is repaired. Texts of any length
-    are encoded whole. Rows with a null or repeated ``doc_id`` each get their own count.
+    are encoded whole. Rows with a null or repeated ``doc_id`` each get their own count. Other
+    columns are ignored, and no rows give no counts.
     """
     cache = Output(docs.sparkSession, cache_dir).table(CACHE_TABLE)
     contents = docs.select("doc_id", whole_text().alias("text")).withColumn(

@@ -74,7 +74,8 @@ def fit_toxicity(
     to one bit per feature, 27 MB in all at the defaults, and the machine is fitted to those bits.
 
     Labels with a null in either column are ignored. Of several labels for one ``doc_id`` the
-    highest counts, and of several texts one.
+    highest counts, and of several texts one. Other columns are ignored, and either table may be
+    empty.
     """
     sample = (
         labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -109,7 +110,11 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` scores below the threshold, each judged on its own."""
+    """The rows of ``docs`` whose ``text`` scores below the threshold; one that ties with it goes.
+
+    Each row is judged on its own, repeated or not. Other columns pass through whatever they are
+    called, and no rows give no rows.
+    """
     return docs.where(model.score() < threshold)
 
 

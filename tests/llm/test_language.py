@@ -78,11 +78,11 @@ def test_texts_without_letters_are_undetermined_and_ties_go_by_name(spark, model
 
 def test_the_filter_keeps_rows_unchanged(spark, model):
     docs = documents(spark, ODD_ROWS)
-    verdicts = identified(spark, model, [text for _, text in ODD_ROWS])
-    assert all(math.isfinite(score) for _, score in verdicts)
+    found = identified(spark, model, [text for _, text in ODD_ROWS])
+    assert all(math.isfinite(score) for _, score in found)
 
     def rows_in(*languages):
-        judged = zip(docs.collect(), verdicts)
+        judged = zip(docs.collect(), found)
         return [row for row, (lang, score) in judged if lang in languages and score >= 0.5]
 
     assert keep_identified(docs, model).collect() == rows_in(*SYLLABLES)
