@@ -1,7 +1,7 @@
 """Jobs build on earlier runs: they reuse results, repeat no change, and finish after a stop."""
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -90,6 +90,20 @@ def test_a_refresh_after_a_stop_and_a_long_gap_equals_a_full_run(
         assert assert_matches_sql(stored, tables, sql) > 0
 
 
+def test_a_refresh_that_finishes_a_stopped_one_returns_the_changes_of_both(spark, tmp_path):
+    def deliver(name: str, day: int, *rows: tuple) -> str:
+        log = [(*row, *[datetime(2023, 1, day)] * 2) for row in rows]
+        write_rows(tmp_path / "ratings.parquet" / name, "ratings", log)
+        return str(tmp_path)
+
+    output = str(tmp_path / "output")
+    deliver("old.parquet", 1, *((user, movie, 3) for user in (1, 2) for movie in range(10)))
+    with stopping_before("changes", 1), pytest.raises(Stop):
+        refresh.refresh_recommendations(spark, deliver("a.parquet", 20, (2, 50, 1)), output)
+    changes = refresh.refresh_recommendations(spark, deliver("b.parquet", 21, (2, 51, 2)), output)
+    assert sorted(map(tuple, changes.collect())) == [(1, 50, None, 12), (1, 51, None, 11)]
+
+
 def test_published_neighbors_give_the_same_lists(spark, odd_tables, tmp_path):
     similarity.top_k_neighbors(spark, odd_tables, str(tmp_path))
     lists = recommend.recommend_unseen(spark, odd_tables, neighbors_from=str(tmp_path))
