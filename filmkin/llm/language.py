@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from filmkin.llm.columns import whole_text
 from filmkin.llm.lattice import Lattice, Vocabulary
-from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts, slices
+from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts, text_slices
 from filmkin.llm.tokenizer import Tokenizer
 from filmkin.llm.words import WordMemo, only_letters, split_words
 from filmkin.workspace import spill
@@ -152,7 +152,7 @@ def _by_language(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
 
 def _count_words(batches: Batches) -> Batches:
     for language, docs in _by_language(batches):
-        for part in slices(docs["text"]):
+        for part in text_slices(docs["text"]):
             words = split_words(only_letters(docs["text"][part]))
             yield pa.record_batch(
                 {

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import sorted_structs
 from filmkin.llm.columns import once, whole_text
-from filmkin.llm.tasks import Batches, over_batches, slices
+from filmkin.llm.tasks import Batches, over_batches, slices, text_slices
 from filmkin.llm.tokenizer import ID_BYTES, Tokenizer, id_bytes
 from filmkin.operators.skew import enrich
 from filmkin.workspace import spill
@@ -78,7 +78,7 @@ def pieces(sequences: DataFrame) -> DataFrame:
 def _encode_runs(tokenizer: Tokenizer, end_id: int, length: int, batches: Batches) -> Batches:
     """Tokenize one partition. Runs and documents know how many of its tokens come ``before``."""
     partition, before = TaskContext.get().partitionId(), 0
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         ids = pc.binary_join_element_wise(tokenizer.encode(docs["text"]), id_bytes([end_id]), b"")
         for run in slices(ids, _WINDOWS_PER_RUN * length * ID_BYTES):
             sizes = pc.binary_length(ids[run]).to_numpy().astype(np.int64) // ID_BYTES

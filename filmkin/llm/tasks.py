@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from filmkin.llm.columns import whole_text
 
 # A kernel's arrays take some fifteen times the bytes of the text that it is given.
-SLICE_BYTES = 10 << 20
+_TEXT_BYTES = 10 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut strings into stretches of about ``size`` bytes. No single string is ever cut."""
     lengths = pc.binary_length(values).to_numpy()
     part = (np.cumsum(lengths) - lengths) // size
@@ -29,6 +29,14 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """The texts to work on at once. After each stretch, freed memory goes back to the system."""
+    for part in slices(texts, _TEXT_BYTES):
+        yield part
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def as_list(values: pa.Array) -> list:
     """Strings or bytes as Python objects; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
@@ -41,7 +49,7 @@ def over_texts(
     shared = _share(SparkSession.active(), kernel)
 
     def apply_to_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([shared.value(texts[part]) for part in text_slices(texts)])
 
     return F.arrow_udf(apply_to_texts, result_type)(whole_text(text))
 

@@ -120,13 +120,15 @@ class _WordEncoder:
         self._memo = WordMemo(partial(_encode_words, tokenizer, spelling))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        # Without capitals and with stops set apart, there are far fewer distinct words.
-        simpler = pc.replace_substring_regex(pc.ascii_lower(texts), r"\b[.,]", r" \0")
-        delicate = pc.match_substring_regex(texts, self._delicate)
-        words, ids = self._memo.look_up(pc.if_else(delicate, texts, simpler))
+        words, ids = self._memo.look_up(self._simplified(texts))
         in_order = pa.LargeListArray.from_arrays(words.offsets, ids.take(words.index))
         return pc.binary_join(in_order, b"")
 
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Without capitals and with stops set apart, there are far fewer distinct words."""
+        simpler = pc.replace_substring_regex(pc.ascii_lower(texts), r"\b[.,]", r" \0")
+        return pc.if_else(pc.match_substring_regex(texts, self._delicate), texts, simpler)
+
 
 def _encode_words(
     tokenizer: tokenizers.Tokenizer, spelling: dict[int, str], words: pa.Array

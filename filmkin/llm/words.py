@@ -26,14 +26,18 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, known: pa.Array = _NO_WORDS) -> Words:
     """The words between ASCII white space. The distinct ``known`` words keep their numbers."""
-    lists = pc.ascii_split_whitespace(texts)
-    filled = pc.binary_length(lists.values).to_numpy() > 0
-    coded = pa.chunked_array([known, lists.values.filter(filled)]).dictionary_encode()
-    offsets = lists.offsets.to_numpy()
-    offsets = offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
-    if not offsets[-1]:
+    words, offsets = _all_words(texts)
+    if not len(words):
         return Words(known, np.zeros(0, np.int32), offsets)
-    return Words(coded.chunks[-1].dictionary, coded.chunks[-1].indices.to_numpy(), offsets)
+    coded = pa.chunked_array([known, words]).dictionary_encode().chunks[-1]
+    return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
+
+
+def _all_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    lists = pc.ascii_split_whitespace(texts)
+    filled, offsets = pc.not_equal(lists.values, ""), lists.offsets.to_numpy()
+    blanks = pc.indices_nonzero(pc.invert(filled)).to_numpy()
+    return lists.values.filter(filled), offsets - np.searchsorted(blanks, offsets)
 
 
 def only_letters(texts: pa.Array) -> pa.Array:
@@ -48,10 +52,10 @@ def only_letters(texts: pa.Array) -> pa.Array:
 class WordMemo:
     """Remembers what ``compute`` makes of each word, for up to ``capacity`` bytes of both.
 
-    Frequent words turn up early, so a full memo forgets its younger half.
+    Frequent words turn up early, so a full memo forgets its youngest quarter.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 64 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 28 << 20):
         self._compute = compute
         self._capacity = capacity
         self._words = _NO_WORDS
@@ -60,8 +64,8 @@ class WordMemo:
     def look_up(self, texts: pa.Array) -> tuple[Words, pa.Array]:
         """The words of the texts, and a result for each of their ``distinct`` entries."""
         while self._words.nbytes + self._results.nbytes > self._capacity and len(self._words):
-            half = len(self._words) // 2
-            self._words, self._results = self._words[:half], self._results[:half]
+            kept = len(self._words) * 3 // 4
+            self._words, self._results = self._words[:kept], self._results[:kept]
         words = split_words(texts, self._words)
         computed = self._compute(words.distinct[len(self._words) :])
         self._words, self._results = words.distinct, pa.concat_arrays([self._results, computed])
