@@ -67,8 +67,10 @@ def drop_near_duplicates(
     """
     leaders = _leaders(_stored_prints(docs, shingle_words), max_distance)
     staying = leaders.where("leader = first").select(F.col("leader").alias("row"))
+    # With exactly the same type on both sides, the join reuses the shuffle that comes before it.
+    row = _row_key().cast(staying.schema["row"].dataType)
     return (
-        docs.select(_row_key().alias("row"), F.struct("*").alias("columns"))
+        docs.select(row.alias("row"), F.struct("*").alias("columns"))
         .dropDuplicates(["row"])
         .join(staying, "row", "left_semi")
         .select("columns.*")
