@@ -107,3 +107,12 @@ def test_a_visitors_ratings_vote_with_the_similarity_of_their_movies(spark, tmp_
     )
     found = from_files.recommend_for_visitors(spark, folder, min_overlap=2)
     assert_same_rows(found.collect(), [(7, 1, 3, (5 + 0.96) / 1.96, 2)])
+
+
+def test_a_users_own_ratings_vote_only_through_a_movies_nearest_movies(spark, tmp_path):
+    # As above, movie 1 is the nearest to movie 3, and movie 2 the second nearest.
+    histories = {1: {1: 3, 2: 4, 3: 3}, 2: {1: 4, 2: 3, 3: 4}, 7: {1: 5, 2: 1}}
+    folder = write_tables(tmp_path, ratings=log_of(histories))
+    for neighbors, score in ((1, 5.0), (2, (5 + 0.96) / 1.96)):
+        found = recommend.recommend_item_based(spark, folder, neighbors=neighbors, min_overlap=2)
+        assert_same_rows(found.collect(), [(7, 1, 3, score, neighbors)])
