@@ -7,6 +7,7 @@ extra work only when there are any.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -197,9 +198,13 @@ def salted_join(
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with few rows per ``key``, salting the keys that prove hot.
 
-    The keys of ``rows`` are counted first, so they should be stored or cheap to compute.
+    Salting a lookup is cheap, so a key counts as hot from half of a task's fair share of the rows.
+    There are then at most two hot keys per task. The rows are counted first, so they should be
+    stored or cheap to compute.
     """
-    hot = find_hot_keys(rows, [key])[0]
+    spark, count = rows.sparkSession, rows.count()
+    limit = math.ceil(count / (2 * task_count(spark)))
+    hot = find_hot_keys(rows, [key], limit)[0] if count > hot_key_rows(spark) else NO_HOT_KEYS
     # Rows that agree in all their integers are still parted by the task that reads them.
     marked = rows.withColumn("_task", F.spark_partition_id()) if hot else rows
     return salted_join(marked, table, key, how, left_hot=hot).drop("_task")
