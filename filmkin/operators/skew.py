@@ -202,9 +202,15 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     There are then at most two hot keys per task. The rows are counted first, so they should be
     stored or cheap to compute.
     """
-    spark, count = rows.sparkSession, rows.count()
-    limit = math.ceil(count / (2 * task_count(spark)))
-    hot = find_hot_keys(rows, [key], limit)[0] if count > hot_key_rows(spark) else NO_HOT_KEYS
+    count, keyed = rows.agg(F.count("*"), F.count(key)).first()
+    if count <= hot_key_rows(rows.sparkSession):
+        return rows.join(table, key, how)
+    limit = math.ceil(count / (2 * task_count(rows.sparkSession)))
+    if count - keyed > limit and how in ("left", "left_anti"):
+        # Rows without a key match nothing, so they go around the join instead of into one task.
+        joined = look_up(rows.where(F.isnotnull(key)), table, key, how)
+        return joined.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
+    hot = find_hot_keys(rows, [key], limit)[0]
     # Rows that agree in all their integers are still parted by the task that reads them.
     marked = rows.withColumn("_task", F.spark_partition_id()) if hot else rows
     return salted_join(marked, table, key, how, left_hot=hot).drop("_task")

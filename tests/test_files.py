@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from filmkin.cli import build_parser
 from filmkin.operators import catalog
 from filmkin.operators.ratings import as_ratings
 from filmkin.plans.from_files import recommend_cosine, recommend_knn, run_cosine_job
 from filmkin.plans.ingest import load_movies, load_ratings, rejected_lines, scan_ratings
 from filmkin.sources.delivery import Delivery, MalformedLinesError
 from filmkin.sources.lines import parse_titles
+from filmkin.sources.releases import Releases
 from filmkin.sources.store import Output
 from filmkin.sources.tables import SchemaError, conform
 from tests.support import assert_same_rows, frame, matrix_of, run_command, write_tables
@@ -142,6 +144,17 @@ def test_the_title_lists_command_reports_the_lines_it_read(folder, output):
     assert_same_rows(output.table("title_lists").read().collect(), [(1, [], []), (2, [], [])])
 
 
+def test_a_delivery_is_released_and_rolled_back_by_command(folder, tmp_path, output):
+    def released_ratings() -> int:
+        return Releases(output).current().table("ratings").read().count()
+
+    run_command(output, "release", folder, "--tables", write_tables(tmp_path))
+    assert released_ratings() == 5
+    arguments = build_parser().parse_args(["roll-back", "--output", output.path])
+    arguments.run(output.spark, arguments)
+    assert released_ratings() == 0
+
+
 def test_a_table_job_takes_options_and_writes_csv(odd_tables, output):
     run_command(output, "top-movies-per-genre", odd_tables, "--length", "1", "--format", "csv")
     header, *rows = text_of(output, "result")

@@ -127,17 +127,17 @@ def test_a_neighbor_of_many_is_salted_although_no_user_or_movie_is_hot(spark, ho
 
 
 @pytest.mark.parametrize("join", [look_up, enrich])
-def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, monkeypatch, join):
+def test_a_lookup_spreads_a_hot_key_and_rows_without_one(spark, monkeypatch, join):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set(skew.HOT_KEY_SETTING, 50)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(6_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    rows = session.range(6_000).selectExpr("array(0, id, NULL)[id % 3] AS key", "id")
     table = session.range(6_000).selectExpr("id AS key", "-id AS value")
 
-    joined = join(rows, table, "key").select("id", "value", F.spark_partition_id()).collect()
-    assert sorted(row[:2] for row in joined) == [(n, -n * bool(n % 3)) for n in range(6_000)]
+    joined = join(rows, table, "key", "left").select("id", "value", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in joined) == [(n, (0, -n, None)[n % 3]) for n in range(6_000)]
     assert max(Counter(row[2] for row in joined).values()) < 6_000 / 4
 
 
