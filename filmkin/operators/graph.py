@@ -37,8 +37,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     graph, n_edges = spill_counted(edges.toDF("a", "b"))
     passes = []
     while n_edges:
-        ends = graph.selectExpr("explode(array(a, b)) AS node", "a", "b")
         crowded = n_edges > hot_key_rows(edges.sparkSession)
+        # A graph with no more rows than one key may have is not worth a shuffle.
+        graph = graph if crowded else graph.coalesce(1)
+        ends = graph.selectExpr("explode(array(a, b)) AS node", "a", "b")
         hubs = find_hot_keys(ends, ["node"])[0] if crowded else NO_HOT_KEYS
         merged = spill(
             ends.selectExpr("node", "explode(array(a, b)) AS end")
