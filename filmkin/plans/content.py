@@ -14,7 +14,7 @@ from filmkin.sources.delivery import Delivery, Intake, unpack
 from filmkin.sources.lines import parse_genres, parse_movies
 from filmkin.sources.store import Output
 from filmkin.sources.tables import conform, read_table
-from filmkin.workspace import materialize
+from filmkin.workspace import materialize, side_by_side
 
 __all__ = [
     "run_content_job",
@@ -87,9 +87,15 @@ def _described_lists(
     typed_in: DataFrame, movies: DataFrame, genres: DataFrame, length: int
 ) -> DataFrame:
     catalog = materialize(with_genre_ids(movies))
-    visitors = content.profiles(content.visitor_genre_weights(typed_in, catalog), "visitor_id")
-    best = content.best_movies(visitors, "visitor_id", content.genre_queues(catalog), length)
-    return enrich(best, with_genre_names(catalog, genres), "movie_id", "inner")
+    weights, queues, named = side_by_side(
+        catalog.sparkSession,
+        lambda: content.visitor_genre_weights(typed_in, catalog),
+        lambda: content.genre_queues(catalog),
+        lambda: with_genre_names(catalog, genres),
+    )
+    visitors = content.profiles(weights, "visitor_id")
+    best = content.best_movies(visitors, "visitor_id", queues, length)
+    return enrich(best, named, "movie_id", "inner")
 
 
 def _publish_report(output: Output, described: DataFrame) -> DataFrame:

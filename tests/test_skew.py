@@ -136,7 +136,8 @@ def test_a_lookup_spreads_a_hot_key_and_rows_without_one(spark, monkeypatch, joi
     rows = session.range(6_000).selectExpr("array(0, id, NULL)[id % 3] AS key", "id")
     table = session.range(6_000).selectExpr("id AS key", "-id AS value")
 
-    joined = join(rows, table, "key", "left").select("id", "value", F.spark_partition_id()).collect()
+    found = join(rows, table, "key", "left")
+    joined = found.select("id", "value", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in joined) == [(n, (0, -n, None)[n % 3]) for n in range(6_000)]
     assert max(Counter(row[2] for row in joined).values()) < 6_000 / 4
 
