@@ -1,9 +1,10 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-The terms of a text are its words and their stems, and a feature says whether a term occurs
-anywhere in the text, so an insult is not diluted by a long document. Besides a weight, each term
-has a vector of factors, whose products let two terms count for more, or less, together than
-apart: an insult next to the name of a group, say.
+The terms of a text are its words and their stems. One feature says whether a term occurs anywhere
+in the text, so an insult is not diluted by a long document, and a second whether it occurs again,
+which tells a tirade from a chance word. Besides a weight, each feature has a vector of factors,
+whose products let two terms count for more, or less, together than apart: an insult next to the
+name of a group, say.
 """
 
 from __future__ import annotations
@@ -29,15 +30,18 @@ THRESHOLD = 0.3
 
 _STEM_LETTERS = 5
 
-# The G statistic that a term unrelated to the label reaches once in a thousand.
-_SIGNIFICANT = 10.8
+# The G statistic that a term unrelated to the label reaches about once in ten thousand.
+_SIGNIFICANT = 15.1
+
+# A text's distinct terms, and for each a level: the number of binary digits in its count.
+_BAG = "struct<terms: array<int>, levels: array<tinyint>>"
 
 _ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the ``terms`` that are features, and the ``machine`` fitted to them."""
+    """The hashes of the ``terms`` that have features, and the ``machine`` fitted to them."""
 
     terms: np.ndarray
     machine: FactorizationMachine | None
@@ -53,7 +57,7 @@ class ToxicityModel:
     def _scores(self, texts: pa.Array) -> pa.Array:
         packed = _features(self.terms, *_occurrences(texts), len(texts))
         blocks = np.array_split(packed, 1 + len(packed) // _ROWS_AT_ONCE)
-        present = (np.unpackbits(rows, axis=1, count=len(self.terms)) for rows in blocks)
+        present = (np.unpackbits(rows, axis=1, count=2 * len(self.terms)) for rows in blocks)
         return pa.array(np.concatenate([self.machine.probabilities(1.0 * x) for x in present]))
 
 
@@ -62,16 +66,16 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 100_000,
-    telling_terms: int = 2048,
+    telling_terms: int = 1024,
     common_terms: int = 64,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the texts of those ``docs`` that ``labels`` marks with ``toxic`` 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of ``doc_id``. Spark counts the terms
-    of their texts and picks as features the ``telling_terms`` most tied to the label and the
-    ``common_terms`` most frequent, which may matter only in pairs. Each example then comes down
-    to one bit per feature, 27 MB in all at the defaults, and the machine is fitted to those bits.
+    of their texts and picks the ``telling_terms`` most tied to the label and the ``common_terms``
+    most frequent, which may matter only in pairs. Each example then comes down to two bits for
+    each of these, 27 MB in all at the defaults, and the machine is fitted to those bits.
 
     Labels with a null in either column are ignored. Of several labels for one ``doc_id`` the
     highest counts, and of several texts one. Other columns are ignored, and either table may be
@@ -87,22 +91,23 @@ def fit_toxicity(
     examples = spill(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "toxic", over_texts(_distinct_terms, "array<int>").alias("terms"))
+        .select("doc_id", "toxic", over_texts(_bags, _BAG).alias("bag"))
         .groupBy("doc_id", "toxic")
-        .agg(F.max("terms").alias("terms"))
+        .agg(F.max("bag").alias("bag"))
+        .select("doc_id", "toxic", "bag.*")
     )
     n_examples, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic:
         return ToxicityModel(np.zeros(0, np.int32), None)
 
-    terms = _choose_terms(examples, n_examples, n_toxic, telling_terms, common_terms)
+    terms = _choose_terms(examples, telling_terms, common_terms)
     schema = "doc_id bigint, toxic int, features binary"
     encoded = over_batches(examples, partial(_encode_examples, terms), schema)
     table = encoded.toArrow().sort_by("doc_id")
     packed = np.frombuffer(b"".join(as_list(table["features"])), np.uint8)
     machine = FactorizationMachine.fit(
-        packed.reshape(n_examples, (len(terms) + 7) // 8),
-        len(terms),
+        packed.reshape(n_examples, (2 * len(terms) + 7) // 8),
+        2 * len(terms),
         table["toxic"].to_numpy(),
         training,
     )
@@ -118,28 +123,36 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-def _choose_terms(
-    examples: DataFrame, n_examples: int, n_toxic: int, telling: int, common: int
-) -> np.ndarray:
+def _choose_terms(examples: DataFrame, telling: int, common: int) -> np.ndarray:
+    """The hashes of the terms whose mass is shared most unevenly by label, and of the commonest.
+
+    A term's mass is the sum of its levels. It is held against the mass of all terms and not the
+    number of texts, or every rare word of a few long toxic texts would look telling.
+    """
     counts = spill(
-        examples.select("toxic", F.explode("terms").alias("term"))
+        examples.select("toxic", F.inline(F.arrays_zip("terms", "levels")).alias("term", "level"))
         .groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-        .where("n > 1")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.sum("level").alias("mass"),
+            F.sum(F.col("level") * F.col("toxic")).alias("toxic"),
+        )
     )
+    all_mass, all_toxic = (n or 0 for n in counts.agg(F.sum("mass"), F.sum("toxic")).first())
 
     def log_likelihood(toxic: Column, n: Column) -> Column:
         parts = (F.when(part > 0, part * F.log(part / n)) for part in (toxic, n - toxic))
         return sum(F.coalesce(part, F.lit(0.0)) for part in parts)
 
-    # How much better the labels are explained by knowing which texts have the term.
+    # How much better the labels are explained by telling this term from all others.
     evidence = 2 * (
-        log_likelihood(F.col("toxic"), F.col("n"))
-        + log_likelihood(n_toxic - F.col("toxic"), n_examples - F.col("n"))
-        - log_likelihood(F.lit(n_toxic), F.lit(n_examples))
+        log_likelihood(F.col("toxic"), F.col("mass"))
+        + log_likelihood(all_toxic - F.col("toxic"), all_mass - F.col("mass"))
+        - log_likelihood(F.lit(all_toxic), F.lit(all_mass))
     )
-    most_telling = counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "term")
-    most_common = counts.orderBy(F.desc("n"), "term")
+    shared = counts.where("n_texts > 1")
+    most_telling = shared.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "term")
+    most_common = shared.orderBy(F.desc("n_texts"), "term")
     chosen = most_telling.limit(telling).union(most_common.limit(common))
     return np.unique(np.array([row.term for row in chosen.collect()], np.int32))
 
@@ -161,26 +174,30 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _bags(texts: pa.Array) -> pa.Array:
     owners, hashes = _occurrences(texts)
-    pairs = np.sort(owners << 32 | hashes.view(np.uint32))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    pairs, counts = np.unique(owners << 32 | hashes.view(np.uint32), return_counts=True)
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
+    parts = (pairs.astype(np.int32), np.frexp(counts)[1].astype(np.int8))
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in parts]
+    return pa.StructArray.from_arrays(lists, ["terms", "levels"])
 
 
 def _features(terms: np.ndarray, owners: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
-    """For each of ``rows`` texts, one packed bit for each of the ``terms``."""
-    feature = pd.Index(terms).get_indexer(hashes)
-    present = np.zeros((rows, len(terms)), bool)
-    present[owners[feature >= 0], feature[feature >= 0]] = True
-    return np.packbits(present, axis=1)
+    """For each of ``rows`` texts and each of the ``terms``, packed bits for once and for again."""
+    term = pd.Index(terms).get_indexer(hashes)
+    cells, counts = np.unique(owners[term >= 0] * len(terms) + term[term >= 0], return_counts=True)
+    present = np.zeros((rows * len(terms), 2), bool)
+    present[cells] = counts[:, None] >= (1, 2)
+    return np.packbits(present.reshape(rows, 2 * len(terms)), axis=1)
 
 
 def _encode_examples(terms: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
         owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["terms"]))
-        packed = _features(terms, owners, batch["terms"].flatten().to_numpy(), len(batch))
+        hashes, levels = (batch[name].flatten().to_numpy() for name in ("terms", "levels"))
+        times = levels * pd.Index(hashes).isin(terms)
+        packed = _features(terms, owners.repeat(times), hashes.repeat(times), len(batch))
         features = pa.array(map(np.ndarray.tobytes, packed), pa.binary())
         ids = batch["doc_id"].cast(pa.int64())
         yield pa.record_batch({"doc_id": ids, "toxic": batch["toxic"], "features": features})

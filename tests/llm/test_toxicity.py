@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from filmkin.llm import queries
 from filmkin.llm.factorization import FactorizationMachine, Training
@@ -59,6 +60,23 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
     assert accuracy(Training(factors=0)) <= 0.8
 
 
+def test_a_repeated_term_is_told_from_a_single_mention(spark):
+    texts = [prose(n, 30) + " blorg" * (n % 3) for n in range(600)]
+    toxic = [int(n % 3 == 2) for n in range(600)]
+    fitted = fit_toxicity(documents(spark, enumerate(texts[:510])), labels(spark, enumerate(toxic)))
+    assert [int(score >= 0.3) for score in scores(spark, fitted, texts[510:])] == toxic[510:]
+
+
+def test_the_ordinary_words_of_long_toxic_texts_do_not_pass_for_telling(spark):
+    # Each insult is in only half of the toxic texts, and many ordinary words are in all of them.
+    toxic = [prose(n, 3000) + f" {INSULTS[n % 2]}" * 4 for n in range(40)]
+    texts = toxic + [prose(n, 30) for n in range(40, 2040)]
+    marks = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    docs = documents(spark, enumerate(texts))
+    fitted = fit_toxicity(docs, marks, telling_terms=200, common_terms=0)
+    assert {xxhash.xxh32_intdigest(word) for word in INSULTS} <= set(fitted.terms.view(np.uint32))
+
+
 def test_an_insult_counts_wherever_it_stands(spark, model):
     long = prose(7, 50_000)
     clean, *toxic = scores(spark, model, [long, f"{long} «BLORG»!", "a blorgish thing"])
