@@ -46,7 +46,8 @@ class LanguageModel:
 
         All languages are equally likely beforehand, and a tie goes to the first by name. A text
         that is null or has no letter is ``und`` with score 0, as is every text for a model that
-        knows no language.
+        knows no language. Only learned languages are compared, so a text in any other is given
+        the closest of them, and may score high.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
