@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not, more likely than not, in one language of the stored corpus.
+    """Drop documents unless one language of the stored corpus is as likely as all its others.
 
     Null texts and those without a letter go. A document's own ``lang`` plays no part.
     """
