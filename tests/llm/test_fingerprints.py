@@ -7,6 +7,7 @@ from filmkin.llm.fingerprints import (
     as_hex,
     containment,
     containment_in_corpus,
+    containment_in_text,
     with_sketches,
 )
 from tests.llm.corpus import ODD_ROWS, documents, prose, table, uses_python
@@ -23,7 +24,7 @@ def shingle_hashes(text):
 
 
 def plain_sketch(hashes, fraction=1 / 8):
-    return sorted(value for value in hashes if value < fraction * 2**63) or sorted(hashes)[:1]
+    return [value for n, value in enumerate(sorted(hashes)) if n < 32 or value < fraction * 2**63]
 
 
 def sketched_pairs(spark, pairs):
@@ -49,6 +50,26 @@ def test_a_paragraph_is_found_in_a_book(spark):
     assert found == [1, pytest.approx(0.5, abs=0.12), 0, pytest.approx(0.02, abs=0.01)]
 
 
+def test_near_copies_of_short_and_repetitive_texts_get_their_true_share(spark):
+    texts = [prose(n, 12) for n in range(40)] + [f"{prose(n, 6)} " * 50 for n in range(40)]
+    pairs = [(text, " ".join([*text.split()[:-3], prose(99, 3)])) for text in texts]
+    found = sketched_pairs(spark, pairs).select(containment("a", "b")).collect()
+    hashed = [(shingle_hashes(text), shingle_hashes(copy)) for text, copy in pairs]
+    assert [row[0] for row in found] == [len(a & b) / len(a) for a, b in hashed]
+
+
+def test_a_short_text_is_never_missed_in_a_long_one(spark):
+    quotes = [prose(n, 5 + 3 * n) for n in range(40)]
+    book = " ".join([prose(98, 2000), *quotes])
+    texts = [*quotes, prose(99, 9)]
+    pairs = sketched_pairs(spark, [(text, book) for text in texts])
+    found = pairs.select(containment("a", "b"), containment_in_text("a", "right")).collect()
+    assert {row[0] for row in found[:-1]} == {None, 1}
+    assert [row[1] for row in found] == [1] * 40 + [0]
+    in_corpus = containment_in_corpus(*(documents(spark, enumerate(x)) for x in (texts, [book])))
+    assert [row.containment for row in sorted(in_corpus.collect())] == [1] * 40 + [0]
+
+
 def test_empty_and_tiny_texts_are_alike_only_if_equal(spark):
     pairs = [(None, ""), ("", "word"), ("word", None), ("word", "Word"), ("word", "other")]
     found = sketched_pairs(spark, pairs).select(containment("a", "b")).collect()
@@ -66,7 +87,7 @@ def test_containment_in_a_whole_corpus(spark, hot_above):
     hot_above(3)
     shared = [(60 + n, f"{prose(0, 80)} {prose(60 + n, 80)}") for n in range(9)]
     rows = [(1, None), (None, prose(2, 40)), *shared, shared[0]]
-    known = {value for _, text in ODD_ROWS for value in plain_sketch(shingle_hashes(text))}
+    known = {value for _, text in ODD_ROWS for value in shingle_hashes(text)}
     expected = {}
     for doc_id, text in rows:
         own = set(plain_sketch(shingle_hashes(text)))
