@@ -1,8 +1,9 @@
-"""A second-order factorization machine over binary features (Rendle, ICDM 2010)."""
+"""A second-order factorization machine over sparse features (Rendle, ICDM 2010)."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,6 +21,40 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix whose rows each take the next ``sizes`` entries of ``columns`` and ``values``."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    # Makes NumPy leave ``array @ rows`` to this class.
+    __array_ufunc__ = None
+
+    def __pow__(self, exponent: int) -> SparseRows:
+        return replace(self, values=self.values**exponent)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 2:
+            by_column = [self @ column for column in dense.T]
+            return np.reshape(by_column, (dense.shape[1], len(self.sizes))).T
+        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+        sums[filled] = np.add.reduceat(dense.take(self.columns) * self.values, starts)
+        return sums
+
+    def __rmatmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 2:
+            return np.array([row @ self for row in dense], np.float32).reshape(-1, self.width)
+        products = dense.repeat(self.sizes) * self.values
+        return np.bincount(self.columns, products, self.width).astype(np.float32)
+
+
+Matrix = np.ndarray | SparseRows
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """Log-odds are ``bias``, plus a weight per feature, plus a product of factors per pair."""
@@ -28,50 +63,58 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of a matrix of zeros and ones."""
+    def probabilities(self, present: Matrix) -> np.ndarray:
+        """The chance of label 1 for each row of a matrix of feature values."""
         return self._forward(present)[0]
 
-    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, present: Matrix) -> tuple[np.ndarray, np.ndarray]:
         # All pairs in linear time: half of the square of the sum, less the sum of the squares.
         summed = present @ self.factors
-        linear = self.weights - np.square(self.factors).sum(axis=1) / 2
-        log_odds = self.bias + present @ linear + np.square(summed).sum(axis=1) / 2
+        pairs = np.square(summed).sum(axis=1) - present**2 @ np.square(self.factors).sum(axis=1)
+        log_odds = self.bias + present @ self.weights + pairs / 2
         return (1 + np.tanh(log_odds / 2)) / 2, summed
 
-    def _gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def _gradients(self, present: Matrix, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean log loss along the bias, the weights and the factors."""
         predicted, summed = self._forward(present)
         errors = (predicted - labels) / len(labels)
-        by_weight = errors @ present
-        by_factor = present.T @ (errors[:, None] * summed) - by_weight[:, None] * self.factors
-        return [errors.sum(), by_weight, by_factor]
+        by_factor = (errors * summed.T) @ present - (errors @ present**2) * self.factors.T
+        return [errors.sum(), errors @ present, by_factor.T]
 
     @classmethod
     def fit(
-        cls, packed: np.ndarray, n_features: int, labels: np.ndarray, training: Training
+        cls,
+        batches: Iterable[tuple[Matrix, np.ndarray]],
+        noisy: np.ndarray,
+        n_examples: int,
+        n_positive: int,
+        training: Training,
     ) -> FactorizationMachine:
-        """Fit by Adam to one or more rows of features, as ``np.packbits`` packs them."""
+        """Fit by Adam, a step for each batch of rows and labels drawn from ``n_examples``.
+
+        ``noisy`` has a flag for each feature. Flagged ones are many and mostly chance, so their
+        weights are held back like factors.
+        """
         random = np.random.default_rng(training.seed)
-        positive = (labels.sum() + 0.5) / (len(labels) + 1)
+        positive = (n_positive + 0.5) / (n_examples + 1)
         parameters = [
             np.array(np.log(positive / (1 - positive)), np.float32),
-            np.zeros(n_features, np.float32),
-            random.normal(0, 0.01, (n_features, training.factors)).astype(np.float32),
+            np.zeros(len(noisy), np.float32),
+            random.normal(0, 0.01, (training.factors, len(noisy))).astype(np.float32).T,
         ]
         machine = cls(*parameters)
-        penalties = (0, training.weight_penalty, training.factor_penalty)
+        by_weight = np.where(noisy, training.factor_penalty, training.weight_penalty)
+        penalties = (0, by_weight.astype(np.float32), training.factor_penalty)
         # A step in every factor moves hundreds of pairs at once, so factors take smaller ones.
-        rates = (training.learning_rate, training.learning_rate, training.learning_rate / 10)
+        fast, slow = training.learning_rate, training.learning_rate / 10
+        rates = (fast, np.where(noisy, slow, fast).astype(np.float32), slow)
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
 
-        for step in range(1, training.steps + 1):
-            rows = random.integers(len(labels), size=training.batch_size)
-            present = np.unpackbits(packed[rows], axis=1, count=n_features).astype(np.float32)
-            slopes = machine._gradients(present, labels[rows].astype(np.float32))
+        for step, (present, labels) in zip(range(1, training.steps + 1), batches):
+            slopes = machine._gradients(present, labels)
             pace = (1 - step / training.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for n, values in enumerate(parameters):
-                slope = slopes[n] + penalties[n] / len(labels) * values
+                slope = slopes[n] + penalties[n] / n_examples * values
                 means[n] += 0.1 * (slope - means[n])
                 squares[n] += 0.001 * (slope * slope - squares[n])
                 values -= pace * rates[n] * means[n] / (np.sqrt(squares[n]) + 1e-8)

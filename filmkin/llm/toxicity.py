@@ -1,16 +1,19 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-The terms of a text are its words and their stems. One feature says whether a term occurs anywhere
-in the text, so an insult is not diluted by a long document, and a second whether it occurs again,
-which tells a tirade from a chance word. Besides a weight, each feature has a vector of factors,
-whose products let two terms count for more, or less, together than apart: an insult next to the
-name of a group, say.
+The terms of a text are its words and their stems. The most telling and the commonest terms have two
+features each. One says whether the term occurs anywhere in the text, so an insult is not diluted by
+a long document, and a second whether it occurs again, which tells a tirade from a chance word.
+Every other term is hashed into a bucket, which is a feature too. Besides a weight, each feature has
+a vector of factors, whose products let two terms count for more, or less, together than apart: an
+insult next to the name of a group, say.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.llm.factorization import FactorizationMachine, Training
+from filmkin.llm.factorization import FactorizationMachine, SparseRows, Training
 from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts
 from filmkin.llm.words import only_letters, split_words
 from filmkin.workspace import spill
@@ -36,12 +39,20 @@ _SIGNIFICANT = 15.1
 # A text's distinct terms, and for each a level: the number of binary digits in its count.
 _BAG = "struct<terms: array<int>, levels: array<tinyint>>"
 
-_ROWS_AT_ONCE = 1024
+# The first features are the buckets; those of the chosen terms follow.
+_BUCKETS = 1 << 15
+
+# In a text with more features than this, buckets count for less by the square root of the ratio,
+# or the chance pairs of a long text would drown its telling terms.
+_FULL_BUCKETS = 32
+
+# About how many terms of the examples are fetched at once during the fit.
+_TERMS_PER_SHARD = 2_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the ``terms`` that have features, and the ``machine`` fitted to them."""
+    """The hashes of the ``terms`` with features of their own, and the fitted ``machine``."""
 
     terms: np.ndarray
     machine: FactorizationMachine | None
@@ -49,16 +60,14 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The chance, 0 to 1, that a whole text is toxic.
 
-        Null and empty texts score like any text without a known term. A model that has seen no
+        Null and empty texts score like any text without a term. A model that has seen no
         toxic example scores everything 0.
         """
         return F.lit(0.0) if self.machine is None else over_texts(self._scores, "double", text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        packed = _features(self.terms, *_occurrences(texts), len(texts))
-        blocks = np.array_split(packed, 1 + len(packed) // _ROWS_AT_ONCE)
-        present = (np.unpackbits(rows, axis=1, count=2 * len(self.terms)) for rows in blocks)
-        return pa.array(np.concatenate([self.machine.probabilities(1.0 * x) for x in present]))
+        sizes, features = _features(self.terms, *_bags(texts).flatten())
+        return pa.array(self.machine.probabilities(_rows(self.terms, sizes, features)))
 
 
 def fit_toxicity(
@@ -74,8 +83,8 @@ def fit_toxicity(
 
     At most ``max_examples`` labels are used, chosen by a hash of ``doc_id``. Spark counts the terms
     of their texts and picks the ``telling_terms`` most tied to the label and the ``common_terms``
-    most frequent, which may matter only in pairs. Each example then comes down to two bits for
-    each of these, 27 MB in all at the defaults, and the machine is fitted to those bits.
+    most frequent; all others share 32,768 buckets. The examples stay stored as sparse rows, and the
+    fit holds only one shard of some 8 MB at a time.
 
     Labels with a null in either column are ignored. Of several labels for one ``doc_id`` the
     highest counts, and of several texts one. Other columns are ignored, and either table may be
@@ -96,21 +105,15 @@ def fit_toxicity(
         .agg(F.max("bag").alias("bag"))
         .select("doc_id", "toxic", "bag.*")
     )
-    n_examples, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
+    totals = examples.agg(F.count("*"), F.sum("toxic"), F.sum(F.size("levels")))
+    n_examples, n_toxic, n_terms = totals.first()
     if not n_toxic:
         return ToxicityModel(np.zeros(0, np.int32), None)
 
     terms = _choose_terms(examples, telling_terms, common_terms)
-    schema = "doc_id bigint, toxic int, features binary"
-    encoded = over_batches(examples, partial(_encode_examples, terms), schema)
-    table = encoded.toArrow().sort_by("doc_id")
-    packed = np.frombuffer(b"".join(as_list(table["features"])), np.uint8)
-    machine = FactorizationMachine.fit(
-        packed.reshape(n_examples, (2 * len(terms) + 7) // 8),
-        2 * len(terms),
-        table["toxic"].to_numpy(),
-        training,
-    )
+    batches = _training_batches(examples, terms, 1 + n_terms // _TERMS_PER_SHARD, training)
+    is_bucket = np.arange(_BUCKETS + 2 * len(terms)) < _BUCKETS
+    machine = FactorizationMachine.fit(batches, is_bucket, n_examples, n_toxic, training)
     return ToxicityModel(terms, machine)
 
 
@@ -183,21 +186,49 @@ def _bags(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(lists, ["terms", "levels"])
 
 
-def _features(terms: np.ndarray, owners: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
-    """For each of ``rows`` texts and each of the ``terms``, packed bits for once and for again."""
+def _features(terms: np.ndarray, bags: pa.Array, levels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct features each text has, and their numbers, text after text."""
+    owners = np.repeat(np.arange(len(bags)), pc.list_value_length(bags))
+    hashes = bags.flatten().to_numpy()
     term = pd.Index(terms).get_indexer(hashes)
-    cells, counts = np.unique(owners[term >= 0] * len(terms) + term[term >= 0], return_counts=True)
-    present = np.zeros((rows * len(terms), 2), bool)
-    present[cells] = counts[:, None] >= (1, 2)
-    return np.packbits(present.reshape(rows, 2 * len(terms)), axis=1)
+    once = owners << 32 | np.where(term >= 0, _BUCKETS + 2 * term, hashes % _BUCKETS)
+    again = once[(term >= 0) & (levels.flatten().to_numpy() > 1)] + 1
+    cells = np.sort(np.concatenate([once, again]))
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    return np.bincount(cells >> 32, minlength=len(bags)), cells.astype(np.int32)
+
+
+def _rows(terms: np.ndarray, sizes: np.ndarray, features: np.ndarray) -> SparseRows:
+    """The features with their values: 1 for a chosen term, and at most 1 for a bucket."""
+    scale = np.sqrt(_FULL_BUCKETS / np.maximum(sizes, _FULL_BUCKETS), dtype=np.float32)
+    values = np.where(features < _BUCKETS, scale.repeat(sizes), 1)
+    return SparseRows(sizes, features.astype(np.intp), values, _BUCKETS + 2 * len(terms))
 
 
 def _encode_examples(terms: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
-        owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["terms"]))
-        hashes, levels = (batch[name].flatten().to_numpy() for name in ("terms", "levels"))
-        times = levels * pd.Index(hashes).isin(terms)
-        packed = _features(terms, owners.repeat(times), hashes.repeat(times), len(batch))
-        features = pa.array(map(np.ndarray.tobytes, packed), pa.binary())
+        sizes, numbers = _features(terms, batch["terms"], batch["levels"])
+        features = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), numbers)
         ids = batch["doc_id"].cast(pa.int64())
         yield pa.record_batch({"doc_id": ids, "toxic": batch["toxic"], "features": features})
+
+
+def _training_batches(
+    examples: DataFrame, terms: np.ndarray, n_shards: int, training: Training
+) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """Random examples and their labels without end, from one shard after the other."""
+    schema = "doc_id bigint, toxic int, features array<int>"
+    encoded = spill(over_batches(examples, partial(_encode_examples, terms), schema))
+    random = np.random.default_rng(training.seed)
+
+    @lru_cache(maxsize=1)
+    def fetch(shard: int) -> pa.Table:
+        own = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)) == shard)
+        return own.toArrow().sort_by("doc_id")
+
+    for table in map(fetch, cycle(range(n_shards))):
+        for _ in range(0, len(table), training.batch_size):
+            drawn = table.take(random.integers(len(table), size=training.batch_size))
+            sizes = pc.list_value_length(drawn["features"]).to_numpy()
+            features = pc.list_flatten(drawn["features"]).to_numpy()
+            yield _rows(terms, sizes, features), drawn["toxic"].to_numpy()

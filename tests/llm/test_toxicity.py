@@ -60,6 +60,20 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
     assert accuracy(Training(factors=0)) <= 0.8
 
 
+def test_a_pair_of_rare_terms_is_learned(spark):
+    # Each of the four terms is in 4% of the texts, and half of those are toxic, as of all others.
+    picks = [(n % 2, n // 2 % 2) for n in range(420)]
+    paired = [f"{INSULTS[i]} {prose(n, 20)} {GROUPS[g]}" for n, (i, g) in enumerate(picks)]
+    others = [f"{prose(500 + n, 21)} {('fumble', 'grawk')[n % 2]}" for n in range(3680)]
+    toxic = [n % 2 for n in range(len(others))] + [int(i == g) for i, g in picks]
+    docs = documents(spark, enumerate(others + paired[:-100]))
+    fitted = fit_toxicity(docs, labels(spark, enumerate(toxic)))
+    rare = {xxhash.xxh32_intdigest(word) for word in INSULTS + GROUPS}
+    assert not rare & set(fitted.terms.view(np.uint32))
+    found = scores(spark, fitted, paired[-100:])
+    assert np.mean([(score >= 0.5) == mark for score, mark in zip(found, toxic[-100:])]) >= 0.98
+
+
 def test_a_repeated_term_is_told_from_a_single_mention(spark):
     texts = [prose(n, 30) + " blorg" * (n % 3) for n in range(600)]
     toxic = [int(n % 3 == 2) for n in range(600)]
