@@ -29,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents unless one language of the stored corpus is as likely as all its others.
 
-    Null texts and those without a letter go. A document's own ``lang`` plays no part.
+    Null texts, those without a letter and those that fit none of these languages go. A document's
+    own ``lang`` plays no part.
     """
     return language.keep_identified(docs, queries.language_model(spark, sf_dir))
 

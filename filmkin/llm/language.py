@@ -22,7 +22,7 @@ from filmkin.llm.columns import whole_text
 from filmkin.llm.lattice import Lattice, Vocabulary
 from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts, text_slices
 from filmkin.llm.tokenizer import Tokenizer
-from filmkin.llm.words import WordMemo, only_letters, split_words
+from filmkin.llm.words import WordMemo, Words, only_letters, split_words
 from filmkin.workspace import spill
 
 UNDETERMINED = "und"
@@ -30,6 +30,11 @@ UNDETERMINED = "und"
 # This share of each language's probability is spread evenly, so no piece is ever impossible.
 _SMOOTHING = 1e-3
 
+# A text is foreign to the model if it is this many times as surprising, character for character,
+# as the examples, even after allowing for a few pieces never seen, such as a name in a short text.
+_MAX_SURPRISE = 2
+_STRAY_PIECES = 2
+
 _WORDS_PER_LATTICE = 4096
 
 
@@ -41,31 +46,49 @@ class LanguageModel:
     vocabulary: Vocabulary
     log_probs: np.ndarray
 
-    def identify(self, text: Column | str = "text") -> Column:
+    def identify(self, text: Column | str = "text", *, reject_foreign: bool = False) -> Column:
         """A struct of the likeliest ``lang`` of a whole text and its probability as ``score``.
 
         All languages are equally likely beforehand, and a tie goes to the first by name. A text
         that is null or has no letter is ``und`` with score 0, as is every text for a model that
         knows no language. Only learned languages are compared, so a text in any other is given
-        the closest of them, and may score high.
+        the closest of them, and may score high. With ``reject_foreign``, a text that fits the
+        learned languages far worse than their examples did is ``und`` as well.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        return over_texts(self._identify, "struct<lang: string, score: double>", text)
+        kernel = partial(self._identify, reject_foreign=reject_foreign)
+        return over_texts(kernel, "struct<lang: string, score: double>", text)
 
-    def _identify(self, texts: pa.Array) -> pa.Array:
+    def _identify(self, texts: pa.Array, reject_foreign: bool) -> pa.Array:
         words, by_word = self._memo.look_up(only_letters(texts))
         columns = by_word.flatten().to_numpy().reshape(-1, len(self.languages)).T
         owners = words.owners()
         totals = np.array([np.bincount(owners, own[words.index], len(texts)) for own in columns])
         confidence = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        lettered = pc.match_substring_regex(texts, r"\pL")
+        known = pc.match_substring_regex(texts, r"\pL")
+        if reject_foreign:
+            known = pc.and_(known, pa.array(self._reach_floor(words, columns)))
         likeliest = pa.array(self.languages).take(totals.argmax(axis=0))
         return pa.StructArray.from_arrays(
-            [pc.if_else(lettered, likeliest, UNDETERMINED), pc.if_else(lettered, confidence, 0.0)],
+            [pc.if_else(known, likeliest, UNDETERMINED), pc.if_else(known, confidence, 0.0)],
             ["lang", "score"],
         )
 
+    def _reach_floor(self, words: Words, by_language: np.ndarray) -> np.ndarray:
+        """A flag for each text. Each word counts in its best language, so a text may mix them."""
+        lengths = pc.utf8_length(words.distinct).to_numpy() + 1
+        surplus = (by_language - np.outer(self._floors, lengths)).max(axis=0)
+        totals = np.bincount(words.owners(), surplus[words.index], len(words.offsets) - 1)
+        return totals >= _STRAY_PIECES * np.log(_SMOOTHING / len(self.vocabulary))
+
+    @cached_property
+    def _floors(self) -> np.ndarray:
+        """Each language's lowest log likelihood per character, from its examples' piece shares."""
+        pieces, shares = self.vocabulary.pieces, np.exp(self.log_probs)
+        characters = np.array([sum(code >> 6 != 0b10 for code in piece) for piece in pieces])
+        return _MAX_SURPRISE * (shares * self.log_probs).sum(axis=0) / (characters @ shares)
+
     @cached_property
     def _memo(self) -> WordMemo:
         vocabulary, log_probs = self.vocabulary, self.log_probs
@@ -114,13 +137,14 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose ``text`` is in one of the ``languages``, by default any that is known.
 
-    Texts without a letter go, and so do those whose language is less likely than ``min_score``.
+    Texts without a letter go, and so do those whose language is less likely than ``min_score``,
+    and those that fit no learned language, such as gibberish or text in another language.
     A model that knows no language cannot doubt any, and keeps every text that has a letter. Each
     row is judged on its own, other columns pass through, and no rows give no rows.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    found = model.identify()
+    found = model.identify(reject_foreign=True)
     wanted = model.languages if languages is None else languages
     return docs.where(found["lang"].isin(*wanted) & (found["score"] >= min_score))
 

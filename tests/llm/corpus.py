@@ -41,6 +41,9 @@ ODD_TEXTS = [
     prose(0, 30_000),
 ]
 
+# The ids of the odd texts whose many letters are in none of the made-up languages.
+FOREIGN_IDS = [5, 6, 7, 9]
+
 # Each odd text once, then rows without an id, a repeated row and a repeated id.
 ODD_ROWS = [
     *enumerate(ODD_TEXTS),

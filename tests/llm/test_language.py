@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from filmkin.llm import queries
 from filmkin.llm.language import fit_languages, keep_identified
 from filmkin.llm.lattice import Lattice, Vocabulary
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import FOREIGN_IDS, ODD_ROWS, documents, prose
 
 # Languages made up for the test, by their syllables.
 SYLLABLES = {"aa": "an ble ed he in on re st th", "bb": "sch ung ü ein ber", "cc": "ка ро ми на"}
@@ -82,7 +82,7 @@ def test_the_filter_keeps_rows_unchanged(spark, model):
     assert all(math.isfinite(score) for _, score in found)
 
     def rows_in(*languages):
-        judged = zip(docs.collect(), found)
+        judged = (pair for pair in zip(docs.collect(), found) if pair[0].doc_id not in FOREIGN_IDS)
         return [row for row, (lang, score) in judged if lang in languages and score >= 0.5]
 
     assert keep_identified(docs, model).collect() == rows_in(*SYLLABLES)
@@ -90,6 +90,17 @@ def test_the_filter_keeps_rows_unchanged(spark, model):
     assert keep_identified(documents(spark, []), model).collect() == []
 
 
+def test_gibberish_and_unlearned_languages_are_dropped(spark, model):
+    # Gibberish and two further languages, made up for the test.
+    unlearned = ("q w x z k j v p", "ka lu mi ää yö tti", "λα μο πε τι")
+    foreign = [prose(n, n, own) for own in unlearned for n in (10, 2000)]
+    clean = [prose(100 + n, n, own) for own in SYLLABLES.values() for n in (1, 3, 10, 2000)]
+    clean += [f"{prose(1, 300)} {prose(2, 200, SYLLABLES['cc'])}", f"{prose(3, 3)} Paris"]
+    assert all(score >= 0.5 for _, score in identified(spark, model, foreign[:4]))
+    kept = keep_identified(documents(spark, enumerate(foreign + clean)), model)
+    assert [row.text for row in kept.collect()] == clean
+
+
 def test_a_model_without_examples_knows_no_language(spark, piece_tokenizer):
     model = fit_languages(documents(spark, []), piece_tokenizer)
     assert identified(spark, model, ["word"]) == [("und", 0.0)]
