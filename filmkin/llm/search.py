@@ -21,11 +21,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.llm.tasks import Batches, over_batches
+from filmkin.llm.tasks import Batches, as_matrix, over_batches
 from filmkin.operators.ranking import top_per_group
 from filmkin.sources.store import Output
 from filmkin.workspace import materialize, materialize_with, task_count
@@ -130,7 +129,7 @@ class _Tile:
         self.query_ids, self.cutoffs, self.cutoff_ids = (
             queries.field(name).to_numpy() for name in ("vec_id", "cutoff", "cutoff_id")
         )
-        sides = [_matrix(side.field("vector"), width) for side in (queries, rows)]
+        sides = [as_matrix(side.field("vector"), width) for side in (queries, rows)]
         largest = width * math.prod(float(np.abs(1.0 * side).max()) for side in sides)
         self.exact = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
         self._left, self._right = (side.astype(self.exact) for side in sides)
@@ -148,13 +147,6 @@ class _Tile:
         return np.concatenate(sums)
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = vectors.flatten().to_numpy()
-    return matrix
-
-
 def _heads_of_lists(depth: int, tile: _Tile) -> Pairs:
     """Phase 1: for each query, the ``depth`` best rows of each list."""
     depth = min(depth, len(tile.row_ids))

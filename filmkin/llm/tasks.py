@@ -42,6 +42,24 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of at most ``width`` integers as rows, filled up with zeros."""
+    matrix = np.zeros((len(vectors), width), np.int64)
+    filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[filled] = vectors.flatten().to_numpy()
+    return matrix
+
+
+def over_values(kernel: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
+    """A column with one result of ``kernel`` for each value."""
+    shared = _share(SparkSession.active(), kernel)
+
+    def apply_to_values(batch: pa.Array) -> pa.Array:
+        return shared.value(batch)
+
+    return F.arrow_udf(apply_to_values, result_type)(values)
+
+
 def over_texts(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:
