@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmkin.llm import language, licenses, mixing, packing, search, simhash, token_counts, toxicity
+from filmkin.llm import (
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    packing,
+    search,
+    simhash,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from filmkin.llm.columns import in_fold, word_count
 from filmkin.llm.tokenizer import Tokenizer
 from filmkin.workspace import spill
@@ -161,9 +172,44 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each vector whose id is a multiple of 50, the five others with the highest product."""
-    vectors = read(spark, tables_dir, "embeddings").select(
+def integer_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(vec_id, vector)`` in steps of 1/256; the vector is null unless all of it is finite."""
+    return read(spark, tables_dir, "embeddings").select(
         "vec_id", search.quantize("embedding", 256).alias("vector")
     )
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 50, the five others with the highest product."""
+    vectors = integer_embeddings(spark, tables_dir)
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's place along the four leading components of all distinct vectors, a row each.
+
+    ``explained`` is the component's share of the variance, and ``identity_error`` shows how well
+    the whitening has worked.
+    """
+    vectors = integer_embeddings(spark, tables_dir)
+    distinct = whitening.distinct_vectors(vectors)
+    model = whitening.fit_whitening(distinct, components=4)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        vectors.select("vec_id", model.transform().alias("found"))
+        .select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("i", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("i") + 1).alias("component"),
+            F.lit(model.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("i")].alias("explained"),
+            F.lit(model.identity_error(distinct)).alias("identity_error"),
+        )
+    )
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the smallest id in its group of similar texts."""
+    return jaccard.similarity_groups(read(spark, tables_dir, "documents"))
