@@ -36,6 +36,12 @@ class SparseRows:
     def __pow__(self, exponent: int) -> SparseRows:
         return replace(self, values=self.values**exponent)
 
+    def leading(self, width: int) -> SparseRows:
+        """The matrix of the first columns."""
+        kept = np.flatnonzero(self.columns < width)
+        sizes = np.diff(np.searchsorted(kept, np.cumsum(self.sizes)), prepend=0)
+        return SparseRows(sizes, self.columns[kept], self.values[kept], width)
+
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         if dense.ndim == 2:
             by_column = [self @ column for column in dense.T]
@@ -47,7 +53,8 @@ class SparseRows:
 
     def __rmatmul__(self, dense: np.ndarray) -> np.ndarray:
         if dense.ndim == 2:
-            return np.array([row @ self for row in dense], np.float32).reshape(-1, self.width)
+            by_row = np.array([row @ self for row in dense], np.float32)
+            return by_row.reshape(len(dense), self.width)
         products = dense.repeat(self.sizes) * self.values
         return np.bincount(self.columns, products, self.width).astype(np.float32)
 
@@ -57,7 +64,10 @@ Matrix = np.ndarray | SparseRows
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log-odds are ``bias``, plus a weight per feature, plus a product of factors per pair."""
+    """Log-odds are ``bias``, plus a weight per feature, plus a product of factors per pair.
+
+    ``factors`` may have rows for the first features only; the others then take no part in pairs.
+    """
 
     bias: np.ndarray
     weights: np.ndarray
@@ -67,47 +77,47 @@ class FactorizationMachine:
         """The chance of label 1 for each row of a matrix of feature values."""
         return self._forward(present)[0]
 
-    def _forward(self, present: Matrix) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, present: Matrix) -> tuple[np.ndarray, Matrix, np.ndarray]:
+        width = len(self.factors)
+        paired = present.leading(width) if isinstance(present, SparseRows) else present[:, :width]
         # All pairs in linear time: half of the square of the sum, less the sum of the squares.
-        summed = present @ self.factors
-        pairs = np.square(summed).sum(axis=1) - present**2 @ np.square(self.factors).sum(axis=1)
+        summed = paired @ self.factors
+        pairs = np.square(summed).sum(axis=1) - paired**2 @ np.square(self.factors).sum(axis=1)
         log_odds = self.bias + present @ self.weights + pairs / 2
-        return (1 + np.tanh(log_odds / 2)) / 2, summed
+        return (1 + np.tanh(log_odds / 2)) / 2, paired, summed
 
     def _gradients(self, present: Matrix, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean log loss along the bias, the weights and the factors."""
-        predicted, summed = self._forward(present)
+        predicted, paired, summed = self._forward(present)
         errors = (predicted - labels) / len(labels)
-        by_factor = (errors * summed.T) @ present - (errors @ present**2) * self.factors.T
+        by_factor = (errors * summed.T) @ paired - (errors @ paired**2) * self.factors.T
         return [errors.sum(), errors @ present, by_factor.T]
 
     @classmethod
     def fit(
         cls,
         batches: Iterable[tuple[Matrix, np.ndarray]],
-        noisy: np.ndarray,
+        n_features: int,
+        n_paired: int,
         n_examples: int,
         n_positive: int,
         training: Training,
     ) -> FactorizationMachine:
         """Fit by Adam, a step for each batch of rows and labels drawn from ``n_examples``.
 
-        ``noisy`` has a flag for each feature. Flagged ones are many and mostly chance, so their
-        weights are held back like factors.
+        Of the ``n_features``, the first ``n_paired`` get factors.
         """
         random = np.random.default_rng(training.seed)
         positive = (n_positive + 0.5) / (n_examples + 1)
         parameters = [
             np.array(np.log(positive / (1 - positive)), np.float32),
-            np.zeros(len(noisy), np.float32),
-            random.normal(0, 0.01, (training.factors, len(noisy))).astype(np.float32).T,
+            np.zeros(n_features, np.float32),
+            random.normal(0, 0.01, (training.factors, n_paired)).astype(np.float32).T,
         ]
         machine = cls(*parameters)
-        by_weight = np.where(noisy, training.factor_penalty, training.weight_penalty)
-        penalties = (0, by_weight.astype(np.float32), training.factor_penalty)
+        penalties = (0, training.weight_penalty, training.factor_penalty)
         # A step in every factor moves hundreds of pairs at once, so factors take smaller ones.
-        fast, slow = training.learning_rate, training.learning_rate / 10
-        rates = (fast, np.where(noisy, slow, fast).astype(np.float32), slow)
+        rates = (training.learning_rate, training.learning_rate, training.learning_rate / 10)
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
 
         for step, (present, labels) in zip(range(1, training.steps + 1), batches):

@@ -1,19 +1,21 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-The terms of a text are its words and their stems. The most telling and the commonest terms have two
-features each. One says whether the term occurs anywhere in the text, so an insult is not diluted by
-a long document, and a second whether it occurs again, which tells a tirade from a chance word.
-Every other term is hashed into a bucket, which is a feature too. Besides a weight, each feature has
-a vector of factors, whose products let two terms count for more, or less, together than apart: an
-insult next to the name of a group, say.
+The terms of a text are its words and their stems. The commonest terms, and those that tell the
+label alone or in a pair, have two features each. One says whether the term occurs anywhere in the
+text, so an insult is not diluted by a long document, and a second whether it occurs again, which
+tells a tirade from a chance word. Every other term is hashed into a bucket, which is a feature too.
+
+Besides a weight, the features of telling terms have a vector of factors, whose products let two
+terms count for more, or less, together than apart: an insult and the name of a group, say. Such a
+pair counts the same in a text of any length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
-from itertools import cycle
+from itertools import chain, cycle
 
 import numpy as np
 import pandas as pd
@@ -23,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmkin.llm import interactions
 from filmkin.llm.factorization import FactorizationMachine, SparseRows, Training
-from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts
+from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts, over_values, slices
 from filmkin.llm.words import only_letters, split_words
 from filmkin.workspace import spill
 
@@ -39,12 +42,10 @@ _SIGNIFICANT = 15.1
 # A text's distinct terms, and for each a level: the number of binary digits in its count.
 _BAG = "struct<terms: array<int>, levels: array<tinyint>>"
 
-# The first features are the buckets; those of the chosen terms follow.
+# The first features are those of the chosen terms; the buckets follow.
 _BUCKETS = 1 << 15
 
-# In a text with more features than this, buckets count for less by the square root of the ratio,
-# or the chance pairs of a long text would drown its telling terms.
-_FULL_BUCKETS = 32
+_BYTES_AT_ONCE = 2 << 20
 
 # About how many terms of the examples are fetched at once during the fit.
 _TERMS_PER_SHARD = 2_000_000
@@ -66,8 +67,13 @@ class ToxicityModel:
         return F.lit(0.0) if self.machine is None else over_texts(self._scores, "double", text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        sizes, features = _features(self.terms, *_bags(texts).flatten())
-        return pa.array(self.machine.probabilities(_rows(self.terms, sizes, features)))
+        parts = slices(texts, _BYTES_AT_ONCE)
+        return pa.concat_arrays([self._score_bags(_bags(texts[part])) for part in parts])
+
+    def _score_bags(self, bags: pa.Array) -> pa.Array:
+        encoding = _Encoding(self.terms, len(self.machine.weights) - 2 * len(self.terms))
+        rows = encoding.rows(*encoding.features(*bags.flatten()))
+        return pa.array(self.machine.probabilities(rows))
 
 
 def fit_toxicity(
@@ -75,7 +81,9 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 100_000,
+    max_pair_examples: int = 8192,
     telling_terms: int = 1024,
+    paired_terms: int = 1024,
     common_terms: int = 64,
     training: Training = Training(),
 ) -> ToxicityModel:
@@ -83,8 +91,9 @@ def fit_toxicity(
 
     At most ``max_examples`` labels are used, chosen by a hash of ``doc_id``. Spark counts the terms
     of their texts and picks the ``telling_terms`` most tied to the label and the ``common_terms``
-    most frequent; all others share 32,768 buckets. The examples stay stored as sparse rows, and the
-    fit holds only one shard of some 8 MB at a time.
+    most frequent. In up to ``max_pair_examples`` that these fail to explain, it then counts pairs
+    of terms and picks the ``paired_terms``. All others share 32,768 buckets. The examples stay
+    stored as sparse rows, and the fit holds only one shard of some 8 MB at a time.
 
     Labels with a null in either column are ignored. Of several labels for one ``doc_id`` the
     highest counts, and of several texts one. Other columns are ignored, and either table may be
@@ -100,7 +109,7 @@ def fit_toxicity(
     examples = spill(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "toxic", over_texts(_bags, _BAG).alias("bag"))
+        .select("doc_id", "toxic", over_texts(_all_bags, _BAG).alias("bag"))
         .groupBy("doc_id", "toxic")
         .agg(F.max("bag").alias("bag"))
         .select("doc_id", "toxic", "bag.*")
@@ -110,11 +119,20 @@ def fit_toxicity(
     if not n_toxic:
         return ToxicityModel(np.zeros(0, np.int32), None)
 
-    terms = _choose_terms(examples, telling_terms, common_terms)
-    batches = _training_batches(examples, terms, 1 + n_terms // _TERMS_PER_SHARD, training)
-    is_bucket = np.arange(_BUCKETS + 2 * len(terms)) < _BUCKETS
-    machine = FactorizationMachine.fit(batches, is_bucket, n_examples, n_toxic, training)
-    return ToxicityModel(terms, machine)
+    def fit(encoding: _Encoding, n_paired: int, settings: Training) -> ToxicityModel:
+        n_shards = 1 + min(n_terms, n_examples * encoding.width) // _TERMS_PER_SHARD
+        batches = _training_batches(examples, encoding, n_shards, settings)
+        sizes = (encoding.width, 2 * n_paired, n_examples, n_toxic)
+        return ToxicityModel(encoding.terms, FactorizationMachine.fit(batches, *sizes, settings))
+
+    telling, common = _choose_terms(examples, telling_terms, common_terms)
+    # With a single bucket, the additive model has too few weights to learn its examples by heart.
+    brief = replace(training, factors=0, steps=training.steps // 4)
+    additive = fit(_Encoding(_distinct(telling, common), 1), 0, brief)
+    chance = over_values(additive._score_bags, "double", F.struct("terms", "levels"))
+    judged = examples.withColumns({"label": F.col("toxic"), "chance": chance})
+    paired = _distinct(telling, interactions.paired_terms(judged, paired_terms, max_pair_examples))
+    return fit(_Encoding(_distinct(paired, common), _BUCKETS), len(paired), training)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -126,7 +144,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-def _choose_terms(examples: DataFrame, telling: int, common: int) -> np.ndarray:
+def _distinct(*terms: Iterable[int]) -> np.ndarray:
+    return np.fromiter(dict.fromkeys(chain(*terms)), np.int32)
+
+
+def _choose_terms(examples: DataFrame, telling: int, common: int) -> list[list[int]]:
     """The hashes of the terms whose mass is shared most unevenly by label, and of the commonest.
 
     A term's mass is the sum of its levels. It is held against the mass of all terms and not the
@@ -156,8 +178,8 @@ def _choose_terms(examples: DataFrame, telling: int, common: int) -> np.ndarray:
     shared = counts.where("n_texts > 1")
     most_telling = shared.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "term")
     most_common = shared.orderBy(F.desc("n_texts"), "term")
-    chosen = most_telling.limit(telling).union(most_common.limit(common))
-    return np.unique(np.array([row.term for row in chosen.collect()], np.int32))
+    chosen = (most_telling.take(telling), most_common.take(common))
+    return [[row.term for row in rows] for rows in chosen]
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -186,49 +208,64 @@ def _bags(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(lists, ["terms", "levels"])
 
 
-def _features(terms: np.ndarray, bags: pa.Array, levels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct features each text has, and their numbers, text after text."""
-    owners = np.repeat(np.arange(len(bags)), pc.list_value_length(bags))
-    hashes = bags.flatten().to_numpy()
-    term = pd.Index(terms).get_indexer(hashes)
-    once = owners << 32 | np.where(term >= 0, _BUCKETS + 2 * term, hashes % _BUCKETS)
-    again = once[(term >= 0) & (levels.flatten().to_numpy() > 1)] + 1
-    cells = np.sort(np.concatenate([once, again]))
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    return np.bincount(cells >> 32, minlength=len(bags)), cells.astype(np.int32)
+def _all_bags(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_bags(texts[part]) for part in slices(texts, _BYTES_AT_ONCE)])
 
 
-def _rows(terms: np.ndarray, sizes: np.ndarray, features: np.ndarray) -> SparseRows:
-    """The features with their values: 1 for a chosen term, and at most 1 for a bucket."""
-    scale = np.sqrt(_FULL_BUCKETS / np.maximum(sizes, _FULL_BUCKETS), dtype=np.float32)
-    values = np.where(features < _BUCKETS, scale.repeat(sizes), 1)
-    return SparseRows(sizes, features.astype(np.intp), values, _BUCKETS + 2 * len(terms))
-
+@dataclass(frozen=True)
+class _Encoding:
+    """Numbers the features: two for each of the ``terms``, and then the ``buckets``."""
 
-def _encode_examples(terms: np.ndarray, batches: Batches) -> Batches:
-    for batch in batches:
-        sizes, numbers = _features(terms, batch["terms"], batch["levels"])
-        features = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), numbers)
-        ids = batch["doc_id"].cast(pa.int64())
-        yield pa.record_batch({"doc_id": ids, "toxic": batch["toxic"], "features": features})
+    terms: np.ndarray
+    buckets: int
+
+    @property
+    def width(self) -> int:
+        return 2 * len(self.terms) + self.buckets
+
+    def features(self, bags: pa.Array, levels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many distinct features each text has, and their numbers, text after text."""
+        owners = np.repeat(np.arange(len(bags)), pc.list_value_length(bags))
+        hashes = bags.flatten().to_numpy()
+        term = pd.Index(self.terms).get_indexer(hashes)
+        bucket = 2 * len(self.terms) + hashes % self.buckets
+        once = owners << 32 | np.where(term >= 0, 2 * term, bucket)
+        again = once[(term >= 0) & (levels.flatten().to_numpy() > 1)] + 1
+        cells = np.sort(np.concatenate([once, again]))
+        cells = cells[np.diff(cells, prepend=-1) > 0]
+        return np.bincount(cells >> 32, minlength=len(bags)), cells.astype(np.int32)
+
+    def rows(self, sizes: np.ndarray, features: np.ndarray) -> SparseRows:
+        """A chosen term has the value 1. A text's buckets, however many, weigh as one together."""
+        scale = 1 / np.sqrt(sizes.repeat(sizes), dtype=np.float32)
+        values = np.where(features < 2 * len(self.terms), 1, scale)
+        return SparseRows(sizes, features.astype(np.intp), values, self.width)
+
+    def encode(self, batches: Batches) -> Batches:
+        for batch in batches:
+            sizes, numbers = self.features(batch["terms"], batch["levels"])
+            features = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), numbers)
+            ids = batch["doc_id"].cast(pa.int64())
+            yield pa.record_batch({"doc_id": ids, "toxic": batch["toxic"], "features": features})
 
 
 def _training_batches(
-    examples: DataFrame, terms: np.ndarray, n_shards: int, training: Training
+    examples: DataFrame, encoding: _Encoding, n_shards: int, training: Training
 ) -> Iterator[tuple[SparseRows, np.ndarray]]:
     """Random examples and their labels without end, from one shard after the other."""
-    schema = "doc_id bigint, toxic int, features array<int>"
-    encoded = spill(over_batches(examples, partial(_encode_examples, terms), schema))
+    rows = over_batches(examples, encoding.encode, "doc_id bigint, toxic int, features array<int>")
+    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
+    # Sorted into small row groups, a shard can be fetched without reading the others.
+    encoded = spill(sharded.sortWithinPartitions("shard"), {"parquet.block.size": 1 << 19})
     random = np.random.default_rng(training.seed)
 
     @lru_cache(maxsize=1)
     def fetch(shard: int) -> pa.Table:
-        own = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)) == shard)
-        return own.toArrow().sort_by("doc_id")
+        return encoded.where(F.col("shard") == shard).toArrow().sort_by("doc_id")
 
     for table in map(fetch, cycle(range(n_shards))):
         for _ in range(0, len(table), training.batch_size):
             drawn = table.take(random.integers(len(table), size=training.batch_size))
             sizes = pc.list_value_length(drawn["features"]).to_numpy()
             features = pc.list_flatten(drawn["features"]).to_numpy()
-            yield _rows(terms, sizes, features), drawn["toxic"].to_numpy()
+            yield encoding.rows(sizes, features), drawn["toxic"].to_numpy()

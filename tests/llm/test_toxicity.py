@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -45,10 +47,11 @@ def test_the_fast_formula_sums_all_pairs_and_its_slopes_are_right():
     assert (loss() - before) / 1e-6 == pytest.approx(slope, rel=1e-3)
 
 
-def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
+@pytest.mark.parametrize("n_words", [20, 250])
+def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark, n_words):
     rng = random.Random(1)
     picks = [(rng.randrange(2), rng.randrange(2)) for _ in range(1200)]
-    texts = [f"{INSULTS[i]} {prose(n, 20)} {GROUPS[g]}" for n, (i, g) in enumerate(picks)]
+    texts = [f"{INSULTS[i]} {prose(n, n_words)} {GROUPS[g]}" for n, (i, g) in enumerate(picks)]
     toxic = [int(i == g) for i, g in picks]
     examples = documents(spark, list(enumerate(texts[:1000]))), labels(spark, enumerate(toxic))
 
@@ -57,19 +60,21 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
         return np.mean([(score >= 0.5) == mark for score, mark in zip(found, toxic[1000:])])
 
     assert accuracy(Training()) >= 0.98
-    assert accuracy(Training(factors=0)) <= 0.8
+    assert accuracy(Training(factors=0)) <= 0.65
 
 
-def test_a_pair_of_rare_terms_is_learned(spark):
+@pytest.mark.parametrize("n_words", [20, 250])
+def test_a_pair_of_rare_terms_is_learned(spark, n_words):
     # Each of the four terms is in 4% of the texts, and half of those are toxic, as of all others.
     picks = [(n % 2, n // 2 % 2) for n in range(420)]
-    paired = [f"{INSULTS[i]} {prose(n, 20)} {GROUPS[g]}" for n, (i, g) in enumerate(picks)]
-    others = [f"{prose(500 + n, 21)} {('fumble', 'grawk')[n % 2]}" for n in range(3680)]
+    paired = [f"{INSULTS[i]} {prose(n, n_words)} {GROUPS[g]}" for n, (i, g) in enumerate(picks)]
+    others = [f"{prose(500 + n, n_words + 1)} {('fumble', 'grawk')[n % 2]}" for n in range(3680)]
     toxic = [n % 2 for n in range(len(others))] + [int(i == g) for i, g in picks]
     docs = documents(spark, enumerate(others + paired[:-100]))
     fitted = fit_toxicity(docs, labels(spark, enumerate(toxic)))
     rare = {xxhash.xxh32_intdigest(word) for word in INSULTS + GROUPS}
-    assert not rare & set(fitted.terms.view(np.uint32))
+    with_factors = fitted.terms[: len(fitted.machine.factors) // 2].view(np.uint32)
+    assert rare <= set(with_factors) and len(with_factors) < 20
     found = scores(spark, fitted, paired[-100:])
     assert np.mean([(score >= 0.5) == mark for score, mark in zip(found, toxic[-100:])]) >= 0.98
 
@@ -97,6 +102,26 @@ def test_an_insult_counts_wherever_it_stands(spark, model):
     assert clean < 0.3 <= min(toxic)
 
 
+def plain_score(model, text: str) -> float:
+    words, machine = text.lower().split(), model.machine
+    terms = Counter(map(xxhash.xxh32_intdigest, words + [f"{w[:5]}-" for w in words if len(w) > 4]))
+    chosen = {term: n for n, term in enumerate(model.terms.view(np.uint32).tolist())}
+    own = [2 * chosen[t] + n for t in terms.keys() & chosen for n in range(min(terms[t], 2))]
+    buckets = list({2 * len(chosen) + term % 2**15 for term in terms.keys() - chosen})
+    factors = [machine.factors[n] for n in own if n < len(machine.factors)]
+    pairs = sum(a @ b for a, b in combinations(factors, 2))
+    hashed = machine.weights[buckets].sum() / math.sqrt(len(own) + len(buckets) or 1)
+    return 1 / (1 + math.exp(-machine.bias - machine.weights[own].sum() - hashed - pairs))
+
+
+def test_scores_are_those_of_the_plain_formula_and_a_tie_is_dropped(spark, model):
+    texts = ["", "An", *(prose(n, 9 * n) + " Blorg" * (n % 3) for n in range(30))]
+    found = scores(spark, model, texts)
+    assert found == pytest.approx([plain_score(model, text) for text in texts], rel=1e-4)
+    one = documents(spark, [(1, texts[1])])
+    assert [drop_toxic(one, model, t).count() for t in (found[1], found[1] * 1.0001)] == [0, 1]
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(spark, model):
     docs = documents(spark, [*ODD_ROWS, (60, "Blorg."), (60, "Blorg.")])
     assert all(0 <= row[0] <= 1 for row in docs.select(model.score()).collect())
