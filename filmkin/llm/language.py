@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from filmkin.llm.columns import whole_text
 from filmkin.llm.lattice import Lattice, Vocabulary
-from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts, text_slices
+from filmkin.llm.tasks import Batches, as_list, over_batches, over_texts, slices, text_slices
 from filmkin.llm.tokenizer import Tokenizer
 from filmkin.llm.words import WordMemo, Words, only_letters, split_words
 from filmkin.workspace import spill
@@ -35,7 +35,7 @@ _SMOOTHING = 1e-3
 _MAX_SURPRISE = 2
 _STRAY_PIECES = 2
 
-_WORDS_PER_LATTICE = 4096
+_BYTES_PER_LATTICE = 48 << 10
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class LanguageModel:
         vocabulary, log_probs = self.vocabulary, self.log_probs
 
         def log_likelihoods(words: pa.Array) -> pa.Array:
-            lattices = (Lattice(vocabulary, as_list(some)) for some in _few_at_a_time(words))
+            lattices = (lattice for lattice, _ in _lattices(vocabulary, words))
             rows = [log_probs[:0], *(lattice.log_likelihoods(log_probs) for lattice in lattices)]
             values = np.concatenate(rows, axis=None, dtype=np.float32)
             return pa.FixedSizeListArray.from_arrays(values, log_probs.shape[1])
@@ -109,6 +109,7 @@ def fit_languages(
 
     A repeated row counts each time. A language whose texts hold no letter is not learned. The
     model has a number for each language and piece, so more than ``max_languages`` are refused.
+    Other columns are ignored, and no rows give a model that knows no language.
     """
     vocabulary = Vocabulary(piece.encode() for piece in tokenizer.pieces())
     examples = docs.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
@@ -165,8 +166,10 @@ def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     return LanguageModel(model.languages, model.vocabulary, np.log(shares))
 
 
-def _few_at_a_time[Rows: (pa.Array, pa.RecordBatch)](words: Rows) -> Iterator[Rows]:
-    return (words.slice(n, _WORDS_PER_LATTICE) for n in range(0, len(words), _WORDS_PER_LATTICE))
+def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[Lattice, slice]]:
+    """Lattices over whole words, however long, and which of the words each one holds."""
+    parts = slices(words, _BYTES_PER_LATTICE) if len(words) else ()
+    return ((Lattice(vocabulary, as_list(words[part])), part) for part in parts)
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -192,9 +195,8 @@ def _count_pieces(model: LanguageModel, batches: Batches) -> Batches:
     counts = np.zeros_like(model.log_probs)
     for language, words in _by_language(batches):
         column = model.languages.index(language)
-        for some in _few_at_a_time(words):
-            counts[:, column] += Lattice(model.vocabulary, as_list(some["word"])).expected_counts(
-                model.log_probs[:, column], some["n"].to_numpy()
-            )
+        for lattice, part in _lattices(model.vocabulary, words["word"]):
+            uses = words["n"][part].to_numpy()
+            counts[:, column] += lattice.expected_counts(model.log_probs[:, column], uses)
     piece, language = np.nonzero(counts)
     yield pa.record_batch({"piece": piece, "language": language, "uses": counts[piece, language]})

@@ -7,7 +7,7 @@ a batch advance together, one byte per step.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import chain
 
@@ -58,8 +58,8 @@ class Lattice:
         last, piece = last[edges], piece[edges]
         # The byte before an edge; -1, a spare cell, where the edge begins its word.
         before = np.where(vocabulary.sizes[piece] < depth[last], last - vocabulary.sizes[piece], -1)
-        cuts = np.flatnonzero(np.diff(depth[last])) + 1
-        self._steps = list(zip(*(np.split(values, cuts) for values in (before, last, piece))))
+        self._edges = np.array([before, last, piece])
+        self._cuts = np.flatnonzero(np.diff(depth[last], prepend=0, append=0))
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """A row for each word, given a row for each piece; each column is a model of its own."""
@@ -70,16 +70,21 @@ class Lattice:
         forward, counts = self._forward(log_probs), np.zeros(len(log_probs))
         flow = np.zeros(self._n_bytes + 1)
         flow[self._word_ends] = word_counts
-        for before, last, piece in reversed(self._steps):
+        for before, last, piece in self._steps(-1):
             through = flow[last] * np.exp(forward[before] + log_probs[piece] - forward[last])
             flow[before] += through
             np.add.at(counts, piece, through)
         return counts
 
+    def _steps(self, direction: int = 1) -> Iterator[np.ndarray]:
+        """The edges that end at the first byte of a word, then at the second, and so on."""
+        for n in range(len(self._cuts) - 1)[::direction]:
+            yield self._edges[:, self._cuts[n] : self._cuts[n + 1]]
+
     def _forward(self, log_probs: np.ndarray) -> np.ndarray:
         """For each byte, the log probability of its word up to and including it."""
         forward = np.zeros((self._n_bytes + 1, *log_probs.shape[1:]))
-        for before, last, piece in self._steps:
+        for before, last, piece in self._steps():
             firsts = np.flatnonzero(np.diff(last, prepend=-1))
             paths = forward[before] + log_probs[piece]
             forward[last[firsts]] = np.logaddexp.reduceat(paths, firsts)

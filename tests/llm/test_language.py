@@ -2,13 +2,15 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmkin.llm import queries
-from filmkin.llm.language import fit_languages, keep_identified
+from filmkin.llm.language import LanguageModel, fit_languages, keep_identified
 from filmkin.llm.lattice import Lattice, Vocabulary
+from filmkin.llm.words import only_letters
 from tests.llm.corpus import FOREIGN_IDS, ODD_ROWS, documents, prose
 
 # Languages made up for the test, by their syllables.
@@ -61,6 +63,31 @@ def test_a_very_long_word_is_scored_to_its_end():
     assert lattice.log_likelihoods(log_probs).tolist() == [[-20_002], [-4]]
 
 
+def plain_log_likelihoods(model, text: str) -> np.ndarray:
+    """The forward sum over each word's segmentations, for all languages at once."""
+    pieces, total = dict(zip(model.vocabulary.pieces, model.log_probs)), 0
+    for word in (f" {word}".encode() for word in text.lower().split()):
+        sums = [0]
+        for end in range(1, len(word) + 1):
+            starts = (n for n in range(max(end - 48, 0), end) if word[n:end] in pieces)
+            sums.append(np.logaddexp.reduce([sums[n] + pieces[word[n:end]] for n in starts]))
+        total += sums[-1]
+    return total
+
+
+def test_texts_are_scored_by_a_plain_forward_sum_however_long_a_run_is(spark, model):
+    # Between two nearly equal languages, the score shows the least difference in the sums.
+    noise = np.random.default_rng(0).normal(0, 1e-3, (len(model.vocabulary), 2))
+    close = LanguageModel(("x", "y"), model.vocabulary, model.log_probs[:, :1] + noise)
+    texts = [prose(5, 2000).replace(" ", ""), prose(6, 300).upper(), prose(7, 9, SYLLABLES["cc"])]
+    assert len(texts[0]) > 10_000
+    for text, found in zip(texts, identified(spark, close, texts)):
+        x, y = plain_log_likelihoods(close, text)
+        assert found == ("xy"[int(y > x)], pytest.approx(1 / (1 + np.exp(-abs(x - y))), abs=1e-3))
+    _, sums = close._memo.look_up(only_letters(pa.array(texts[:1])))
+    assert sums.to_pylist() == [pytest.approx(plain_log_likelihoods(close, texts[0]))]
+
+
 def test_whole_texts_decide_the_language(spark, model):
     late = f"{prose(1, 2000, SYLLABLES['bb'])} {prose(2, 30_000, SYLLABLES['cc'])}"
     texts = [prose(99, 8, own).upper() for own in SYLLABLES.values()]
@@ -114,9 +141,15 @@ def test_too_many_languages_are_refused(spark, piece_tokenizer):
         fit_languages(docs, piece_tokenizer, max_languages=2)
 
 
-def test_held_out_documents_get_their_language(spark, tables, stored_documents):
+def test_held_out_documents_get_their_language(spark, tables, stored_documents, tmp_path):
     result = queries.identify_languages(spark, tables).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in result)
     held_out = [row for row in result if row.held_out]
     right = [row.lang_pred == stored_documents[row.doc_id]["lang"] for row in held_out]
     assert len(result) == len(stored_documents) and np.mean(right) >= 0.98
+
+    hidden = {row.doc_id for row in held_out}
+    rows = [(n, d["text"], "zz" if n in hidden else d["lang"]) for n, d in stored_documents.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    again = queries.identify_languages(spark, str(tmp_path)).collect()
+    assert {row[:3] for row in again} == {row[:3] for row in result}
