@@ -2,8 +2,9 @@
 
 A sketch keeps every shingle hash that lies in the lowest ``fraction`` of the hash range (Broder,
 1997; Irber et al., 2022). All texts keep the same shingles, so a sketch grows with its text,
-sketches can be merged, and a paragraph can be found in a book. A short or repetitive text has few
-such hashes or none, so every sketch also keeps the ``min_hashes`` smallest.
+sketches can be merged, and a paragraph can be found in a book from the two sketches alone. A text
+with ``n`` distinct shingles has an empty sketch with the chance ``(1 - fraction) ** n``, so raise
+the fraction for texts as short as a sentence.
 """
 
 from __future__ import annotations
@@ -24,23 +25,17 @@ _HASH_RANGE = 1 << 63
 class Sketcher:
     """Makes sketches. Only those made with equal settings can be compared or merged."""
 
-    fraction: float = 1 / 8
+    fraction: float = 1 / 4
     shingle_words: int = 5
-    min_hashes: int = 32
 
     def __post_init__(self):
         if not 0 < self.fraction <= 1 or self.shingle_words < 1:
             raise ValueError("a sketch needs a fraction in (0, 1] and at least one word a shingle")
-        if self.min_hashes < 1:
-            raise ValueError("a sketch must keep at least one hash")
 
     def sketch(self, text: Column | str = "text") -> Column:
-        """The ascending distinct hashes below the threshold, and the ``min_hashes`` smallest.
-
-        A text with no more distinct shingles than that keeps them all; a null or blank text has an
-        empty sketch.
-        """
-        return once(self.hashes(text), self._retain)
+        """The ascending distinct hashes below the threshold; none for a null or blank text."""
+        highest = int(self.fraction * _HASH_RANGE) - 1
+        return merge(F.filter(self.hashes(text), lambda value: value <= highest))
 
     def hashes(self, text: Column | str = "text") -> Column:
         """The hash of every shingle of the whole lower-cased text, repeated or not.
@@ -60,60 +55,19 @@ class Sketcher:
         words = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(WORD), 0)
         return once(words, shingle_hashes)
 
-    def merge(self, *sketches: Column | str) -> Column:
-        """The sketch of all the shingles behind the given sketches."""
-        return once(F.concat(*sketches), self._retain)
-
-    def cutoff(self, sketch: Column | str) -> Column:
-        """The value up to which a sketch holds every hash of its text."""
-        reached = F.greatest(F.array_max(sketch), F.lit(self._highest))
-        return F.when(F.size(sketch) < self.min_hashes, _HASH_RANGE - 1).otherwise(reached)
 
-    @property
-    def _highest(self) -> int:
-        return int(self.fraction * _HASH_RANGE) - 1
+def merge(*sketches: Column | str) -> Column:
+    """The sketch of all the shingles behind the given sketches."""
+    return F.sort_array(F.array_distinct(F.concat(*sketches)))
 
-    def _retain(self, hashes: Column) -> Column:
-        def filled_up(low: Column) -> Column:
-            smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, self.min_hashes)
-            return F.when(F.size(low) < self.min_hashes, smallest).otherwise(F.sort_array(low))
 
-        low = F.filter(hashes, lambda value: value <= self._highest)
-        return once(F.array_distinct(low), filled_up)
-
-
-def containment(
-    part: Column | str, whole: Column | str, sketcher: Sketcher = Sketcher(), min_compared: int = 8
-) -> Column:
+def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share, 0 to 1, of the shingles behind ``part`` that ``whole`` has as well.
 
-    The sketches, both made by ``sketcher``, are compared up to the lower of their cutoffs. If that
-    leaves out hashes of ``part`` and keeps fewer than ``min_compared``, as for a sentence against a
-    book, the sketches cannot tell: the result is null, and ``containment_in_text`` has the answer.
     An empty sketch is contained only in an empty one.
     """
-
-    def share(compared: Column) -> Column:
-        enough = compared >= F.least(F.size(part), F.lit(min_compared))
-        return F.when(enough, F.try_divide(F.size(F.array_intersect(part, whole)), compared))
-
-    def count_up_to(cutoff: Column) -> Column:
-        return F.size(F.filter(part, lambda value: value <= cutoff))
-
-    found = once(once(sketcher.cutoff(whole), count_up_to), share)
-    return F.when(F.size(part) == 0, (F.size(whole) == 0).cast("double")).otherwise(found)
-
-
-def containment_in_text(
-    part: Column | str, text: Column | str, sketcher: Sketcher = Sketcher()
-) -> Column:
-    """Like ``containment``, but all of ``part`` is sought in all of a text, so it is never null."""
-
-    def share(hashes: Column) -> Column:
-        found = F.try_divide(F.size(F.array_intersect(hashes, part)), F.size(part))
-        return F.coalesce(found, (F.size(hashes) == 0).cast("double"))
-
-    return once(sketcher.hashes(text), share)
+    found = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    return F.coalesce(found, (F.size(whole) == 0).cast("double"))
 
 
 def as_hex(sketch: Column | str) -> Column:
@@ -136,14 +90,14 @@ def containment_in_corpus(
 ) -> DataFrame:
     """``(doc_id, n_hashes, containment)``: how much of each document occurs anywhere in a corpus.
 
-    The corpus becomes a table of all its shingle hashes, so it may have any size, and a short
-    document is found inside a long one. Rows that share a ``doc_id``, null included, pool their
-    sketches as one document. A document without words has a null containment.
+    The corpus becomes one merged sketch, held as a table, so it may have any size. Rows that share
+    a ``doc_id``, null included, pool their sketches as one document. A document with an empty
+    sketch has a null containment. Other columns are ignored, no documents give no rows, and an
+    empty corpus contains nothing.
     """
     hashes = F.explode_outer(sketcher.sketch()).alias("hash")
     own = spill(docs.select("doc_id", hashes).distinct())
-    known = corpus.select(F.explode_outer(sketcher.hashes()).alias("hash"))
-    merged = known.distinct().withColumn("found", F.lit(True))
+    merged = corpus.select(hashes).distinct().withColumn("found", F.lit(True))
     return (
         look_up(own, merged, "hash", "left")
         .groupBy("doc_id")

@@ -7,7 +7,7 @@ from filmkin.llm.fingerprints import (
     as_hex,
     containment,
     containment_in_corpus,
-    containment_in_text,
+    merge,
     with_sketches,
 )
 from tests.llm.corpus import ODD_ROWS, documents, prose, table, uses_python
@@ -23,13 +23,13 @@ def shingle_hashes(text):
     return hashes
 
 
-def plain_sketch(hashes, fraction=1 / 8):
-    return [value for n, value in enumerate(sorted(hashes)) if n < 32 or value < fraction * 2**63]
+def plain_sketch(hashes, fraction=1 / 4):
+    return sorted(value for value in hashes if value < fraction * 2**63)
 
 
-def sketched_pairs(spark, pairs):
+def sketched_pairs(spark, pairs, sketcher=Sketcher()):
     rows = table(spark, pairs, {"left": pa.string(), "right": pa.string()})
-    return with_sketches(rows, a="left", b="right")
+    return with_sketches(rows, sketcher, a="left", b="right")
 
 
 @pytest.mark.parametrize("fraction", [1 / 8, 1])
@@ -50,35 +50,36 @@ def test_a_paragraph_is_found_in_a_book(spark):
     assert found == [1, pytest.approx(0.5, abs=0.12), 0, pytest.approx(0.02, abs=0.01)]
 
 
-def test_near_copies_of_short_and_repetitive_texts_get_their_true_share(spark):
+@pytest.mark.parametrize("fraction", [1 / 4, 1])
+def test_short_and_repetitive_texts_are_compared_by_their_sketches_alone(spark, fraction):
     texts = [prose(n, 12) for n in range(40)] + [f"{prose(n, 6)} " * 50 for n in range(40)]
     pairs = [(text, " ".join([*text.split()[:-3], prose(99, 3)])) for text in texts]
-    found = sketched_pairs(spark, pairs).select(containment("a", "b")).collect()
-    hashed = [(shingle_hashes(text), shingle_hashes(copy)) for text, copy in pairs]
-    assert [row[0] for row in found] == [len(a & b) / len(a) for a, b in hashed]
-
-
-def test_a_short_text_is_never_missed_in_a_long_one(spark):
-    quotes = [prose(n, 5 + 3 * n) for n in range(40)]
-    book = " ".join([prose(98, 2000), *quotes])
-    texts = [*quotes, prose(99, 9)]
-    pairs = sketched_pairs(spark, [(text, book) for text in texts])
-    found = pairs.select(containment("a", "b"), containment_in_text("a", "right")).collect()
-    assert {row[0] for row in found[:-1]} == {None, 1}
-    assert [row[1] for row in found] == [1] * 40 + [0]
-    in_corpus = containment_in_corpus(*(documents(spark, enumerate(x)) for x in (texts, [book])))
+    found = sketched_pairs(spark, pairs, Sketcher(fraction)).select(containment("a", "b")).collect()
+    kept = [[set(plain_sketch(shingle_hashes(text), fraction)) for text in pair] for pair in pairs]
+    assert [row[0] for row in found] == [len(a & b) / len(a) if a else not b for a, b in kept]
+
+
+@pytest.mark.parametrize(("fraction", "shortest"), [(1 / 4, 25), (1, 5)])
+def test_a_short_text_is_found_in_a_long_one(spark, fraction, shortest):
+    quotes = [prose(n, shortest + 3 * n) for n in range(40)]
+    book, sketcher = " ".join([prose(98, 2000), *quotes]), Sketcher(fraction)
+    texts = [*quotes, prose(99, shortest + 4)]
+    pairs = sketched_pairs(spark, [(text, book) for text in texts], sketcher)
+    assert [row[0] for row in pairs.select(containment("a", "b")).collect()] == [1] * 40 + [0]
+    docs, corpus = (documents(spark, enumerate(some)) for some in (texts, [book]))
+    in_corpus = containment_in_corpus(docs, corpus, sketcher)
     assert [row.containment for row in sorted(in_corpus.collect())] == [1] * 40 + [0]
 
 
-def test_empty_and_tiny_texts_are_alike_only_if_equal(spark):
+def test_empty_and_tiny_texts_are_alike_only_if_their_sketches_are_equal(spark):
     pairs = [(None, ""), ("", "word"), ("word", None), ("word", "Word"), ("word", "other")]
-    found = sketched_pairs(spark, pairs).select(containment("a", "b")).collect()
+    found = sketched_pairs(spark, pairs, Sketcher(1)).select(containment("a", "b")).collect()
     assert [row[0] for row in found] == [1, 0, 0, 1, 0]
 
 
 def test_merged_sketches_are_the_sketch_of_the_union(spark):
     pairs = [(prose(1, 300), prose(1, 500)), (prose(2, 99), "tiny"), ("a", "b"), (None, None)]
-    merged = sketched_pairs(spark, pairs).select(Sketcher().merge("a", "b")).collect()
+    merged = sketched_pairs(spark, pairs).select(merge("a", "b")).collect()
     expected = [plain_sketch(shingle_hashes(a) | shingle_hashes(b)) for a, b in pairs]
     assert [row[0] for row in merged] == expected
 
