@@ -3,8 +3,8 @@
 The method is that of Cao and Wang (PODC 2004). The dimensions are split into a few *lists*, and a
 score is the sum of a row's partial scores in them.
 
-1. Every list names its best rows. Their full scores are gathered, and the k-th best of them is a
-   safe cutoff. (Partial scores can be negative, so only full ones are lower bounds.)
+1. The lists of a few shards name their best rows. Their full scores are gathered, and the k-th best
+   of them is a safe cutoff. (Partial scores can be negative, so only full ones are lower bounds.)
 2. The cutoff goes out to all lists. No row reaches it without reaching an even share of it in some
    list, so each list reports the rows above that uniform threshold.
 3. The missing parts of the reported rows' scores are computed, and the best k are the answer.
@@ -35,6 +35,9 @@ _SHARD_CELLS = 1 << 19
 
 MAX_BROADCAST_CELLS = 4_000_000
 
+# One in so many shards sets the cutoff, so about this many times k rows of all shards reach it.
+_SHARDS_PER_SCOUT = 8
+
 _NO_CUTOFF = 1 - 2**63
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -62,8 +65,9 @@ def top_k(
     in waves of about ``max_broadcast_cells`` components, and the rows stay where they are.
 
     Rows with a null id, vector or component take no part, and a repeated id counts once, with its
-    greatest vector. A shorter vector is filled up with zeros. A score must fit into 64 bits. Other
-    columns are ignored, and if either table is empty, so is the result.
+    greatest vector. A shorter vector is filled up with zeros. A score that is needed but does not
+    fit into 64 bits stops the job. Other columns are ignored, and if either table is empty, so is
+    the result.
     """
     if min(k, lists, max_broadcast_cells) < 1:
         raise ValueError("k, lists and max_broadcast_cells must be at least 1")
@@ -80,11 +84,12 @@ def top_k(
     shards = materialize(_bundles(rows, "shard", n_shards, "rows").repartition(tasks))
     n_waves = math.ceil(of_queries["count"] * width / max_broadcast_cells) or 1
     n_blocks = math.ceil(of_queries["count"] / n_waves / (shard_rows // 4)) or 1
+    scouts = shards.where(F.col("shard") % _SHARDS_PER_SCOUT == 0)
 
-    def best(asking: DataFrame, choose: Callable[[_Tile], Pairs]) -> DataFrame:
-        """Each query's k best among the rows that ``choose`` picks in every shard."""
+    def best(asking: DataFrame, among: DataFrame, choose: Callable[[_Tile], Pairs]) -> DataFrame:
+        """Each query's k best of the rows that ``choose`` picks ``among`` some shards."""
         blocks = F.broadcast(_bundles(asking, "block", n_blocks, "queries"))
-        visits = shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))"))
+        visits = among.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))"))
         scored = over_batches(
             visits.join(blocks, "block").select("queries", "rows"),
             partial(_score_chosen, choose, k, lists, width, exclude_own),
@@ -97,14 +102,14 @@ def top_k(
     found = Output(rows.sparkSession, exclusive=True).table("found")
     for number in range(n_waves):
         wave = queries.where(f"pmod(xxhash64('wave', vec_id), {n_waves}) = {number}")
-        gathered = best(wave.withColumns(unbounded), partial(_heads_of_lists, k + 1))
+        gathered = best(wave.withColumns(unbounded), scouts, partial(_heads_of_lists, k + 1))
         cutoffs = gathered.where(F.col("rank") == k).selectExpr(
             "query_id AS vec_id", "score AS cutoff", "vec_id AS cutoff_id"
         )
         bounded = wave.join(cutoffs, "vec_id", "left").withColumns(
             {name: F.coalesce(name, default) for name, default in unbounded.items()}
         )
-        found.append(best(materialize(bounded), _above_threshold))
+        found.append(best(materialize(bounded), shards, _above_threshold))
     return found.read()
 
 
@@ -166,7 +171,8 @@ def _above_threshold(tile: _Tile) -> Pairs:
         for goal in (tile.cutoffs, tile.cutoffs + 1)
     )
     threshold = np.where(tile.row_ids > tile.cutoff_ids[:, None], to_beat, to_tie)
-    return np.nonzero(np.any([scores >= threshold for scores in tile.partial_scores()], axis=0))
+    reached = np.any([scores >= threshold for scores in tile.partial_scores()], axis=0)
+    return np.nonzero(reached | (tile.cutoffs == _NO_CUTOFF)[:, None])
 
 
 def _score_chosen(
@@ -183,8 +189,9 @@ def _score_chosen(
             tile = _Tile(block.values, shard.values, lists, width)
             queries, rows = choose(tile)
             query_ids, row_ids = tile.query_ids[queries], tile.row_ids[rows]
-            scores = tile.full_scores(queries, rows)
-            passing = (scores >= tile.cutoffs[queries]) & ~(exclude_own & (query_ids == row_ids))
+            scores, cutoffs = tile.full_scores(queries, rows), tile.cutoffs[queries]
+            passing = (scores >= cutoffs) | (cutoffs == _NO_CUTOFF)
+            passing &= ~(exclude_own & (query_ids == row_ids))
             columns = (query_ids, row_ids, scores)
             found = np.array([column[passing].astype(np.int64) for column in columns])
             found = found[:, np.lexsort((found[1], -found[2], found[0]))]

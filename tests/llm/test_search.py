@@ -67,6 +67,13 @@ def test_odd_rows_few_rows_and_huge_components(spark):
     assert top_k(nothing, everything, 5).collect() == top_k(everything, nothing, 5).collect() == []
 
 
+@pytest.mark.parametrize("huge", [2**63 - 1, -(2**63)])
+def test_a_score_beyond_64_bits_stops_the_job(spark, huge):
+    asking, rows = vectors(spark, [(0, [9])]), vectors(spark, [(1, [1]), (2, [huge])])
+    with pytest.raises(Exception, match="OverflowError"):
+        top_k(asking, rows, 5).collect()
+
+
 def test_only_finite_vectors_are_quantized(spark):
     given = [[0.5, -0.001, 0.0], [], None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     rows = table(spark, [(vector,) for vector in given], {"embedding": pa.list_(pa.float32())})
