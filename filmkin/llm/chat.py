@@ -146,7 +146,8 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256`` (of role, newline, text and newline for each turn) come from
     the last example. ``loss_chars`` and ``loss_sha256`` cover all trained text in order, and
-    ``formatted_chars`` counts the code points of all examples.
+    ``formatted_chars`` counts the code points of all examples. Other columns are ignored, and no
+    rows give no rows.
     """
 
     def listed(turn: Column) -> Column:

@@ -2,11 +2,13 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from filmkin.llm import mixing, queries
 from filmkin.llm.columns import word_count
 from filmkin.llm.mixing import Mixture, mix, source_rates
 from tests.llm.corpus import ODD_ROWS, documents
+from tests.support import assert_same_rows
 
 
 def targets(spark, sizes, mixture):
@@ -81,3 +83,31 @@ def test_stored_sources_come_near_their_targets(spark, tables, stored_documents)
     firsts = [rows[0] for rows in by_source.values()]
     assert sum(map(len, by_source.values())) == len(stored_documents)
     assert sum(r.target for r in firsts) == pytest.approx(1.5 * sum(r.source_size for r in firsts))
+
+
+def plain_targets(sizes: dict[str, int]) -> dict[str, float]:
+    weights, full = {name: (5, 2, 1)[n % 3] for n, name in enumerate(sorted(sizes))}, {}
+    while True:
+        level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights.values())
+        over = [name for name, weight in weights.items() if weight * level > 2 * sizes[name]]
+        if not over:
+            return full | {name: weight * level for name, weight in weights.items()}
+        full |= {name: 2 * sizes[name] for name in over if weights.pop(name)}
+
+
+def plain_draw(doc_id: int) -> float:
+    identity = xxhash.xxh64_intdigest(str(doc_id), 42).to_bytes(8, "little")
+    return (xxhash.xxh64_intdigest(identity, xxhash.xxh64_intdigest(bytes(4), 42)) >> 11) / 2**53
+
+
+def test_the_stored_mix_equals_a_plain_one(spark, tables, stored_documents):
+    docs = [(n, d["source"], len(d["text"].encode().split())) for n, d in stored_documents.items()]
+    sizes, expected = Counter(), []
+    for _, source, size in docs:
+        sizes[source] += size
+    goals = plain_targets(sizes)
+    for doc_id, source, size in docs:
+        whole, fraction = divmod(goals[source] / sizes[source], 1)
+        taken = size * int(whole + (plain_draw(doc_id) < fraction))
+        expected.append((doc_id, size, sizes[source], float(goals[source]), taken))
+    assert_same_rows(queries.mix_sources(spark, tables).collect(), expected)
