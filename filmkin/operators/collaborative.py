@@ -104,8 +104,9 @@ def recommend_each(
     """The lists of several recipes by name, from a single pass over the users' shared movies."""
     most = max(recipe.neighbors for recipe in recipes.values())
     lowest = min(recipe.min_overlap for recipe in recipes.values())
-    stats = partial(contender_stats, k=most, min_overlap=lowest, users=users)
-    graphs = edges_of_each(matrix, (recipe.measure for recipe in recipes.values()), stats)
+    measures = [recipe.measure for recipe in recipes.values()]
+    stats = partial(contender_stats, k=most, min_overlap=lowest, users=users, measures=measures)
+    graphs = edges_of_each(matrix, measures, stats)
 
     def lists(recipe: Recipe, graph: DataFrame) -> DataFrame:
         edges = graph.where(F.col("overlap") >= recipe.min_overlap)

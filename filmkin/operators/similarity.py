@@ -7,14 +7,15 @@ matrix, the same operators compare movies over the users who rated both.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.functions.numeric import norm_product, round9, safe_ratio
+from filmkin.operators.hits import fold_with_falling_floor
 from filmkin.operators.hubs import Shortlist, fold_leading_paths, fold_paths_with_floor
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.paths import Folds, Sum
@@ -27,6 +28,9 @@ USER_PAIR = ["user_id", "neighbor_id"]
 PRODUCT_SUMS = {"sum_xy": Sum("x * y"), "sum_xx": Sum("x * x"), "sum_yy": Sum("y * y")}
 PAIR_SUMS = {"sum_x": Sum("x"), "sum_y": Sum("y"), **PRODUCT_SUMS}
 
+# So few hits can be rated in so few ways that their raters are best queued by those.
+_FEW_HITS = 4
+
 
 def _cosine() -> Column:
     return safe_ratio("sum_xy", norm_product(F.col("sum_xx"), F.col("sum_yy")))
@@ -50,11 +54,16 @@ def _variance(total: str, squares: str) -> Column:
 
 @dataclass(frozen=True)
 class Measure:
-    """A similarity: the sums that it needs for a pair, and its formula over them."""
+    """A similarity: the sums that it needs for a pair, and its formula over them.
+
+    It is at most 1. Over a single movie it depends only on the signs of the two ratings, and is at
+    most ``best_of_one``.
+    """
 
     sums: Folds
     formula: Callable[[], Column]
     ignores_shifts: bool = False
+    best_of_one: float = 1.0
 
     def prepared(self, matrix: RatingMatrix) -> RatingMatrix:
         """The matrix over which to sum: the given one, unless a shift makes sums more precise."""
@@ -66,7 +75,7 @@ class Measure:
 
 
 COSINE = Measure(PRODUCT_SUMS, _cosine)
-PEARSON = Measure(PAIR_SUMS, _pearson, ignores_shifts=True)
+PEARSON = Measure(PAIR_SUMS, _pearson, ignores_shifts=True, best_of_one=0.0)
 
 
 def pair_stats(
@@ -135,7 +144,8 @@ def nearest_neighbors(
     """
     if users is None and len(matrix.hot_movies.hubs) < min_overlap:
         return keep_nearest(both_directions(similarity_graph(matrix, measure, min_overlap)), k)
-    stats = contender_stats(measure.prepared(matrix), k, min_overlap, measure.sums, users)
+    prepared = measure.prepared(matrix)
+    stats = contender_stats(prepared, k, min_overlap, measure.sums, users, [measure])
     return keep_nearest(measure.edges(stats), k)
 
 
@@ -145,20 +155,45 @@ def contender_stats(
     min_overlap: int,
     sums: Folds = PAIR_SUMS,
     users: DataFrame | None = None,
+    measures: Sequence[Measure] = (),
 ) -> DataFrame:
     """Directed :func:`pair_stats` that include each user's ``k`` nearest under any measure.
 
     Where hit movies alone are enough to make a neighbor, most of their raters are left out. So
     are most of a crowd of copied accounts, which shows as more hot movies than there can be hubs.
+    Naming the only ``measures`` that matter lets each user's search stop early among many hits.
     """
     # One spare place allows for a user's pair with themselves.
     places = k + 1
     crowded = matrix.hot_movies.count > MAX_HUBS
     candidates = matrix.without_surplus_copies(places) if crowded else matrix
     first, second = matrix.of_users(users).links(), candidates.links().reversed()
+    if measures and min_overlap == 1 and candidates.hot_movies.count > _FEW_HITS:
+        floors = partial(_overlap_floors, measures, k)
+        return _as_user_pairs(fold_with_falling_floor(first, second, sums, places, floors))
     return _as_user_pairs(fold_leading_paths(first, second, sums, Shortlist(places), min_overlap))
 
 
+def _overlap_floors(measures: Sequence[Measure], k: int, folded: DataFrame) -> DataFrame:
+    """``(source, floor)``: the overlap that it takes to displace one of a user's ``k`` nearest.
+
+    A perfect similarity can only be beaten by as many shared movies, and one that a single movie
+    cannot give by at least two.
+    """
+
+    def floors(measure: Measure) -> DataFrame:
+        last = keep_nearest(measure.edges(_as_user_pairs(folded)), k).where(F.col("rank") == k)
+        floor = (
+            F.when(F.col("similarity") >= 1, F.col("overlap"))
+            .when(F.col("similarity") >= measure.best_of_one, F.least("overlap", F.lit(2)))
+            .otherwise(1)
+        )
+        return last.select(F.col("user_id").alias("source"), floor.alias("floor"))
+
+    each = reduce(DataFrame.union, map(floors, measures))
+    return each.groupBy("source").agg(F.min("floor").alias("floor"))
+
+
 def connecting_pairs(matrix: RatingMatrix, min_overlap: int) -> DataFrame:
     """Enough of the pairs that share ``min_overlap`` movies to connect all whom they connect."""
     if len(matrix.hot_movies.hubs) < min_overlap:
