@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import sorted_structs
-from filmkin.operators.hubs import Hubs
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.paths import Links, Listing, Sum, fold_paths
 from filmkin.operators.ranking import top_per_group
@@ -16,6 +15,9 @@ from filmkin.operators.similarity import USER_PAIR, Measure, pair_stats, similar
 from filmkin.operators.skew import hot_key_rows, salted_join
 from filmkin.workspace import materialize, materialize_counted, task_count
 
+# So many hits have fewer subsets than a single hit has raters.
+_MOST_HITS_BY_SUBSETS = 12
+
 
 def coratings(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
     """``(user_id, neighbor_id, movie_id, rating, neighbor_rating)`` for the given users."""
@@ -91,9 +93,9 @@ def overlap_counts(matrix: RatingMatrix) -> DataFrame:
     All pairs start at overlap 0. Each pair that shares a movie is then moved to its overlap.
     """
     if matrix.hot_movies:
-        moves = _overlap_moves_around_hubs(matrix)
+        moves = _overlap_moves_around_hits(matrix)
     else:
-        moves = pair_stats(matrix, 1, {}).selectExpr("0L AS old", "overlap AS new", "1L AS pairs")
+        moves = _from_zero(pair_stats(matrix, 1, {}))
     changes = (
         moves.groupBy("old", "new")
         .agg(F.sum("pairs").alias("pairs"))
@@ -111,27 +113,74 @@ def overlap_counts(matrix: RatingMatrix) -> DataFrame:
     )
 
 
-def _overlap_moves_around_hubs(matrix: RatingMatrix) -> DataFrame:
+def _from_zero(stats: DataFrame) -> DataFrame:
+    return stats.selectExpr("0L AS old", "overlap AS new", "1L AS pairs")
+
+
+def _overlap_moves_around_hits(matrix: RatingMatrix) -> DataFrame:
     """``(old, new, pairs)``: move pairs to their overlap in hit movies, then to the full one.
 
-    Users who rated the same hit movies form a class, so the first moves are products of class
-    sizes. Only pairs that share an ordinary movie move again.
+    Users who rated the same hits form a class, and the first moves are counted from the classes.
+    Only pairs that share an ordinary movie move again. A hot user's list of hits has no bound, so
+    their pairs are counted one by one.
     """
-    hits = Hubs(matrix.hot_movies.hubs)
-    links = matrix.links()
-    first = links.with_rows(links.rows.withColumn("value", hits.include("target").cast("bigint")))
+    ordinary, of_hot_users = matrix.hot_users.split(matrix.ratings, "user_id")
+    plain, of_hits = matrix.hot_movies.split(matrix.with_ratings(ordinary).links().rows, "target")
+    listed = F.sort_array(F.collect_list("target")).alias("hits")
+    fans = materialize(of_hits.groupBy("source").agg(listed))
     classes = materialize(
-        hits.profiles(first)
-        .groupBy("profile")
+        fans.groupBy("hits")
         .agg(F.min("source").alias("source"), F.count("*").alias("users"))
-        .selectExpr("source", "users", "transform(profile, rated -> rated * users) AS profile")
+        .withColumn("short", F.size("hits") <= _MOST_HITS_BY_SUBSETS)
+    )
+    shared = "coalesce(array_size(array_intersect(hits, their_hits)), 0L)"
+    again = (
+        fold_paths(Links(plain), Links(plain).reversed(), {}, ascending=True)
+        .join(fans, "source", "left")
+        .join(fans.toDF("target", "their_hits"), "target", "left")
+        .selectExpr(f"{shared} AS old", f"{shared} + paths AS new", "1L AS pairs")
+    )
+    moves = again.union(_moves_by_subsets(classes.where("short"))).union(_moves_of_long(classes))
+    if not matrix.hot_users:
+        return moves
+    stats = pair_stats(matrix, 1, {}, of_hot_users.select("user_id").distinct())
+    with_others, mutual = matrix.hot_users.split(stats, "neighbor_id")
+    return moves.union(_from_zero(with_others.union(mutual.where("user_id < neighbor_id"))))
+
+
+def _moves_by_subsets(classes: DataFrame) -> DataFrame:
+    """Count the classes' pairs of users by their shared hits, without pairing anyone.
+
+    Each bit mask picks a subset of a class's hits. A pair that shares ``n`` hits is among the raters
+    of ``n choose j`` subsets of size ``j``, and inclusion and exclusion undoes that.
+    """
+    ways = "factorial(j) DIV (factorial(n) * factorial(j - n)) * IF((j - n) % 2 = 0, 1, -1)"
+    return (
+        classes.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(hits)) - 1))"))
+        .groupBy(F.expr("filter(hits, (hit, i) -> bit_get(mask, i) = 1) AS subset"))
+        .agg(F.sum("users").cast("decimal(14)").alias("users"))
+        .groupBy(F.size("subset").alias("j"))
+        .agg(F.expr("sum(users * (users - 1)) AS ordered_pairs"))
+        .withColumn("n", F.expr("explode(sequence(1, j))"))
+        .groupBy("n")
+        .agg(F.expr(f"sum(ordered_pairs * ({ways})) DIV 2 AS pairs"))
+        .selectExpr("0L", "n", "pairs")
     )
-    within = classes.selectExpr(
-        "0L AS old", "size(array_compact(profile)) AS new", "users * (users - 1) DIV 2 AS pairs"
+
+
+def _moves_of_long(classes: DataFrame) -> DataFrame:
+    """The same for pairs with a user who has too many hits for that, class against class."""
+    long = classes.where("NOT short")
+    within = long.selectExpr("0L", "size(hits)", "users * (users - 1) DIV 2")
+    if long.isEmpty():
+        return within
+    first, second = (
+        Links.measure(some.selectExpr("source", "explode(hits) AS target", "users AS value"))
+        for some in (long, classes)
     )
-    sizes = Links.measure(hits.links_of(classes))
-    between = fold_paths(sizes, sizes.reversed(), {"total": Sum("x * y", "bigint")}, ascending=True)
-    rest = hits.fold_around(first, first.reversed(), {"hits": Sum("x", "bigint")}, ascending=True)
-    return within.union(between.selectExpr("0L", "paths", "total DIV paths")).union(
-        rest.selectExpr("hits", "paths", "1L")
+    between = (
+        fold_paths(first, second.reversed(), {"total": Sum("x * y", "bigint")})
+        .join(classes.selectExpr("source AS target", "short"), "target")
+        .where("short OR source < target")
     )
+    return within.union(between.selectExpr("0L", "paths", "total DIV paths"))
