@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from filmkin import plans, streaming
-from filmkin.plans import content, from_files, ingest, releases
+from filmkin.plans import content, erasure, from_files, ingest, releases
 from filmkin.session import build_session
 from filmkin.sources.delivery import Delivery, MalformedLinesError
 from filmkin.sources.releases import Releases
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("filmkin").setLevel(logging.INFO)
     try:
         result = arguments.run(build_session(f"filmkin {arguments.command}"), arguments)
-    except (MalformedLinesError, SchemaError) as error:
+    except (MalformedLinesError, SchemaError, erasure.IncompleteErasureError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if arguments.show:
         result.show(arguments.show, truncate=False)
@@ -95,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = file_command("release", releases.run_release_job, _run_release)
     sub.add_argument("--tables", required=True, metavar="FOLDER", help="the stored tables")
-    sub = command("erase", releases.run_erasure_job, _run_erasure)
+    sub = command("erase", erasure.run_erasure_job, _run_erasure)
     sub.add_argument("--users", type=int, nargs="+", required=True, metavar="ID")
     sub = commands.add_parser("roll-back", help=inspect.getdoc(Releases.roll_back))
     sub.add_argument("--output", required=True, metavar="FOLDER")

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _PINNED_TASKS_PER_CORE = 2
 
+_confinement: ContextVar[str | None] = ContextVar("confinement", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder, and make sure that checkpoints have a home.
@@ -43,11 +47,27 @@ def _is_local(spark: SparkSession) -> bool:
 
 def new_folder(spark: SparkSession) -> str:
     """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/filmkin-{uuid.uuid4().hex}"
+    parent = _confinement.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/filmkin-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def confined_to(folder: str) -> Iterator[None]:
+    """Keep all intermediate results of the block in ``folder``, so that they can go together.
+
+    Checkpoints of all jobs in a session share one place, so tables stand in for them.
+    """
+    token = _confinement.set(folder)
+    try:
+        yield
+    finally:
+        _confinement.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them backed by a reliable checkpoint."""
+    if _confinement.get():
+        return spill(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -110,5 +130,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, .
     If a step fails, its error is raised when all have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return tuple(step.result() for step in running)
