@@ -172,4 +172,6 @@ def _visitor_ratings(rng: random.Random) -> list[tuple]:
     rows = [(v, m, rng.randint(2, 10) / 2) for v in range(8) for m in rng.sample(MOVIES, 5)]
     cancelling = [(22, 2, 3.0), (22, 2, -3.0)]
     unusable = [(20, None, 4.0), (20, 2, None), (20, 2, math.nan), (21, 424242, 5.0)]
-    return [*rows, rows[0], *cancelling, *unusable, (23, 1050, -2.0), (23, 2, 1.0)]
+    rows = [*rows, rows[0], *cancelling, *unusable, (23, 1050, -2.0), (23, 2, 1.0)]
+    spellings = ["CAFE {}", "Flim {} (1999)", "caf\u00e9-{}", "Nothing like it"]
+    return [(v, m, rating, m and spellings[v % 4].format(m)) for v, m, rating in rows]

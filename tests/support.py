@@ -27,7 +27,12 @@ ARROW_SCHEMAS = {
     "rating_lines": {"line_id": _ID, "file_name": pa.string(), "line": pa.string()},
     "movie_lines": {"line_id": _ID, "line": pa.binary()},
     "genre_lines": {"line_id": _ID, "line": pa.string()},
-    "visitor_ratings": {"visitor_id": _ID, "movie_id": _ID, "rating": pa.float64()},
+    "visitor_ratings": {
+        "visitor_id": _ID,
+        "movie_id": _ID,
+        "rating": pa.float64(),
+        "title": pa.string(),
+    },
     "rec_requests": {"request_id": _ID, "user_id": _ID, "requested_at": _TIME},
 }
 
@@ -99,6 +104,14 @@ def run_command(output: Output, command: str, source, *options: str) -> None:
     arguments.run(output.spark, arguments)
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the file scans of a plan without shuffles read, before any is filtered out."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    return sum(leaves.apply(n).longMetric("numOutputRows").value() for n in range(leaves.size()))
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

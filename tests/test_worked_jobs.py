@@ -103,7 +103,9 @@ def test_a_visitors_ratings_vote_with_the_similarity_of_their_movies(spark, tmp_
     folder = write_tables(
         tmp_path,
         rating_lines=[(n, "a.txt", line) for n, line in enumerate(lines)],
-        visitor_ratings=[(7, 1, 5), (7, 1, 2), (7, 2, 1), (7, None, 3), (8, 99, 4)],
+        visitor_ratings=[
+            (*row, None) for row in [(7, 1, 5), (7, 1, 2), (7, 2, 1), (7, None, 3), (8, 99, 4)]
+        ],
     )
     found = from_files.recommend_for_visitors(spark, folder, min_overlap=2)
     assert_same_rows(found.collect(), [(7, 1, 3, (5 + 0.96) / 1.96, 2)])
