@@ -46,7 +46,7 @@ def unusable(log: DataFrame) -> DataFrame:
     return log.where(~(_has_ids() & _has_rating())).withColumn("reason", reason)
 
 
-def _version() -> Column:
+def version() -> Column:
     """Sorts the versions of a rating: later wins, a missing time is oldest, then higher wins."""
     return F.struct("rated_at", "rating")
 
@@ -56,7 +56,7 @@ def latest_ratings(log: DataFrame) -> DataFrame:
     return (
         usable(log)
         .groupBy(PAIR)
-        .agg(F.max(_version()).alias("latest"), F.count("*").alias("versions"))
+        .agg(F.max(version()).alias("latest"), F.count("*").alias("versions"))
         .select(*PAIR, "latest.rating", "latest.rated_at", "versions")
     )
 
@@ -71,12 +71,12 @@ def newer_ratings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     An equal version does not win, so offering the same rows again yields nothing.
     """
-    known = stored.select(*PAIR, _version().alias("stored"))
+    known = stored.select(*PAIR, version().alias("stored"))
     outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     return (
         latest_ratings(incoming)
         .join(known, PAIR, "left")
-        .where(F.isnull("stored") | (_version() > F.col("stored")))
+        .where(F.isnull("stored") | (version() > F.col("stored")))
         .select(*PAIR, "rating", "rated_at", outcome.alias("outcome"))
     )
 
@@ -155,7 +155,7 @@ def log_and_current_means(log: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("versions"),
             F.sum("rating").alias("total"),
-            F.max(_version()).alias("latest"),
+            F.max(version()).alias("latest"),
         )
     )
     return per_pair.groupBy("user_id").agg(

@@ -9,24 +9,31 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmkin.operators.skew import with_key_in
+from filmkin.sources.pushdown import PAGE_ROWS, SHORT_PAGES, is_among
 from filmkin.workspace import materialize_counted, new_folder, task_count
 
 # A "whole" commit replaces everything before it, and a "part" adds to it. One called "sinceN"
-# merges the parts from number N on. The name of a bucketed commit ends in its number of buckets.
+# merges the parts from number N on. A bucketed one's name ends in its numbers of buckets and rows.
 _WHOLE, _PART, _SINCE = "whole", "part", "since"
-_COMMIT_NAME = re.compile(rf"(\d{{10}})-({_PART}|{_SINCE}\d+|{_WHOLE})-\w+(?:-(\d+))?")
-_BUCKET = "bucket_number"
+_COMMIT_NAME = re.compile(rf"(\d{{10}})-({_PART}|{_SINCE}\d+|{_WHOLE})-\w+(?:-(\d+))?(?:x(\d+))?")
 
-# The buckets to read, or None for all.
-_Buckets = Collection[int] | None
+# A bucket's number names its folder, and is in its rows so that an id is sought in no other bucket.
+_FOLDER, _BUCKET = "bucket_number", "_bucket"
+
+# A lookup hands at most so many ids to the Parquet reader, and so many to each of its scans.
+MAX_SOUGHT_IDS = 1 << 16
+_IDS_PER_SCAN = 1 << 11
 
 # Standard quoting, no trimming, and a null that differs from an empty title.
 _CSV_OPTIONS = {
@@ -57,6 +64,7 @@ class _Commit(NamedTuple):
     kind: str
     path: str
     buckets: int = 0
+    rows: int = 0
 
     @property
     def first(self) -> int:
@@ -80,7 +88,7 @@ class _CommitFolder:
         self.file_format = file_format
         self._exclusive = exclusive
         self._options = _CSV_OPTIONS if file_format == "csv" else {}
-        self._written: dict[str, StructType] = {}
+        self._schemas: dict[str, StructType] = {}
         self._live: list[_Commit] | None = None
 
     def exists(self) -> bool:
@@ -113,33 +121,30 @@ class _CommitFolder:
     def _write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
         path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         commit = self._save(rows, _Commit(number, kind, path))
-        self._written[commit.path] = rows.schema
+        self._schemas[commit.path] = rows.schema
         if self._live is not None:
             self._live = [*(older for older in self._live if older.number < commit.first), commit]
         return self._load([commit])
 
-    def _save(self, rows: DataFrame, commit: _Commit, *partition_by: str) -> _Commit:
-        writer = rows.write.format(self.file_format).options(**self._options)
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        (marked.partitionBy(*partition_by) if partition_by else marked).save(commit.path)
+    def _save(self, rows: DataFrame, commit: _Commit) -> _Commit:
+        self._writer(rows).save(commit.path)
         return commit
 
-    def _load(self, commits: Sequence[_Commit], buckets: _Buckets = None) -> DataFrame:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format(self.file_format).options(**self._options)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"no completed write in {self.path}")
+        return self._scan([commit.path for commit in commits], commits[-1]).drop(_BUCKET)
+
+    def _scan(self, folders: list[str], commit: _Commit) -> DataFrame:
+        """The files under ``folders``, which have the schema of ``commit``."""
         reader = self.spark.read.format(self.file_format).options(**self._options)
-        if commits[-1].path in self._written:
-            reader = reader.schema(self._written[commits[-1].path])
-        folders = [folder for commit in commits for folder in self._folders_of(commit, buckets)]
-        rows = reader.load(folders or commits[-1].path, recursiveFileLookup=True)
-        return rows if folders else rows.limit(0)
-
-    def _folders_of(self, commit: _Commit, buckets: _Buckets) -> list[str]:
-        if buckets is None or not commit.buckets:
-            return [commit.path]
-        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
-        present = wanted.intersection(names_in(self.spark, commit.path))
-        return [f"{commit.path}/{name}" for name in present]
+        rows = reader.load(folders, schema=self._schemas.get(commit.path), recursiveFileLookup=True)
+        self._schemas[commit.path] = rows.schema
+        return rows
 
     def _live_commits(self) -> list[_Commit]:
         """The commits that no later one stands for, oldest first."""
@@ -158,7 +163,10 @@ class _CommitFolder:
 
     def _attempts(self) -> list[_Commit]:
         found = filter(None, map(_COMMIT_NAME.fullmatch, names_in(self.spark, self.path)))
-        return [_Commit(int(n[1]), n[2], f"{self.path}/{n[0]}", int(n[3] or 0)) for n in found]
+        return [
+            _Commit(int(name[1]), name[2], f"{self.path}/{name[0]}", *map(int, name.groups(0)[2:]))
+            for name in found
+        ]
 
     def _completed(self, commit: _Commit) -> bool:
         file_system, marker = locate(self.spark, f"{commit.path}/_SUCCESS")
@@ -187,9 +195,9 @@ class KeyedTable(_CommitFolder):
     Reading lays the changes over the last whole version. Beyond ``max_parts`` of them, the recent
     ones are merged; a version is rewritten only when the changes after it have grown as large.
 
-    With ``bucket_by``, one of the key's columns, rows are filed under a hash of that column, so
-    that :meth:`read_for` opens only the folders it needs. The number of ``buckets``, by default
-    that of the session's tasks, is fixed by the first write.
+    With ``bucket_by``, one of the key's columns, rows are filed under a hash of that column and
+    sorted by it, so that :meth:`read_for` opens only the folders and reads only the pages it needs.
+    The number of ``buckets``, by default that of the session's tasks, is fixed by the first write.
     """
 
     def __init__(
@@ -213,12 +221,22 @@ class KeyedTable(_CommitFolder):
 
     def read(self) -> DataFrame:
         """The current row of every key. Later writes do not change the returned rows."""
-        return self._read(None)
+        return self._current(self._load)
 
     def read_for(self, others: DataFrame) -> DataFrame:
-        """The current rows that agree with one of the stored ``others`` in the bucket column."""
-        touched = others.select(self._bucket(self._bucket_count())).distinct().collect()
-        return with_key_in(self._read([row[0] for row in touched]), others, self.bucket_by)
+        """The current rows that agree with one of the stored ``others`` in the bucket column.
+
+        Each id costs a page or two of each write, however large the table is. Keys that are not
+        integers, or more than :data:`MAX_SOUGHT_IDS` of them, cost their whole buckets.
+        """
+        keys = others.select(self._bucket(), self.bucket_by).dropna()
+        ids = sorted(keys.distinct().take(MAX_SOUGHT_IDS + 1))
+        buckets = {bucket for bucket, _ in ids}
+        if len(ids) > MAX_SOUGHT_IDS:
+            buckets, ids = {row[0] for row in keys.drop(self.bucket_by).distinct().collect()}, []
+        integers = [(bucket, key) for bucket, key in ids if isinstance(key, int)]
+        rows = self._current(lambda commits: self._look_up(commits, buckets, integers))
+        return with_key_in(rows, others, self.bucket_by)
 
     def upsert(
         self, rows: DataFrame, number: int | None = None, delete: DataFrame | None = None
@@ -239,17 +257,38 @@ class KeyedTable(_CommitFolder):
             self._merge_recent(commits)
         return _without_tombstones(stored)
 
-    def _read(self, buckets: _Buckets) -> DataFrame:
+    def _current(self, load: Callable[[Sequence[_Commit]], DataFrame]) -> DataFrame:
         commits = self._live_commits()
         parts = [commit for commit in commits if commit.kind != _WHOLE]
         if not parts:
-            return self._load(commits, buckets)
-        changes = self._load(parts, buckets)
+            return load(commits)
+        changes = load(parts)
         live = _without_tombstones(self._latest(changes) if len(parts) > 1 else changes)
         if commits[0].kind != _WHOLE:
             return live
-        unchanged = self._load(commits[:1], buckets).join(changes, self.key, "left_anti")
-        return live.unionByName(unchanged)
+        return live.unionByName(load(commits[:1]).join(changes, self.key, "left_anti"))
+
+    def _look_up(
+        self, commits: Sequence[_Commit], buckets: Iterable[int], ids: Sequence[tuple[int, int]]
+    ) -> DataFrame:
+        """The rows of the buckets. Where pages outnumber the ``(bucket, id)``s, only their rows."""
+        large = [commit for commit in commits if commit.rows > len(ids) * PAGE_ROWS > 0]
+        present = {commit: set(names_in(self.spark, commit.path)) for commit in commits}
+
+        def scans(among: Iterable[_Commit], wanted: Iterable[int]) -> Iterator[DataFrame]:
+            names = {f"{_FOLDER}={bucket}" for bucket in wanted}
+            if folders := [f"{c.path}/{name}" for c in among for name in names & present[c]]:
+                yield self._scan(folders, commits[-1])
+
+        found = list(scans((commit for commit in commits if commit not in large), buckets))
+        for some in batched(ids if large else (), _IDS_PER_SCAN):
+            tests = {
+                bucket: is_among(self.spark, self.bucket_by, (key for _, key in own))
+                for bucket, own in groupby(some, itemgetter(0))
+            }
+            sought = " OR ".join(f"{_BUCKET} = {n} AND {test}" for n, test in tests.items())
+            found += (rows.where(sought) for rows in scans(large, tests))
+        return reduce(DataFrame.union, found or [self._load(commits[-1:]).limit(0)]).drop(_BUCKET)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_number")))
@@ -267,23 +306,31 @@ class KeyedTable(_CommitFolder):
             merged = self._latest(self._load(commits[start:]))
             self._write(merged, f"{_SINCE}{commits[start].first}", number)
 
+    def _write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
+        if self.bucket_by is not None:
+            rows = rows.withColumn(_BUCKET, self._bucket())
+        return super()._write(rows, kind, number)
+
     def _save(self, rows: DataFrame, commit: _Commit) -> _Commit:
         if self.bucket_by is None:
             return super()._save(rows, commit)
-        buckets = self._bucket_count()
-        commit = commit._replace(path=f"{commit.path}-{buckets}", buckets=buckets)
-        rows, count = materialize_counted(rows)
+        (rows, count), buckets = materialize_counted(rows), self._bucket_count()
+        path = f"{commit.path}-{buckets}x{count}"
+        commit = commit._replace(path=path, buckets=buckets, rows=count)
         if not count:
             # Only a write without subfolders leaves a file that tells the schema of no rows.
             return super()._save(rows, commit)
-        filed = rows.withColumn(_BUCKET, self._bucket(buckets))
-        return super()._save(filed.repartitionByRange(_BUCKET, *self.key), commit, _BUCKET)
+        order = list(dict.fromkeys([_FOLDER, self.bucket_by, *self.key]))
+        filed = rows.withColumn(_FOLDER, F.col(_BUCKET)).repartitionByRange(*order)
+        writer = self._writer(filed.sortWithinPartitions(*order)).options(**SHORT_PAGES)
+        writer.partitionBy(_FOLDER).save(path)
+        return commit
 
     def _bucket_count(self) -> int:
         return next((c.buckets for c in self._live_commits() if c.buckets), self._first_buckets)
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(buckets))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(self._bucket_count()))
 
 
 def _without_tombstones(changes: DataFrame) -> DataFrame:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmkin.operators.incremental import changed_rows, pair_stats_touching
-from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user, unusable
-from filmkin.operators.similarity import COSINE, USER_PAIR, similarity_graph
+from filmkin.operators.ratings import PAIR, latest_ratings, unusable
 from filmkin.sources import lines as parsers
 from filmkin.sources.delivery import file_name
 from filmkin.sources.store import KeyedTable, Output
 from filmkin.streaming.runner import Flow, Pace, content_of, record, run, stream_table
+from filmkin.streaming.similarity import CosineGraph
+from filmkin.streaming.state import CHAINING, rating_changes, running_means
 from filmkin.workspace import materialize, side_by_side
 
 __all__ = [
@@ -91,17 +91,13 @@ def stream_user_means(
 ) -> DataFrame:
     """Keep each user's mean rating up to date as ratings arrive and are revised.
 
-    A batch averages anew the ratings of its own users, so a replaced rating leaves no trace.
+    Ratings and sums are the stream's state, so a batch reads no table. It takes a replaced rating
+    back without a trace, and writes the users whose ratings it has changed.
     """
     output = Output(spark, output_dir, exclusive=True)
-    current = output.keyed_table("current_ratings", *PAIR, bucket_by="user_id")
     means = output.keyed_table("user_means", "user_id")
-
-    def update(changed: DataFrame, number: int) -> None:
-        means.upsert(means_by_user(current.read_for(changed)), number)
-
-    log = stream_table(spark, tables_dir, "ratings", pace)
-    run(output, pace, means=_keep_current(log, current, update))
+    changes = rating_changes(stream_table(spark, tables_dir, "ratings", pace))
+    run(output, pace, means=Flow(running_means(changes), partial(record, means), CHAINING))
     return content_of(means, "user_id bigint, n_movies bigint, mean_rating double")
 
 
@@ -115,28 +111,15 @@ def stream_user_similarity(
 ) -> DataFrame:
     """Keep the cosine similarity graph up to date as ratings arrive and are revised.
 
-    Each batch recomputes only the pairs of the users who rated, and writes those that changed.
-    The ratings are filed by user and by movie, to get from those users to their co-raters.
+    Each batch recomputes only pairs of the users who rated, and writes those that changed. It reads
+    only the pages of the stored ratings that lead from those users to their fellow raters.
     """
     output = Output(spark, output_dir, exclusive=True)
-    current = output.keyed_table("current_ratings", *PAIR, bucket_by="user_id")
-    by_movie = output.keyed_table("ratings_by_movie", *PAIR, bucket_by="movie_id")
-    graph = output.keyed_table("similarities", *USER_PAIR, bucket_by="user_id")
-
-    def update(changed: DataFrame, number: int) -> None:
-        changed = by_movie.upsert(changed.drop("rated_at"), number)
-        if not graph.exists():
-            graph.upsert(similarity_graph(RatingMatrix.of(changed), COSINE, min_overlap), number)
-            return
-        nearby = RatingMatrix.of(by_movie.read_for(materialize(current.read_for(changed))))
-        users = materialize(changed.select("user_id").distinct())
-        edges = materialize(COSINE.edges(pair_stats_touching(nearby, users, min_overlap)))
-        graph.upsert(changed_rows(graph.read_for(edges), edges, graph.key).drop("outcome"), number)
-
+    graph = CosineGraph(output, min_overlap)
     log = stream_table(spark, tables_dir, "ratings", pace)
-    run(output, pace, similarity=_keep_current(log, current, update))
+    run(output, pace, similarity=_keep_current(log, graph.by_user, graph.update))
     schema = "user_id bigint, neighbor_id bigint, overlap bigint, similarity double"
-    return content_of(graph, schema)
+    return content_of(graph.edges, schema)
 
 
 def _keep_current(

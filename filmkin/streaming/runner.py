@@ -4,18 +4,20 @@ Spark's checkpoint, kept in the job's output folder, fixes which files make up e
 table write carries the batch's number and happens at most once, so a batch that is replayed after
 a stop only finishes what it had left undone. To resume, run the job with the same output folder.
 
-Tables that a batch must consult are bucketed, so that it reads only the buckets of its own keys.
+Tables that a batch must consult are bucketed and sorted, so that it reads only the pages of its own
+keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from filmkin.sources.pushdown import LONG_LISTS
 from filmkin.sources.store import KeyedTable, Output, Table
 from filmkin.sources.tables import no_rows, schema_of
 from filmkin.workspace import PARTITIONS_SETTING, task_count
@@ -42,10 +44,11 @@ class Pace:
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream, and what to do with the new or changed rows of each numbered batch."""
+    """A stream, what to do with the changed rows of each numbered batch, and settings it needs."""
 
     rows: DataFrame
     on_batch: Callable[[DataFrame, int], object]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
 
 def stream_table(
@@ -61,14 +64,14 @@ def run(output: Output, pace: Pace, **flows: Flow) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     queries = []
     try:
-        with _stream_defaults(output.spark):
+        with _stream_defaults(output.spark, flows.values()):
             for name, flow in flows.items():
                 writer = flow.rows.writeStream.outputMode("update").trigger(**trigger)
                 writer = writer.option("checkpointLocation", f"{output.path}/checkpoints/{name}")
                 queries.append(writer.foreachBatch(flow.on_batch).start())
-        # Waiting for each in turn raises the error of whichever fails first.
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+            # Waiting for each in turn raises the error of whichever fails first.
+            while not all([query.awaitTermination(1) for query in queries]):
+                pass
     finally:
         for query in queries:
             query.stop()
@@ -93,17 +96,19 @@ def content_of(table: Table | KeyedTable, schema: str) -> DataFrame:
 
 
 def known_for(table: KeyedTable, batch: DataFrame, schema: str) -> DataFrame:
-    """The rows of a bucketed table that concern a stored batch, read from its buckets alone."""
+    """The rows of a bucketed table that concern a stored batch, read from its pages alone."""
     return table.read_for(batch) if table.exists() else no_rows(table.spark, schema)
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Let streams start with these settings where the session has not made its own choice.
+def _stream_defaults(spark: SparkSession, flows: Iterable[Flow]) -> Iterator[None]:
+    """Let streams run with these settings where the session has not made its own choice.
 
     State goes to RocksDB, since it has a row per rating and would not fit the executors' heaps.
     """
-    defaults = {_STATE_STORE_SETTING: _ROCKSDB, PARTITIONS_SETTING: task_count(spark)}
+    defaults = {_STATE_STORE_SETTING: _ROCKSDB, PARTITIONS_SETTING: task_count(spark), **LONG_LISTS}
+    for flow in flows:
+        defaults |= flow.settings
     unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
         spark.conf.set(setting, defaults[setting])

@@ -1,5 +1,6 @@
 """Streams reach the batch result over several batches, in any order, and after being killed."""
 
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,7 @@ from filmkin.streaming.runner import Pace
 from tests import sample
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     current_ratings,
     matrix_of,
     stopping_before,
@@ -159,31 +161,49 @@ def test_a_late_request_takes_ratings_over(spark, tmp_path, output):
 
 @pytest.fixture
 def buckets_read(monkeypatch) -> list[tuple[str, set[str]]]:
-    """For each keyed read that a job makes, the table and the buckets whose files it opens."""
-    reads, read = [], KeyedTable._read
+    """For each lookup that a job makes, the table and the buckets whose files it opens."""
+    reads, load = [], KeyedTable._look_up
 
-    def recording(table, buckets):
-        rows = read(table, buckets)
+    def recording(table, *arguments):
+        rows = load(table, *arguments)
         reads.append((Path(table.path).name, {Path(f).parent.name for f in rows.inputFiles()}))
         return rows
 
-    monkeypatch.setattr(KeyedTable, "_read", recording)
+    monkeypatch.setattr(KeyedTable, "_look_up", recording)
     return reads
 
 
-def stored_buckets(output: Output, table: str) -> set[str]:
-    return {folder.name for folder in Path(output.path, table).glob("*/bucket*")}
-
-
-def test_a_batch_of_one_user_reads_one_bucket(spark, tmp_path, output, buckets_read):
-    tables, later = write_tables(tmp_path, **sample.tables()), datetime(2024, 1, 1)
-    ratings.stream_user_means(spark, tables, output.path)
-    buckets_read.clear()
-    write_rows(tmp_path / "ratings.parquet" / "1.parquet", "ratings", [(9, 1, 0.5, later, later)])
-    means = ratings.stream_user_means(spark, tables, output.path)
-    assert_matches_sql(means, tables, ratings_sql.STREAM_USER_MEANS)
-    (opened,) = (buckets for table, buckets in buckets_read if table == "current_ratings")
-    assert len(opened) == 1 and opened < stored_buckets(output, "current_ratings")
+def test_means_take_a_replaced_rating_back_and_read_no_table(spark, tmp_path, output, buckets_read):
+    batches = [
+        [(1, 1, 3.7, 1), (1, 2, 1e300, 1), (1, 3, 1e20, 1), (2, 1, 4, None), (3, 1, 2, 5)],
+        [(1, 2, 1, 2), (1, 2, 0.1, 3), (2, 1, 5, None), (3, 1, 5, 4), (3, 1, 2, 5)],
+        [(1, 3, -1.7e308, 2), (3, 1, 2, 7), (2, 2, 1, 1), (2, 2, 1, 1)],
+        [(1, 3, 0.7, 3), (1, 2, 1e300, 1), (3, 1, 5, 6), (2, 1, 2, 1)],
+    ]
+    for n, batch in enumerate(batches):
+        rows = [(*row, day and datetime(2023, 1, day), datetime(2024, 1, 1)) for *row, day in batch]
+        write_rows(path := tmp_path / "ratings.parquet" / f"{n}.parquet", "ratings", rows)
+        os.utime(path, (n, n))
+    ratings.stream_user_means(spark, str(tmp_path), output.path, FILE_BY_FILE)
+
+    written = [
+        [(1, 3, 1e300 / 3), (2, 1, 4.0), (3, 1, 2.0)],
+        [(1, 3, 1e20 / 3), (2, 1, 5.0)],
+        [(1, 3, -1.7e308 / 3), (2, 2, 3.0)],
+        [(1, 3, 1.5), (2, 2, 1.5)],
+    ]
+    means = output.keyed_table("user_means", "user_id")
+    for n, expected in enumerate(written):
+        assert_same_rows([row[:3] for row in means.read_part(n).collect()], expected)
+    assert buckets_read == []
+    assert {path.name for path in Path(output.path).iterdir()} == {"checkpoints", "user_means"}
+
+
+def test_a_guest_is_compared_only_through_their_changed_movies(spark, tmp_path, output, hot_above):
+    hot_above(sample.ORDINARY_ROWS)
+    tables = in_two_files(tmp_path, "ratings")
+    graph = ratings.stream_user_similarity(spark, tables, output.path, FILE_BY_FILE)
+    assert assert_matches_sql(graph, tables, ratings_sql.STREAM_USER_SIMILARITY) > 0
 
 
 def test_charts_keep_no_state_and_leave_closed_weeks_alone(spark, tmp_path, output, buckets_read):
