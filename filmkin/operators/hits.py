@@ -88,13 +88,13 @@ def _loads(to_hits: Links, hits: HotKeys) -> DataFrame:
 
 
 def _hit_lists(to_hits: Links, hits: HotKeys) -> DataFrame:
-    """``(source, hits)``, where each of the short lists runs from the coolest hit to the hottest."""
+    """``(source, hits)``, where each short list runs from the coolest hit to the hottest."""
     sized = hits.with_sizes(to_hits.rows, "target", "size")
     return sized.groupBy("source").agg(sorted_structs("size", "target", "value").alias("hits"))
 
 
 def _duos(lists: DataFrame, floor: str) -> DataFrame:
-    """Every two of a source's hits of which the cooler can be the first of ``floor`` shared ones."""
+    """Every two of a source's hits of which the cooler can be the first of ``floor`` shared."""
     leading = f"slice(hits, 1, size(hits) - {floor} + 1)"
     return (
         lists.selectExpr("source", "hits", f"posexplode({leading}) AS (i, a)")
@@ -125,7 +125,7 @@ def _fold_duos(fans: DataFrame, raters: DataFrame, folds: Folds) -> DataFrame:
 
 
 def _lone_paths(wanting: Links, raters: Links, found: DataFrame, length: int) -> DataFrame:
-    """For each wanting link and sign, paths to the first ``length`` raters not ``found`` already."""
+    """For each wanting link and sign, paths to the first ``length`` raters not yet ``found``."""
     queues = raters.rows.selectExpr(
         "target AS via", "signum(value) AS sign", "source AS target", "value AS y"
     )

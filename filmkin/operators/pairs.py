@@ -151,8 +151,8 @@ def _overlap_moves_around_hits(matrix: RatingMatrix) -> DataFrame:
 def _moves_by_subsets(classes: DataFrame) -> DataFrame:
     """Count the classes' pairs of users by their shared hits, without pairing anyone.
 
-    Each bit mask picks a subset of a class's hits. A pair that shares ``n`` hits is among the raters
-    of ``n choose j`` subsets of size ``j``, and inclusion and exclusion undoes that.
+    Each bit mask picks a subset of a class's hits. A pair that shares ``n`` hits is among the
+    raters of ``n choose j`` subsets of size ``j``, and inclusion and exclusion undoes that.
     """
     ways = "factorial(j) DIV (factorial(n) * factorial(j - n)) * IF((j - n) % 2 = 0, 1, -1)"
     return (

@@ -7,8 +7,9 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from filmkin.operators import walks
 from filmkin.operators.graph import connected_components, dense_core
-from filmkin.operators.walks import closest_by_walk
+from filmkin.operators.walks import cheapest_limit, closest_by_walk
 from filmkin.plans import graph
 from filmkin.plans.similarity_sql import TOP_K_NEIGHBORS
 from tests import sample
@@ -96,7 +97,8 @@ def test_forty_hits_cost_the_walk_neither_precision_nor_pruning(spark, hot_above
     def scores(hot_rows: int) -> list:
         hot_above(hot_rows)
         matrix = matrix_of(spark, {(user, m): 3 for user, own in rated.items() for m in own})
-        return closest_by_walk(matrix, spark.range(5).toDF("user_id"), 900, tolerance).collect()
+        users = spark.range(5).toDF("user_id")
+        return closest_by_walk(matrix, users, 900, tolerance, most_raters=112).collect()
 
     found = {row[:2]: row.score for row in scores(5_000)}
     assert {row[:2]: row.score for row in scores(100)} == pytest.approx(found, abs=2e-9)
@@ -107,6 +109,30 @@ def test_forty_hits_cost_the_walk_neither_precision_nor_pruning(spark, hot_above
     assert any(movie < 40 for _, movie in found) and len(found) < 5 * len(movies)
 
 
+def test_one_user_among_forty_hits_costs_one_walk(spark, monkeypatch):
+    rng, sizes, store = random.Random(3), [], walks.materialize_with
+    rated = {u: {*rng.sample(range(40), 8), 100 + u // 150} for u in range(3_000)}
+
+    def counting(rows, **metrics):
+        stored, values = store(rows, **metrics)
+        sizes.append(stored.count())
+        return stored, values
+
+    monkeypatch.setattr(walks, "materialize_with", counting)
+    matrix = matrix_of(spark, {(user, m): 3 for user, own in rated.items() for m in own})
+    found = closest_by_walk(matrix, spark.range(1).toDF("user_id"), 60, 1e-4).collect()
+    assert 0 < max(sizes) <= 60 and len(found) == 60 - 9
+    shares, index = walk_shares(rated)
+    for _, movie, _, score in found:
+        assert -1e-9 <= shares[index["user", 0], index["movie", movie]] - score <= 1e-4
+
+
+def test_hits_get_walks_of_their_own_only_if_many_users_share_them(spark):
+    movies = spark.range(10**6).selectExpr("id AS movie_id", "IF(id < 40, 5000000, 100) AS raters")
+    limits = [cheapest_limit(movies, users, 1e-4) for users in (1, 30, 50, 100_000)]
+    assert limits == [5_000_000, 5_000_000, 100, 100]
+
+
 @pytest.mark.parametrize("hot_rows", [10_000, sample.ORDINARY_ROWS])
 def test_walk_scores_are_within_the_tolerance(spark, odd_tables, hot_above, hot_rows):
     hot_above(hot_rows)
