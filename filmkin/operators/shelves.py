@@ -5,14 +5,17 @@ Lists are rows ``(user_id, rank, movie_id, score, support)``, of bounded length
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import or_empty, sorted_structs
 from filmkin.functions.numeric import round9, safe_ratio
 from filmkin.operators.ranking import top_per_group
-from filmkin.operators.skew import enrich, find_hot_keys, salted_join
-from filmkin.workspace import spill_counted
+from filmkin.operators.skew import HotKeys, enrich, find_hot_keys, salted_join
+from filmkin.sources.store import Output
+from filmkin.workspace import spill
+
+_OFFER = ["user_id", "movie_id", "old_rank", "score", "support"]
 
 
 def diversify(lists: DataFrame, catalog: DataFrame, length: int, penalty: float) -> DataFrame:
@@ -63,21 +66,65 @@ def allocate(lists: DataFrame, per_user: int, per_movie: int) -> DataFrame:
 
     The outcome is that of going through all offers from the best to the worst, and granting each
     while its user and its movie both have room. Deferred acceptance (Gale and Shapley, 1962)
-    reaches it in parallel: users claim their best remaining offers, a movie that is fully claimed
-    withdraws all its worse offers, and this repeats until none is withdrawn.
+    reaches it in parallel: users claim their best open offers, and a movie that is fully claimed
+    refuses all its worse ones. A claim is final if the movie has room for all its better offers.
+    Each pass sets those aside and hands on only the offers that are still contested.
     """
-    priority = F.struct((-F.col("score")).alias("a"), (-F.col("support")).alias("b"), "user_id")
-    offers, remaining = spill_counted(lists.withColumnRenamed("rank", "old_rank"))
+    rooms = {"user_room": F.lit(per_user), "movie_room": F.lit(per_movie)}
+    offers = spill(lists.withColumnRenamed("rank", "old_rank").select(_OFFER)).withColumns(rooms)
     (hot,) = find_hot_keys(offers, ["movie_id"])
+    grants = Output(lists.sparkSession, exclusive=True).table("grants")
     while True:
-        claims = top_per_group(offers, ["user_id"], ["old_rank"], per_user)
-        last_places = (
-            top_per_group(claims.drop("rank"), ["movie_id"], [priority], per_movie)
-            .where(F.col("rank") == per_movie)
-            .select("movie_id", priority.alias("last"))
+        judged = _judged(offers, hot, per_movie)
+        if judged.where("claimed AND refused").isEmpty():
+            break
+        grants.append(judged.where("claimed AND safe").select(_OFFER))
+        offers = _still_open(judged)
+    grants.append(judged.where("claimed").select(_OFFER))
+    ranked = grants.read().withColumn("rank", F.row_number().over(_in_users_order()))
+    return ranked.select("user_id", "rank", *_OFFER[1:])
+
+
+def _in_users_order() -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy("old_rank")
+
+
+def _judged(offers: DataFrame, hot: HotKeys, per_movie: int) -> DataFrame:
+    """Say of each offer whether it is ``claimed``, ``refused``, and ``safe`` from refusal."""
+    priority = F.struct((-F.col("score")).alias("a"), (-F.col("support")).alias("b"), "user_id")
+    claimed = F.row_number().over(_in_users_order()) <= F.col("user_room")
+    offers = spill(offers.withColumn("claimed", claimed))
+    # A movie's last place is taken by one of its best claimed or its best unclaimed offers.
+    last_places = (
+        top_per_group(offers, ["movie_id", "claimed"], [priority], per_movie)
+        .groupBy("movie_id", "movie_room")
+        .agg(sorted_structs(priority.alias("priority"), "claimed").alias("best"))
+        .selectExpr(
+            "movie_id",
+            "get(best, movie_room - 1).priority AS last_offer",
+            "get(filter(best, offer -> offer.claimed), movie_room - 1).priority AS last_claim",
+            "size(filter(slice(best, 1, movie_room), offer -> offer.claimed)) AS given",
         )
-        judged = salted_join(offers, last_places, "movie_id", "left", left_hot=hot)
-        standing = judged.where(F.isnull("last") | (priority <= F.col("last"))).drop("last")
-        before, (offers, remaining) = remaining, spill_counted(standing)
-        if remaining == before:
-            return claims.select("user_id", "rank", "movie_id", "old_rank", "score", "support")
+    )
+    verdicts = {
+        "safe": F.isnull("last_offer") | (priority <= F.col("last_offer")),
+        "refused": F.isnotnull("last_claim") & (priority > F.col("last_claim")),
+    }
+    judged = salted_join(offers, last_places, "movie_id", left_hot=hot).withColumns(verdicts)
+    return spill(judged.drop("last_offer", "last_claim"))
+
+
+def _still_open(judged: DataFrame) -> DataFrame:
+    """The undecided offers, with the room that the final claims leave.
+
+    A user with enough safe offers to fill their room will never need the ones after those.
+    """
+    safe_before = F.count_if("safe").over(_in_users_order()) - F.col("safe").cast("int")
+    received = F.count_if(F.expr("claimed AND safe")).over(Window.partitionBy("user_id"))
+    return (
+        judged.withColumns({"safe_before": safe_before, "received": received})
+        .where("NOT refused AND NOT (claimed AND safe) AND safe_before < user_room")
+        .selectExpr(
+            *_OFFER, "int(user_room - received) AS user_room", "movie_room - given AS movie_room"
+        )
+    )

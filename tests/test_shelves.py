@@ -1,7 +1,9 @@
 """Diversifying and allocating equal plain versions that take one pick or offer at a time."""
 
+import random
 from collections import Counter, defaultdict
 
+from filmkin.operators import shelves
 from filmkin.operators.shelves import allocate
 from filmkin.plans import recommend
 from filmkin.plans.inputs_sql import movie_genres
@@ -54,3 +56,19 @@ def test_a_chain_of_refusals_from_a_hit_is_followed_to_its_end(spark, hot_above)
     found = allocate(frame(spark, offers, "user_id rank movie_id score support"), 1, 1).collect()
     assert_same_rows(found, plain_allocation(offers, 1, 1))
     assert sorted(row.old_rank for row in found) == [1, 2, 2, 2, 2, 2]
+
+
+def test_later_passes_carry_only_the_contested_offers(spark, monkeypatch):
+    rng, offers, sizes, judge = random.Random(4), [], [], shelves._judged
+    for user in range(600):
+        scored = sorted((rng.randint(-9, 0) / 2, movie) for movie in rng.sample(range(200), 8))
+        offers += [(user, n, movie, -loss, 1) for n, (loss, movie) in enumerate(scored, 1)]
+
+    def counting(still_open, *arguments):
+        sizes.append(still_open.count())
+        return judge(still_open, *arguments)
+
+    monkeypatch.setattr(shelves, "_judged", counting)
+    found = allocate(frame(spark, offers, "user_id rank movie_id score support"), 3, 10).collect()
+    assert_same_rows(found, plain_allocation(offers, 3, 10))
+    assert len(sizes) > 2 and sum(sizes[1:]) < sizes[0] and sizes[-1] < sizes[0] / 20
