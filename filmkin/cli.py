@@ -9,11 +9,13 @@ import logging
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmkin import plans, streaming
-from filmkin.plans import content, erasure, from_files, ingest, releases
+from filmkin.operators.collaborative import COSINE_FILTERING, NEAREST_NEIGHBORS, PEARSON_FILTERING
+from filmkin.plans import content, erasure, from_files, ingest, releases, text_ids, timeline
 from filmkin.session import build_session
 from filmkin.sources.delivery import Delivery, MalformedLinesError
 from filmkin.sources.releases import Releases
@@ -24,6 +26,8 @@ from filmkin.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
 
+_RECIPES = {"knn": NEAREST_NEIGHBORS, "cosine": COSINE_FILTERING, "pearson": PEARSON_FILTERING}
+
 
 def table_jobs() -> dict[str, Job]:
     """Every job that takes a session and the folder of the input tables, by name."""
@@ -84,6 +88,10 @@ def build_parser() -> argparse.ArgumentParser:
         sub = file_command(name, job, _run_for_users)
         sub.add_argument("--users", type=int, nargs="+", required=True, metavar="ID")
 
+    sub = file_command("text-ids", text_ids.run_text_id_job, _run_for_text_ids)
+    sub.add_argument("--users", nargs="+", metavar="ID", help="default: everyone")
+    sub.add_argument("--method", choices=_RECIPES, default="knn")
+
     sub = file_command("content", content.run_content_job, _run_content)
     rated = sub.add_mutually_exclusive_group(required=True)
     rated.add_argument("--rated", type=_rated_movie, nargs="+", metavar="MOVIE=RATING")
@@ -97,6 +105,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--tables", required=True, metavar="FOLDER", help="the stored tables")
     sub = command("erase", erasure.run_erasure_job, _run_erasure)
     sub.add_argument("--users", type=int, nargs="+", required=True, metavar="ID")
+    sub = command("ratings-as-of", timeline.ratings_as_of, _run_as_of)
+    sub.add_argument("--time", type=datetime.fromisoformat, required=True, help="in ISO 8601")
     sub = commands.add_parser("roll-back", help=inspect.getdoc(Releases.roll_back))
     sub.add_argument("--output", required=True, metavar="FOLDER")
     sub.set_defaults(run=_roll_back, show=None)
@@ -148,6 +158,12 @@ def _run_for_users(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
     return ranked.orderBy("user_id", "rank")
 
 
+def _run_for_text_ids(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    options = (arguments.users, arguments.strict, _RECIPES[arguments.method])
+    ranked = arguments.job(spark, _delivery(arguments), arguments.output, *options)
+    return ranked.orderBy("user_text", "rank")
+
+
 def _run_content(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.rated:
         typed_in = typed_in_ratings(spark, arguments.rated)
@@ -168,6 +184,11 @@ def _run_erasure(spark: SparkSession, arguments: argparse.Namespace) -> DataFram
     return arguments.job(spark, arguments.input, arguments.users, arguments.output)
 
 
+def _run_as_of(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    ratings = arguments.job(spark, arguments.input, arguments.time)
+    return Output(spark, arguments.output).publish("ratings", ratings)
+
+
 def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Releases(Output(spark, arguments.output)).roll_back()
 

@@ -1,29 +1,86 @@
 """Ratings whose users and movies are known by arbitrary text, and lasting numbers for them.
 
-The recommenders work on numbers. These jobs keep the two dictionaries, ``users`` and ``movies``,
-that lead from text to numbers and back.
+The recommenders work on numbers. :func:`run_text_id_job` goes from files to lists in one call and
+keeps its numbers to itself. The other jobs keep two dictionaries, ``users`` and ``movies``, that
+lead from text to numbers and back, so that any job can run on such ratings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmkin.operators.collaborative import NEAREST_NEIGHBORS, Recipe, recommend
+from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ranking import number_all
-from filmkin.operators.skew import enrich, look_up
+from filmkin.operators.ratings import highest_ratings, within_reach
+from filmkin.operators.skew import enrich, look_up, with_key_in
 from filmkin.sources import lines as parsers
-from filmkin.sources.delivery import quarantine
+from filmkin.sources.delivery import Delivery, Intake, quarantine, unpack
 from filmkin.sources.store import Output
-from filmkin.sources.tables import read_table
+from filmkin.sources.tables import NoUsersError, read_table
 from filmkin.workspace import materialize, side_by_side, spill
 
-__all__ = ["load_text_ids", "index_text_ids", "with_text_ids"]
+__all__ = [
+    "run_text_id_job",
+    "recommend_text_ids",
+    "load_text_ids",
+    "index_text_ids",
+    "with_text_ids",
+]
 
 _KINDS = ("user", "movie")
 
 
+def run_text_id_job(
+    spark: SparkSession,
+    delivery: Delivery | str,
+    output_dir: str | None,
+    users: Iterable[str] | None = None,
+    strict: bool = False,
+    recipe: Recipe = NEAREST_NEIGHBORS,
+) -> DataFrame:
+    """Publish titled recommendations under the text ids of a delivery, for ``users`` or everyone.
+
+    The table ``recommendations`` has ``(user_text, rank, movie_text, score, support, title)``. Ids
+    are compared exactly. Ties go to the id that comes first in the rating files, so renaming ids
+    changes nothing else. Unknown users and those without neighbors get no rows, and a movie without
+    a catalog line a null title.
+    """
+    asking = None if users is None else _listed(spark, users)
+    output = Output(spark, output_dir)
+    intake = Intake(delivery, output, strict)
+    rated, titles = side_by_side(
+        spark, intake.ratings_by_text_id, lambda: materialize(intake.titles_by_text_id())
+    )
+    user_ids, movie_ids = side_by_side(
+        spark, *(partial(_own_dictionary, rated, kind) for kind in _KINDS)
+    )
+    with_users = spill(look_up(rated.drop("line_id"), user_ids, "user_text").drop("user_text"))
+    ratings = look_up(with_users, movie_ids, "movie_text").drop("movie_text")
+    if asking is not None:
+        asking = materialize(with_key_in(user_ids, asking, "user_text").select("user_id"))
+        ratings = within_reach(spill(ratings), asking)
+
+    lists = recommend(RatingMatrix.of(highest_ratings(ratings)), recipe, asking)
+    movies = materialize(movie_ids.join(titles, "movie_text", "left"))
+    named = enrich(lists.join(user_ids, "user_id"), movies, "movie_id")
+    columns = ("user_text", "rank", "movie_text", "score", "support", "title")
+    return output.publish("recommendations", named.select(*columns))
+
+
+def recommend_text_ids(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Recommend 30 titled movies to every user of a delivery whose ids are arbitrary text."""
+    delivery = unpack(spark, tables_dir, "rating_lines", "movie_lines")
+    return run_text_id_job(spark, delivery, output_dir, strict=strict)
+
+
 def load_text_ids(lines: DataFrame, output_dir: str | None) -> DataFrame:
     """Number the users and movies of ``(line_id, line)`` rows, and store them in ``ratings``.
 
@@ -66,11 +123,29 @@ def with_text_ids(rows: DataFrame, output_dir: str) -> DataFrame:
     return rows
 
 
+def _listed(spark: SparkSession, users: Iterable[str]) -> DataFrame:
+    texts = [users] if isinstance(users, str) else list(users)
+    if not texts:
+        raise NoUsersError
+    return spark.createDataFrame(pa.table({"user_text": pa.array(texts, pa.string())}))
+
+
+def _first_lines(accepted: DataFrame, kind: str) -> DataFrame:
+    return accepted.groupBy(f"{kind}_text").agg(F.min("line_id").alias("first_line"))
+
+
+def _numbered(first_lines: DataFrame, kind: str, after: int = 0) -> DataFrame:
+    numbered = number_all(materialize(first_lines), ["first_line"])
+    return numbered.select(f"{kind}_text", (F.col("position") + after).alias(f"{kind}_id"))
+
+
+def _own_dictionary(accepted: DataFrame, kind: str) -> DataFrame:
+    return spill(_numbered(_first_lines(accepted, kind), kind))
+
+
 def _extend_dictionary(output: Output, accepted: DataFrame, kind: str) -> DataFrame:
-    table, text = output.table(f"{kind}s"), f"{kind}_text"
-    new, known = accepted.groupBy(text).agg(F.min("line_id").alias("first_line")), 0
+    table, new, known = output.table(f"{kind}s"), _first_lines(accepted, kind), 0
     if table.exists():
-        new, known = new.join(table.read(), text, "left_anti"), table.read().count()
-    numbered = number_all(materialize(new), ["first_line"])
-    table.append(numbered.select(text, (F.col("position") + known).alias(f"{kind}_id")))
+        new, known = new.join(table.read(), f"{kind}_text", "left_anti"), table.read().count()
+    table.append(_numbered(new, kind, after=known))
     return table.read()

@@ -1,6 +1,6 @@
-"""The result of :mod:`filmkin.plans.text_ids`, stated in DuckDB SQL."""
+"""The results of :mod:`filmkin.plans.text_ids`, stated in DuckDB SQL."""
 
-from filmkin.plans.inputs_sql import RATING_LINES
+from filmkin.plans.inputs_sql import MOVIE_LINES, RATING_LINES, knn_lists
 
 INDEX_TEXT_IDS = rf"""
 WITH {RATING_LINES},
@@ -13,3 +13,17 @@ SELECT line_id, user_text, movie_text, dense_rank() OVER (ORDER BY user_line) AS
     dense_rank() OVER (ORDER BY movie_line) AS movie_id, rating
 FROM named
 """
+
+RECOMMEND_TEXT_IDS = f"""
+WITH numbered AS MATERIALIZED ({INDEX_TEXT_IDS}), {MOVIE_LINES},
+highest AS (SELECT user_id, movie_id, max(rating) AS rating FROM numbered GROUP BY ALL),
+{knn_lists("knn", "highest")},
+names AS (
+    SELECT f[1] AS movie_text, arg_max(f[2], line_id) AS title
+    FROM movie_fields WHERE len(f) >= 2 GROUP BY ALL)
+SELECT user_text, rank, movie_text, score, support, title
+FROM knn_lists
+    JOIN (SELECT DISTINCT user_id, user_text FROM numbered) USING (user_id)
+    JOIN (SELECT DISTINCT movie_id, movie_text FROM numbered) USING (movie_id)
+    LEFT JOIN names USING (movie_text)
+"""

@@ -107,6 +107,24 @@ def judge_text_id_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"status": status, **ids, "rating": rating})
 
 
+def judge_text_id_titles(lines: DataFrame) -> DataFrame:
+    """Add ``status``, ``movie_text`` and ``title`` to catalog lines, taking any text as an id."""
+    fields = _movie_fields()
+    status = (
+        F.when(F.size(fields) > 1, ACCEPTED)
+        .when(text.is_blank(text.from_latin1(F.col("line"))), BLANK)
+        .otherwise("short")
+    )
+    named = {"movie_text": F.get(fields, 0), "title": F.get(fields, 1)}
+    return lines.withColumns({"status": status, **named})
+
+
+def titles_by_text_id(judged: DataFrame) -> DataFrame:
+    """``(movie_text, title)`` from each id's last line in :func:`judge_text_id_titles`."""
+    titles = judged.where(F.col("status") == ACCEPTED).select("movie_text", "title", "line_id")
+    return _last_line_per(titles, "movie_text").drop("line_id")
+
+
 def parse_movies(lines: DataFrame) -> DataFrame:
     """``(movie_id, title, genre_flags, line_id)`` from each movie's last accepted line."""
     fields = _movie_fields()

@@ -41,6 +41,7 @@ CASES = {
         "common_ratings",
         "evaluate_rating_error",
         "user_history_pages",
+        "recommend_text_ids",
         "movie_association_rules",
     ],
     "crowded": [
@@ -61,6 +62,9 @@ CASES = {
         "recommend_title_lists",
         "refresh_pair_stats",
         "stream_user_means",
+        "recommend_text_ids",
+        "rating_timeline",
+        "erase_users",
     ],
 }
 
