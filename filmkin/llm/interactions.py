@@ -29,8 +29,8 @@ _TERMS_PER_BLOCK = 512
 def paired_terms(examples: DataFrame, limit: int, max_examples: int) -> list[int]:
     """Up to ``limit`` terms that have a significant partner, the most significant first.
 
-    ``examples`` has a distinct ``doc_id``, a ``label`` of 0 or 1, the ``chance`` of label 1 under an
-    additive model, and distinct integer ``terms``. At most ``max_examples`` of them are drawn.
+    ``examples`` has a distinct ``doc_id``, a ``label`` of 0 or 1, the ``chance`` of label 1 under
+    an additive model, and distinct integer ``terms``. At most ``max_examples`` of them are drawn.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("surprise"), "doc_id"), 11) / float(1 << 53)
     surprises = (
@@ -74,7 +74,8 @@ def _weigh_pairs(significant: float, batches: Batches) -> Batches:
         present = np.zeros((len(tile), len(examples)), bool)
         present[np.repeat(np.arange(len(tile)), pc.list_value_length(lists)), places] = True
         sides = [tile.field(side).to_numpy(False) for side in ("in_rows", "in_columns")]
-        evidence = _evidence(*(present[side].astype(np.float32) for side in sides), examples % 2 > 0)
+        rows, columns = (present[side].astype(np.float32) for side in sides)
+        evidence = _evidence(rows, columns, examples % 2 > 0)
         for side, best in zip(sides, (evidence.max(axis, initial=0) for axis in (1, 0))):
             found = best >= significant
             yield pa.record_batch({"term": terms[side][found], "evidence": best[found]})
@@ -92,7 +93,7 @@ def _evidence(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray) -> np
     both_ones = (rows[:, positive] @ columns[:, positive].T).astype(int)
 
     def gain(side: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        ones, n = (some.sum(axis=1).astype(int).reshape(shape) for some in (side[:, positive], side))
+        ones, n = (some.sum(1).astype(int).reshape(shape) for some in (side[:, positive], side))
         return log_likelihood(ones - both_ones, n - both) - log_likelihood(ones, n)
 
     apart = np.minimum(gain(rows, (-1, 1)), gain(columns, (1, -1)))
