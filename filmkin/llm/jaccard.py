@@ -15,6 +15,7 @@ and whole sets by 128-bit digests.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -32,8 +33,8 @@ from filmkin.llm.tasks import as_list, over_texts, slices
 from filmkin.llm.voronoi import VoronoiJoin
 from filmkin.llm.words import split_words
 from filmkin.operators.graph import component_labels
-from filmkin.operators.skew import HotKeys, hot_key_rows, look_up, salted_join, with_key_in
-from filmkin.workspace import materialize_counted, spill
+from filmkin.operators.skew import enrich, hot_key_rows, look_up, with_key_in
+from filmkin.workspace import spill, spill_counted, task_count
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -44,6 +45,11 @@ _SET = "struct<digest_high: bigint, digest_low: bigint, size: bigint, elements:
 # Lone shingles are sought in a part of the hash range this much larger than a partner may lack.
 _MARGIN = 1.4
 
+# A shingle is common if fewer than so many like it would fill a task. The sample that finds them
+# has about so many holders of the least common one.
+_COMMON_PER_TASK = 16
+_SAMPLED_HOLDERS = 64
+
 _BYTES_AT_ONCE = 2 << 20
 
 
@@ -160,16 +166,10 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     A shingle's region is named after the first set that holds it, so the many shingles that near
     copies share lead to only a few regions.
     """
-    held = sets.select("id", "size", F.explode_outer("elements").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("region"))
-    shared = spill(counts.where("holders > 1"))
-    limit = hot_key_rows(sets.sparkSession)
-    common, n_common = materialize_counted(shared.where(f"holders > {limit}").drop("region"))
-
     commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("region"))
     rarer = F.col("size") - F.sum("count").over(commonest_first)
     named = spill(
-        salted_join(held, shared, "shingle", left_hot=HotKeys(n_common, limit, table=common))
+        _shared_shingles(sets)
         .groupBy("id", "size", "holders", "region")
         .count()
         .withColumn("rarer", rarer)
@@ -183,6 +183,35 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return look_up(named, merged, "region", "left").groupBy("id").agg(regions)
 
 
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """``(id, size, holders, region)`` for each shingle of a set that other sets hold too.
+
+    The shingles are shuffled once, to meet their holders. Those that a sample shows to be too
+    common for one task stay where they are and take the sample's figures. That loses no link, since
+    any order of the shingles is safe as long as all sets use the same.
+    """
+
+    def held(some: DataFrame) -> DataFrame:
+        return some.select("id", "size", F.explode_outer("elements").alias("shingle"))
+
+    spark, total = sets.sparkSession, sets.agg(F.sum("size")).first()[0] or 0
+    limit = max(hot_key_rows(spark), total // (_COMMON_PER_TASK * task_count(spark)))
+    stride = math.ceil(limit / _SAMPLED_HOLDERS)
+    common, n_common = spill_counted(
+        held(sets.where(F.xxhash64("id") % stride == 0))
+        .groupBy("shingle")
+        .agg((stride * F.count("*")).alias("holders"), F.min("id").alias("region"))
+        .where(F.col("holders") > limit)
+    )
+    together = Window.partitionBy("shingle")
+    counted = {"holders": F.count("*").over(together), "region": F.min("id").over(together)}
+    rare = enrich(held(sets), common, "shingle", "left_anti") if n_common else held(sets)
+    shared = rare.withColumns(counted).where("holders > 1")
+    if not n_common:
+        return shared
+    return shared.unionByName(enrich(held(sets), common, "shingle", "inner"))
+
+
 def _shingle_sets(shingle_words: int, share: float, texts: pa.Array) -> pa.Array:
     """Each text's digest and size, and its hashes in the lowest ``share`` of their range."""
     highest = np.uint64(max(int(share * 2**64) - 1, 0))
