@@ -171,7 +171,7 @@ def closest_by_genre(catalog: DataFrame, length: int) -> DataFrame:
     )
     others = f"slice(filter(shelf, entry -> entry.similar_id != movie_id), 1, {length})"
     return (
-        queues.join(materialize(shelves), "genre_ids")
+        look_up(queues, shelves, "genre_ids")
         .selectExpr("movie_id", f"posexplode({others}) AS (place, other)")
         .selectExpr(
             "movie_id", "place + 1 AS rank", "other.similar_id", "other.similarity", "other.raters"

@@ -19,7 +19,7 @@ from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.paths import Links, Sum, fold_paths
 from filmkin.operators.ratings import PAIR, means_by_user
 from filmkin.operators.similarity import USER_PAIR
-from filmkin.operators.skew import salted_join
+from filmkin.operators.skew import MAX_HUBS, enrich, salted_join
 from filmkin.workspace import materialize
 
 # A link from a node to itself with this weight casts no vote but marks the movie as seen, which
@@ -78,8 +78,10 @@ def centered_votes(
     """Votes cast as deviations from each neighbor's own mean, next to the ``user_mean``."""
     votes = neighbor_votes(matrix.centered(), neighbors, mark_seen, shortlist)
     means = means_by_user(matrix.ratings).selectExpr("user_id", "mean_rating AS user_mean")
-    # Adaptive execution splits a skewed join only if the other side is stored, not aggregated.
-    return votes.join(materialize(means) if matrix.hot_users else means, "user_id")
+    if matrix.hot_users and (shortlist is None or matrix.hot_users.count > MAX_HUBS):
+        # Then anyone with a guest among their neighbors can have a vote on each of its movies.
+        return enrich(votes, materialize(means), "user_id", "inner")
+    return salted_join(votes, means, "user_id", left_hot=matrix.hot_users)
 
 
 def similar_movie_votes(
