@@ -17,7 +17,7 @@ from filmkin.operators.skew import with_key_in
 from filmkin.sources.ledger import Position
 from filmkin.sources.store import KeyedTable, Output
 from filmkin.sources.tables import conform, read_table
-from filmkin.workspace import spill, spill_counted
+from filmkin.workspace import scratch, spill, spill_counted
 
 __all__ = ["rating_timeline", "extend_timeline", "ratings_as_of"]
 
@@ -44,15 +44,16 @@ def extend_timeline(log: DataFrame, output_dir: str) -> DataFrame:
     that it has seen change nothing. Only changed periods are written, in one atomic write.
     """
     winners, periods = _tables(Output(log.sparkSession, output_dir))
-    _catch_up(periods, winners)
-    arrived = timeline.winners(conform(log, "ratings"))
-    if winners.exists():
-        arrived = spill(arrived)
-        known = spill(_of_same_pairs(winners, arrived))
-        _revise(winners, known, timeline.winners(known.unionByName(arrived)))
-    else:
-        winners.replace(arrived)
-    _catch_up(periods, winners)
+    with scratch(log.sparkSession):
+        _catch_up(periods, winners)
+        arrived = timeline.winners(conform(log, "ratings"))
+        if winners.exists():
+            arrived = spill(arrived)
+            known = spill(_of_same_pairs(winners, arrived))
+            _revise(winners, known, timeline.winners(known.unionByName(arrived)))
+        else:
+            winners.replace(arrived)
+        _catch_up(periods, winners)
     return periods.read()
 
 

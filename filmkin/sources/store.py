@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from filmkin.operators.skew import with_key_in
 from filmkin.sources.pushdown import PAGE_ROWS, SHORT_PAGES, is_among
-from filmkin.workspace import materialize_counted, new_folder, task_count
+from filmkin.workspace import locate, materialize_counted, new_folder, task_count
 
 # A "whole" commit replaces everything before it, and a "part" adds to it. One called "sinceN"
 # merges the parts from number N on. A bucketed one's name ends in its numbers of buckets and rows.
@@ -46,12 +46,6 @@ _CSV_OPTIONS = {
 }
 
 
-def locate(spark: SparkSession, path: str):
-    """Hadoop's file system and its view of a path, so that any store Spark can write to works."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, folder = locate(spark, path)

@@ -132,7 +132,9 @@ def stream_attribute_ratings(
     within = timedelta(days=days)
     output = Output(spark, output_dir, exclusive=True)
     served = output.keyed_table("served", *PAIR, bucket_by="user_id")
-    ratings = output.keyed_table("ratings", *PAIR, "rating", "rated_at", bucket_by="user_id")
+    # Sorted by day, the past of even a guest account is skipped when its last week is read.
+    by_day = ("user_id", "day", "rated_at", "movie_id", "rating")
+    ratings = output.keyed_table("ratings", *by_day, bucket_by="user_id")
     requests = output.keyed_table("requests", "request_id", "user_id", bucket_by="user_id")
     follow_ups = output.keyed_table("follow_ups", "request_id")
 
@@ -143,7 +145,8 @@ def stream_attribute_ratings(
         since = F.lit(earliest["time"]).cast("timestamp_ntz") - F.lit(within)
         asked = batch.where("request_id IS NOT NULL").select(*requests.key, "requested_at")
         requests.upsert(asked.where("user_id IS NOT NULL"), number)
-        ratings.upsert(batch.where("request_id IS NULL").select(ratings.key).distinct(), number)
+        rated = batch.where("request_id IS NULL").withColumn("day", F.to_date("rated_at"))
+        ratings.upsert(rated.select(ratings.key).distinct(), number)
 
         open_requests = materialize(requests.read_for(batch).where(F.col("requested_at") >= since))
         settled = open_requests.unionByName(asked.where("user_id IS NULL"))
@@ -151,7 +154,8 @@ def stream_attribute_ratings(
             return
         if not served.exists():
             served.replace(_lists_before_any_request(spark, tables_dir).select(PAIR))
-        recent = materialize(ratings.read_for(open_requests).where(F.col("rated_at") >= since))
+        last_days = ratings.read_for(open_requests).where(F.col("day") >= since.cast("date"))
+        recent = materialize(last_days.where(F.col("rated_at") >= since).drop("day"))
         credited = credit(recent, open_requests, within)
         follow_ups.upsert(follow_up(settled, credited, served.read_for(open_requests)), number)
 

@@ -10,7 +10,7 @@ keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 from filmkin.sources.pushdown import LONG_LISTS
 from filmkin.sources.store import KeyedTable, Output, Table
 from filmkin.sources.tables import no_rows, schema_of
-from filmkin.workspace import PARTITIONS_SETTING, task_count
+from filmkin.workspace import PARTITIONS_SETTING, scratch, task_count
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,6 +50,11 @@ class Flow:
     on_batch: Callable[[DataFrame, int], object]
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    def take(self, batch: DataFrame, number: int) -> None:
+        """Work off one batch, and leave none of its intermediate tables behind."""
+        with scratch(batch.sparkSession):
+            self.on_batch(batch, number)
+
 
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, pace: Pace, **extra: str
@@ -60,15 +65,21 @@ def stream_table(
 
 
 def run(output: Output, pace: Pace, **flows: Flow) -> None:
-    """Run the named flows side by side until all have finished or one has failed."""
+    """Run the named flows side by side until all have finished or one has failed.
+
+    State goes to RocksDB, since it has a row per rating and would not fit the executors' heaps.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    for_state = {_STATE_STORE_SETTING: _ROCKSDB, PARTITIONS_SETTING: task_count(output.spark)}
     queries = []
     try:
-        with _stream_defaults(output.spark, flows.values()):
+        with _defaults(output.spark, LONG_LISTS):
             for name, flow in flows.items():
                 writer = flow.rows.writeStream.outputMode("update").trigger(**trigger)
                 writer = writer.option("checkpointLocation", f"{output.path}/checkpoints/{name}")
-                queries.append(writer.foreachBatch(flow.on_batch).start())
+                # A stream keeps the settings that it was started with.
+                with _defaults(output.spark, {**for_state, **flow.settings}):
+                    queries.append(writer.foreachBatch(flow.take).start())
             # Waiting for each in turn raises the error of whichever fails first.
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
@@ -101,14 +112,8 @@ def known_for(table: KeyedTable, batch: DataFrame, schema: str) -> DataFrame:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession, flows: Iterable[Flow]) -> Iterator[None]:
-    """Let streams run with these settings where the session has not made its own choice.
-
-    State goes to RocksDB, since it has a row per rating and would not fit the executors' heaps.
-    """
-    defaults = {_STATE_STORE_SETTING: _ROCKSDB, PARTITIONS_SETTING: task_count(spark), **LONG_LISTS}
-    for flow in flows:
-        defaults |= flow.settings
+def _defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Use these settings in the block, where the session has not made its own choice."""
     unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
         spark.conf.set(setting, defaults[setting])

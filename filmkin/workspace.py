@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,7 +23,13 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _PINNED_TASKS_PER_CORE = 2
 
-_confinement: ContextVar[str | None] = ContextVar("confinement", default=None)
+
+class _Place(NamedTuple):
+    folder: str | None = None
+    tables_only: bool = False
+
+
+_place = ContextVar("place", default=_Place())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,28 +51,46 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and its view of a path, so that any store Spark can write to works."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def new_folder(spark: SparkSession) -> str:
     """Return an unused path inside the shared folder."""
-    parent = _confinement.get() or shared_folder(spark).rstrip("/")
+    parent = _place.get().folder or shared_folder(spark).rstrip("/")
     return f"{parent}/filmkin-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def confined_to(folder: str) -> Iterator[None]:
-    """Keep all intermediate results of the block in ``folder``, so that they can go together.
+def confined_to(folder: str, tables_only: bool = True) -> Iterator[None]:
+    """Keep the intermediate results of the block in ``folder``, so that they can go together.
 
-    Checkpoints of all jobs in a session share one place, so tables stand in for them.
+    The checkpoints of a session all share one place. With ``tables_only``, tables replace them.
     """
-    token = _confinement.set(folder)
+    token = _place.set(_Place(folder, tables_only))
     try:
         yield
     finally:
-        _confinement.reset(token)
+        _place.reset(token)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block spills when it ends, so nothing may read them later."""
+    folder = new_folder(spark)
+    try:
+        with confined_to(folder, _place.get().tables_only):
+            yield
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them backed by a reliable checkpoint."""
-    if _confinement.get():
+    if _place.get().tables_only:
         return spill(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

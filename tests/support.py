@@ -105,7 +105,7 @@ def run_command(output: Output, command: str, source, *options: str) -> None:
 
 
 def rows_scanned(rows) -> int:
-    """How many rows the file scans of a plan without shuffles read, before any is filtered out."""
+    """How many rows the file scans of a plan that is not adaptive read, before any filter."""
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
     leaves = execution.executedPlan().collectLeaves()

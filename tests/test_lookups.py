@@ -75,3 +75,15 @@ def test_a_batch_of_the_similarity_stream_reads_a_small_share(spark, tmp_path, r
     expected = similarity_graph(RatingMatrix.of(graph.by_user.read()), COSINE, 10)
     stored = graph.edges.read()
     assert stored.count() == users * 3 / 2 and expected.exceptAll(stored).isEmpty()
+
+
+def test_a_filter_on_the_next_key_skips_most_of_a_hot_users_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = Output(session, str(tmp_path)).keyed_table("log", "user", "day", "id", bucket_by="user")
+    day = "date_from_unix_date(int(id % 100)) AS day"
+    rows = session.range(100_000).selectExpr("7 AS user", day, "id")
+    for half in ("id < 50000", "id >= 50000"):
+        table.upsert(rows.where(half))
+    last_week = table.read().where("day >= DATE '1970-04-04'")
+    assert last_week.count() == 7_000 <= rows_scanned(last_week) < 7_500

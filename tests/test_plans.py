@@ -1,6 +1,7 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -10,7 +11,7 @@ from filmkin.functions.numeric import round9
 from filmkin.operators.collaborative import COSINE_FILTERING, STABLE_PEARSON, recommend
 from filmkin.plans import ratings, similarity
 from filmkin.plans.inputs import read_matrix
-from filmkin.workspace import CHECKPOINT_SETTING, new_folder
+from filmkin.workspace import CHECKPOINT_SETTING, new_folder, scratch, side_by_side, spill
 
 
 def plan_of(rows, capsys) -> str:
@@ -57,6 +58,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         new_folder(cluster_session({}))
 
 
+def test_scratch_tables_go_with_their_block_and_no_others(spark):
+    def spilled_file() -> Path:
+        return Path(spill(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    before = spilled_file()
+    with scratch(spark):
+        inside = side_by_side(spark, spilled_file, spilled_file)
+        assert all(path.exists() for path in inside)
+    assert [path.exists() for path in (before, *inside, spilled_file())] == [1, 0, 0, 1]
+
+
 def test_fast_rounding_agrees_with_sparks_own(spark):
     values = spark.range(-3_000, 3_000).selectExpr(
         "explode(array(id / 1024, id / 7, id * 1e15, id / 1e13)) AS value"
