@@ -123,8 +123,7 @@ def _linked_classes(
         .withColumn("id", F.monotonically_increasing_id())
     )
     lone = _lone_shingles(sets_of(texts, min(1, _MARGIN * (1 - join.threshold))))
-    hopeful = classes.join(lone, _DIGEST, "left").fillna({"lone": 0})
-    hopeful = spill(hopeful.where(F.col("lone") <= _spare(join.threshold)))
+    hopeful = spill(_hopeful(classes, lone, join.threshold))
     sets = spill(
         sets_of(with_key_in(texts, hopeful, "row_key"), 1)
         .dropDuplicates(_DIGEST)
@@ -147,19 +146,26 @@ def _spare(threshold: Fraction) -> Column:
 
 
 def _lone_shingles(sets: DataFrame) -> DataFrame:
-    """For each digest, how many of the given shingles are in no other set."""
-    high, low = _DIGEST
+    """For each ``digest_high``, how many of the given shingles occur under no other."""
     return (
-        sets.select(*_DIGEST, F.explode_outer("elements").alias("shingle"))
+        sets.select("digest_high", F.explode_outer("elements").alias("shingle"))
         .where("shingle IS NOT NULL")
         .groupBy("shingle")
-        .agg(F.min(high).alias(high), F.max(high).alias("other"), F.min(low).alias(low))
-        .where(F.col(high) == F.col("other"))
-        .groupBy(_DIGEST)
+        .agg(F.min("digest_high").alias("digest_high"), F.max("digest_high").alias("other"))
+        .where("digest_high = other")
+        .groupBy("digest_high")
         .agg(F.count("*").alias("lone"))
     )
 
 
+def _hopeful(classes: DataFrame, lone: DataFrame, threshold: Fraction) -> DataFrame:
+    """The classes that may have a partner. Any that share half a digest have no own count."""
+    namesakes = F.count("*").over(Window.partitionBy("digest_high"))
+    ruled_out = (namesakes == 1) & (F.col("lone") > _spare(threshold))
+    judged = classes.join(lone, "digest_high", "left").withColumn("ruled_out", ruled_out)
+    return judged.where("ruled_out IS NOT TRUE").select(classes.columns)
+
+
 def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(id, regions)`` such that any two close sets have a region in common.
 
