@@ -1,3 +1,5 @@
+import re
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -78,7 +80,20 @@ def test_unusable_notices_are_refused(phrase, edits):
         Notice("label", phrase, edits)
 
 
-def test_exact_places_match_their_sql(spark, stored_documents, tmp_path):
+def plain_places(text: str | None) -> tuple:
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+    phrases = zip(queries.BASE_PHRASES, ("mit", "apache-2", "cc-by-nc"))
+    found = [
+        (n, label)
+        for phrase, label in ((phrase.encode().split(), label) for phrase, label in phrases)
+        for n in range(len(words))
+        if words[n : n + len(phrase)] == phrase
+    ]
+    starts, labels = [n for n, _ in found], ",".join(sorted({label for _, label in found}))
+    return len(words), len(found), min(starts, default=None), max(starts, default=None), labels
+
+
+def test_exact_places_match_a_plain_search_and_their_sql(spark, stored_documents, tmp_path):
     texts = [*CASES, *ODD_TEXTS, *(row["text"] for row in stored_documents.values())]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     connection = duckdb.connect()
@@ -87,6 +102,8 @@ def test_exact_places_match_their_sql(spark, stored_documents, tmp_path):
     result = queries.scan_licenses(spark, str(tmp_path))
     rows = result.collect()
     assert result.columns[:6] == list(expected.columns)
-    assert_same_rows([row[:6] for row in rows], expected.fetchall())
+    plain = [(n, *plain_places(text)) for n, text in enumerate(texts)]
+    for places in (plain, expected.fetchall()):
+        assert_same_rows([row[:6] for row in rows], places)
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)
     assert {"mit", "gpl", "all-rights-reserved"} <= {row.labels for row in rows}
