@@ -1,15 +1,15 @@
 """Each user's best neighbors when there are many hit movies and no overlap floor.
 
-Without a floor, any rater of a user's hits might be their neighbor. But what has been found sets a
-floor for each user: the least overlap with which anyone else could still make their list. The
-search therefore goes from the pairs that are few to those that are many, and stops for each user as
-soon as their floor allows.
+Without a floor, any rater of a user's hits might be their neighbor, and such pairs grow with the
+square of the data. Two facts spare nearly all of them.
 
-1. Pairs that share an ordinary movie. Their hits are added by lookup.
-2. Pairs that share two hits or more. They meet at a *duo* of hits, which has far fewer raters than
-   either hit, and a higher floor leaves out the duos of the hottest hits.
-3. Pairs that share one hit and nothing else. These are nearly all pairs, but they tie, so only the
-   first few raters of each hit are drawn.
+* Raters who share with a user exactly the same *combination* of hits, and marked it alike, tie.
+  They wait in a queue, of which only the first few are drawn. Whoever shares more is found under a
+  longer combination, which has far fewer raters. Combinations grow, from the coolest hit to the
+  hottest, until it is cheaper to compare all their raters.
+* What has been found sets a floor for each user: the least overlap with which anyone else could
+  still make their list. So the pairs that share an ordinary movie come first and the queues last,
+  and each step leaves out what cannot reach the floor.
 
 As in :mod:`filmkin.operators.paths`, users are sources and targets, and movies the nodes between.
 """
@@ -17,7 +17,9 @@ As in :mod:`filmkin.operators.paths`, users are sources and targets, and movies
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +29,16 @@ from filmkin.operators.hubs import complete_by_lookup
 from filmkin.operators.paths import Folds, Links, fold_paths, sum_up
 from filmkin.operators.ranking import top_per_group
 from filmkin.operators.skew import HotKeys, materialize_measured, salted_join, with_key_in
-from filmkin.workspace import materialize, materialize_counted
+from filmkin.workspace import materialize, materialize_counted, side_by_side
 
 _PAIR = ["source", "target"]
 
-# A user with more hits than this has too many duos, and is met hit by hit.
+# A user with more hits than this has too many combinations, and is met hit by hit.
 _MOST_HITS = 32
 
+# A combination is split only if that leaves at most this share of its work.
+_PROGRESS = 0.75
+
 
 def fold_with_falling_floor(
     first: Links, second: Links, folds: Folds, length: int, floors: Callable[[DataFrame], DataFrame]
@@ -41,8 +46,8 @@ def fold_with_falling_floor(
     """Enough rows of :func:`fold_paths` to contain each source's ``length`` best targets.
 
     ``floors`` gives ``(source, floor)`` for rows found so far: a target with fewer paths cannot be
-    among the best. Of two targets whose only path leads through the same node and ends in values of
-    the same sign, the smaller id must be the better.
+    among the best. Of two targets whose paths lead through the same nodes and end in the same
+    values, or in values of the same sign if there is only one, the smaller id must be the better.
     """
     hits = second.hot_sources
     ordinary, to_hits = map(first.with_rows, hits.split(first.rows, "target"))
@@ -61,15 +66,137 @@ def fold_with_falling_floor(
     direct = materialize(complete_by_lookup(near, held, raters.reversed(), folds, 1))
 
     fans = _hit_lists(held, hits).join(floors(direct), "source", "left").fillna({"floor": 1})
-    unsettled = materialize(fans.where("size(hits) >= floor"))
-    by_duos = _fold_duos(unsettled, _hit_lists(casual_raters, hits), folds)
-    with_busy = fold_paths(_part(held, unsettled)[0], busy_raters.reversed(), folds)
-    by_hits = materialize(by_duos.unionByName(with_busy).join(direct, _PAIR, "left_anti"))
-    found = direct.unionByName(by_hits)
+    search = _Search(
+        materialize(fans.where("size(hits) >= floor")),
+        materialize(_hit_lists(casual_raters, hits).withColumn("floor", F.lit(1))),
+        length,
+    )
+    compared, queued = search.plan()
+    with_busy = fold_paths(_part(held, search.fans)[0], busy_raters.reversed(), folds)
+    by_hits = sum_up(search.all_paths(compared), folds).unionByName(with_busy)
+    found = direct.unionByName(materialize(by_hits.join(direct, _PAIR, "left_anti")))
+
+    hopeful = queued.asked.join(floors(found), "source", "left")
+    queued = queued._replace(asked=hopeful.where("size(combo) >= coalesce(floor, 1)"))
+    drawn = sum_up(search.first_paths(queued, direct), folds)
+    return exhaustive.unionByName(found).unionByName(drawn)
+
+
+class _Meetings(NamedTuple):
+    """The combinations that fans have ``asked`` for, and those that raters have ``offered``.
+
+    Rows are ``(source, parent, combo, marks, spare)``. ``parent`` lacks the last hit of ``combo``,
+    and ``spare`` counts the source's hits that are hotter than that.
+    """
 
-    wanting = _part(held, floors(found).where("floor > 1"))[1]
-    lone = sum_up(_lone_paths(wanting, casual_raters, found, length), folds)
-    return exhaustive.unionByName(found).unionByName(lone)
+    asked: DataFrame
+    offered: DataFrame
+
+    def split(self, combos: HotKeys, column: str = "combo") -> tuple[_Meetings, _Meetings]:
+        """The meetings whose ``column`` is not one of the ``combos``, and the others."""
+        return tuple(map(_Meetings, *(combos.split(side, column) for side in self)))
+
+    def plus(self, other: _Meetings) -> _Meetings:
+        """These meetings and the others."""
+        return _Meetings(*map(DataFrame.unionByName, self, other))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Brings ``fans`` and ``raters`` together; both are stored rows ``(source, hits, floor)``."""
+
+    fans: DataFrame
+    raters: DataFrame
+    length: int
+
+    def plan(self) -> tuple[_Meetings, _Meetings]:
+        """The meetings at which all are compared, and those that are queues."""
+        start = ("source", "array() AS combo", "array() AS marks", "size(hits) AS spare")
+        nothing_yet = _Meetings(self.fans.selectExpr(*start), self.raters.selectExpr(*start))
+        (level, costs), planned = self._extended(nothing_yet), []
+        while True:
+            split = crowded = _combos_of(costs.where("budget > 0"))
+            if crowded:
+                longer, longer_costs = self._extended(level.split(crowded)[1])
+                left = longer_costs.groupBy("parent").sum("pairs").toDF("combo", "remaining")
+                weighed = costs.join(left, "combo", "left")
+                split = _combos_of(weighed.where("coalesce(remaining, 0) < budget"))
+            planned.append(level.split(split))
+            if not split:
+                return tuple(reduce(_Meetings.plus, kind) for kind in zip(*planned))
+            level, costs = longer.split(split, "parent")[1], split.split(longer_costs, "parent")[1]
+
+    def all_paths(self, meetings: _Meetings) -> DataFrame:
+        """Each pair's paths through hits, from the combination that its shared hits begin with."""
+        return _paths(self._met(meetings), "slice(shared, 1, size(combo)) = combo")
+
+    def first_paths(self, queues: _Meetings, known: DataFrame) -> DataFrame:
+        """The paths to the first ``length`` of each queue who share nothing else with a fan."""
+        known = known.select(*_PAIR, F.lit(True).alias("known"))
+        is_new = "known IS NULL AND size(shared) = size(combo)"
+        asked, paths, done, depth = queues.asked, [], 0, self._first_depth
+        while True:
+            fronts = top_per_group(_queued(queues.offered), ["combo", "queue"], ["source"], depth)
+            met = self._met(_Meetings(asked, fronts), "queue", "rank")
+            drawn = materialize(met.join(known, _PAIR, "left"))
+            paths.append(_paths(drawn, f"{is_new} AND rank > {done}"))
+            asked, unserved = materialize_counted(
+                drawn.groupBy("source", "combo", "queue")
+                .agg(F.count("*").alias("drawn"), F.count_if(F.expr(is_new)).alias("new"))
+                .where(f"drawn = {depth} AND new < {self.length}")
+                .select("source", "combo")
+                .distinct()
+            )
+            if not unserved:
+                return reduce(DataFrame.unionByName, paths)
+            done, depth = depth, 4 * depth
+
+    @property
+    def _first_depth(self) -> int:
+        return 2 * self.length
+
+    def _extended(self, meetings: _Meetings) -> tuple[_Meetings, DataFrame]:
+        """The meetings with one more hit, and their ``(parent, combo, raters, pairs, budget)``.
+
+        Splitting a combination pays if the longer ones have fewer pairs than its ``budget``.
+        """
+        asked = materialize(_with_next_hit(meetings.asked, self.fans))
+        offered = with_key_in(_with_next_hit(meetings.offered, self.raters), asked, "combo")
+        longer = _Meetings(asked, materialize(offered))
+        costs = (
+            _queued(longer.offered)
+            .groupBy("parent", "combo", "queue")
+            .agg(F.count("*").alias("waiting"), F.sum("spare").alias("spare"))
+            .groupBy("parent", "combo")
+            .agg(
+                F.sum("waiting").alias("raters"),
+                F.sum(F.least("waiting", F.lit(self._first_depth))).alias("drawn"),
+                F.sum("spare").alias("spare"),
+            )
+            .join(asked.groupBy("combo").agg(F.count("*").cast("double").alias("fans")), "combo")
+            .selectExpr(
+                "parent",
+                "combo",
+                "raters",
+                "fans * raters AS pairs",
+                f"fans * ({_PROGRESS}D * raters - drawn) - spare AS budget",
+            )
+        )
+        return longer, materialize(costs)
+
+    def _met(self, meetings: _Meetings, *keep: str) -> DataFrame:
+        """``(source, target, combo, shared, xs, ys, *keep)`` for each fan and rater who meet."""
+        asked, offered = meetings
+        (asked, (popular,)), (offered, (common,)) = side_by_side(
+            self.fans.sparkSession,
+            partial(materialize_measured, asked.select("source", "combo"), "combo"),
+            partial(materialize_measured, offered.select("source", "combo", *keep), "combo"),
+        )
+        fans = asked.join(self.fans, "source").selectExpr("combo", "source", "hits AS xs")
+        raters = offered.join(self.raters, "source")
+        raters = raters.selectExpr("combo", "source AS target", "hits AS ys", *keep)
+        met = salted_join(fans, raters, "combo", left_hot=popular, right_hot=common, expands=True)
+        return met.withColumn("shared", F.array_intersect(F.map_keys("xs"), F.map_keys("ys")))
 
 
 def _part(links: Links, sources: DataFrame) -> tuple[Links, Links]:
@@ -88,62 +215,39 @@ def _loads(to_hits: Links, hits: HotKeys) -> DataFrame:
 
 
 def _hit_lists(to_hits: Links, hits: HotKeys) -> DataFrame:
-    """``(source, hits)``, where each short list runs from the coolest hit to the hottest."""
+    """``(source, hits)``: a short map from hits to marks, from the coolest to the hottest."""
     sized = hits.with_sizes(to_hits.rows, "target", "size")
-    return sized.groupBy("source").agg(sorted_structs("size", "target", "value").alias("hits"))
+    listed = sized.groupBy("source").agg(sorted_structs("size", "target", "value").alias("hits"))
+    return listed.selectExpr("source", "map_from_arrays(hits.target, hits.value) AS hits")
 
 
-def _duos(lists: DataFrame, floor: str) -> DataFrame:
-    """Every two of a source's hits of which the cooler can be the first of ``floor`` shared."""
-    leading = f"slice(hits, 1, size(hits) - {floor} + 1)"
+def _with_next_hit(combos: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each combination with each hotter hit of its source that keeps the floor in reach."""
+    hotter = "slice(map_entries(hits), size(hits) - spare + 1, spare)"
     return (
-        lists.selectExpr("source", "hits", f"posexplode({leading}) AS (i, a)")
-        .selectExpr("source", "a", "explode(slice(hits, i + 2, size(hits))) AS b")
+        combos.join(lists, "source")
+        .selectExpr("*", f"posexplode({hotter}) AS (i, hit)")
+        .where("size(combo) + spare - i >= floor")
         .selectExpr(
             "source",
-            "struct(a.target AS a, b.target AS b) AS duo",
-            "struct(a.value AS a, b.value AS b) AS values",
+            "CAST(combo AS array<bigint>) AS parent",
+            "concat(combo, array(bigint(hit.key))) AS combo",
+            "concat(marks, array(hit.value)) AS marks",
+            "spare - i - 1 AS spare",
         )
     )
 
 
-def _fold_duos(fans: DataFrame, raters: DataFrame, folds: Folds) -> DataFrame:
-    """The folds over all shared hits, for the pairs that share two and the fan's floor."""
-    asked, (often_asked,) = materialize_measured(_duos(fans, "floor"), "duo")
-    offered, (common,) = materialize_measured(with_key_in(_duos(raters, "2"), asked, "duo"), "duo")
-    met = salted_join(
-        asked.selectExpr("duo", "source", "values AS xs"),
-        offered.selectExpr("duo", "source AS target", "values AS ys"),
-        "duo",
-        left_hot=often_asked,
-        right_hot=common,
-        expands=True,
-    )
-    both = ", ".join(f"struct(duo.{hit} AS via, xs.{hit} AS x, ys.{hit} AS y)" for hit in "ab")
-    paths = met.repartition(*_PAIR).selectExpr(*_PAIR, f"inline(array({both}))")
-    return sum_up(paths.distinct(), folds)
+def _queued(offered: DataFrame) -> DataFrame:
+    return offered.selectExpr("*", "IF(size(marks) = 1, array(signum(marks[0])), marks) AS queue")
 
 
-def _lone_paths(wanting: Links, raters: Links, found: DataFrame, length: int) -> DataFrame:
-    """For each wanting link and sign, paths to the first ``length`` raters not yet ``found``."""
-    queues = raters.rows.selectExpr(
-        "target AS via", "signum(value) AS sign", "source AS target", "value AS y"
-    )
-    known = found.select(*_PAIR, F.lit(True).alias("known"))
-    wants = wanting.rows.selectExpr("source", "target AS via", "value AS x")
-    paths, done, depth = [], 0, 2 * length
-    while True:
-        fronts = top_per_group(queues, ["via", "sign"], ["target"], depth)
-        met = salted_join(wants, fronts, "via", left_hot=wanting.hot_targets, expands=True)
-        drawn = materialize(met.join(known, _PAIR, "left"))
-        paths.append(drawn.where(f"known IS NULL AND rank > {done}"))
-        wants, unserved = materialize_counted(
-            drawn.groupBy("source", "via", "x", "sign")
-            .agg(F.count("*").alias("drawn"), F.count_if(F.isnull("known")).alias("new"))
-            .where(f"drawn = {depth} AND new < {length}")
-            .select("source", "via", "x")
-            .distinct()
-        )
-        if not unserved:
-            return reduce(DataFrame.unionByName, paths)
-        done, depth = depth, 4 * depth
+def _combos_of(costs: DataFrame) -> HotKeys:
+    """Combinations known by their hashes; a collision only splits one too many, on both sides."""
+    table, count = materialize_counted(costs.select(F.xxhash64("combo"), "raters"))
+    return HotKeys(count, 1, table=table)
+
+
+def _paths(met: DataFrame, condition: str) -> DataFrame:
+    shared = met.selectExpr("*", f"explode(IF({condition}, shared, NULL)) AS via")
+    return shared.selectExpr(*_PAIR, "via", "xs[via] AS x", "ys[via] AS y")

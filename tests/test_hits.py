@@ -68,6 +68,19 @@ def test_neighbors_among_many_hits(spark, hot_above, n_hits, measures, marks, sh
     assert stats.count() < share * sharing
 
 
+def test_the_pairs_of_a_user_stop_growing_with_the_audience(spark, hot_above):
+    hot_above(100)
+    made = []
+    for n_users in (5_000, 40_000):
+        users, wanted = audience(n_users, 12, 3, marks=(2, 5)), spark.range(10, 70).toDF("user_id")
+        stats = contender_stats(as_matrix(spark, users), 3, 1, users=wanted, measures=[PEARSON])
+        stats = materialize(stats)
+        expected = [row for user in range(10, 70) for row in plain_nearest(users, user, 3, True)]
+        assert_same_rows(keep_nearest(PEARSON.edges(stats), 3).collect(), expected)
+        made.append(stats.count())
+    assert made[1] < 2 * made[0] and made[1] < 60 * 200
+
+
 def test_a_queue_is_followed_past_the_raters_who_are_known_to_disagree(spark, hot_above):
     hot_above(15)
     users = {0: {1: 1, 2: 5}} | {user: {1: 5, 2: 1} for user in range(1, 60)}
