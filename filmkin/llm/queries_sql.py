@@ -46,3 +46,30 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base,
 FROM split LEFT JOIN (FROM places WHERE label IS NOT NULL) found USING (doc_id)
 GROUP BY doc_id
 """
+
+GROUP_SIMILAR_DOCUMENTS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 4, 1)),
+        lambda n: array_to_string(words[n + 1:n + 5], ' '))) AS shingle
+    FROM split WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reachable(start, doc_id) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT start, other FROM reachable JOIN links USING (doc_id)
+)
+SELECT start AS doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = start) AS n_shingles,
+       min(reachable.doc_id) AS component_id
+FROM reachable GROUP BY start
+"""
