@@ -53,6 +53,16 @@ def test_extreme_missing_and_changed_ids_are_found_however_many(
     assert rows_read["values"] <= share * (len(content) + 3)
 
 
+def test_lists_and_nulls_come_back_whole_from_the_pages_of_many_buckets(spark, tmp_path, rows_read):
+    listed = "IF(id % 7 = 0, NULL, slice(sequence(id, id + 40), 1, int(id % 41))) AS movie_ids"
+    rows = spark.range(100_000).selectExpr("id", listed, "nullif(string(id % 3), '0') AS label")
+    table = Output(spark, str(tmp_path)).keyed_table("lists", "id", bucket_by="id", buckets=200)
+    table.replace(rows)
+    asking = rows.where("id % 331 = 5")
+    assert sorted(table.read_for(asking).collect()) == asking.collect()
+    assert rows_read["lists"] <= PAGE_ROWS * asking.count()
+
+
 def test_a_batch_of_the_similarity_stream_reads_a_small_share(spark, tmp_path, rows_read):
     session = spark.newSession()
     for setting, value in LONG_LISTS.items():
