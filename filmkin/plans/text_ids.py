@@ -8,6 +8,7 @@ lead from text to numbers and back, so that any job can run on such ratings.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
@@ -66,7 +67,8 @@ def run_text_id_job(
         asking = materialize(with_key_in(user_ids, asking, "user_text").select("user_id"))
         ratings = within_reach(spill(ratings), asking)
 
-    lists = recommend(RatingMatrix.of(highest_ratings(ratings)), recipe, asking)
+    matrix = RatingMatrix.of(highest_ratings(ratings))
+    lists = recommend(matrix, replace(recipe, ties_by_id_text=False), asking)
     movies = materialize(movie_ids.join(titles, "movie_text", "left"))
     named = enrich(lists.join(user_ids, "user_id"), movies, "movie_id")
     columns = ("user_text", "rank", "movie_text", "score", "support", "title")
