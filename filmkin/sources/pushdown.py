@@ -1,29 +1,43 @@
-"""Reading the rows of some keys from sorted Parquet files, and little else.
+"""Reading the rows of some ids from sorted Parquet files, and little else.
 
 Parquet records the smallest and the largest value of every row group and every page. In a file
-that is sorted by a key and has short pages, a filter on that key skips all but a page or two.
+that is sorted by an id and has short pages, a filter on that id skips all but a page or two.
+
+A flat list of ids takes Parquet longer to hold against a long row group than to read it. Row groups
+are therefore short too, and filters are search trees, of which a row group needs only one branch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
-from pyspark.sql import SparkSession
-
 PAGE_ROWS = 64
 
 # The options with which to write such files.
-SHORT_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": 8 << 20}
+SHORT_PAGES = {
+    "parquet.page.row.count.limit": PAGE_ROWS,
+    "parquet.block.row.count.limit": 128 * PAGE_ROWS,
+}
 
-# Spark hands Parquet an IN list value by value only up to this length. Of a longer one, Parquet
-# uses the smallest and the largest value, which skips nothing.
+# Spark hands Parquet an IN list value by value only up to this length; of a longer one, Parquet
+# uses the smallest and the largest value. Lists of over ten values compile to far less code.
 LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
-LONG_LISTS = {LIST_LENGTH_SETTING: "128"}
+LONG_LISTS = {LIST_LENGTH_SETTING: "32"}
+
+
+def is_among(column: str, ascending: Iterable[int], list_length: int) -> str:
+    """An SQL test for up to some thousand ids, each of which reaches the Parquet reader."""
+    lists = batched(ascending, max(list_length, 1))
+    tests = [(some[0], f"`{column}` IN ({', '.join(f'{n:d}L' for n in some)})") for some in lists]
+    return search_tree(column, tests)
 
 
-def is_among(spark: SparkSession, column: str, ids: Iterable[int]) -> str:
-    """An SQL test for some hundred ``ids``, written so that each reaches the Parquet reader."""
-    length = max(int(spark.conf.get(LIST_LENGTH_SETTING)), 1)
-    lists = (", ".join(f"{n:d}L" for n in some) for some in batched(ids, length))
-    return f"({' OR '.join(f'`{column}` IN ({values})' for values in lists)})"
+def search_tree(column: str, tests: Sequence[tuple[int, str]]) -> str:
+    """Any of the SQL tests, given in order with the least value of ``column`` that each accepts."""
+    if len(tests) == 1:
+        return tests[0][1]
+    half = len(tests) // 2
+    cut, _ = tests[half]
+    low, high = search_tree(column, tests[:half]), search_tree(column, tests[half:])
+    return f"(`{column}` < {cut:d}L AND {low} OR `{column}` >= {cut:d}L AND {high})"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmkin.operators.skew import with_key_in
-from filmkin.sources.pushdown import PAGE_ROWS, SHORT_PAGES, is_among
+from filmkin.sources import pushdown
 from filmkin.workspace import locate, materialize_counted, new_folder, task_count
 
 # A "whole" commit replaces everything before it, and a "part" adds to it. One called "sinceN"
@@ -266,7 +266,7 @@ class KeyedTable(_CommitFolder):
         self, commits: Sequence[_Commit], buckets: Iterable[int], ids: Sequence[tuple[int, int]]
     ) -> DataFrame:
         """The rows of the buckets. Where pages outnumber the ``(bucket, id)``s, only their rows."""
-        large = [commit for commit in commits if commit.rows > len(ids) * PAGE_ROWS > 0]
+        large = [commit for commit in commits if commit.rows > len(ids) * pushdown.PAGE_ROWS > 0]
         present = {commit: set(names_in(self.spark, commit.path)) for commit in commits}
 
         def scans(among: Iterable[_Commit], wanted: Iterable[int]) -> Iterator[DataFrame]:
@@ -276,14 +276,17 @@ class KeyedTable(_CommitFolder):
 
         found = list(scans((commit for commit in commits if commit not in large), buckets))
         for some in batched(ids if large else (), _IDS_PER_SCAN):
-            tests = {
-                bucket: is_among(self.spark, self.bucket_by, (key for _, key in own))
-                for bucket, own in groupby(some, itemgetter(0))
-            }
-            sought = " OR ".join(f"{_BUCKET} = {n} AND {test}" for n, test in tests.items())
-            found += (rows.where(sought) for rows in scans(large, tests))
+            sought = self._test_for(some)
+            found += (rows.where(sought) for rows in scans(large, map(itemgetter(0), some)))
         return reduce(DataFrame.union, found or [self._load(commits[-1:]).limit(0)]).drop(_BUCKET)
 
+    def _test_for(self, ids: Sequence[tuple[int, int]]) -> str:
+        length, tests = int(self.spark.conf.get(pushdown.LIST_LENGTH_SETTING)), []
+        for bucket, own in groupby(ids, itemgetter(0)):
+            listed = pushdown.is_among(self.bucket_by, map(itemgetter(1), own), length)
+            tests.append((bucket, f"{_BUCKET} = {bucket} AND {listed}"))
+        return pushdown.search_tree(_BUCKET, tests)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_number")))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -316,7 +319,7 @@ class KeyedTable(_CommitFolder):
             return super()._save(rows, commit)
         order = list(dict.fromkeys([_FOLDER, self.bucket_by, *self.key]))
         filed = rows.withColumn(_FOLDER, F.col(_BUCKET)).repartitionByRange(*order)
-        writer = self._writer(filed.sortWithinPartitions(*order)).options(**SHORT_PAGES)
+        writer = self._writer(filed.sortWithinPartitions(*order)).options(**pushdown.SHORT_PAGES)
         writer.partitionBy(_FOLDER).save(path)
         return commit
 
