@@ -22,8 +22,15 @@ from filmkin.sources.store import KeyedTable, Output, Table
 from filmkin.sources.tables import no_rows, schema_of
 from filmkin.workspace import PARTITIONS_SETTING, scratch, task_count
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# State has a row per rating and would not fit the executors' heaps, so it goes to RocksDB. A batch
+# saves only its changes, and does not read each key once more just to count the rows.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": _ROCKSDB,
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -65,12 +72,9 @@ def stream_table(
 
 
 def run(output: Output, pace: Pace, **flows: Flow) -> None:
-    """Run the named flows side by side until all have finished or one has failed.
-
-    State goes to RocksDB, since it has a row per rating and would not fit the executors' heaps.
-    """
+    """Run the named flows side by side until all have finished or one has failed."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    for_state = {_STATE_STORE_SETTING: _ROCKSDB, PARTITIONS_SETTING: task_count(output.spark)}
+    for_state = {**_STATE_ON_DISK, PARTITIONS_SETTING: task_count(output.spark)}
     queries = []
     try:
         with _defaults(output.spark, LONG_LISTS):
