@@ -105,11 +105,11 @@ def _judged(offers: DataFrame, hot: HotKeys, per_movie: int) -> DataFrame:
             "size(filter(slice(best, 1, movie_room), offer -> offer.claimed)) AS given",
         )
     )
-    verdicts = {
+    outcomes = {
         "safe": F.isnull("last_offer") | (priority <= F.col("last_offer")),
         "refused": F.isnotnull("last_claim") & (priority > F.col("last_claim")),
     }
-    judged = salted_join(offers, last_places, "movie_id", left_hot=hot).withColumns(verdicts)
+    judged = salted_join(offers, last_places, "movie_id", left_hot=hot).withColumns(outcomes)
     return spill(judged.drop("last_offer", "last_claim"))
 
 

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from filmkin.operators import hits
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.pairs import overlap_counts
 from filmkin.operators.similarity import COSINE, PEARSON, contender_stats, keep_nearest
@@ -81,6 +82,23 @@ def test_the_pairs_of_a_user_stop_growing_with_the_audience(spark, hot_above):
     assert made[1] < 2 * made[0] and made[1] < 60 * 200
 
 
+def test_everyone_is_served_from_queues_of_three_hits_and_more(spark, hot_above, monkeypatch):
+    hot_above(100)
+    longest, first_paths = [], hits._Search.first_paths
+
+    def recording(search, queues, known):
+        longest.append(queues.offered.selectExpr("max(size(combo))").first()[0])
+        return first_paths(search, queues, known)
+
+    monkeypatch.setattr(hits._Search, "first_paths", recording)
+    users = audience(6_000, 9, 4, marks=(4, 4, 4, 4, 4, 4, -1))
+    stats = contender_stats(as_matrix(spark, users), 2, 1, measures=[COSINE])
+    expected = [row for u in users if u % 20 == 0 for row in plain_nearest(users, u, 2, False)]
+    found = keep_nearest(COSINE.edges(stats), 2).where("user_id % 20 = 0")
+    assert_same_rows(found.collect(), expected)
+    assert longest[0] >= 3
+
+
 def test_a_queue_is_followed_past_the_raters_who_are_known_to_disagree(spark, hot_above):
     hot_above(15)
     users = {0: {1: 1, 2: 5}} | {user: {1: 5, 2: 1} for user in range(1, 60)}
@@ -105,8 +123,8 @@ def test_overlaps_are_counted_exactly_among_many_hits(spark, hot_above, n_hits,
 
 def test_billions_of_pairs_through_hits_are_counted_without_being_made(spark):
     users, kinds = 200_000, 40
-    hits = f"explode(array(id % {kinds}, (id + 1) % {kinds}, (id + 2) % {kinds}))"
-    ratings = spark.range(users).selectExpr("id AS user_id", f"{hits} AS movie_id", "1D AS rating")
+    rated = f"explode(array(id % {kinds}, (id + 1) % {kinds}, (id + 2) % {kinds})) AS movie_id"
+    ratings = spark.range(users).selectExpr("id AS user_id", rated, "1D AS rating")
     alike = users // kinds
     pairs = {3: kinds * math.comb(alike, 2), 2: kinds * alike**2, 1: kinds * alike**2}
     pairs[0] = math.comb(users, 2) - sum(pairs.values())
