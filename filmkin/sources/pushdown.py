@@ -14,11 +14,10 @@ from itertools import batched
 
 PAGE_ROWS = 64
 
-# The options with which to write such files.
-SHORT_PAGES = {
-    "parquet.page.row.count.limit": PAGE_ROWS,
-    "parquet.block.row.count.limit": 128 * PAGE_ROWS,
-}
+# Where an id has only a row or two, such a page would hold too many other ids.
+TINY_PAGE_ROWS = 8
+
+_PAGES_PER_GROUP = 128
 
 # Spark hands Parquet an IN list value by value only up to this length; of a longer one, Parquet
 # uses the smallest and the largest value. Lists of over ten values compile to far less code.
@@ -26,6 +25,16 @@ LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 LONG_LISTS = {LIST_LENGTH_SETTING: "32"}
 
 
+def short_pages(page_rows: int) -> dict[str, int]:
+    """The options with which to write such files."""
+    return {
+        "parquet.page.row.count.limit": page_rows,
+        # Otherwise the first page of each row group is not measured before its hundredth row.
+        "parquet.page.size.row.check.min": page_rows,
+        "parquet.block.row.count.limit": _PAGES_PER_GROUP * page_rows,
+    }
+
+
 def is_among(column: str, ascending: Iterable[int], list_length: int) -> str:
     """An SQL test for up to some thousand ids, each of which reaches the Parquet reader."""
     lists = batched(ascending, max(list_length, 1))

@@ -192,6 +192,7 @@ class KeyedTable(_CommitFolder):
     With ``bucket_by``, one of the key's columns, rows are filed under a hash of that column and
     sorted by it, so that :meth:`read_for` opens only the folders and reads only the pages it needs.
     The number of ``buckets``, by default that of the session's tasks, is fixed by the first write.
+    Ask for ``tiny_pages`` where an id has only a row or two.
     """
 
     def __init__(
@@ -203,6 +204,7 @@ class KeyedTable(_CommitFolder):
         *,
         bucket_by: str | None = None,
         buckets: int | None = None,
+        tiny_pages: bool = False,
         exclusive: bool = False,
     ):
         super().__init__(spark, path, exclusive=exclusive)
@@ -212,6 +214,7 @@ class KeyedTable(_CommitFolder):
         self.max_parts = max_parts
         self.bucket_by = bucket_by
         self._first_buckets = buckets or task_count(spark)
+        self._page_rows = pushdown.TINY_PAGE_ROWS if tiny_pages else pushdown.PAGE_ROWS
 
     def read(self) -> DataFrame:
         """The current row of every key. Later writes do not change the returned rows."""
@@ -266,7 +269,7 @@ class KeyedTable(_CommitFolder):
         self, commits: Sequence[_Commit], buckets: Iterable[int], ids: Sequence[tuple[int, int]]
     ) -> DataFrame:
         """The rows of the buckets. Where pages outnumber the ``(bucket, id)``s, only their rows."""
-        large = [commit for commit in commits if commit.rows > len(ids) * pushdown.PAGE_ROWS > 0]
+        large = [commit for commit in commits if commit.rows > len(ids) * self._page_rows > 0]
         present = {commit: set(names_in(self.spark, commit.path)) for commit in commits}
 
         def scans(among: Iterable[_Commit], wanted: Iterable[int]) -> Iterator[DataFrame]:
@@ -319,8 +322,8 @@ class KeyedTable(_CommitFolder):
             return super()._save(rows, commit)
         order = list(dict.fromkeys([_FOLDER, self.bucket_by, *self.key]))
         filed = rows.withColumn(_FOLDER, F.col(_BUCKET)).repartitionByRange(*order)
-        writer = self._writer(filed.sortWithinPartitions(*order)).options(**pushdown.SHORT_PAGES)
-        writer.partitionBy(_FOLDER).save(path)
+        writer = self._writer(filed.sortWithinPartitions(*order))
+        writer.options(**pushdown.short_pages(self._page_rows)).partitionBy(_FOLDER).save(path)
         return commit
 
     def _bucket_count(self) -> int:
@@ -350,11 +353,17 @@ class Output:
         return Table(self.spark, f"{self.path}/{name}", file_format, self.exclusive)
 
     def keyed_table(
-        self, name: str, *key: str, bucket_by: str | None = None, buckets: int | None = None
+        self,
+        name: str,
+        *key: str,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+        tiny_pages: bool = False,
     ) -> KeyedTable:
         """The keyed table called ``name`` in this folder."""
-        layout = {"bucket_by": bucket_by, "buckets": buckets, "exclusive": self.exclusive}
-        return KeyedTable(self.spark, f"{self.path}/{name}", key, **layout)
+        layout = {"bucket_by": bucket_by, "buckets": buckets, "tiny_pages": tiny_pages}
+        path = f"{self.path}/{name}"
+        return KeyedTable(self.spark, path, key, **layout, exclusive=self.exclusive)
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace table ``name`` with ``rows``, and return them as stored."""

@@ -135,7 +135,9 @@ def stream_attribute_ratings(
     # Sorted by day, the past of even a guest account is skipped when its last week is read.
     by_day = ("user_id", "day", "rated_at", "movie_id", "rating")
     ratings = output.keyed_table("ratings", *by_day, bucket_by="user_id")
-    requests = output.keyed_table("requests", "request_id", "user_id", bucket_by="user_id")
+    requests = output.keyed_table(
+        "requests", "request_id", "user_id", bucket_by="user_id", tiny_pages=True
+    )
     follow_ups = output.keyed_table("follow_ups", "request_id")
 
     def update(batch: DataFrame, number: int) -> None:
