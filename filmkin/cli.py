@@ -23,6 +23,7 @@ from filmkin.sources.store import Output
 from filmkin.sources.tables import SchemaError, typed_in_ratings
 from filmkin.streaming.ratings import ingest_rating_files
 from filmkin.streaming.runner import Pace
+from filmkin.workspace import scratch
 
 Job = Callable[..., DataFrame]
 
@@ -51,11 +52,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("filmkin").setLevel(logging.INFO)
     try:
-        result = arguments.run(build_session(f"filmkin {arguments.command}"), arguments)
+        execute(build_session(f"filmkin {arguments.command}"), arguments)
     except (MalformedLinesError, SchemaError, erasure.IncompleteErasureError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if arguments.show:
-        result.show(arguments.show, truncate=False)
+
+
+def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a parsed command, and remove its intermediate tables whether it succeeds or not."""
+    with scratch(spark):
+        result = arguments.run(spark, arguments)
+        if arguments.show:
+            result.show(arguments.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -13,7 +13,7 @@ from filmkin.functions.numeric import round9, safe_ratio
 from filmkin.operators.ranking import top_per_group
 from filmkin.operators.skew import HotKeys, enrich, find_hot_keys, salted_join
 from filmkin.sources.store import Output
-from filmkin.workspace import scratch, spill
+from filmkin.workspace import Passes, scratch, spill
 
 _OFFER = ["user_id", "movie_id", "old_rank", "score", "support"]
 
@@ -75,10 +75,13 @@ def allocate(lists: DataFrame, per_user: int, per_movie: int) -> DataFrame:
     with scratch(lists.sparkSession):
         offers = spill(lists.withColumn("old_rank", F.col("rank")).select(_OFFER))
         (hot,) = find_hot_keys(offers, ["movie_id"])
-        judged = _judged(offers.withColumns(rooms), hot, per_movie)
+        passes = Passes(lists.sparkSession)
+        with passes.next():
+            judged = _judged(offers.withColumns(rooms), hot, per_movie)
         while not judged.where("claimed AND refused").isEmpty():
             grants.append(judged.where("claimed AND safe").select(_OFFER))
-            judged = _judged(_still_open(judged), hot, per_movie)
+            with passes.next():
+                judged = _judged(_still_open(judged), hot, per_movie)
         grants.append(judged.where("claimed").select(_OFFER))
     ranked = grants.read().withColumn("rank", F.row_number().over(_in_users_order()))
     return ranked.select("user_id", "rank", *_OFFER[1:])

@@ -84,8 +84,30 @@ def scratch(spark: SparkSession) -> Iterator[None]:
         with confined_to(folder, _place.get().tables_only):
             yield
     finally:
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+class Passes:
+    """The tables of a loop in which each pass reads only those of the pass before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: str | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Once the block has ended, remove the tables that the one before it spilled."""
+        folder = new_folder(self._spark)
+        with confined_to(folder, _place.get().tables_only):
+            yield
+        if self._previous:
+            _remove(self._spark, self._previous)
+        self._previous = folder
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

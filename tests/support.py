@@ -100,8 +100,7 @@ def matrix_of(spark, ratings: dict[tuple[int, int], float]) -> RatingMatrix:
 
 def run_command(output: Output, command: str, source, *options: str) -> None:
     argv = [command, "--input", str(source), "--output", output.path, *options]
-    arguments = cli.build_parser().parse_args(argv)
-    arguments.run(output.spark, arguments)
+    cli.execute(output.spark, cli.build_parser().parse_args(argv))
 
 
 def rows_scanned(rows) -> int:
