@@ -19,7 +19,7 @@ from filmkin.models import ridge
 from filmkin.models.biases import BiasModel
 from filmkin.operators.matching import best_unrated_by_inner_product
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.workspace import spill
+from filmkin.workspace import Passes, spill
 
 # Raising the diagonal by this share keeps a system solvable where huge values swamp the penalty.
 _JITTER = 1e-10
@@ -57,9 +57,11 @@ class FactorModel(BiasModel):
             (F.sum(F.col("rating") - mean) / (F.count("*") + training.bias_damping)).alias("bias"),
             F.array(*(draw / 2.0**64 for draw in draws)).alias("factors"),
         )
+        passes = Passes(matrix.ratings.sparkSession)
         for _ in range(training.iterations):
-            users = fit_users(matrix, movies, mean, training)
-            movies = fit_movies(matrix, users, mean, training)
+            with passes.next():
+                users = fit_users(matrix, movies, mean, training)
+                movies = fit_movies(matrix, users, mean, training)
         return cls(mean, users, movies)
 
     def rank(self) -> int | None:
@@ -89,41 +91,59 @@ def fit_users(
 ) -> DataFrame:
     """The best bias and factors for each user, given the ``movies``; unknown ones are average."""
     rated = matrix.hot_users.gather(matrix.join_movies(movies, "left"), "user_id")
-    return _fit_side(rated, "user_id", mean, training)
+    equations = normal_equations(rated, "user_id", mean, training.rank)
+    return solve_equations(equations, "user_id", training)
 
 
 def fit_movies(
     matrix: RatingMatrix, users: DataFrame, mean: float, training: Training
 ) -> DataFrame:
     """The best bias and factors for each movie, given the ``users``; unknown ones are average."""
+    equations = movie_equations(matrix, users, mean, training.rank)
+    return solve_equations(equations, "movie_id", training)
+
+
+def movie_equations(matrix: RatingMatrix, users: DataFrame, mean: float, rank: int) -> DataFrame:
+    """The :func:`normal_equations` of each movie, given the ``users``."""
     raters = matrix.hot_movies.gather(matrix.join_users(users, "left"), "movie_id")
-    return _fit_side(raters, "movie_id", mean, training)
+    return normal_equations(raters, "movie_id", mean, rank)
 
 
-def _fit_side(with_others: DataFrame, key: str, mean: float, training: Training) -> DataFrame:
-    """Ridge regression per ``key``: unknown 0 is its bias and the others are its factors."""
+def normal_equations(
+    with_others: DataFrame, key: str, mean: float, rank: int, sign: str = "1"
+) -> DataFrame:
+    """``(key, n_ratings, sums)`` over ratings that carry the other side's bias and factors.
+
+    Both results can be added to those of other ratings. A row whose ``sign`` is -1 takes back
+    what an equal row has put in.
+    """
     inputs = with_others.selectExpr(
         key,
+        f"{sign} AS sign",
         f"rating - {mean!r}D - coalesce(bias, 0D) AS y",
         "1D AS x0",
-        *(f"coalesce(factors[{n}], 0D) AS x{n + 1}" for n in range(training.rank)),
-    )
-    cells = []
-    for i in range(training.rank + 1):
-        penalty = f"{training.regularization}D * count(*)" if i else f"{training.bias_damping}D"
-        cells.append((i, RIGHT_HAND_SIDE, f"sum(x{i} * y)"))
-        cells.append((i, i, f"sum(x{i} * x{i}) * {1 + _JITTER!r}D + {penalty}"))
-        cells.extend((i, j, f"sum(x{i} * x{j})") for j in range(i + 1, training.rank + 1))
-    rows, columns, sums = (f"array({', '.join(map(str, part))})" for part in zip(*cells))
-    solution = ridge.solve_arrays(F.expr(rows), F.expr(columns), F.col("sums"))
-    return spill(
-        inputs.groupBy(key)
-        .agg(F.count("*").alias("n_ratings"), F.expr(sums).alias("sums"))
-        .select(key, "n_ratings", solution.alias("solution"))
-        .selectExpr(
-            key,
-            "n_ratings",
-            "solution[0] AS bias",
-            f"slice(solution, 2, {training.rank}) AS factors",
-        )
+        *(f"coalesce(factors[{n}], 0D) AS x{n + 1}" for n in range(rank)),
     )
+    terms = (f"x{i} * y" if j == RIGHT_HAND_SIDE else f"x{i} * x{j}" for i, j in _cells(rank))
+    sums = ", ".join(f"sum(sign * {term})" for term in terms)
+    totals = ("sum(sign) AS n_ratings", f"array({sums}) AS sums")
+    return inputs.groupBy(key).agg(*map(F.expr, totals))
+
+
+def solve_equations(equations: DataFrame, key: str, training: Training) -> DataFrame:
+    """Ridge regression per ``key``: unknown 0 is its bias and the others are its factors."""
+
+    def penalized(place: int, i: int, j: int) -> str:
+        penalty = f"{training.regularization}D * n_ratings" if i else f"{training.bias_damping}D"
+        return f"sums[{place}] * {1 + _JITTER!r}D + {penalty}" if i == j else f"sums[{place}]"
+
+    cells = [(i, j, penalized(place, i, j)) for place, (i, j) in enumerate(_cells(training.rank))]
+    arrays = (F.expr(f"array({', '.join(map(str, part))})") for part in zip(*cells))
+    solved = equations.select(key, "n_ratings", ridge.solve_arrays(*arrays).alias("solution"))
+    factors = f"slice(solution, 2, {training.rank}) AS factors"
+    return spill(solved.selectExpr(key, "n_ratings", "solution[0] AS bias", factors))
+
+
+def _cells(rank: int) -> list[tuple[int, int]]:
+    """The row and the column of each sum: the right-hand side and the upper triangle."""
+    return [(i, j) for i in range(rank + 1) for j in (RIGHT_HAND_SIDE, *range(i, rank + 1))]

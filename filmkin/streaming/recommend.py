@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import or_empty
 from filmkin.functions.numeric import is_finite
-from filmkin.models.factors import FactorModel, Training, fit_movies, fit_users
 from filmkin.operators import content
 from filmkin.operators.catalog import with_genre_ids
 from filmkin.operators.collaborative import NEAREST_NEIGHBORS, recommend
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ranking import ranked_lists
-from filmkin.operators.ratings import PAIR, latest_ratings, newer_ratings, split_by_arrival
 from filmkin.operators.skew import look_up
 from filmkin.sources.lines import parse_movies
-from filmkin.sources.store import KeyedTable, Output
+from filmkin.sources.store import Output
 from filmkin.sources.tables import read_table
+from filmkin.streaming.factors import StoredFactors
 from filmkin.streaming.runner import Flow, Pace, content_of, record, run, stream_table
 from filmkin.workspace import materialize
 
@@ -70,7 +69,7 @@ def stream_serve_requests(
     """
     output = Output(spark, output_dir, exclusive=True)
     requests, answers = output.table("requests"), output.table("answers")
-    lists = output.keyed_table("lists", "user_id", bucket_by="user_id")
+    lists = output.keyed_table("lists", "user_id", bucket_by="user_id", tiny_pages=True)
     if not lists.exists():
         matrix = RatingMatrix.from_log(read_table(spark, tables_dir, "ratings"))
         ranked, users = recommend(matrix, NEAREST_NEIGHBORS), matrix.users().select("user_id")
@@ -99,46 +98,17 @@ def stream_refresh_factors(
 
     Each batch refits the users whose current ratings change and then their movies, new ones
     included, and upserts them into the table ``model``, which is returned: ``(kind, entity_id,
-    n_ratings, bias, factors)``.
+    n_ratings, bias, factors)``. It reads the histories of those users, and no other ratings.
 
     The first run takes the ratings received more than ``days`` before the end of the log as known.
     It starts from the model table at the path ``start_from``, or else trains one on them.
     """
     output = Output(spark, output_dir, exclusive=True)
-    saved = output.keyed_table("model", "kind", "entity_id", bucket_by="entity_id")
-    known = output.keyed_table("known_ratings", *PAIR, bucket_by="user_id")
-    by_movie = output.keyed_table("known_ratings_by_movie", *PAIR, bucket_by="movie_id")
-    if not known.exists():
-        if saved.exists():
-            raise ValueError(f"{saved.path} belongs to another job; pass it as start_from")
-        old, _ = split_by_arrival(read_table(spark, tables_dir, "ratings"), days)
-        known.replace(latest_ratings(old).drop("versions"))
-    if not by_movie.exists():
-        by_movie.replace(known.read())
-    if start_from and not saved.exists():
-        saved.replace(KeyedTable(spark, start_from, saved.key).read())
-    elif not saved.exists():
-        saved.replace(FactorModel.train(RatingMatrix.of(known.read().drop("rated_at"))).to_rows())
-    start = FactorModel.from_rows(saved.read())
-    training = Training(rank=start.rank() or Training.rank)
-
-    def fitted(kind: str, ratings: RatingMatrix) -> DataFrame:
-        wanted = ratings.ratings.selectExpr(f"{kind}_id AS entity_id")
-        return FactorModel.of_kind(saved.read_for(wanted), kind)
+    stored = StoredFactors(output, read_table(spark, tables_dir, "ratings"), days, start_from)
 
     def refit(batch: DataFrame, batch_number: int) -> None:
         # Write 0 of every table is its starting content.
-        number = batch_number + 1
-        winners = newer_ratings(known.read_for(batch), batch).drop("outcome")
-        changed = by_movie.upsert(known.upsert(winners, number), number)
-        if changed.isEmpty():
-            return
-        histories = RatingMatrix.of(known.read_for(changed))
-        users = fit_users(histories, fitted("movie", histories), start.mean, training)
-        audiences = RatingMatrix.of(by_movie.read_for(changed))
-        raters = fitted("user", audiences).join(users, "user_id", "left_anti").unionByName(users)
-        movies = fit_movies(audiences, raters, start.mean, training)
-        saved.upsert(FactorModel(start.mean, users, movies).entity_rows(), number)
+        stored.update(batch, batch_number + 1)
 
     run(output, pace, factors=Flow(stream_table(spark, tables_dir, "ratings", pace), refit))
-    return saved.read()
+    return stored.model.read()
