@@ -1,12 +1,14 @@
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from filmkin.operators.skew import HOT_KEY_SETTING
 from filmkin.session import build_session
+from filmkin.sources.store import KeyedTable
 from tests import sample
-from tests.support import write_tables
+from tests.support import rows_scanned, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,16 @@ def hot_above(spark):
     """Lowers the number of rows that makes a key hot, so that small data takes the skew plans."""
     yield lambda rows: spark.conf.set(HOT_KEY_SETTING, rows)
     spark.conf.unset(HOT_KEY_SETTING)
+
+
+@pytest.fixture
+def rows_read(monkeypatch) -> Counter:
+    """By table, the rows that lookups make the Parquet reader decode."""
+    counts, load = Counter(), KeyedTable._look_up
+
+    def measuring(table, *arguments):
+        counts[Path(table.path).name] += rows_scanned(rows := load(table, *arguments))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_look_up", measuring)
+    return counts
