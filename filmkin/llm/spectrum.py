@@ -52,13 +52,14 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     """The exact coefficients of ``det(tI - matrix)``, from the highest power down."""
     # No coefficient is larger than this, by Hadamard's bound on each principal minor.
     bound = math.prod(2 + math.isqrt(row @ row) for row in matrix)
-    primes = list(_primes_with_product_above(2 * bound))
+    primes = list(_primes_with_product_above(2 * bound, len(matrix)))
     kernel = partial(_residues, matrix, primes)
     found = over_batches(_numbers(spark, len(primes)), kernel, "prime bigint, rests array<bigint>")
 
     known, modulus = np.zeros(len(matrix) + 1, object), 1
     for prime, rests in found.collect():
-        known += (np.array(rests, object) - known) * pow(modulus, -1, prime) % prime * modulus
+        gaps = np.array(rests, object) - known % prime
+        known += gaps * pow(modulus, -1, prime) % prime * modulus
         modulus *= prime
     return [value - modulus if 2 * value > modulus else value for value in known]
 
@@ -67,9 +68,9 @@ def _numbers(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(count, numPartitions=min(count, task_count(spark)) or 1)
 
 
-def _primes_with_product_above(bound: int) -> Iterator[int]:
-    """Primes of 31 bits, so that the product of two residues fits into a machine integer."""
-    candidate, product = 2**31 - 1, 1
+def _primes_with_product_above(bound: int, size: int) -> Iterator[int]:
+    """Primes so small that a double holds any inner product of ``size`` residues exactly."""
+    candidate, product = (math.isqrt(2**53 // (size + 1)) - 1) | 1, 1
     divisors = np.arange(3, math.isqrt(candidate) + 1, 2)
     while product <= bound:
         if (candidate % divisors).all():
@@ -86,32 +87,46 @@ def _residues(matrix: np.ndarray, primes: Sequence[int], batches: Batches) -> Ba
 
 
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """A similar matrix modulo ``prime`` that has only zeros below its subdiagonal."""
-    cells = (matrix % prime).astype(np.int64)
-    for row in range(1, len(cells) - 1):
-        column, below = row - 1, slice(row + 1, None)
-        pivot = row + cells[row:, column].argmax()
-        if not cells[pivot, column]:
-            continue
-        cells[[row, pivot]] = cells[[pivot, row]]
-        cells[:, [row, pivot]] = cells[:, [pivot, row]]
-        factors = cells[below, column] * pow(int(cells[row, column]), -1, prime) % prime
-        cells[below] = (cells[below] - np.outer(factors, cells[row])) % prime
-        cells[:, row] = (cells[:, row] + (cells[:, below] * factors % prime).sum(axis=1)) % prime
-    return cells
+    """A similar matrix modulo ``prime`` that has only zeros below its subdiagonal.
+
+    Solves ``matrix @ basis = basis @ similar`` column by column, for a unit lower triangular basis
+    (Wilkinson, 1965, chapter 6). That takes only products of a matrix and a vector, so it is never
+    a whole matrix that must be reduced modulo the prime.
+    """
+    cells, size = (matrix % prime).astype(float), len(matrix)
+    basis, inverse, similar = np.eye(size), np.eye(size), np.zeros((size, size), np.int64)
+    for row in range(1, size + 1):
+        column, done = row - 1, slice(row)
+        image = _product(cells[:, column:], basis[column:, column]) % prime
+        similar[done, column] = _product(inverse[done, done], image[done]) % prime
+        if row == size:
+            break
+        rest = (image[row:] - _product(basis[row:, done], similar[done, column])) % prime
+        if rest.any():
+            pivot = row + rest.argmax()
+            similar[row, column] = rest.max()
+            basis[row:, row] = rest * pow(int(rest.max()), -1, prime) % prime
+            for lines in (cells, cells.T, basis[:, : row + 1]):
+                lines[[row, pivot]] = lines[[pivot, row]]
+        inverse[row, done] = -_product(inverse[done, done].T, basis[row, done]) % prime
+    return similar
+
+
+def _product(doubles: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Doubles multiply fastest, and integers divide fastest."""
+    return (doubles @ vector.astype(float)).astype(np.int64)
 
 
 def _hessenberg_polynomial(cells: np.ndarray, prime: int) -> np.ndarray:
     """Expands each leading minor along its last column; row ``n`` holds that of size ``n``."""
-    minors = np.zeros((len(cells) + 1,) * 2, np.int64)
-    minors[0, 0] = 1
-    subdiagonal = np.zeros(0, np.int64)
+    minors, subdiagonal = np.eye(len(cells) + 1), np.zeros(0, np.int64)
     for n in range(len(cells)):
         subdiagonal = np.append(subdiagonal * cells[n, n - 1] % prime, 1)
         weights = subdiagonal * cells[: n + 1, n] % prime
-        terms = weights[:, None] * minors[: n + 1] % prime
-        minors[n + 1] = (np.roll(minors[n], 1) - terms.sum(axis=0)) % prime
-    return minors[-1, ::-1].copy()
+        smaller = minors[: n + 1, : n + 2]
+        raised = np.roll(smaller[n], 1).astype(np.int64)
+        minors[n + 1, : n + 2] = (raised - _product(smaller.T, weights)) % prime
+    return minors[-1, ::-1].astype(np.int64)
 
 
 def _eigenpairs(

@@ -29,6 +29,17 @@ def test_the_polynomial_is_exact(spark, zeros):
     assert characteristic_polynomial(spark, matrix**3) == polynomial_from_traces(matrix**3)
 
 
+def test_the_polynomial_of_a_wide_matrix_with_repeated_roots_is_exact(spark):
+    rng = np.random.default_rng(3)
+    roots = rng.integers(0, 2**40, 50).repeat(3).astype(object)
+    normal = rng.integers(1, 99, len(roots)).astype(object)
+    mirror = (normal @ normal) * np.eye(len(roots), dtype=object) - 2 * np.outer(normal, normal)
+    expected = np.ones(1, object)
+    for root in roots * (normal @ normal) ** 2:
+        expected = np.append(expected, 0) - root * np.append(0, expected)
+    assert characteristic_polynomial(spark, (mirror * roots) @ mirror) == expected.tolist()
+
+
 def test_eigenvalues_that_doubles_cannot_tell_apart_get_their_own_vectors(spark):
     large = 10**25
     matrix = np.array([[large, 1, 0], [1, large, 0], [0, 0, 3]], object)
