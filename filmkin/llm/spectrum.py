@@ -6,15 +6,15 @@
    so Descartes' rule of signs counts them exactly, repeated ones included.
 3. The same task finds the null space of the matrix less that root, by inverse iteration.
 
-Nothing is rounded to a double before the end, so the result depends neither on the order of the
-data nor on how close two eigenvalues lie.
+Neither roots nor vectors are rounded to doubles before the end, so the result depends neither on
+the order of the data nor on how close two eigenvalues lie.
 """
 
 from __future__ import annotations
 
 import decimal
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import accumulate, pairwise
@@ -27,7 +27,12 @@ from filmkin.llm.tasks import Batches, over_batches
 from filmkin.workspace import task_count
 
 _ROOT_BITS = 128
-_ITERATIONS = 4
+_ITERATIONS = 12
+
+# In doubles, a matrix is inverted this share of its trace away from the root.
+_OFFSET = 2**-33.5
+
+Step = Callable[[np.ndarray], np.ndarray]
 
 
 def leading_eigenpairs(
@@ -185,20 +190,47 @@ def _null_space(matrix: np.ndarray, root: Fraction, count: int) -> np.ndarray:
     with decimal.localcontext(prec=(2 * _ROOT_BITS + spread) // 3):
         shifted = matrix * decimal.Decimal(1)
         shifted[np.diag_indices(len(matrix))] -= decimal.Decimal(root.numerator) / root.denominator
-        factors, order = _factorize(shifted)
-        starts = np.random.default_rng(0).integers(-(2**62), 2**62, (count, len(matrix)))
-        basis = []
-        for vector in starts.astype(object):
-            for _ in range(_ITERATIONS):
-                vector = _solve(factors, vector[order])
-                for earlier in basis:
-                    vector -= earlier * (earlier @ vector)
-                vector /= (vector @ vector).sqrt()
-            basis.append(vector)
-    rows = np.array(basis, float)
+        basis = _iterate(_quick_step(shifted, matrix.trace()), count, len(matrix))
+        # A true null vector leaves no more of a residual than the root's own error does.
+        if Fraction(np.abs(basis @ shifted).max()) > 2 * root / 2**_ROOT_BITS:
+            basis = _iterate(_precise_step(shifted), count, len(matrix))
+    rows = basis.astype(float)
     return rows * np.sign(rows[np.arange(count), np.abs(rows).argmax(axis=1)])[:, None]
 
 
+def _iterate(step: Step, count: int, size: int) -> np.ndarray:
+    """``count`` orthonormal rows, each from a random start by repeated steps."""
+    basis = []
+    for start in np.random.default_rng(0).standard_normal((count, size)):
+        vector = _as_decimals(start)
+        for _ in range(_ITERATIONS):
+            vector = step(vector)
+            for earlier in basis:
+                vector -= earlier * (earlier @ vector)
+            vector /= (vector @ vector).sqrt()
+        basis.append(vector)
+    return np.array(basis)
+
+
+def _quick_step(shifted: np.ndarray, trace: int) -> Step:
+    """Inverse iteration in which only the residual needs many digits (Neumaier, 1985).
+
+    It converges unless another root lies too close for an inverse in doubles.
+    """
+    inverse = np.linalg.inv(shifted.astype(float) - _OFFSET * trace * np.eye(len(shifted)))
+    return lambda vector: vector - _as_decimals(inverse @ (shifted @ vector).astype(float))
+
+
+def _precise_step(shifted: np.ndarray) -> Step:
+    """Inverse iteration with all digits, which parts any two roots but takes cubic time."""
+    factors, order = _factorize(shifted.copy())
+    return lambda vector: _solve(factors, vector[order])
+
+
+def _as_decimals(vector: np.ndarray) -> np.ndarray:
+    return np.array([decimal.Decimal(entry) for entry in vector.tolist()])
+
+
 def _factorize(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both triangular factors in one matrix, and the order into which pivoting put the rows."""
     order = np.arange(len(cells))

@@ -1,9 +1,11 @@
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from filmkin.llm import queries
+from filmkin.llm import queries, spectrum
 from filmkin.llm.spectrum import characteristic_polynomial, leading_eigenpairs
 from filmkin.llm.whitening import distinct_vectors, fit_whitening
 from tests.llm.corpus import table
@@ -49,6 +51,25 @@ def test_eigenvalues_that_doubles_cannot_tell_apart_get_their_own_vectors(spark)
     assert np.abs(found - expected).max() < 1e-15
 
 
+@pytest.mark.parametrize("digits", [1, 5, 8, 10, 13, 17, 30])
+def test_vectors_keep_double_precision_at_every_gap_between_roots(digits):
+    large = 10**digits
+    matrix = np.array([[large, 1], [1, large]], object)
+    for place, sign in enumerate((1, -1)):
+        root, _ = spectrum._isolate([1, -2 * large, large**2 - 1], place)
+        (found,) = spectrum._null_space(matrix, root, 1)
+        assert np.abs(found - np.array([1, sign]) / 2**0.5).max() < 1e-15
+
+
+def test_a_wide_matrix_with_distinct_roots_needs_no_precise_factorization(monkeypatch):
+    monkeypatch.delattr(spectrum, "_factorize")
+    normal = np.random.default_rng(4).integers(1, 9, 300)
+    mirror = (normal @ normal) * np.eye(300, dtype=int) - 2 * np.outer(normal, normal)
+    matrix = ((mirror * np.arange(1001, 1301)) @ mirror).astype(object)
+    (found,) = spectrum._null_space(matrix, Fraction(1300 * int(normal @ normal) ** 2), 1)
+    assert np.abs(found - mirror[-1] / (normal @ normal)).max() < 1e-15
+
+
 def test_equal_variances_get_orthogonal_components_and_flat_directions_none(spark):
     corners = vectors(spark, [[a, b, 2 * c, 7, d] for a, b, c, d in np.ndindex(2, 2, 2, 2)])
     for wanted, variances in ((3, [1, 0.25, 0.25]), (9, [1, 0.25, 0.25, 0.25])):
