@@ -10,15 +10,22 @@ the pairs joined by hubs alone, and most questions need few or none of those.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.paths import Folds, Links, fold_paths, merge_parts, sum_up, with_path_count
 from filmkin.operators.ranking import draw_from_queues, number_within, top_per_group
-from filmkin.operators.skew import MAX_HUBS, find_hot_keys, materialize_measured, salted_join
-from filmkin.workspace import materialize, materialize_with
+from filmkin.operators.skew import (
+    MAX_BROADCAST_BYTES,
+    MAX_HUBS,
+    find_hot_keys,
+    keys_of,
+    materialize_measured,
+    salted_join,
+)
+from filmkin.workspace import materialize, materialize_counted, materialize_with
 
 # Queues pay only if they spare at least this share of their members.
 _WORTH_QUEUEING = 0.1
@@ -58,10 +65,10 @@ class Hubs:
 
     def removed_from(self, first: Links, second: Links) -> tuple[Links, Links]:
         """Both steps without the links to and from the hubs."""
-        leading_on = second.rows.where(~self.include("source"))
+        leading_on = second.with_rows(second.rows.where(~self.include("source")))
         return (
             first.with_rows(first.rows.where(~self.include("target"))),
-            Links(leading_on, second.hot_sources.without(self.sizes), second.hot_targets),
+            replace(leading_on, hot_sources=second.hot_sources.without(self.sizes)),
         )
 
     def fold_around(
@@ -75,17 +82,25 @@ class Hubs:
         self, found: DataFrame, held: Links, second: Links, folds: Folds, min_paths: int
     ) -> DataFrame:
         """Add to the ``found`` pairs their paths that begin with a ``held`` link to a hub."""
-        xs = self.profiles(held).toDF("source", "xs")
-        ys = self.profiles(second.reversed()).toDF("target", "ys")
         pairs = found.where(f"paths + {len(self)} >= {min_paths}")
-        pairs = salted_join(pairs, xs, "source", "left", left_hot=held.hot_sources)
+        pairs = self._with_profiles(pairs, held, "source", "xs")
         pairs = pairs.where(f"paths >= {min_paths} OR paths + {_link_count('xs')} >= {min_paths}")
-        pairs = salted_join(pairs, ys, "target", "left", left_hot=second.hot_targets)
+        pairs = self._with_profiles(pairs, second.reversed(), "target", "ys")
         counted = with_path_count(folds)
         totals = [f"{fold.plus(name, self.sql)} AS {name}" for name, fold in counted.items()]
         completed = pairs.selectExpr("source", "target", *totals)
         return completed.where(f"paths >= {min_paths}") if min_paths > 1 else completed
 
+    def _with_profiles(self, pairs: DataFrame, links: Links, end: str, name: str) -> DataFrame:
+        """Add the profile of one ``end``. Pairs stay in their blocks if the profiles are few."""
+        profiles = self.profiles(links).toDF(end, name)
+        if links.source_blocks:
+            profiles, count = materialize_counted(profiles)
+            # A row takes a word for each hub, and five for its id and headers.
+            if 8 * (len(self) + 5) * count <= MAX_BROADCAST_BYTES:
+                return pairs.join(F.broadcast(profiles), end, "left")
+        return salted_join(pairs, profiles, end, "left", left_hot=links.hot_sources)
+
 
 def _link_count(profile: str) -> str:
     return f"array_size(array_compact({profile}))"
@@ -179,10 +194,7 @@ def fold_leading_paths(
         return fold_paths_with_floor(first, second, folds, min_paths)
 
     fans = materialize(hubs.profiles(first).where(enough_hubs))
-    others, of_fans = (
-        first.with_rows(salted_join(first.rows, fans, "source", how, left_hot=first.hot_sources))
-        for how in ("left_anti", "left_semi")
-    )
+    others, of_fans = map(first.with_rows, keys_of(fans, "source").split(first.rows, "source"))
     if min_paths == 1:
         of_others = fold_paths(*hubs.removed_from(others, second), folds)
     else:

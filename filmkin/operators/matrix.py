@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from filmkin.operators.blocks import Blocks
 from filmkin.operators.paths import Links
 from filmkin.operators.ranking import top_per_group
 from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user
-from filmkin.operators.skew import HotKeys, look_up, materialize_measured, salted_join
-from filmkin.workspace import materialize
+from filmkin.operators.skew import HotKeys, hot_keys_among, look_up, salted_join
+from filmkin.workspace import materialize, materialize_counted
 
 # Sums over smaller ratings keep ample precision for nine decimals.
 _FAR_FROM_ZERO = 16
@@ -20,11 +21,16 @@ _FAR_FROM_ZERO = 16
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """One finite rating per user and movie, together with the hot users and hot movies."""
+    """One finite rating per user and movie, together with the hot users and hot movies.
+
+    A large matrix also has blocks of users and of movies that are best processed together.
+    """
 
     ratings: DataFrame
     hot_users: HotKeys
     hot_movies: HotKeys
+    user_blocks: Blocks | None = None
+    movie_blocks: Blocks | None = None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
@@ -32,8 +38,11 @@ class RatingMatrix:
         for column in PAIR:
             if not isinstance(kind := ratings.schema[column].dataType, (IntegerType, LongType)):
                 raise TypeError(f"{column} must be int or bigint, not {kind.simpleString()}")
-        stored, hot = materialize_measured(ratings, *PAIR)
-        return cls(stored, *hot)
+        stored, count = materialize_counted(ratings)
+        hot_users, hot_movies = hot_keys_among(stored, count, PAIR)
+        ordinary, _ = hot_users.split(stored.select(PAIR), "user_id")
+        ordinary, _ = hot_movies.split(ordinary, "movie_id")
+        return cls(stored, hot_users, hot_movies, *Blocks.at_both_ends(ordinary, count))
 
     @classmethod
     def from_log(cls, log: DataFrame, with_times: bool = False) -> RatingMatrix:
@@ -53,12 +62,13 @@ class RatingMatrix:
     def transposed(self) -> RatingMatrix:
         """Swap users and movies, so that an operator that compares users compares movies."""
         swapped = self.ratings.selectExpr("movie_id AS user_id", "user_id AS movie_id", "rating")
-        return RatingMatrix(swapped, self.hot_movies, self.hot_users)
+        blocks = self.movie_blocks, self.user_blocks
+        return RatingMatrix(swapped, self.hot_movies, self.hot_users, *blocks)
 
     def links(self) -> Links:
         """The ratings as links from users to movies."""
         rows = self.ratings.selectExpr("user_id AS source", "movie_id AS target", "rating AS value")
-        return Links(rows, self.hot_users, self.hot_movies)
+        return Links(rows, self.hot_users, self.hot_movies, self.user_blocks, self.movie_blocks)
 
     def users(self) -> DataFrame:
         """``(user_id, n_movies)`` for every user."""

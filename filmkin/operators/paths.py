@@ -6,8 +6,9 @@
 
 There are tens of paths for every link, so they are not shuffled. The second steps are packed
 into one bounded array per middle node, the arrays travel to the task that owns the source, and
-the paths are unpacked and aggregated there. Paths that start at or pass through a hot node take
-a salted join instead. :mod:`filmkin.operators.hubs` avoids making most of those at all.
+the paths are unpacked and aggregated there. Where the sources have blocks, an array travels once
+for each block that needs it, and not once for each link. Paths that start at or pass through a hot
+node take a salted join instead. :mod:`filmkin.operators.hubs` avoids making most of those at all.
 """
 
 from __future__ import annotations
@@ -19,34 +20,48 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.skew import NO_HOT_KEYS, HotKeys, materialize_measured, salted_join
+from filmkin.operators.blocks import BLOCK, Blocks, group_in_blocks, join_in_blocks
+from filmkin.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    keys_of,
+    materialize_measured,
+    salted_join,
+    with_key_in,
+)
 from filmkin.workspace import materialize, spread
 
 
 @dataclass(frozen=True)
 class Links:
-    """Distinct weighted links ``(source, target, value)`` and the hot nodes at either end."""
+    """Distinct weighted links ``(source, target, value)`` and the hot nodes at either end.
+
+    If the links are many, the nodes at either end may have blocks.
+    """
 
     rows: DataFrame
     hot_sources: HotKeys = NO_HOT_KEYS
     hot_targets: HotKeys = NO_HOT_KEYS
+    source_blocks: Blocks | None = None
+    target_blocks: Blocks | None = None
     stored_packs: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> Links:
+    def measure(cls, rows: DataFrame, source_blocks: Blocks | None = None) -> Links:
         """Materialize the links and find their hot nodes."""
         links = rows.select("source", "target", "value")
         stored, hot = materialize_measured(links, "source", "target")
-        return cls(stored, *hot)
+        return cls(stored, *hot, source_blocks)
 
     def reversed(self) -> Links:
         """The same links pointing the other way."""
         rows = self.rows.selectExpr("target AS source", "source AS target", "value")
-        return Links(rows, self.hot_targets, self.hot_sources)
+        blocks = self.target_blocks, self.source_blocks
+        return Links(rows, self.hot_targets, self.hot_sources, *blocks)
 
     def with_rows(self, rows: DataFrame) -> Links:
         """Some of these links, possibly with other values."""
-        return Links(rows.select("source", "target", "value"), self.hot_sources, self.hot_targets)
+        return replace(self, rows=rows.select("source", "target", "value"), stored_packs=None)
 
     def packs(self, ordered: bool = False) -> DataFrame:
         """``(via, targets, ys)``: the links of every ordinary source as two aligned arrays."""
@@ -54,8 +69,9 @@ class Links:
             return self.stored_packs
         ordinary, _ = self.hot_sources.split(self.rows, "source")
         pack = F.collect_list(F.struct("target", "value"))
+        deal = self.source_blocks.spread if self.source_blocks else spread
         return (
-            spread(ordinary, "source")
+            deal(ordinary, "source")
             .groupBy("source")
             .agg((F.sort_array(pack) if ordered else pack).alias("pack"))
             .selectExpr("source AS via", "pack.target AS targets", "pack.value AS ys")
@@ -137,7 +153,7 @@ def sum_up(paths: DataFrame, folds: Folds) -> DataFrame:
     """``(source, target, paths, *folds)`` from one ``(source, via, target, x, y)`` row per path."""
     counted = with_path_count(folds).items()
     results = [F.expr(each.of_paths()).alias(name) for name, each in counted]
-    return paths.groupBy("source", "target").agg(*results)
+    return group_in_blocks(paths, "source", "target").agg(*results)
 
 
 def merge_parts(parts: DataFrame, folds: Folds) -> DataFrame:
@@ -154,26 +170,41 @@ def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = Fals
     """
     left = first.rows.selectExpr("source", "target AS via", "value AS x")
     right = second.rows.selectExpr("source AS via", "target", "value AS y")
+    blocks = first.source_blocks
 
     def fold(paths: DataFrame) -> DataFrame:
         return sum_up(paths.where("source < target") if ascending else paths, folds)
 
+    def fold_packed(steps: DataFrame) -> DataFrame:
+        if not blocks:
+            return fold(_packed_paths(steps, second.packs(ascending), first.hot_targets, ascending))
+        placed = blocks.place(steps, "source")
+        packs = blocks.deliver(second.packs(), placed, "via")
+        return fold(_unpacked(join_in_blocks(placed, packs, "via"))).drop(BLOCK)
+
     ordinary, from_hot = first.hot_sources.split(left, "source")
     ordinary, through_hot = second.hot_sources.split(ordinary, "via")
-    packed = fold(_packed_paths(ordinary, second.packs(ascending), first.hot_targets, ascending))
     if not (first.hot_sources or second.hot_sources):
-        return packed
+        return fold_packed(ordinary)
 
+    hot_steps = from_hot.unionByName(through_hot)
     salted = salted_join(
-        from_hot.unionByName(through_hot),
-        right,
+        hot_steps,
+        with_key_in(right, hot_steps, "via") if blocks else right,
         "via",
         left_hot=first.hot_targets,
         right_hot=second.hot_sources,
         expands=True,
     )
-    parts = packed.unionByName(fold(salted))
-    return merge_parts(parts, folds) if second.hot_sources else parts
+    if not second.hot_sources:
+        return fold_packed(ordinary).unionByName(fold(salted))
+    if not blocks:
+        return merge_parts(fold_packed(ordinary).unionByName(fold(salted)), folds)
+
+    # Merging shuffles every pair, and only a source with a link to a hot node has any to merge.
+    of_others, of_fans = keys_of(through_hot, "source").split(ordinary, "source")
+    merged = merge_parts(fold_packed(of_fans).unionByName(fold(salted)), folds)
+    return fold_packed(of_others).unionByName(merged)
 
 
 def _packed_paths(
@@ -186,11 +217,15 @@ def _packed_paths(
         rest = "CAST(array_position(targets, source) AS int) + 1, size(targets)"
         loaded = loaded.withColumns({c: F.expr(f"slice({c}, {rest})") for c in ("targets", "ys")})
     # Taking one source at a time keeps the aggregation's working set in the processor's cache.
+    return _unpacked(spread(loaded, "source").sortWithinPartitions("source"))
+
+
+def _unpacked(loaded: DataFrame) -> DataFrame:
+    """One row with a ``target`` and its ``y`` for each entry of a row's pack."""
+    kept = [column for column in loaded.columns if column not in ("targets", "ys")]
     # An inner explode would make Spark test every slice for emptiness, by computing it again.
     return (
-        spread(loaded, "source")
-        .sortWithinPartitions("source")
-        .selectExpr("source", "via", "x", "ys", "posexplode_outer(targets) AS (i, target)")
+        loaded.selectExpr(*kept, "ys", "posexplode_outer(targets) AS (i, target)")
         .where("i IS NOT NULL")
-        .selectExpr("source", "via", "target", "x", "ys[i] AS y")
+        .selectExpr(*kept, "target", "ys[i] AS y")
     )

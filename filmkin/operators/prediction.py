@@ -66,7 +66,7 @@ def neighbor_votes(
     links = f"IF(rank = 1, array({link}, {own}), array({link}))" if mark_seen else f"array({link})"
     rows = neighbors.selectExpr("user_id AS source", f"inline({links})")
     # Even a user with a short history can be the neighbor of very many others.
-    return _votes(Links.measure(rows), matrix.links(), "x", "y", shortlist)
+    return _votes(Links.measure(rows, matrix.user_blocks), matrix.links(), "x", "y", shortlist)
 
 
 def centered_votes(
@@ -94,7 +94,8 @@ def similar_movie_votes(
     """
     links = similar.selectExpr("similar_id AS source", "movie_id AS target", f"{_WEIGHT} AS value")
     own = similar.select("movie_id").distinct().selectExpr("movie_id", "movie_id", _OWN)
-    return _votes(matrix.links(), Links.measure(links.union(own)), "y", "x", shortlist)
+    to_similar = Links.measure(links.union(own), matrix.movie_blocks)
+    return _votes(matrix.links(), to_similar, "y", "x", shortlist)
 
 
 def same_weighted_mean(profiles: DataFrame) -> DataFrame:

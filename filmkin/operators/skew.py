@@ -147,9 +147,20 @@ def find_hot_keys(
 def materialize_measured(rows: DataFrame, *columns: str) -> tuple[DataFrame, list[HotKeys]]:
     """Materialize ``rows``, and find the hot keys of the columns if there are rows enough."""
     stored, count = materialize_counted(rows)
-    limit = hot_key_rows(rows.sparkSession)
+    return stored, hot_keys_among(stored, count, columns)
+
+
+def hot_keys_among(stored: DataFrame, count: int, columns: Sequence[str]) -> list[HotKeys]:
+    """The hot keys of the columns of ``count`` rows, without a pass if those are too few."""
+    limit = hot_key_rows(stored.sparkSession)
     none = [HotKeys(limit=limit)] * len(columns)
-    return stored, find_hot_keys(stored, columns) if count > limit else none
+    return find_hot_keys(stored, columns) if count > limit else none
+
+
+def keys_of(rows: DataFrame, key: str) -> HotKeys:
+    """The ids in a column, all taken as hot, so that other tables can be split by them."""
+    table, count = materialize_counted(rows.select(key).distinct().withColumn("size", F.lit(2)))
+    return HotKeys(count, 1, table=table)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache, partial
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -170,6 +172,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if modest else rows.repartition(*keys)
 
 
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """Put ``step`` off until a thread asks for its result. Its tables go where they would now."""
+    lock, result = Lock(), cache(partial(copy_context().run, step))
+
+    def ask() -> Any:
+        with lock:
+            return result()
+
+    return ask
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent steps at once and return their results, so a small one idles no executor.
 
