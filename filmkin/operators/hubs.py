@@ -15,7 +15,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.paths import Folds, Links, fold_paths, merge_parts, sum_up, with_path_count
+from filmkin.operators.paths import (
+    NO_DETAILS,
+    Details,
+    Folds,
+    Links,
+    fold_paths,
+    merge_parts,
+    sum_up,
+    with_path_count,
+)
 from filmkin.operators.ranking import draw_from_queues, number_within, top_per_group
 from filmkin.operators.skew import (
     MAX_BROADCAST_BYTES,
@@ -175,7 +184,12 @@ class Shortlist:
 
 
 def fold_leading_paths(
-    first: Links, second: Links, folds: Folds, shortlist: Shortlist, min_paths: int = 1
+    first: Links,
+    second: Links,
+    folds: Folds,
+    shortlist: Shortlist,
+    min_paths: int = 1,
+    details: Details = NO_DETAILS,
 ) -> DataFrame:
     """Enough rows of :func:`fold_paths_with_floor` to contain each source's best targets.
 
@@ -183,28 +197,34 @@ def fold_leading_paths(
     reaches them through hubs alone they all score alike, so only the front of the queue can make
     its shortlist: the shortlist's length, plus one for each member reached in another way too.
     """
+
+    def without_queues() -> DataFrame:
+        if min_paths == 1:
+            return fold_paths(first, second, folds, details=details)
+        return details.added_to(fold_paths_with_floor(first, second, folds, min_paths))
+
     hubs = _costly_hubs(first, second)
     if len(hubs) < min_paths:
-        return fold_paths_with_floor(first, second, folds, min_paths)
+        return without_queues()
 
     enough_hubs = f"{_link_count('profile')} >= {min_paths}"
     targets = hubs.profiles(second.reversed()).toDF("target", "profile").where(enough_hubs)
     members, waiting = _queue_up(targets, shortlist)
     if waiting < _WORTH_QUEUEING:
-        return fold_paths_with_floor(first, second, folds, min_paths)
+        return without_queues()
 
     fans = materialize(hubs.profiles(first).where(enough_hubs))
     others, of_fans = map(first.with_rows, keys_of(fans, "source").split(first.rows, "source"))
     if min_paths == 1:
-        of_others = fold_paths(*hubs.removed_from(others, second), folds)
+        of_others = fold_paths(*hubs.removed_from(others, second), folds, details=details)
     else:
-        of_others = hubs.fold_around(others, second, folds, min_paths)
+        of_others = details.added_to(hubs.fold_around(others, second, folds, min_paths))
     direct = materialize(hubs.fold_around(of_fans, second, folds, min_paths))
 
     to_hubs = Links(hubs.links_of(fans), hot_targets=first.hot_targets)
     per_queue = _fold_per_queue(hubs, to_hubs, members, folds).where(f"paths >= {min_paths}")
-    only_by_hubs = _queue_fronts(per_queue, members, direct, shortlist.length)
-    return of_others.unionByName(direct).unionByName(only_by_hubs.select(direct.columns))
+    only_by_hubs = _queue_fronts(per_queue, members, direct, shortlist.length, details)
+    return of_others.unionByName(details.added_to(direct)).unionByName(only_by_hubs)
 
 
 def _fold_per_queue(hubs: Hubs, to_hubs: Links, members: DataFrame, folds: Folds) -> DataFrame:
@@ -216,17 +236,18 @@ def _fold_per_queue(hubs: Hubs, to_hubs: Links, members: DataFrame, folds: Folds
 
 
 def _queue_fronts(
-    per_queue: DataFrame, members: DataFrame, direct: DataFrame, length: int
+    per_queue: DataFrame, members: DataFrame, direct: DataFrame, length: int, details: Details
 ) -> DataFrame:
     """For each source and queue, at least the first ``length`` members not reached directly."""
-    taken = direct.join(members, "target").groupBy("source", "queue").count()
+    places = members.select("queue", "position", "target")
+    taken = materialize(direct.join(places, "target").select("source", "queue", "position"))
     wants = (
-        per_queue.join(taken, ["source", "queue"], "left")
+        per_queue.join(taken.groupBy("source", "queue").count(), ["source", "queue"], "left")
         .withColumn("depth", F.expr(f"least(group_size, coalesce(count, 0) + {length})"))
         .drop("group_size", "count")
     )
-    fronts = draw_from_queues(wants, members.select("queue", "position", "target"), "queue")
-    return fronts.join(direct, ["source", "target"], "left_anti")
+    wants, places = details.added_to(wants), details.added_to(places)
+    return draw_from_queues(wants, places, "queue", taken).drop("queue", "position")
 
 
 def _costly_hubs(first: Links, second: Links) -> Hubs:

@@ -24,6 +24,7 @@ from filmkin.operators.blocks import BLOCK, Blocks, group_in_blocks, join_in_blo
 from filmkin.operators.skew import (
     NO_HOT_KEYS,
     HotKeys,
+    enrich,
     keys_of,
     materialize_measured,
     salted_join,
@@ -144,6 +145,40 @@ class Listing:
 Folds = Mapping[str, Fold]
 
 
+@dataclass(frozen=True)
+class Details:
+    """Stored tables with a row per ``source`` or per ``target``, whose columns results carry.
+
+    There are hundreds of results for each source, so the details go to them and not the other way
+    round. A source without a row has no results; a target without one gets nulls.
+    """
+
+    of_sources: DataFrame | None = None
+    of_targets: DataFrame | None = None
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with the details of whichever ends they name."""
+        if self.of_sources is not None and "source" in rows.columns:
+            rows = enrich(rows, self.of_sources, "source", "inner")
+        if self.of_targets is not None and "target" in rows.columns:
+            rows = enrich(rows, self.of_targets, "target")
+        return rows
+
+    def added_in(self, blocks: Blocks, folded: DataFrame, packs: DataFrame) -> DataFrame:
+        """The same for results that are still in the blocks where their ``packs`` were unpacked."""
+        if self.of_sources is not None:
+            own = blocks.send(blocks.label(self.of_sources, "source"))
+            folded = join_in_blocks(folded, own, "source")
+        if self.of_targets is not None:
+            reached = packs.select(BLOCK, F.explode("targets").alias("target"))
+            theirs = blocks.deliver(self.of_targets, reached, "target")
+            folded = join_in_blocks(folded, theirs, "target", how="left")
+        return folded
+
+
+NO_DETAILS = Details()
+
+
 def with_path_count(folds: Folds) -> Folds:
     """The given folds, preceded by the number of ``paths``."""
     return {"paths": Sum("1", "bigint"), **folds}
@@ -163,10 +198,17 @@ def merge_parts(parts: DataFrame, folds: Folds) -> DataFrame:
     return parts.groupBy("source", "target").agg(*results)
 
 
-def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = False) -> DataFrame:
+def fold_paths(
+    first: Links,
+    second: Links,
+    folds: Folds,
+    ascending: bool = False,
+    details: Details = NO_DETAILS,
+) -> DataFrame:
     """``(source, target, paths, *folds)`` for all nodes joined by a first and a second link.
 
     ``ascending`` keeps only ``source < target``, which halves the work of a symmetric measure.
+    The columns of the ``details`` are added.
     """
     left = first.rows.selectExpr("source", "target AS via", "value AS x")
     right = second.rows.selectExpr("source AS via", "target", "value AS y")
@@ -175,17 +217,19 @@ def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = Fals
     def fold(paths: DataFrame) -> DataFrame:
         return sum_up(paths.where("source < target") if ascending else paths, folds)
 
-    def fold_packed(steps: DataFrame) -> DataFrame:
+    def fold_packed(steps: DataFrame, added: Details = NO_DETAILS) -> DataFrame:
         if not blocks:
-            return fold(_packed_paths(steps, second.packs(ascending), first.hot_targets, ascending))
+            packs = second.packs(ascending)
+            return added.added_to(fold(_packed_paths(steps, packs, first.hot_targets, ascending)))
         placed = blocks.place(steps, "source")
         packs = blocks.deliver(second.packs(), placed, "via")
-        return fold(_unpacked(join_in_blocks(placed, packs, "via"))).drop(BLOCK)
+        folded = fold(_unpacked(join_in_blocks(placed, packs, "via")))
+        return added.added_in(blocks, folded, packs).drop(BLOCK)
 
     ordinary, from_hot = first.hot_sources.split(left, "source")
     ordinary, through_hot = second.hot_sources.split(ordinary, "via")
     if not (first.hot_sources or second.hot_sources):
-        return fold_packed(ordinary)
+        return fold_packed(ordinary, details)
 
     hot_steps = from_hot.unionByName(through_hot)
     salted = salted_join(
@@ -197,14 +241,14 @@ def fold_paths(first: Links, second: Links, folds: Folds, ascending: bool = Fals
         expands=True,
     )
     if not second.hot_sources:
-        return fold_packed(ordinary).unionByName(fold(salted))
+        return fold_packed(ordinary, details).unionByName(details.added_to(fold(salted)))
     if not blocks:
-        return merge_parts(fold_packed(ordinary).unionByName(fold(salted)), folds)
+        return details.added_to(merge_parts(fold_packed(ordinary).unionByName(fold(salted)), folds))
 
     # Merging shuffles every pair, and only a source with a link to a hot node has any to merge.
     of_others, of_fans = keys_of(through_hot, "source").split(ordinary, "source")
     merged = merge_parts(fold_packed(of_fans).unionByName(fold(salted)), folds)
-    return fold_packed(of_others).unionByName(merged)
+    return fold_packed(of_others, details).unionByName(details.added_to(merged))
 
 
 def _packed_paths(

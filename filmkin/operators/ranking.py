@@ -94,32 +94,44 @@ def _number_by_range(rows: DataFrame, group: str, order: Order) -> DataFrame:
     return ranged.join(shifts, [group, "_range"]).select(*rows.columns, position, "group_size")
 
 
-def draw_from_queues(wants: DataFrame, members: DataFrame, queue: str) -> DataFrame:
+def draw_from_queues(
+    wants: DataFrame, members: DataFrame, queue: str, taken: DataFrame | None = None
+) -> DataFrame:
     """Join each row of ``wants`` to the first ``depth`` members of its queue, and no others.
 
     ``members`` carries a ``position`` from 1 within each queue. The work follows the number of
     members drawn, not the length of the queues, and a queue that everyone wants is salted.
+    A row of ``taken`` keeps a ``position`` from the wants that agree with its other columns.
     """
     details = [column for column in members.columns if column not in (queue, "position")]
 
     def page_of(position: str) -> Column:
         return F.expr(f"({position} - 1) DIV {PAGE_SIZE}")
 
-    pages = members.groupBy(F.struct(queue, page_of("position").alias("_n")).alias("_page")).agg(
+    page = F.struct(queue, page_of("position").alias("_n")).alias("_page")
+    pages = members.groupBy(page).agg(
         F.collect_list(F.struct("position", *details)).alias("_members")
     )
-    asked, count = materialize_counted(
+    asking = (
         wants.where("depth > 0")
         .withColumn("_n", F.explode(F.sequence(F.lit(0), page_of("depth"))))
         .withColumn("_page", F.struct(queue, "_n"))
     )
+    drawn = F.expr("position <= depth")
+    if taken is not None:
+        who = [column for column in taken.columns if column not in (queue, "position")]
+        gaps = taken.groupBy(*who, page).agg(F.collect_list("position").alias("_taken"))
+        asking = asking.join(gaps, [*who, "_page"], "left")
+        drawn &= F.expr("_taken IS NULL OR NOT array_contains(_taken, position)")
+    asked, count = materialize_counted(asking)
     # A page is hot once it makes as many rows as pairing the rows of a hot key would.
     limit = max(1, hot_key_rows(wants.sparkSession) ** 2 // PAGE_SIZE)
     hot = find_hot_keys(asked, ["_page"], limit)[0] if count > limit else NO_HOT_KEYS
     return (
         salted_join(asked, pages, "_page", left_hot=hot, expands=True)
-        .select(*wants.columns, F.inline("_members"))
-        .where("position <= depth")
+        .select("*", F.inline("_members"))
+        .where(drawn)
+        .select(*wants.columns, "position", *details)
         .drop("depth")
     )
 

@@ -91,3 +91,10 @@ def test_one_fan_of_a_guest_does_not_get_all_votes_shuffled(matrix, plain, neigh
     assert_same_rows(found.collect(), expected.collect())
     # Each user has one more link, to themselves, which marks the movies that they have seen.
     assert max(shuffles(found)) <= neighbors.count() + USERS < max(shuffles(expected)) / 4
+
+
+def test_votes_are_not_shuffled_to_meet_their_users_mean(matrix, plain, neighbors):
+    recipe = Recipe(length=3, centered=True)
+    found, expected = (recommend_from_neighbors(m, neighbors, recipe) for m in (matrix, plain))
+    assert_same_rows(found.collect(), expected.collect())
+    assert max(shuffles(found)) <= neighbors.count()
