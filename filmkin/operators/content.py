@@ -19,6 +19,7 @@ from filmkin.functions.numeric import is_finite, round9, safe_ratio
 from filmkin.operators.hubs import Shortlist
 from filmkin.operators.matching import best_covered_targets, best_matches
 from filmkin.operators.matrix import RatingMatrix
+from filmkin.operators.paths import Details
 from filmkin.operators.prediction import Divisor, neighbor_votes, weighted_score
 from filmkin.operators.ranking import (
     Order,
@@ -27,7 +28,7 @@ from filmkin.operators.ranking import (
     number_within,
     top_per_group,
 )
-from filmkin.operators.skew import enrich, find_hot_keys, look_up, salted_join
+from filmkin.operators.skew import find_hot_keys, look_up
 from filmkin.workspace import materialize
 
 _PROFILE_VECTOR = ("map_keys(weights) AS dims", "map_values(weights) AS `values`")
@@ -198,15 +199,15 @@ def blend_with_neighbors(
         return described.withColumn("queue", F.struct("profile", "genre_ids").cast("string"))
 
     shortlist = Shortlist(length, alike=same_votes_and_genres)
-    candidates = (
-        neighbor_votes(matrix, neighbors, mark_seen=True, shortlist=shortlist)
-        .where("NOT seen")
-        .select("user_id", "movie_id", weighted_score(Divisor.SUM).alias("collaborative"))
-    )
-    described = enrich(candidates, genres, "movie_id")
     tastes = profiles(user_genre_weights(matrix, catalog), "user_id")
+    details = Details(
+        materialize(tastes.withColumnRenamed("user_id", "source")),
+        materialize(genres.withColumnRenamed("movie_id", "target")),
+    )
     scored = (
-        salted_join(described, tastes, "user_id", left_hot=matrix.hot_users)
+        neighbor_votes(matrix, neighbors, mark_seen=True, shortlist=shortlist, details=details)
+        .where("NOT seen")
+        .withColumn("collaborative", weighted_score(Divisor.SUM))
         .withColumn("content", content_score(F.col("weights")))
         .withColumn("score", round9(F.col("collaborative") + content_weight * F.col("content")))
     )

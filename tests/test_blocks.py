@@ -8,6 +8,7 @@ import pytest
 
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING
 from filmkin.operators.collaborative import Recipe, recommend_from_neighbors
+from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.similarity import pair_stats
 from filmkin.operators.skew import HOT_KEY_SETTING
 from tests.support import assert_same_rows, frame, matrix_of
@@ -98,3 +99,10 @@ def test_votes_are_not_shuffled_to_meet_their_users_mean(matrix, plain, neighbor
     found, expected = (recommend_from_neighbors(m, neighbors, recipe) for m in (matrix, plain))
     assert_same_rows(found.collect(), expected.collect())
     assert max(shuffles(found)) <= neighbors.count()
+
+
+def test_candidates_are_not_shuffled_to_meet_genres_and_tastes(session, matrix, plain, neighbors):
+    catalog = session.range(900).selectExpr("id AS movie_id", "array(int(id % 7)) AS genre_ids")
+    found, expected = (blend_with_neighbors(m, neighbors, catalog, 5.0, 3) for m in (matrix, plain))
+    assert_same_rows(found.collect(), expected.collect())
+    assert max(shuffles(found)) <= neighbors.count() + USERS
