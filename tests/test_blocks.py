@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from filmkin.operators import walks
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING
 from filmkin.operators.collaborative import Recipe, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
@@ -106,3 +107,26 @@ def test_candidates_are_not_shuffled_to_meet_genres_and_tastes(session, matrix,
     found, expected = (blend_with_neighbors(m, neighbors, catalog, 5.0, 3) for m in (matrix, plain))
     assert_same_rows(found.collect(), expected.collect())
     assert max(shuffles(found)) <= neighbors.count() + USERS
+
+
+def test_a_walk_in_blocks_shuffles_less(spark, ratings, monkeypatch):
+    session, moved, fold = spark.newSession(), [], walks.fold_paths
+    session.conf.set(BLOCK_SETTING, 450)
+    matrix = matrix_of(session, ratings)
+
+    def measuring(*arguments):
+        (step := fold(*arguments)).collect()
+        moved.append(sum(shuffles(step, "dataSize")))
+        return step
+
+    def walk(among) -> tuple[list, int]:
+        moved.clear()
+        users = session.range(USERS).toDF("user_id")
+        found = walks.closest_by_walk(among, users, 1_000, 0.03, most_raters=100)
+        return found.drop("rank").collect(), max(moved)
+
+    monkeypatch.setattr(walks, "fold_paths", measuring)
+    found, in_blocks = walk(matrix)
+    expected, without = walk(replace(matrix, user_blocks=None, movie_blocks=None))
+    assert_same_rows(found, expected)
+    assert in_blocks < 0.6 * without
