@@ -25,7 +25,7 @@ from filmkin.operators.paths import (
     sum_up,
     with_path_count,
 )
-from filmkin.operators.ranking import draw_from_queues, number_within, top_per_group
+from filmkin.operators.ranking import PAGE_SIZE, draw_from_queues, number_within, top_per_group
 from filmkin.operators.skew import (
     MAX_BROADCAST_BYTES,
     MAX_HUBS,
@@ -39,6 +39,9 @@ from filmkin.workspace import materialize, materialize_counted, materialize_with
 # Queues pay only if they spare at least this share of their members.
 _WORTH_QUEUEING = 0.1
 
+# Queues that are drawn to their end travel in pages of this many members.
+_LONG_PAGE = 2_048
+
 
 @dataclass(frozen=True)
 class Hubs:
@@ -176,9 +179,10 @@ class Shortlist:
     It keeps ``length`` targets, and orders equal ones by ``tie_break`` of the id column. ``alike``
     adds a string ``queue`` to ``(target, profile)`` such that two targets of one queue differ
     only in the tie-break for every source that reaches them through hubs alone.
+    Without a ``length`` it keeps all targets.
     """
 
-    length: int
+    length: int | None
     tie_break: Callable[[str], Column] = F.asc
     alike: Callable[[DataFrame], DataFrame] = same_profile
 
@@ -236,18 +240,27 @@ def _fold_per_queue(hubs: Hubs, to_hubs: Links, members: DataFrame, folds: Folds
 
 
 def _queue_fronts(
-    per_queue: DataFrame, members: DataFrame, direct: DataFrame, length: int, details: Details
+    per_queue: DataFrame,
+    members: DataFrame,
+    direct: DataFrame,
+    length: int | None,
+    details: Details,
 ) -> DataFrame:
-    """For each source and queue, at least the first ``length`` members not reached directly."""
+    """For each source and queue, at least the first ``length`` members not reached directly.
+
+    The rows are made last of all, page by page, so whole queues are neither held nor shuffled.
+    """
+    depth = f"least(group_size, coalesce(count, 0) + {length})" if length else "group_size"
     places = members.select("queue", "position", "target")
     taken = materialize(direct.join(places, "target").select("source", "queue", "position"))
     wants = (
         per_queue.join(taken.groupBy("source", "queue").count(), ["source", "queue"], "left")
-        .withColumn("depth", F.expr(f"least(group_size, coalesce(count, 0) + {length})"))
+        .withColumn("depth", F.expr(depth))
         .drop("group_size", "count")
     )
     wants, places = details.added_to(wants), details.added_to(places)
-    return draw_from_queues(wants, places, "queue", taken).drop("queue", "position")
+    page_size = PAGE_SIZE if length else _LONG_PAGE
+    return draw_from_queues(wants, places, "queue", taken, page_size).drop("queue", "position")
 
 
 def _costly_hubs(first: Links, second: Links) -> Hubs:
@@ -271,11 +284,14 @@ def _costly_hubs(first: Links, second: Links) -> Hubs:
 
 
 def _queue_up(targets: DataFrame, shortlist: Shortlist) -> tuple[DataFrame, float]:
-    """The targets with their place in a queue, and the share of them behind a full shortlist."""
+    """The targets with their place in a queue, and the share of them behind a full shortlist.
+
+    If all are kept, it is the share of those behind the first page.
+    """
     queued = materialize(shortlist.alike(targets))
     (hot,) = find_hot_keys(queued, ["queue"])
     members, shares = materialize_with(
         number_within(queued, "queue", [shortlist.tie_break("target")], hot),
-        waiting=F.expr(f"avg(int(position > {shortlist.length}))"),
+        waiting=F.expr(f"avg(int(position > {shortlist.length or PAGE_SIZE}))"),
     )
     return members, shares["waiting"] or 0.0

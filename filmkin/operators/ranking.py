@@ -95,7 +95,11 @@ def _number_by_range(rows: DataFrame, group: str, order: Order) -> DataFrame:
 
 
 def draw_from_queues(
-    wants: DataFrame, members: DataFrame, queue: str, taken: DataFrame | None = None
+    wants: DataFrame,
+    members: DataFrame,
+    queue: str,
+    taken: DataFrame | None = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Join each row of ``wants`` to the first ``depth`` members of its queue, and no others.
 
@@ -106,7 +110,7 @@ def draw_from_queues(
     details = [column for column in members.columns if column not in (queue, "position")]
 
     def page_of(position: str) -> Column:
-        return F.expr(f"({position} - 1) DIV {PAGE_SIZE}")
+        return F.expr(f"({position} - 1) DIV {page_size}")
 
     page = F.struct(queue, page_of("position").alias("_n")).alias("_page")
     pages = members.groupBy(page).agg(
@@ -125,7 +129,7 @@ def draw_from_queues(
         drawn &= F.expr("_taken IS NULL OR NOT array_contains(_taken, position)")
     asked, count = materialize_counted(asking)
     # A page is hot once it makes as many rows as pairing the rows of a hot key would.
-    limit = max(1, hot_key_rows(wants.sparkSession) ** 2 // PAGE_SIZE)
+    limit = max(1, hot_key_rows(wants.sparkSession) ** 2 // page_size)
     hot = find_hot_keys(asked, ["_page"], limit)[0] if count > limit else NO_HOT_KEYS
     return (
         salted_join(asked, pages, "_page", left_hot=hot, expands=True)

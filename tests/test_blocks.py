@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from filmkin.operators import walks
+from filmkin.operators import prediction, walks
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING
 from filmkin.operators.collaborative import Recipe, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
@@ -130,3 +130,20 @@ def test_a_walk_in_blocks_shuffles_less(spark, ratings, monkeypatch):
     expected, without = walk(replace(matrix, user_blocks=None, movie_blocks=None))
     assert_same_rows(found, expected)
     assert in_blocks < 0.6 * without
+
+
+def test_every_movie_of_a_guest_gets_its_votes_without_a_shuffle(session):
+    rated = {(GUEST, movie): 1 + movie % 2 for movie in range(2_000, 6_200)}
+    rated |= {(user, movie): 5 for user in range(12) for movie in (user, 6_199 - user)}
+    links = [(u, n, 1 / k, k) for u in range(12) for k, n in enumerate((GUEST, (u + 1) % 12), 1)]
+    neighbors = frame(session, links, "user_id neighbor_id similarity rank")
+    votes = prediction.neighbor_votes(matrix_of(session, rated), neighbors, mark_seen=True)
+
+    cast = {}
+    for user, neighbor, similarity, _ in links:
+        for (rater, movie), rating in rated.items():
+            if rater == neighbor:
+                cast.setdefault((user, movie), []).append(similarity * 1e9 * rating)
+    expected = [(*pair, len(each), pair in rated, sum(each)) for pair, each in cast.items()]
+    assert sorted(row[:5] for row in votes.collect()) == sorted(expected)
+    assert max(shuffles(votes)) < len(expected) / 5
