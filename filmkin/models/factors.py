@@ -7,8 +7,12 @@ the model is the same whatever the partitioning and however many ratings one key
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +21,11 @@ from filmkin.functions.kernels import RIGHT_HAND_SIDE
 from filmkin.functions.numeric import round9
 from filmkin.models import ridge
 from filmkin.models.biases import BiasModel
+from filmkin.operators.blocks import BLOCK, group_in_blocks, join_in_blocks
 from filmkin.operators.matching import best_unrated_by_inner_product
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.workspace import Passes, spill
+from filmkin.operators.skew import with_key_in
+from filmkin.workspace import Passes, materialize, spill
 
 # Raising the diagonal by this share keeps a system solvable where huge values swamp the penalty.
 _JITTER = 1e-10
@@ -58,10 +64,16 @@ class FactorModel(BiasModel):
             F.array(*(draw / 2.0**64 for draw in draws)).alias("factors"),
         )
         passes = Passes(matrix.ratings.sparkSession)
-        for _ in range(training.iterations):
-            with passes.next():
-                users = fit_users(matrix, movies, mean, training)
-                movies = fit_movies(matrix, users, mean, training)
+        with (
+            _equations_of(matrix, mean, training.rank) as of_users,
+            _equations_of(matrix.transposed(), mean, training.rank) as of_movies,
+        ):
+            for _ in range(training.iterations):
+                with passes.next():
+                    users = solve_equations(of_users(movies), "user_id", training)
+                    equations = of_movies(users.withColumnRenamed("user_id", "movie_id"))
+                    equations = equations.withColumnRenamed("user_id", "movie_id")
+                    movies = solve_equations(equations, "movie_id", training)
         return cls(mean, users, movies)
 
     def rank(self) -> int | None:
@@ -90,17 +102,48 @@ def fit_users(
     matrix: RatingMatrix, movies: DataFrame, mean: float, training: Training
 ) -> DataFrame:
     """The best bias and factors for each user, given the ``movies``; unknown ones are average."""
-    rated = matrix.hot_users.gather(matrix.join_movies(movies, "left"), "user_id")
-    equations = normal_equations(rated, "user_id", mean, training.rank)
+    equations = _user_equations(matrix, mean, training.rank, movies)
     return solve_equations(equations, "user_id", training)
 
 
-def fit_movies(
-    matrix: RatingMatrix, users: DataFrame, mean: float, training: Training
-) -> DataFrame:
-    """The best bias and factors for each movie, given the ``users``; unknown ones are average."""
-    equations = movie_equations(matrix, users, mean, training.rank)
-    return solve_equations(equations, "movie_id", training)
+def _user_equations(matrix: RatingMatrix, mean: float, rank: int, movies: DataFrame) -> DataFrame:
+    rated = matrix.hot_users.gather(matrix.join_movies(movies, "left"), "user_id")
+    return normal_equations(rated, "user_id", mean, rank)
+
+
+@contextmanager
+def _equations_of(
+    matrix: RatingMatrix, mean: float, rank: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from fitted movies to the users' :func:`normal_equations`, to be called often.
+
+    The histories of a large matrix stay in their blocks. A movie's factors then travel once to
+    each block that rated it, and not once with every rating.
+    """
+    if not matrix.user_blocks:
+        yield partial(_user_equations, matrix, mean, rank)
+        return
+
+    def equations(movies: DataFrame) -> DataFrame:
+        fitted = blocks.deliver(movies.select("movie_id", "bias", "factors"), rated, "movie_id")
+        joined = join_in_blocks(rated, fitted, "movie_id", how="left")
+        ordinary = normal_equations(joined, "user_id", mean, rank)
+        if not matrix.hot_users:
+            return ordinary
+        theirs = with_key_in(movies, of_hot.ratings, "movie_id")
+        return ordinary.unionByName(_user_equations(of_hot, mean, rank, theirs))
+
+    blocks = matrix.user_blocks.coarse()
+    of_hot = matrix.with_ratings(materialize(matrix.hot_users.split(matrix.ratings, "user_id")[1]))
+    # Unlike a checkpoint, a cached table is known to be in its blocks and is not shuffled again.
+    packs = blocks.send(blocks.label(matrix.links().packs(), "via")).persist(StorageLevel.DISK_ONLY)
+    try:
+        packs.count()
+        cells = "inline(arrays_zip(targets, ys)) AS (movie_id, rating)"
+        rated = packs.selectExpr(BLOCK, "via AS user_id", cells)
+        yield equations
+    finally:
+        packs.unpersist()
 
 
 def movie_equations(matrix: RatingMatrix, users: DataFrame, mean: float, rank: int) -> DataFrame:
@@ -118,7 +161,7 @@ def normal_equations(
     what an equal row has put in.
     """
     inputs = with_others.selectExpr(
-        key,
+        *(column for column in with_others.columns if column in (BLOCK, key)),
         f"{sign} AS sign",
         f"rating - {mean!r}D - coalesce(bias, 0D) AS y",
         "1D AS x0",
@@ -127,7 +170,7 @@ def normal_equations(
     terms = (f"x{i} * y" if j == RIGHT_HAND_SIDE else f"x{i} * x{j}" for i, j in _cells(rank))
     sums = ", ".join(f"sum(sign * {term})" for term in terms)
     totals = ("sum(sign) AS n_ratings", f"array({sums}) AS sums")
-    return inputs.groupBy(key).agg(*map(F.expr, totals))
+    return group_in_blocks(inputs, key).agg(*map(F.expr, totals)).drop(BLOCK)
 
 
 def solve_equations(equations: DataFrame, key: str, training: Training) -> DataFrame:

@@ -68,6 +68,13 @@ class Blocks:
         near, far = cls(count, once(near_homes)), cls(count, once(far_homes))
         return near, far
 
+    def coarse(self) -> Blocks:
+        """Runs of these blocks as larger ones, for work that makes one row from each link."""
+        homes = self.homes()
+        count = self._light_tasks(homes)
+        merged = homes.withColumn(BLOCK, F.expr(f"int({BLOCK} * {count}L DIV {self.count})"))
+        return Blocks(count, lambda: merged)
+
     def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Partition about one row per link by ``keys``, into tasks of bounded size."""
         return rows.repartition(self._light_tasks(rows), *keys)

@@ -6,8 +6,9 @@ from dataclasses import replace
 
 import pytest
 
+from filmkin.models.factors import FactorModel, Training
 from filmkin.operators import prediction, walks
-from filmkin.operators.blocks import BLOCK, BLOCK_SETTING
+from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
 from filmkin.operators.collaborative import Recipe, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.similarity import pair_stats
@@ -147,3 +148,17 @@ def test_every_movie_of_a_guest_gets_its_votes_without_a_shuffle(session):
     expected = [(*pair, len(each), pair in rated, sum(each)) for pair, each in cast.items()]
     assert sorted(row[:5] for row in votes.collect()) == sorted(expected)
     assert max(shuffles(votes)) < len(expected) / 5
+
+
+def test_factors_travel_once_to_each_block(matrix, plain, ratings, monkeypatch):
+    copies, deliver = [], Blocks.deliver
+
+    def counting(*arguments):
+        copies.append((delivered := deliver(*arguments)).count())
+        return delivered
+
+    monkeypatch.setattr(Blocks, "deliver", counting)
+    training = Training(rank=2, iterations=2)
+    found, expected = (FactorModel.train(m, training).to_rows() for m in (matrix, plain))
+    assert_same_rows(found.collect(), expected.collect())
+    assert len(copies) == 4 and max(copies) < len(ratings) / 2
