@@ -162,3 +162,12 @@ def test_factors_travel_once_to_each_block(matrix, plain, ratings, monkeypatch):
     found, expected = (FactorModel.train(m, training).to_rows() for m in (matrix, plain))
     assert_same_rows(found.collect(), expected.collect())
     assert len(copies) == 4 and max(copies) < len(ratings) / 2
+
+
+def test_factors_from_blocks_predict_the_same_without_hot_keys(session, ratings):
+    calm = {pair: mark for pair, mark in ratings.items() if pair[0] != GUEST and pair[1] != HIT}
+    matrix = matrix_of(session, calm)
+    assert matrix.user_blocks and not matrix.is_skewed
+    plain, training = replace(matrix, user_blocks=None, movie_blocks=None), Training(2, 1)
+    found, expected = (FactorModel.train(m, training).predict(plain) for m in (matrix, plain))
+    assert_same_rows(found.collect(), expected.collect())
