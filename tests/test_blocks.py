@@ -171,3 +171,11 @@ def test_factors_from_blocks_predict_the_same_without_hot_keys(session, ratings)
     plain, training = replace(matrix, user_blocks=None, movie_blocks=None), Training(2, 1)
     found, expected = (FactorModel.train(m, training).predict(plain) for m in (matrix, plain))
     assert_same_rows(found.collect(), expected.collect())
+
+
+def test_a_part_of_a_matrix_is_trained_in_the_blocks_of_the_whole(matrix, plain):
+    earlier = matrix.ratings.where("(user_id + movie_id) % 5 > 0")
+    parts = [whole.with_ratings(earlier) for whole in (matrix, plain)]
+    assert parts[0].user_blocks is matrix.user_blocks
+    found, expected = (FactorModel.train(part, Training(2, 1)).to_rows() for part in parts)
+    assert_same_rows(found.collect(), expected.collect())
