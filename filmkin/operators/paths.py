@@ -83,16 +83,32 @@ class Links:
         return replace(self, stored_packs=materialize(self.packs(ordered=True)))
 
     def join_sources(self, per_source: DataFrame) -> DataFrame:
-        """Join the links to a table keyed by ``source``, pack by pack instead of link by link."""
+        """Join the links to a table keyed by ``source``, pack by pack instead of link by link.
+
+        Sources that have blocks are joined there. Most links to a target then lie in one task, so
+        an aggregate by target shuffles a few rows for each target and not one for each link.
+        """
         packs = self.packs().withColumnRenamed("via", "source")
-        joined = (
-            packs.join(per_source.hint("shuffle_hash"), "source")
-            .selectExpr(*per_source.columns, "ys", "posexplode(targets) AS (i, target)")
-            .selectExpr(*per_source.columns, "target", "ys[i] AS value")
-        )
+        _, hot = self.hot_sources.split(self.rows, "source")
+
+        def unpacked(loaded: DataFrame) -> DataFrame:
+            links = _unpacked(loaded.select(*per_source.columns, "targets", "ys"))
+            return links.withColumnRenamed("y", "value")
+
+        if self.source_blocks:
+            blocks = self.source_blocks.coarse()
+            dealt = f"pmod(hash(target), {blocks.count})"
+            singly = hot.selectExpr("source", "array(target)", "array(value)", dealt)
+            sent = blocks.send(blocks.label(packs, "source").union(singly))
+            theirs = blocks.deliver(per_source, sent, "source")
+            return unpacked(join_in_blocks(sent, theirs, "source"))
+
+        if self.hot_sources:
+            # The table is read twice, which would double the plan with every pass of a loop.
+            per_source = materialize(per_source)
+        joined = unpacked(packs.join(per_source.hint("shuffle_hash"), "source"))
         if not self.hot_sources:
             return joined
-        _, hot = self.hot_sources.split(self.rows, "source")
         return joined.unionByName(salted_join(hot, per_source, "source", left_hot=self.hot_sources))
 
 

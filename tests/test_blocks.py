@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from filmkin.models.biases import BiasModel
 from filmkin.models.factors import FactorModel, Training
 from filmkin.operators import prediction, walks
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
@@ -41,6 +42,7 @@ def session(spark):
     session.conf.set(HOT_KEY_SETTING, 60)
     session.conf.set(BLOCK_SETTING, 450)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
 
 
@@ -179,3 +181,21 @@ def test_a_part_of_a_matrix_is_trained_in_the_blocks_of_the_whole(matrix, plain)
     assert parts[0].user_blocks is matrix.user_blocks
     found, expected = (FactorModel.train(part, Training(2, 1)).to_rows() for part in parts)
     assert_same_rows(found.collect(), expected.collect())
+
+
+def test_sums_by_target_are_nearly_complete_before_their_shuffle(session, matrix, plain):
+    movies = session.range(960).toDF("source")
+    found, expected = (
+        m.links().reversed().prepacked().join_sources(movies).groupBy("target").sum("value")
+        for m in (matrix, plain)
+    )
+    assert_same_rows(found.collect(), expected.collect())
+    assert shuffles(found)[0] < shuffles(expected)[0] / 2
+    assert_same_rows(*(BiasModel.fit(m, 2, 10.0).to_rows().collect() for m in (matrix, plain)))
+
+
+@pytest.mark.parametrize("which", ["matrix", "plain"])
+def test_hot_keys_do_not_double_the_plan_with_every_join(request, session, which):
+    users = session.range(USERS).toDF("source")
+    joined = request.getfixturevalue(which).links().join_sources(users)
+    assert joined._jdf.queryExecution().analyzed().toString().count("Range (") <= 1
