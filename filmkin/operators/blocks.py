@@ -68,6 +68,12 @@ class Blocks:
         near, far = cls(count, once(near_homes)), cls(count, once(far_homes))
         return near, far
 
+    def renamed(self, names: DataFrame) -> Blocks:
+        """The same blocks for nodes that go by other ids; ``names`` has the old and the new id."""
+        homes = self.homes().join(names.toDF("node", "name"), "node")
+        moved = materialize(homes.selectExpr("name AS node", BLOCK))
+        return Blocks(self.count, lambda: moved)
+
     def coarse(self) -> Blocks:
         """Runs of these blocks as larger ones, for work that makes one row from each link."""
         homes = self.homes()

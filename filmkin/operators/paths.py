@@ -267,6 +267,39 @@ def fold_paths(
     return fold_packed(of_others, details).unionByName(details.added_to(merged))
 
 
+def paths_between(
+    wanted: DataFrame, steps: DataFrame, first: Links, back: Links
+) -> list[DataFrame]:
+    """The paths of just the ``wanted`` pairs of ``source`` and ``target``, found in blocks.
+
+    ``steps`` lead from a ``source`` to a ``via``; ``first`` tells the blocks and the hot ones of
+    those sources. The links ``back`` lead from targets to vias. A path has the columns of both
+    stored tables and the value ``y`` of its link. All paths of a pair are in the same table.
+    """
+    blocks, hot_sources = first.source_blocks, first.hot_sources
+    ordinary, from_hot = hot_sources.split(wanted, "source")
+    ordinary, to_hot = back.hot_sources.split(ordinary, "target")
+    placed = blocks.place(ordinary, "source")
+    packs = blocks.deliver(back.packs().toDF("target", "vias", "ys"), placed, "target")
+    ends = (
+        join_in_blocks(placed, packs, "target")
+        .selectExpr(*placed.columns, "ys", "posexplode(vias) AS (i, via)")
+        .selectExpr(*placed.columns, "via", "ys[i] AS y")
+    )
+    starts = blocks.place(hot_sources.split(steps, "source")[0], "source")
+    found = join_in_blocks(ends, starts, "source", "via")
+    if not (hot_sources or back.hot_sources):
+        return [found]
+
+    hot = materialize(from_hot.unionByName(to_hot))
+    starts = with_key_in(steps, hot, "source")
+    asked = salted_join(
+        hot, starts, "source", left_hot=hot_sources, right_hot=hot_sources, expands=True
+    )
+    ends = back.rows.selectExpr("source AS target", "target AS via", "value AS y")
+    return [found, asked.join(with_key_in(ends, hot, "target"), ["via", "target"])]
+
+
 def _packed_paths(
     left: DataFrame, packs: DataFrame, left_hot: HotKeys, ascending: bool
 ) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.functions.times import month_label
+from filmkin.operators.blocks import BLOCK
 from filmkin.operators.catalog import with_genre_ids
 from filmkin.operators.hubs import complete_by_lookup, fold_paths_with_floor
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.paths import Folds, Links
+from filmkin.operators.paths import Folds, Links, paths_between, sum_up
 from filmkin.operators.ranking import number_all, top_per_group
 from filmkin.operators.ratings import PAIR
 from filmkin.operators.similarity import USER_PAIR
@@ -125,15 +127,32 @@ def sampled_pair_stats(
         .drop("raters", "drawn", "rank")
     )
 
-    links = Links(rows.select("source", "target", "value"), *hot)
+    blocks = matrix.user_blocks and matrix.user_blocks.renamed(numbers)
+    links = Links(rows.select("source", "target", "value"), *hot, blocks, matrix.movie_blocks)
     followed, held = (links.with_rows(marked.where(test)) for test in ("followed", "NOT followed"))
+
+    def with_ids(pairs: DataFrame) -> DataFrame:
+        for end, name in zip(("source", "target"), USER_PAIR):
+            pairs = salted_join(pairs, numbers.toDF(name, end), end, left_hot=links.hot_sources)
+        return pairs
+
     met = fold_paths_with_floor(followed, links.reversed(), sums, meetings, ascending=True)
-    pairs = complete_by_lookup(met, held, links.reversed(), sums, min_overlap)
-    for end, name in zip(("source", "target"), USER_PAIR):
-        pairs = salted_join(pairs, numbers.toDF(name, end), end, left_hot=links.hot_sources)
+    if blocks:
+        pairs = _checked_in_blocks(matrix, with_ids(met), sums).where(f"paths >= {min_overlap}")
+    else:
+        pairs = with_ids(complete_by_lookup(met, held, links.reversed(), sums, min_overlap))
     return pairs.select(*USER_PAIR, F.col("paths").alias("overlap"), *sums)
 
 
+def _checked_in_blocks(matrix: RatingMatrix, candidates: DataFrame, sums: Folds) -> DataFrame:
+    """``(user_id, neighbor_id, paths, *sums)`` over the whole histories of the candidates."""
+    wanted, links = materialize(candidates.select(USER_PAIR)), matrix.links()
+    steps = links.rows.toDF("source", "via", "x")
+    parts = paths_between(wanted.toDF("source", "target"), steps, links, links)
+    summed = reduce(DataFrame.unionByName, (sum_up(paths, sums).drop(BLOCK) for paths in parts))
+    return summed.withColumnsRenamed(dict(zip(("source", "target"), USER_PAIR)))
+
+
 def bands_needed(min_jaccard: float, miss_rate: float) -> int:
     """The fewest bands that miss a pair at the threshold with at most the given probability."""
     hit = min_jaccard**_HASHES_PER_BAND
