@@ -199,3 +199,11 @@ def test_hot_keys_do_not_double_the_plan_with_every_join(request, session, which
     users = session.range(USERS).toDF("source")
     joined = request.getfixturevalue(which).links().join_sources(users)
     assert joined._jdf.queryExecution().analyzed().toString().count("Range (") <= 1
+
+
+def test_raters_are_not_shuffled_to_find_the_neighbors(session, matrix, plain, neighbors):
+    pairs = [(user, user % MARKETS + MARKETS * n) for user in range(USERS) for n in range(5)]
+    wanted = frame(session, [*pairs, (3, HIT), (GUEST, 0)], "user_id movie_id")
+    found, expected = (prediction.votes_on(m, neighbors, wanted) for m in (matrix, plain))
+    assert_same_rows(found.collect(), expected.collect())
+    assert max(shuffles(found)) <= neighbors.count() < max(shuffles(expected)) / 4
