@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators.matrix import RatingMatrix
+from filmkin.operators.paths import paths_between
 from filmkin.operators.ratings import PAIR
 from filmkin.operators.similarity import pair_stats
 from filmkin.operators.skew import look_up, salted_join
@@ -47,14 +50,33 @@ def _frequent_triples(
     rarer_first = "IF(a_likers <= b_likers, array(a, b), array(b, a))"
     partners = pairs.selectExpr(f"{rarer_first}[0] AS anchor", f"{rarer_first}[1] AS movie_id")
 
-    anchors = likes.ratings.selectExpr("movie_id AS anchor", "user_id")
-    both = salted_join(anchors, partners, "anchor", left_hot=likes.hot_movies, expands=True).join(
-        likes.ratings, PAIR, "left_semi"
-    )
     ids = F.sort_array(F.collect_list("movie_id")).alias("ids")
+    hot, blocks = likes.hot_movies, likes.movie_blocks
+    lists = _likers_of_both(likes, partners).groupBy("anchor", "user_id").agg(ids)
+    if not blocks:
+        return _counted_triples(hot.gather(lists, "anchor"), min_support)
+
+    # Salted counts are shuffled, those of rare triples too, so only the hits are salted.
+    ordinary, of_hits = hot.split(materialize(lists), "anchor")
+    triples = _counted_triples(ordinary.repartition(blocks.count, "anchor"), min_support)
+    return triples.union(_counted_triples(hot.gather(of_hits, "anchor"), min_support))
+
+
+def _likers_of_both(likes: RatingMatrix, partners: DataFrame) -> DataFrame:
+    """``(anchor, movie_id, user_id)`` for everyone who likes an anchor and a partner of it."""
+    if not likes.movie_blocks:
+        anchors = likes.ratings.selectExpr("movie_id AS anchor", "user_id")
+        asked = salted_join(anchors, partners, "anchor", left_hot=likes.hot_movies, expands=True)
+        return asked.join(likes.ratings, PAIR, "left_semi")
+    wanted, likers = materialize(partners.toDF("source", "target")), likes.links().reversed()
+    parts = paths_between(wanted, likers.rows.selectExpr("source", "target AS via"), likers, likers)
+    both = reduce(DataFrame.union, (paths.select("source", "target", "via") for paths in parts))
+    return likes.movie_blocks.spread(both, "source", "via").toDF("anchor", "movie_id", "user_id")
+
+
+def _counted_triples(lists: DataFrame, min_support: int) -> DataFrame:
     return (
-        likes.hot_movies.gather(both.groupBy("anchor", "user_id").agg(ids), "anchor")
-        .selectExpr("anchor", "ids", "posexplode(ids) AS (place, b)")
+        lists.selectExpr("anchor", "ids", "posexplode(ids) AS (place, b)")
         .selectExpr("anchor", "b", "explode(slice(ids, place + 2, size(ids))) AS c")
         .groupBy("anchor", "b", "c")
         .agg(F.count("*").alias("support"))
