@@ -87,6 +87,8 @@ class Blocks:
 
     def label(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the block of each row's ``key``. A node without a home gets one by its hash."""
+        if BLOCK in rows.columns:
+            return rows
         homes = self.homes().toDF(key, BLOCK).hint("shuffle_hash")
         anywhere = F.pmod(F.hash(F.col(key).cast("bigint")), F.lit(self.count))
         return rows.join(homes, key, "left").withColumn(BLOCK, F.coalesce(BLOCK, anywhere))
@@ -96,7 +98,12 @@ class Blocks:
         return labeled.repartitionById(self.count, BLOCK)
 
     def place(self, rows: DataFrame, key: str) -> DataFrame:
-        """Move the rows of each ordinary ``key`` to its block, together and packed as arrays."""
+        """Move the rows of each ordinary ``key`` to its block, together and packed as arrays.
+
+        Rows that name their block go straight there.
+        """
+        if BLOCK in rows.columns:
+            return self.send(rows)
         values = [column for column in rows.columns if column != key]
         packs = (
             self.spread(rows.where(F.isnotnull(key)), key)
@@ -144,4 +151,14 @@ def join_in_blocks(rows: DataFrame, table: DataFrame, *keys: str, how: str = "in
 
 def group_in_blocks(rows: DataFrame, *keys: str) -> GroupedData:
     """Group by ``keys``, and by the block if the rows have been sent to one."""
-    return rows.groupBy(*([BLOCK] if BLOCK in rows.columns else []), *keys)
+    return rows.groupBy(*block_of(rows), *keys)
+
+
+def block_of(rows: DataFrame) -> list[str]:
+    """The name of the block column if the rows have one, to add to a list of columns."""
+    return [BLOCK] if BLOCK in rows.columns else []
+
+
+def without_block(rows: DataFrame) -> DataFrame:
+    """The rows without their block, if they have one."""
+    return rows.drop(BLOCK)

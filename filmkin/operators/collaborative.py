@@ -23,6 +23,7 @@ from filmkin.operators.similarity import (
     edges_of_each,
     keep_nearest,
     nearest_neighbors,
+    neighbors_in_blocks,
 )
 from filmkin.operators.skew import salted_join
 from filmkin.workspace import materialize
@@ -88,6 +89,13 @@ def choose_neighbors(
     return nearest_neighbors(matrix, recipe.measure, recipe.neighbors, recipe.min_overlap, users)
 
 
+def choose_voters(
+    matrix: RatingMatrix, recipe: Recipe, users: DataFrame | None = None
+) -> DataFrame:
+    """:func:`choose_neighbors` for a vote in the same matrix: the rows name their block, if any."""
+    return neighbors_in_blocks(matrix, recipe.measure, recipe.neighbors, recipe.min_overlap, users)
+
+
 def recommend(
     matrix: RatingMatrix, recipe: Recipe = NEAREST_NEIGHBORS, users: DataFrame | None = None
 ) -> DataFrame:
@@ -95,7 +103,7 @@ def recommend(
 
     Users without neighbors get no rows.
     """
-    return recommend_from_neighbors(matrix, choose_neighbors(matrix, recipe, users), recipe)
+    return recommend_from_neighbors(matrix, choose_voters(matrix, recipe, users), recipe)
 
 
 def recommend_each(

@@ -15,9 +15,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmkin.operators.blocks import block_of, without_block
 from filmkin.operators.paths import (
     NO_DETAILS,
     Details,
+    Finish,
     Folds,
     Links,
     fold_paths,
@@ -84,34 +86,58 @@ class Hubs:
         )
 
     def fold_around(
-        self, first: Links, second: Links, folds: Folds, min_paths: int = 1, ascending: bool = False
+        self,
+        first: Links,
+        second: Links,
+        folds: Folds,
+        min_paths: int = 1,
+        ascending: bool = False,
+        finish: Finish = without_block,
     ) -> DataFrame:
         """The rows of :func:`fold_paths` that have ``min_paths`` paths, not all through hubs."""
-        found = fold_paths(*self.removed_from(first, second), folds, ascending)
-        return self.complete(found, first, second, folds, min_paths)
+        complete = self.completion(first, second, folds, min_paths)
+        steps = self.removed_from(first, second)
+        return _finished(lambda found: finish(complete(found)), *steps, folds, ascending)
 
     def complete(
         self, found: DataFrame, held: Links, second: Links, folds: Folds, min_paths: int
     ) -> DataFrame:
         """Add to the ``found`` pairs their paths that begin with a ``held`` link to a hub."""
-        pairs = found.where(f"paths + {len(self)} >= {min_paths}")
-        pairs = self._with_profiles(pairs, held, "source", "xs")
-        pairs = pairs.where(f"paths >= {min_paths} OR paths + {_link_count('xs')} >= {min_paths}")
-        pairs = self._with_profiles(pairs, second.reversed(), "target", "ys")
+        return self.completion(held, second, folds, min_paths)(found)
+
+    def completion(self, held: Links, second: Links, folds: Folds, min_paths: int) -> Finish:
+        """:meth:`complete` as a step for each part of the found pairs."""
+        with_xs = self._profile_join(held, "source", "xs")
+        with_ys = self._profile_join(second.reversed(), "target", "ys")
         counted = with_path_count(folds)
         totals = [f"{fold.plus(name, self.sql)} AS {name}" for name, fold in counted.items()]
-        completed = pairs.selectExpr("source", "target", *totals)
-        return completed.where(f"paths >= {min_paths}") if min_paths > 1 else completed
+        hopeful = f"paths >= {min_paths} OR paths + {_link_count('xs')} >= {min_paths}"
+
+        def complete(found: DataFrame) -> DataFrame:
+            pairs = with_xs(found.where(f"paths + {len(self)} >= {min_paths}")).where(hopeful)
+            completed = with_ys(pairs).selectExpr(*block_of(found), "source", "target", *totals)
+            return completed.where(f"paths >= {min_paths}") if min_paths > 1 else completed
+
+        return complete
 
-    def _with_profiles(self, pairs: DataFrame, links: Links, end: str, name: str) -> DataFrame:
-        """Add the profile of one ``end``. Pairs stay in their blocks if the profiles are few."""
+    def _profile_join(self, links: Links, end: str, name: str) -> Finish:
+        """Adds the profile of one ``end``. Pairs stay in their blocks if the profiles are few."""
         profiles = self.profiles(links).toDF(end, name)
         if links.source_blocks:
             profiles, count = materialize_counted(profiles)
             # A row takes a word for each hub, and five for its id and headers.
             if 8 * (len(self) + 5) * count <= MAX_BROADCAST_BYTES:
-                return pairs.join(F.broadcast(profiles), end, "left")
-        return salted_join(pairs, profiles, end, "left", left_hot=links.hot_sources)
+                return lambda pairs: pairs.join(F.broadcast(profiles), end, "left")
+        return lambda pairs: salted_join(pairs, profiles, end, "left", left_hot=links.hot_sources)
+
+
+def _finished(
+    finish: Finish, first: Links, second: Links, folds: Folds, ascending: bool
+) -> DataFrame:
+    """Fold the paths, and finish them part by part if they lie in blocks, or else as a whole."""
+    if first.source_blocks:
+        return fold_paths(first, second, folds, ascending, finish=finish)
+    return finish(fold_paths(first, second, folds, ascending))
 
 
 def _link_count(profile: str) -> str:
@@ -119,7 +145,12 @@ def _link_count(profile: str) -> str:
 
 
 def fold_paths_with_floor(
-    first: Links, second: Links, folds: Folds, min_paths: int, ascending: bool = False
+    first: Links,
+    second: Links,
+    folds: Folds,
+    min_paths: int,
+    ascending: bool = False,
+    finish: Finish = without_block,
 ) -> DataFrame:
     """The rows of :func:`fold_paths` that have at least ``min_paths`` paths.
 
@@ -128,20 +159,25 @@ def fold_paths_with_floor(
     filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). It works for any number of hot nodes.
     """
     hot, hubs = second.hot_sources, Hubs(second.hot_sources.hubs)
+
+    def floored(found: DataFrame) -> DataFrame:
+        return finish(found.where(f"paths >= {min_paths}"))
+
     if not hot or min_paths < 2:
-        return fold_paths(first, second, folds, ascending).where(f"paths >= {min_paths}")
+        return _finished(floored, first, second, folds, ascending)
     if hot.count == len(hubs) < min_paths:
-        return hubs.fold_around(first, second, folds, min_paths, ascending)
+        return hubs.fold_around(first, second, folds, min_paths, ascending, finish)
 
     ordinary, to_hot = hot.split(first.rows, "target")
     sized = hot.with_sizes(to_hot, "target", "size")
     hottest = top_per_group(sized, ["source"], [F.desc("size"), "target"], min_paths - 1)
     held = first.with_rows(materialize(hottest))
     searching = ordinary.unionByName(to_hot.join(held.rows, ["source", "target"], "left_anti"))
-    found = fold_paths(first.with_rows(searching), second, folds, ascending)
+    search = first.with_rows(searching), second, folds, ascending
     if hot.count == len(hubs):
-        return hubs.complete(found, held, second, folds, min_paths)
-    return complete_by_lookup(found, held, second, folds, min_paths)
+        complete = hubs.completion(held, second, folds, min_paths)
+        return _finished(lambda found: finish(complete(found)), *search)
+    return finish(complete_by_lookup(fold_paths(*search), held, second, folds, min_paths))
 
 
 def complete_by_lookup(
@@ -194,6 +230,7 @@ def fold_leading_paths(
     shortlist: Shortlist,
     min_paths: int = 1,
     details: Details = NO_DETAILS,
+    finish: Finish = without_block,
 ) -> DataFrame:
     """Enough rows of :func:`fold_paths_with_floor` to contain each source's best targets.
 
@@ -202,10 +239,13 @@ def fold_leading_paths(
     its shortlist: the shortlist's length, plus one for each member reached in another way too.
     """
 
+    def detailed(found: DataFrame) -> DataFrame:
+        return finish(details.added_to(found))
+
     def without_queues() -> DataFrame:
         if min_paths == 1:
-            return fold_paths(first, second, folds, details=details)
-        return details.added_to(fold_paths_with_floor(first, second, folds, min_paths))
+            return fold_paths(first, second, folds, details=details, finish=finish)
+        return fold_paths_with_floor(first, second, folds, min_paths, finish=detailed)
 
     hubs = _costly_hubs(first, second)
     if len(hubs) < min_paths:
@@ -220,15 +260,16 @@ def fold_leading_paths(
     fans = materialize(hubs.profiles(first).where(enough_hubs))
     others, of_fans = map(first.with_rows, keys_of(fans, "source").split(first.rows, "source"))
     if min_paths == 1:
-        of_others = fold_paths(*hubs.removed_from(others, second), folds, details=details)
+        steps = hubs.removed_from(others, second)
+        of_others = fold_paths(*steps, folds, details=details, finish=finish)
     else:
-        of_others = details.added_to(hubs.fold_around(others, second, folds, min_paths))
+        of_others = hubs.fold_around(others, second, folds, min_paths, finish=detailed)
     direct = materialize(hubs.fold_around(of_fans, second, folds, min_paths))
 
     to_hubs = Links(hubs.links_of(fans), hot_targets=first.hot_targets)
     per_queue = _fold_per_queue(hubs, to_hubs, members, folds).where(f"paths >= {min_paths}")
     only_by_hubs = _queue_fronts(per_queue, members, direct, shortlist.length, details)
-    return of_others.unionByName(details.added_to(direct)).unionByName(only_by_hubs)
+    return of_others.unionByName(finish(details.added_to(direct).unionByName(only_by_hubs)))
 
 
 def _fold_per_queue(hubs: Hubs, to_hubs: Links, members: DataFrame, folds: Folds) -> DataFrame:

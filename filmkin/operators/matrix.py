@@ -70,6 +70,10 @@ class RatingMatrix:
         rows = self.ratings.selectExpr("user_id AS source", "movie_id AS target", "rating AS value")
         return Links(rows, self.hot_users, self.hot_movies, self.user_blocks, self.movie_blocks)
 
+    def with_user_block(self, rows: DataFrame) -> DataFrame:
+        """Rows with a ``user_id`` and, if there are blocks, that user's block."""
+        return self.user_blocks.label(rows, "user_id") if self.user_blocks else rows
+
     def users(self) -> DataFrame:
         """``(user_id, n_movies)`` for every user."""
         return self.ratings.groupBy("user_id").agg(F.count("*").alias("n_movies"))

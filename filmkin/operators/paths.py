@@ -13,14 +13,21 @@ node take a salted join instead. :mod:`filmkin.operators.hubs` avoids making mos
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.blocks import BLOCK, Blocks, group_in_blocks, join_in_blocks
+from filmkin.operators.blocks import (
+    BLOCK,
+    Blocks,
+    block_of,
+    group_in_blocks,
+    join_in_blocks,
+    without_block,
+)
 from filmkin.operators.skew import (
     NO_HOT_KEYS,
     HotKeys,
@@ -37,7 +44,8 @@ from filmkin.workspace import materialize, spread
 class Links:
     """Distinct weighted links ``(source, target, value)`` and the hot nodes at either end.
 
-    If the links are many, the nodes at either end may have blocks.
+    If the links are many, the nodes at either end may have blocks, and the rows may name the
+    block of their source.
     """
 
     rows: DataFrame
@@ -50,7 +58,7 @@ class Links:
     @classmethod
     def measure(cls, rows: DataFrame, source_blocks: Blocks | None = None) -> Links:
         """Materialize the links and find their hot nodes."""
-        links = rows.select("source", "target", "value")
+        links = rows.select(*block_of(rows), "source", "target", "value")
         stored, hot = materialize_measured(links, "source", "target")
         return cls(stored, *hot, source_blocks)
 
@@ -62,7 +70,8 @@ class Links:
 
     def with_rows(self, rows: DataFrame) -> Links:
         """Some of these links, possibly with other values."""
-        return replace(self, rows=rows.select("source", "target", "value"), stored_packs=None)
+        links = rows.select(*block_of(rows), "source", "target", "value")
+        return replace(self, rows=links, stored_packs=None)
 
     def packs(self, ordered: bool = False) -> DataFrame:
         """``(via, targets, ys)``: the links of every ordinary source as two aligned arrays."""
@@ -160,6 +169,10 @@ class Listing:
 
 Folds = Mapping[str, Fold]
 
+# The last step of a fold, such as a ranking. It is given parts of the result, each with all rows of
+# its sources. A part with a block column lies in its blocks, where a ranking needs no shuffle.
+Finish = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Details:
@@ -220,13 +233,14 @@ def fold_paths(
     folds: Folds,
     ascending: bool = False,
     details: Details = NO_DETAILS,
+    finish: Finish = without_block,
 ) -> DataFrame:
     """``(source, target, paths, *folds)`` for all nodes joined by a first and a second link.
 
     ``ascending`` keeps only ``source < target``, which halves the work of a symmetric measure.
     The columns of the ``details`` are added.
     """
-    left = first.rows.selectExpr("source", "target AS via", "value AS x")
+    left = first.rows.selectExpr(*block_of(first.rows), "source", "target AS via", "value AS x")
     right = second.rows.selectExpr("source AS via", "target", "value AS y")
     blocks = first.source_blocks
 
@@ -238,16 +252,16 @@ def fold_paths(
             packs = second.packs(ascending)
             return added.added_to(fold(_packed_paths(steps, packs, first.hot_targets, ascending)))
         placed = blocks.place(steps, "source")
-        packs = blocks.deliver(second.packs(), placed, "via")
+        packs = blocks.deliver(second.packs(), steps if block_of(steps) else placed, "via")
         folded = fold(_unpacked(join_in_blocks(placed, packs, "via")))
-        return added.added_in(blocks, folded, packs).drop(BLOCK)
+        return added.added_in(blocks, folded, packs)
 
     ordinary, from_hot = first.hot_sources.split(left, "source")
     ordinary, through_hot = second.hot_sources.split(ordinary, "via")
     if not (first.hot_sources or second.hot_sources):
-        return fold_packed(ordinary, details)
+        return finish(fold_packed(ordinary, details))
 
-    hot_steps = from_hot.unionByName(through_hot)
+    hot_steps = without_block(from_hot.unionByName(through_hot))
     salted = salted_join(
         hot_steps,
         with_key_in(right, hot_steps, "via") if blocks else right,
@@ -257,14 +271,19 @@ def fold_paths(
         expands=True,
     )
     if not second.hot_sources:
-        return fold_packed(ordinary, details).unionByName(details.added_to(fold(salted)))
+        of_hot = finish(details.added_to(fold(salted)))
+        return finish(fold_packed(ordinary, details)).unionByName(of_hot)
+
+    def merged(steps: DataFrame) -> DataFrame:
+        parts = without_block(fold_packed(steps)).unionByName(fold(salted))
+        return finish(details.added_to(merge_parts(parts, folds)))
+
     if not blocks:
-        return details.added_to(merge_parts(fold_packed(ordinary).unionByName(fold(salted)), folds))
+        return merged(ordinary)
 
     # Merging shuffles every pair, and only a source with a link to a hot node has any to merge.
     of_others, of_fans = keys_of(through_hot, "source").split(ordinary, "source")
-    merged = merge_parts(fold_packed(of_fans).unionByName(fold(salted)), folds)
-    return fold_packed(of_others, details).unionByName(details.added_to(merged))
+    return finish(fold_packed(of_others, details)).unionByName(merged(of_fans))
 
 
 def paths_between(

@@ -10,7 +10,7 @@ from filmkin.models.biases import BiasModel
 from filmkin.models.factors import FactorModel, Training
 from filmkin.operators import prediction, walks
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
-from filmkin.operators.collaborative import Recipe, recommend_from_neighbors
+from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.similarity import pair_stats
 from filmkin.operators.skew import HOT_KEY_SETTING
@@ -207,3 +207,25 @@ def test_raters_are_not_shuffled_to_find_the_neighbors(session, matrix, plain, n
     found, expected = (prediction.votes_on(m, neighbors, wanted) for m in (matrix, plain))
     assert_same_rows(found.collect(), expected.collect())
     assert max(shuffles(found)) <= neighbors.count() < max(shuffles(expected)) / 4
+
+
+@pytest.fixture
+def stored_shuffles(session, monkeypatch) -> list[int]:
+    """The number of rows in each shuffle behind a checkpoint."""
+    sizes, kind = [], type(session.range(0))
+    checkpoint = kind.checkpoint
+
+    def measuring(rows):
+        stored = checkpoint(rows)
+        sizes.extend(shuffles(rows))
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", measuring)
+    return sizes
+
+
+def test_neighbors_are_shuffled_only_on_their_way_to_the_vote(matrix, plain, stored_shuffles):
+    recipe = Recipe(neighbors=25, min_overlap=5, length=3, exclude_seen=True)
+    rows = (found := recommend(matrix, recipe)).collect()
+    assert sum(size > 20 * USERS for size in (*stored_shuffles, *shuffles(found))) == 1
+    assert_same_rows(rows, recommend(plain, recipe).collect())
