@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from filmkin.workspace import materialize, once, task_count
+from filmkin.operators.skew import fits_broadcast
+from filmkin.workspace import materialize, once, spill, task_count
 
 BLOCK = "_block"
 BLOCK_SETTING = "spark.filmkin.blockRows"
@@ -149,6 +150,22 @@ def join_in_blocks(rows: DataFrame, table: DataFrame, *keys: str, how: str = "in
     return rows.join(table.hint("shuffle_hash"), [BLOCK, *keys], how)
 
 
+def enrich_lists(lists: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join computed ``lists`` to a stored table, without scattering them by its ``key``.
+
+    Lists from one task name the same movies again and again. They stay together as a block, which
+    gets each row of a large table once. So no key is hot, and the result compresses well.
+    """
+    if fits_broadcast(table):
+        return lists.join(F.broadcast(table), key, "left")
+    stored = spill(lists.withColumn(BLOCK, F.spark_partition_id()))
+    count = 1 + (stored.agg(F.max(BLOCK)).first()[0] or 0)
+    routes = stored.select(BLOCK, key).distinct()
+    sides = stored, table.join(routes.hint("shuffle_hash"), key)
+    sent = (side.repartitionById(count, BLOCK) for side in sides)
+    return without_block(join_in_blocks(*sent, key, how="left"))
+
+
 def group_in_blocks(rows: DataFrame, *keys: str) -> GroupedData:
     """Group by ``keys``, and by the block if the rows have been sent to one."""
     return rows.groupBy(*block_of(rows), *keys)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import constant_map, genre_ids, sorted_structs
+from filmkin.operators.blocks import enrich_lists
 from filmkin.operators.ranking import top_per_group
-from filmkin.operators.skew import enrich
 
 # A genre dictionary up to this size becomes part of the plan; a larger one is joined.
 MAX_INLINE_GENRES = 200
@@ -43,7 +43,7 @@ def with_genre_names(movies: DataFrame, genres: DataFrame) -> DataFrame:
 def with_titles(rows: DataFrame, movies: DataFrame, title: str = "title") -> DataFrame:
     """Add each movie's ``title``; a movie that the catalog lacks stays, with null."""
     titles = movies.select("movie_id", F.col(title).alias("title"))
-    return enrich(rows, titles, "movie_id").select(*rows.columns, "title")
+    return enrich_lists(rows, titles, "movie_id").select(*rows.columns, "title")
 
 
 def best_per_genre(movies: DataFrame, stats: DataFrame, min_raters: int, length: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmkin.operators import prediction
+from filmkin.operators.blocks import block_of
 from filmkin.operators.hubs import Shortlist
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.prediction import Divisor
@@ -130,13 +131,15 @@ def recommend_from_neighbors(
     tie_break = _last_as_text if recipe.ties_by_id_text else F.asc
     shortlist = Shortlist(recipe.length, tie_break)
     if recipe.centered:
-        votes = prediction.centered_votes(matrix, neighbors, recipe.exclude_seen, shortlist)
+        vote = prediction.centered_votes
         score = prediction.centered_score(recipe.divisor, recipe.damping)
     else:
-        votes = prediction.neighbor_votes(matrix, neighbors, recipe.exclude_seen, shortlist)
+        vote = prediction.neighbor_votes
         score = prediction.weighted_score(recipe.divisor)
     ties = [] if recipe.ties_by_id_text else [F.desc("support")]
-    return _best_voted(votes, score, [*ties, tie_break("movie_id")], recipe.length)
+    ties.append(tie_break("movie_id"))
+    best = partial(_best_voted, score=score, ties=ties, length=recipe.length)
+    return vote(matrix, neighbors, recipe.exclude_seen, shortlist, finish=best)
 
 
 def _last_as_text(column: str) -> Column:
@@ -144,8 +147,9 @@ def _last_as_text(column: str) -> Column:
 
 
 def _best_voted(votes: DataFrame, score: Column, ties: list[Column], length: int) -> DataFrame:
-    scored = votes.where("NOT seen").select(*PAIR, score.alias("score"), "support")
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), *ties], length)
+    owner = ["user_id", *block_of(votes)]
+    scored = votes.where("NOT seen").select(*owner, "movie_id", score.alias("score"), "support")
+    ranked = top_per_group(scored, owner, [F.desc("score"), *ties], length)
     return ranked.select("user_id", "rank", "movie_id", "score", "support")
 
 

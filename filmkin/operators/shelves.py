@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from filmkin.functions.arrays import or_empty, sorted_structs
 from filmkin.functions.numeric import round9, safe_ratio
+from filmkin.operators.blocks import enrich_lists
 from filmkin.operators.ranking import top_per_group
-from filmkin.operators.skew import HotKeys, enrich, find_hot_keys, salted_join
+from filmkin.operators.skew import HotKeys, find_hot_keys, salted_join
 from filmkin.sources.store import Output
 from filmkin.workspace import Passes, scratch, spill
 
@@ -46,7 +47,7 @@ def diversify(lists: DataFrame, catalog: DataFrame, length: int, penalty: float)
     entries = sorted_structs(round9(-F.col("score")).alias("loss"), movie.alias("of"))
     shelf = F.aggregate(F.sequence(F.lit(1), F.lit(length)), F.col("entries"), settle)
     return (
-        enrich(lists, catalog.select("movie_id", "genre_ids"), "movie_id")
+        enrich_lists(lists, catalog.select("movie_id", "genre_ids"), "movie_id")
         .groupBy("user_id")
         .agg(entries.alias("entries"))
         .select("user_id", F.posexplode(F.slice(shelf, 1, length)).alias("place", "pick"))

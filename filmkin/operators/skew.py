@@ -233,8 +233,13 @@ def enrich(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     A table that is measured to be small is broadcast. Otherwise the rows are stored, so that their
     hot keys can be counted and salted.
     """
-    widths = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
-    count, size = widths.limit(MAX_BROADCAST_KEYS + 1).agg(F.count("*"), F.sum("bytes")).first()
-    if count <= MAX_BROADCAST_KEYS and (size or 0) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return look_up(spill(rows), table, key, how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is measured to be small enough for every executor to hold."""
+    widths = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    count, size = widths.limit(MAX_BROADCAST_KEYS + 1).agg(F.count("*"), F.sum("bytes")).first()
+    return count <= MAX_BROADCAST_KEYS and (size or 0) <= MAX_BROADCAST_BYTES

@@ -10,6 +10,7 @@ from filmkin.models.biases import BiasModel
 from filmkin.models.factors import FactorModel, Training
 from filmkin.operators import prediction, walks
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
+from filmkin.operators.catalog import with_titles
 from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.similarity import pair_stats
@@ -229,3 +230,20 @@ def test_neighbors_are_shuffled_only_on_their_way_to_the_vote(matrix, plain, sto
     rows = (found := recommend(matrix, recipe)).collect()
     assert sum(size > 20 * USERS for size in (*stored_shuffles, *shuffles(found))) == 1
     assert_same_rows(rows, recommend(plain, recipe).collect())
+
+
+def test_lists_are_ranked_in_their_blocks(matrix, plain, neighbors):
+    recipe = Recipe(length=60)
+    found, expected = (recommend_from_neighbors(m, neighbors, recipe) for m in (matrix, plain))
+    assert_same_rows(found.collect(), expected.collect())
+    assert max(shuffles(found)) <= neighbors.count()
+
+
+def test_a_large_catalog_does_not_scatter_the_lists(session, monkeypatch):
+    monkeypatch.setattr("filmkin.operators.skew.MAX_BROADCAST_BYTES", 0)
+    lists = session.range(0, 400, 1, 4).selectExpr("id DIV 10 AS user_id", "id % 10 AS movie_id")
+    movies = session.range(9).selectExpr("id AS movie_id", "string(id) AS title")
+    found = with_titles(lists, movies).selectExpr("*", "spark_partition_id()").collect()
+    titles = [*map(str, range(9)), None]
+    assert_same_rows(found, [(n // 10, n % 10, titles[n % 10], n // 100) for n in range(400)])
+    assert with_titles(lists.limit(0), movies).isEmpty()
