@@ -86,7 +86,8 @@ def centered_votes(
     means = materialize(means)
     deviations = matrix.join_users(means).selectExpr(*PAIR, "rating - user_mean AS rating")
     details = Details(of_sources=means.withColumnRenamed("user_id", "source"))
-    centered = matrix.with_ratings(deviations)
+    # Hot keys have the ratings read several times, each of which would repeat the join.
+    centered = matrix.with_ratings(materialize(deviations) if matrix.is_skewed else deviations)
     return neighbor_votes(centered, neighbors, mark_seen, shortlist, details, finish)
 
 

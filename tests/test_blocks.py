@@ -247,3 +247,8 @@ def test_a_large_catalog_does_not_scatter_the_lists(session, monkeypatch):
     titles = [*map(str, range(9)), None]
     assert_same_rows(found, [(n // 10, n % 10, titles[n % 10], n // 100) for n in range(400)])
     assert with_titles(lists.limit(0), movies).isEmpty()
+
+
+def test_a_guest_does_not_have_the_ratings_centered_again_and_again(matrix, neighbors):
+    votes = prediction.centered_votes(matrix, neighbors)
+    assert votes._jdf.queryExecution().analyzed().toString().count("- user_mean") <= 1
