@@ -78,12 +78,13 @@ class Links:
         if self.stored_packs is not None:
             return self.stored_packs
         ordinary, _ = self.hot_sources.split(self.rows, "source")
-        pack = F.collect_list(F.struct("target", "value"))
+        # Unless the targets must be in order, the values are: runs of equal ones compress well.
+        entry = F.struct("target", "value") if ordered else F.struct("value", "target")
         deal = self.source_blocks.spread if self.source_blocks else spread
         return (
             deal(ordinary, "source")
             .groupBy("source")
-            .agg((F.sort_array(pack) if ordered else pack).alias("pack"))
+            .agg(F.sort_array(F.collect_list(entry)).alias("pack"))
             .selectExpr("source AS via", "pack.target AS targets", "pack.value AS ys")
         )
 

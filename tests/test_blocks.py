@@ -252,3 +252,10 @@ def test_a_large_catalog_does_not_scatter_the_lists(session, monkeypatch):
 def test_a_guest_does_not_have_the_ratings_centered_again_and_again(matrix, neighbors):
     votes = prediction.centered_votes(matrix, neighbors)
     assert votes._jdf.queryExecution().analyzed().toString().count("- user_mean") <= 1
+
+
+def test_equal_ratings_lie_side_by_side_in_a_pack(matrix, ratings):
+    packs = matrix.links().packs().collect()
+    assert all(ys == sorted(ys) for _, _, ys in packs)
+    unpacked = {(user, movie): y for user, movies, ys in packs for movie, y in zip(movies, ys)}
+    assert unpacked == {pair: mark for pair, mark in ratings.items() if pair[0] != GUEST}
