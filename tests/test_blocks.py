@@ -8,7 +8,7 @@ import pytest
 
 from filmkin.models.biases import BiasModel
 from filmkin.models.factors import FactorModel, Training
-from filmkin.operators import prediction, walks
+from filmkin.operators import collaborative, prediction, walks
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
 from filmkin.operators.catalog import with_titles
 from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
@@ -259,3 +259,13 @@ def test_equal_ratings_lie_side_by_side_in_a_pack(matrix, ratings):
     assert all(ys == sorted(ys) for _, _, ys in packs)
     unpacked = {(user, movie): y for user, movies, ys in packs for movie, y in zip(movies, ys)}
     assert unpacked == {pair: mark for pair, mark in ratings.items() if pair[0] != GUEST}
+
+
+def test_an_old_list_travels_as_one_row(session, monkeypatch, stored_shuffles):
+    monkeypatch.setattr("filmkin.operators.skew.MAX_BROADCAST_BYTES", 0)
+    places = session.range(0, 400, 1, 4).selectExpr("id DIV 10 user_id", "int(id % 10 + 1) rank")
+    new, old = (places.selectExpr("*", f"{n} AS movie_id") for n in ("rank + 0L", "14L - rank"))
+    found = collaborative.with_old_ranks(new, old.where("user_id > 0"))
+    expected = [(u, r, m, 14 - m if u and m > 3 else None) for u, r, m in new.collect()]
+    assert_same_rows(found.collect(), expected)
+    assert [size for size in (*stored_shuffles, *shuffles(found)) if size > 40] == [400]
