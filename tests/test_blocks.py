@@ -14,7 +14,7 @@ from filmkin.operators.catalog import with_titles
 from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.similarity import pair_stats
-from filmkin.operators.skew import HOT_KEY_SETTING
+from filmkin.operators.skew import HOT_KEY_SETTING, without_key_in
 from tests.support import assert_same_rows, frame, matrix_of
 
 MARKETS, USERS, GUEST, HIT = 8, 240, 1_000, 5_000
@@ -269,3 +269,12 @@ def test_an_old_list_travels_as_one_row(session, monkeypatch, stored_shuffles):
     expected = [(u, r, m, 14 - m if u and m > 3 else None) for u, r, m in new.collect()]
     assert_same_rows(found.collect(), expected)
     assert [size for size in (*stored_shuffles, *shuffles(found)) if size > 40] == [400]
+
+
+@pytest.mark.parametrize("leaving", [3, 37])
+def test_rows_are_not_shuffled_when_few_keys_go_or_few_stay(session, monkeypatch, leaving):
+    monkeypatch.setattr("filmkin.operators.skew.MAX_BROADCAST_KEYS", 5)
+    rows = session.range(400).selectExpr("id DIV 10 AS user_id", "id")
+    kept = without_key_in(rows, session.range(leaving).toDF("user_id"), "user_id")
+    assert sorted(row.id for row in kept.collect()) == list(range(10 * leaving, 400))
+    assert shuffles(kept) == []
