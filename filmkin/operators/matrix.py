@@ -11,8 +11,8 @@ from pyspark.sql.types import IntegerType, LongType
 from filmkin.operators.blocks import Blocks
 from filmkin.operators.paths import Links
 from filmkin.operators.ranking import top_per_group
-from filmkin.operators.ratings import PAIR, latest_ratings, means_by_user
-from filmkin.operators.skew import HotKeys, hot_keys_among, look_up, salted_join
+from filmkin.operators.ratings import PAIR, latest_by_user, means_by_user, usable
+from filmkin.operators.skew import HotKeys, find_hot_keys, hot_keys_among, look_up, salted_join
 from filmkin.workspace import materialize, materialize_counted
 
 # Sums over smaller ratings keep ample precision for nine decimals.
@@ -48,7 +48,10 @@ class RatingMatrix:
     def from_log(cls, log: DataFrame, with_times: bool = False) -> RatingMatrix:
         """The current ratings of a log, with their ``rated_at`` if asked for."""
         times = ["rated_at"] if with_times else []
-        return cls.of(latest_ratings(log).select(*PAIR, "rating", *times))
+        (hot,) = find_hot_keys(usable(log), ["user_id"])
+        ordinary, of_hot = latest_by_user(log, hot)
+        latest = ordinary.unionByName(of_hot) if hot else ordinary
+        return cls.of(latest.select(*PAIR, "rating", *times))
 
     @property
     def is_skewed(self) -> bool:

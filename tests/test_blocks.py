@@ -13,6 +13,7 @@ from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
 from filmkin.operators.catalog import with_titles
 from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
+from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.similarity import pair_stats
 from filmkin.operators.skew import HOT_KEY_SETTING, without_key_in
 from tests.support import assert_same_rows, frame, matrix_of
@@ -278,3 +279,15 @@ def test_rows_are_not_shuffled_when_few_keys_go_or_few_stay(session, monkeypatch
     kept = without_key_in(rows, session.range(leaving).toDF("user_id"), "user_id")
     assert sorted(row.id for row in kept.collect()) == list(range(10 * leaving, 400))
     assert shuffles(kept) == []
+
+
+@pytest.fixture(scope="module")
+def log(matrix):
+    return matrix.ratings.selectExpr("*", "timestamp_seconds(movie_id) AS rated_at")
+
+
+def test_a_history_is_stored_in_one_piece_unless_it_is_a_guests(log, matrix):
+    stored = RatingMatrix.from_log(log).ratings
+    assert_same_rows(stored.collect(), matrix.ratings.collect())
+    pieces = stored.selectExpr("user_id", "spark_partition_id()").distinct().groupBy("user_id")
+    assert [user for user, count in pieces.count().collect() if count > 1] == [GUEST]
