@@ -291,3 +291,10 @@ def test_a_history_is_stored_in_one_piece_unless_it_is_a_guests(log, matrix):
     assert_same_rows(stored.collect(), matrix.ratings.collect())
     pieces = stored.selectExpr("user_id", "spark_partition_id()").distinct().groupBy("user_id")
     assert [user for user, count in pieces.count().collect() if count > 1] == [GUEST]
+
+
+def test_more_ratings_are_centered_by_more_tasks(matrix):
+    means = matrix.ratings.groupBy("user_id").avg("rating").toDF("user_id", "user_mean")
+    found = replace(matrix, user_blocks=replace(matrix.user_blocks, count=640)).deviations(means)
+    assert_same_rows(found.collect(), matrix.centered().ratings.collect())
+    assert found.rdd.getNumPartitions() >= 40
