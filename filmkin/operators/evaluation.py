@@ -15,7 +15,7 @@ from filmkin.functions.numeric import BILLION
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.prediction import neighbor_ratings, votes_on
 from filmkin.operators.ranking import number_within
-from filmkin.operators.ratings import PAIR, means_by_user
+from filmkin.operators.ratings import PAIR, latest_by_user, means_by_user, usable
 from filmkin.operators.similarity import (
     COSINE,
     PEARSON,
@@ -26,7 +26,8 @@ from filmkin.operators.similarity import (
     pair_stats,
     similarity_graph,
 )
-from filmkin.workspace import materialize_with
+from filmkin.operators.skew import NO_HOT_KEYS, find_hot_keys
+from filmkin.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -40,15 +41,18 @@ class Holdout:
     @classmethod
     def of_latest(cls, log: DataFrame, one_in: int = 5) -> Holdout:
         """Hold out the latest fifth, or other part, of each user's ratings, rounded down."""
-        matrix = RatingMatrix.from_log(log, with_times=True)
+        (hot,) = find_hot_keys(usable(log), ["user_id"])
+        ordinary, of_hot = latest_by_user(log, hot)
         latest_first = [F.desc_nulls_last("rated_at"), F.desc("movie_id")]
-        numbered = number_within(matrix.ratings, "user_id", latest_first, matrix.hot_users)
-        marked, counts = materialize_with(
-            numbered.selectExpr(*PAIR, "rating", f"position <= group_size DIV {one_in} AS held"),
-            held=F.count_if("held"),
-        )
-        training = matrix.with_ratings(marked.where("NOT held").drop("held"))
-        return cls(training, marked.where("held").drop("held"), counts["held"])
+        numbered = number_within(ordinary, "user_id", latest_first, NO_HOT_KEYS)
+        if hot:
+            theirs = number_within(materialize(of_hot), "user_id", latest_first, hot)
+            numbered = numbered.unionByName(theirs)
+        held = f"position <= group_size DIV {one_in} AS held"
+        matrix = RatingMatrix.of(numbered.selectExpr(*PAIR, "rating", held))
+        training = matrix.with_ratings(matrix.ratings.where("NOT held").drop("held"))
+        held_out = matrix.ratings.where("held").drop("held")
+        return cls(training, held_out, held_out.count())
 
     def with_user_means(self) -> DataFrame:
         """The held-out ratings with ``user_mean``, the mean of the user's training ratings."""

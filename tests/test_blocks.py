@@ -13,10 +13,11 @@ from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
 from filmkin.operators.catalog import with_titles
 from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
+from filmkin.operators.evaluation import Holdout
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.similarity import pair_stats
 from filmkin.operators.skew import HOT_KEY_SETTING, without_key_in
-from tests.support import assert_same_rows, frame, matrix_of
+from tests.support import assert_same_rows, frame, histories, matrix_of
 
 MARKETS, USERS, GUEST, HIT = 8, 240, 1_000, 5_000
 
@@ -298,3 +299,12 @@ def test_more_ratings_are_centered_by_more_tasks(matrix):
     found = replace(matrix, user_blocks=replace(matrix.user_blocks, count=640)).deviations(means)
     assert_same_rows(found.collect(), matrix.centered().ratings.collect())
     assert found.rdd.getNumPartitions() >= 40
+
+
+def test_ratings_are_cleaned_and_held_out_in_one_shuffle(log, ratings, stored_shuffles):
+    holdout = Holdout.of_latest(log)
+    assert sum(size >= 15 * USERS for size in stored_shuffles) == 1
+    latest_first = {user: sorted(own, reverse=True) for user, own in histories(ratings).items()}
+    held = {(user, movie) for user, own in latest_first.items() for movie in own[: len(own) // 5]}
+    assert {row[:2] for row in holdout.held_out.collect()} == held and holdout.size == len(held)
+    assert {row[:2] for row in holdout.training.ratings.collect()} == ratings.keys() - held
