@@ -28,6 +28,9 @@ _BLOCK_FACTOR = 4
 # Below this many queries, another block costs more than it gains.
 _SMALLEST_BLOCK = 250
 
+# A query that must visit a run of shards meets up to this many of them in one tile.
+_SHARDS_PER_VISIT = 16
+
 TieOrder = Sequence[tuple[str, str]]
 _BY_TARGET: TieOrder = (("target", "ascending"),)
 
@@ -191,37 +194,50 @@ def best_unrated_by_inner_product(
         )
     )
 
-    def unrated_matches(visits: DataFrame, visited: int) -> DataFrame:
-        found = _visit(visits, targets, visited, visited * n_queries, kernels.inner_product)
+    def unrated_matches(visits: DataFrame, among: DataFrame, visited: int) -> DataFrame:
+        found = _visit(visits, among, visited, visited * n_queries, kernels.inner_product)
         return matrix.unseen(found.selectExpr("query AS user_id", "target AS movie_id", "score"))
 
     def cut(scored: DataFrame) -> DataFrame:
         return top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], length)
 
-    best = cut(unrated_matches(queries.withColumn("shard", F.lit(0).cast("bigint")), 1))
+    best = cut(unrated_matches(queries.withColumn("shard", F.lit(0).cast("bigint")), targets, 1))
     if shards <= 1:
         return best
 
     best = materialize(best)
     last = best.where(F.col("rank") == length).selectExpr("user_id AS query", "score AS at_least")
     needed = F.try_divide(F.col("at_least") - 1e-9, F.sqrt(dot("values", "values")))
+    # Users who stop at the same shard travel together, once for each run of shards before it.
+    ends = _marks(shards)
+    run = f"end * {shards}L + (shard - 1) DIV {_SHARDS_PER_VISIT}"
     visits = (
         queries.join(last, "query", "left")
         .withColumn("needed", needed)
         .withColumn("end", _first_hopeless_shard(targets, shards))
         .where("end > 1")
-        .withColumn("shard", F.expr("explode(sequence(1L, end - 1))"))
+        .withColumn("shard", F.expr(f"explode(sequence(1L, end - 1, {_SHARDS_PER_VISIT}))"))
+        .withColumn("shard", F.expr(run))
         .drop("needed", "end")
     )
-    return cut(best.drop("rank").unionByName(unrated_matches(visits, shards - 1)))
-
+    runs = (
+        targets.withColumn("end", F.explode(F.lit([*ends, shards])))
+        .where("shard BETWEEN 1 AND end - 1")
+        .withColumn("shard", F.expr(run))
+        .drop("end")
+    )
+    return cut(best.drop("rank").unionByName(unrated_matches(visits, runs, len(ends))))
 
-def _first_hopeless_shard(targets: DataFrame, shards: int) -> Column:
-    """A shard from which on no movie has the ``needed`` potential, or the number of shards.
 
-    Only shards a quarter further apart each time are looked at, some dozens for any catalog.
-    """
+def _marks(shards: int) -> list[int]:
+    """Shards a quarter further apart each time, some dozens for any catalog."""
     marks = {math.ceil(1.25**step) for step in range(math.ceil(math.log(shards, 1.25)) + 1)}
-    peaks = targets.where(F.col("shard").isin(*marks)).groupBy("shard").max("potential").collect()
+    return sorted(mark for mark in marks if mark < shards)
+
+
+def _first_hopeless_shard(targets: DataFrame, shards: int) -> Column:
+    """A mark from which on no movie has the ``needed`` potential, or the number of shards."""
+    marked = targets.where(F.col("shard").isin(*_marks(shards)))
+    peaks = marked.groupBy("shard").max("potential").collect()
     hopeless = (F.when(F.col("needed") > peak, shard) for shard, peak in sorted(peaks))
     return F.coalesce(*hopeless, F.lit(shards))

@@ -1,5 +1,6 @@
 """Blocks change how much is shuffled, and no result."""
 
+import math
 import random
 from collections.abc import Iterator
 from dataclasses import replace
@@ -8,7 +9,7 @@ import pytest
 
 from filmkin.models.biases import BiasModel
 from filmkin.models.factors import FactorModel, Training
-from filmkin.operators import collaborative, prediction, walks
+from filmkin.operators import collaborative, matching, prediction, walks
 from filmkin.operators.blocks import BLOCK, BLOCK_SETTING, Blocks
 from filmkin.operators.catalog import with_titles
 from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
@@ -308,3 +309,24 @@ def test_ratings_are_cleaned_and_held_out_in_one_shuffle(log, ratings, stored_sh
     held = {(user, movie) for user, own in latest_first.items() for movie in own[: len(own) // 5]}
     assert {row[:2] for row in holdout.held_out.collect()} == held and holdout.size == len(held)
     assert {row[:2] for row in holdout.training.ratings.collect()} == ratings.keys() - held
+
+
+def test_a_user_travels_once_to_a_run_of_shards(spark, monkeypatch):
+    session, visitors, visit = spark.newSession(), [], matching._visit
+    session.conf.set(HOT_KEY_SETTING, 4)
+
+    def counting(visits, *rest):
+        visitors.append(visits.count())
+        return visit(visits, *rest)
+
+    monkeypatch.setattr(matching, "_visit", counting)
+    users = session.range(20).selectExpr("id AS user_id", "array(cos(id), sin(id)) AS vector")
+    movies = session.range(80).selectExpr(
+        "id AS movie_id", "array(cos(id), sin(id)) AS vector", "1D AS potential"
+    )
+    rated = matrix_of(session, {(n, n): 3 for n in range(20)})
+    found = matching.best_unrated_by_inner_product(rated, users, movies, 3)
+    scores = [sorted(math.cos(u - m) for m in range(80) if m != u) for u in range(20)]
+    expected = [(u, rank, scores[u][-rank]) for u in range(20) for rank in (1, 2, 3)]
+    assert_same_rows(found.select("user_id", "rank", "score").collect(), expected)
+    assert visitors == [20, 2 * 20]
