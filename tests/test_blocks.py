@@ -330,3 +330,19 @@ def test_a_user_travels_once_to_a_run_of_shards(spark, monkeypatch):
     expected = [(u, rank, scores[u][-rank]) for u in range(20) for rank in (1, 2, 3)]
     assert_same_rows(found.select("user_id", "rank", "score").collect(), expected)
     assert visitors == [20, 2 * 20]
+
+
+def test_the_last_election_of_communities_shuffles_only_labels(matrix, monkeypatch):
+    sizes, kind = [], type(matrix.ratings)
+    checkpoint = kind.checkpoint
+
+    def measuring(rows):
+        stored = checkpoint(rows)
+        sizes.append(shuffles(rows, "dataSize"))
+        return stored
+
+    fresh = RatingMatrix.of(matrix.ratings)
+    monkeypatch.setattr(kind, "checkpoint", measuring)
+    assert fresh.user_blocks.homes().count() == USERS
+    last, before_last, *_ = sizes[0]
+    assert last < 0.8 * before_last
