@@ -264,7 +264,8 @@ def fold_leading_paths(
         of_others = fold_paths(*steps, folds, details=details, finish=finish)
     else:
         of_others = hubs.fold_around(others, second, folds, min_paths, finish=detailed)
-    direct = materialize(hubs.fold_around(of_fans, second, folds, min_paths))
+    onward = second.reached_by(of_fans) if first.source_blocks else second
+    direct = materialize(hubs.fold_around(of_fans, onward, folds, min_paths))
 
     to_hubs = Links(hubs.links_of(fans), hot_targets=first.hot_targets)
     per_queue = _fold_per_queue(hubs, to_hubs, members, folds).where(f"paths >= {min_paths}")

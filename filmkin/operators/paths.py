@@ -34,6 +34,7 @@ from filmkin.operators.skew import (
     enrich,
     keys_of,
     materialize_measured,
+    narrowed_to,
     salted_join,
     with_key_in,
 )
@@ -73,6 +74,11 @@ class Links:
         links = rows.select(*block_of(rows), "source", "target", "value")
         return replace(self, rows=links, stored_packs=None)
 
+    def reached_by(self, first: Links) -> Links:
+        """Only the links that continue one of the ``first``, if that takes no shuffle; else all."""
+        vias = first.rows.selectExpr("target AS source")
+        return self.with_rows(narrowed_to(self.rows, vias, "source"))
+
     def packs(self, ordered: bool = False) -> DataFrame:
         """``(via, targets, ys)``: the links of every ordinary source as two aligned arrays."""
         if self.stored_packs is not None:

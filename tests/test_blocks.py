@@ -346,3 +346,15 @@ def test_the_last_election_of_communities_shuffles_only_labels(matrix, monkeypat
     assert fresh.user_blocks.homes().count() == USERS
     last, before_last, *_ = sizes[0]
     assert last < 0.8 * before_last
+
+
+def test_fans_of_a_guest_do_not_get_every_history_shuffled(session, matrix, plain, stored_shuffles):
+    fans = [user for user in range(USERS) if user % MARKETS < 2]
+    links = [(u, n, 1 / k, k) for u in fans for k, n in enumerate((GUEST, (u + 8) % USERS), 1)]
+    neighbors = frame(session, links, "user_id neighbor_id similarity rank")
+    recipe = Recipe(length=3)
+    matrix.user_blocks.homes()
+    stored_shuffles.clear()
+    found = recommend_from_neighbors(matrix, neighbors, recipe)
+    assert max(stored_shuffles) < 10 * USERS
+    assert_same_rows(found.collect(), recommend_from_neighbors(plain, neighbors, recipe).collect())
