@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import DataFrame
@@ -21,9 +21,8 @@ from filmkin.operators.similarity import (
     PEARSON,
     USER_PAIR,
     both_directions,
-    edges_of_each,
     keep_nearest,
-    pair_stats,
+    neighbors_of_each,
     similarity_graph,
 )
 from filmkin.operators.skew import NO_HOT_KEYS, find_hot_keys
@@ -64,11 +63,9 @@ class Holdout:
 def rating_errors(holdout: Holdout, k: int, min_overlap: int) -> DataFrame:
     """``(method, held_out, predicted, rmse, mae)`` for the user's mean and both similarities."""
     training = holdout.training
-    stats = partial(pair_stats, min_overlap=min_overlap)
-    cosine, pearson = edges_of_each(training, (COSINE, PEARSON), stats)
+    cosine, pearson = neighbors_of_each(training, (COSINE, PEARSON), k, min_overlap)
 
-    def vote(name: str, edges: DataFrame, voters: RatingMatrix) -> DataFrame:
-        neighbors = keep_nearest(both_directions(edges), k)
+    def vote(name: str, neighbors: DataFrame, voters: RatingMatrix) -> DataFrame:
         votes = votes_on(voters, neighbors, holdout.held_out)
         return votes.selectExpr(*PAIR, f"try_divide(weighted, abs_weight) AS {name}")
 

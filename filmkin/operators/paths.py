@@ -318,7 +318,7 @@ def paths_between(
         return [found]
 
     hot = materialize(from_hot.unionByName(to_hot))
-    starts = with_key_in(steps, hot, "source")
+    starts = with_key_in(without_block(steps), hot, "source")
     asked = salted_join(
         hot, starts, "source", left_hot=hot_sources, right_hot=hot_sources, expands=True
     )

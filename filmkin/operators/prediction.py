@@ -181,8 +181,9 @@ def _neighbor_ratings_in_blocks(
 
 def votes_on(matrix: RatingMatrix, neighbors: DataFrame, wanted: DataFrame) -> DataFrame:
     """The vote sums for just the ``wanted`` pairs of user and movie that have any."""
+    voters = neighbors.select(*block_of(neighbors), *USER_PAIR, "similarity")
     return (
-        neighbor_ratings(matrix, neighbors.select(*USER_PAIR, "similarity"), wanted.select(PAIR))
+        neighbor_ratings(matrix, voters, wanted.select(PAIR))
         .groupBy(PAIR)
         .agg(
             F.expr(f"sum({_WEIGHT} * neighbor_rating) AS weighted"),

@@ -16,7 +16,7 @@ from filmkin.operators.collaborative import Recipe, recommend, recommend_from_ne
 from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.evaluation import Holdout
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.similarity import pair_stats
+from filmkin.operators.similarity import COSINE, PEARSON, neighbors_of_each, pair_stats
 from filmkin.operators.skew import HOT_KEY_SETTING, without_key_in
 from tests.support import assert_same_rows, frame, histories, matrix_of
 
@@ -358,3 +358,9 @@ def test_fans_of_a_guest_do_not_get_every_history_shuffled(session, matrix, plai
     found = recommend_from_neighbors(matrix, neighbors, recipe)
     assert max(stored_shuffles) < 10 * USERS
     assert_same_rows(found.collect(), recommend_from_neighbors(plain, neighbors, recipe).collect())
+
+
+def test_one_pass_ranks_the_neighbors_under_two_measures(matrix, plain):
+    in_blocks, without = (neighbors_of_each(m, (COSINE, PEARSON), 4, 3) for m in (matrix, plain))
+    for found, expected in zip(in_blocks, without, strict=True):
+        assert_same_rows(found.select(expected.columns).collect(), expected.collect())
