@@ -140,6 +140,23 @@ def draw_from_queues(
     )
 
 
+def lists_in_order(ranked: DataFrame, owners: DataFrame, owner: str, **lists: str) -> DataFrame:
+    """:func:`ranked_lists` sorted by owner, in one shuffle. Each list's owner must be given.
+
+    Both inputs are read twice, so they should be stored.
+    """
+    rows = ranked.select(owner, "rank", *lists.values())
+    entry = F.when(F.isnotnull("rank"), F.struct("rank", *lists.values()))
+    return (
+        rows.unionByName(owners.select(owner), allowMissingColumns=True)
+        .repartitionByRange(owner)
+        .groupBy(owner)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(owner, *(F.col(f"entries.{source}").alias(name) for name, source in lists.items()))
+        .sortWithinPartitions(owner)
+    )
+
+
 def ranked_lists(ranked: DataFrame, owners: DataFrame, owner: str, **lists: str) -> DataFrame:
     """One row per owner with the named columns as aligned lists in rank order.
 

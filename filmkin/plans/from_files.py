@@ -25,7 +25,7 @@ from filmkin.operators.collaborative import (
 )
 from filmkin.operators.evaluation import agreement
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.ranking import ranked_lists
+from filmkin.operators.ranking import lists_in_order
 from filmkin.operators.ratings import as_ratings, highest_ratings, usable, within_reach
 from filmkin.sources.delivery import Delivery, Intake, unpack
 from filmkin.sources.lines import parse_ratings
@@ -130,10 +130,10 @@ def run_title_lists_job(
     matrix, titles = _load(intake)
     counts = (f"{count}L AS {name}" for name, count in sorted(intake.lines_read.items()))
     output.publish("lines_read", spark.range(1, numPartitions=1).selectExpr(*counts))
-    titled = with_titles(recommend(matrix), titles)
+    titled = materialize(with_titles(recommend(matrix).drop("score", "support"), titles))
     users = matrix.users().select("user_id")
-    lists = ranked_lists(titled, users, "user_id", movie_ids="movie_id", titles="title")
-    return output.publish("title_lists", materialize(lists).orderBy("user_id"))
+    lists = lists_in_order(titled, users, "user_id", movie_ids="movie_id", titles="title")
+    return output.publish("title_lists", lists)
 
 
 def recommend_cosine(

@@ -16,6 +16,7 @@ from filmkin.operators.collaborative import Recipe, recommend, recommend_from_ne
 from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.evaluation import Holdout
 from filmkin.operators.matrix import RatingMatrix
+from filmkin.operators.ranking import lists_in_order
 from filmkin.operators.similarity import COSINE, PEARSON, neighbors_of_each, pair_stats
 from filmkin.operators.skew import HOT_KEY_SETTING, without_key_in
 from tests.support import assert_same_rows, frame, histories, matrix_of
@@ -364,3 +365,11 @@ def test_one_pass_ranks_the_neighbors_under_two_measures(matrix, plain):
     in_blocks, without = (neighbors_of_each(m, (COSINE, PEARSON), 4, 3) for m in (matrix, plain))
     for found, expected in zip(in_blocks, without, strict=True):
         assert_same_rows(found.select(expected.columns).collect(), expected.collect())
+
+
+def test_lists_are_built_and_sorted_in_one_shuffle(session):
+    ranked = session.range(90).selectExpr("id % 30 AS id", "-id AS rank", "nullif(id, 0) AS title")
+    found = lists_in_order(ranked, session.range(31), "id", titles="title")
+    expected = [*((n, [n + 60, n + 30, n or None]) for n in range(30)), (30, [])]
+    assert list(map(tuple, found.collect())) == expected
+    assert len(shuffles(found)) == 1
