@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmkin.operators.blocks import enrich_lists
 from filmkin.operators.collaborative import NEAREST_NEIGHBORS, Recipe, recommend
 from filmkin.operators.matrix import RatingMatrix
 from filmkin.operators.ranking import number_all
@@ -70,7 +71,7 @@ def run_text_id_job(
     matrix = RatingMatrix.of(highest_ratings(ratings))
     lists = recommend(matrix, replace(recipe, ties_by_id_text=False), asking)
     movies = materialize(movie_ids.join(titles, "movie_text", "left"))
-    named = enrich(lists.join(user_ids, "user_id"), movies, "movie_id")
+    named = enrich_lists(enrich_lists(lists, user_ids, "user_id"), movies, "movie_id")
     columns = ("user_text", "rank", "movie_text", "score", "support", "title")
     return output.publish("recommendations", named.select(*columns))
 
