@@ -166,9 +166,9 @@ def recommend_from_similar_movies(
 ) -> DataFrame:
     """Each user's best unrated movies by their own ratings of those movies' nearest movies."""
     shortlist = Shortlist(length, alike=prediction.same_weighted_mean)
-    votes = prediction.similar_movie_votes(matrix, materialize(similar), shortlist)
-    score = prediction.weighted_score(Divisor.SUM)
-    return _best_voted(votes, score, [F.desc("support"), F.asc("movie_id")], length)
+    score, ties = prediction.weighted_score(Divisor.SUM), [F.desc("support"), F.asc("movie_id")]
+    best = partial(_best_voted, score=score, ties=ties, length=length)
+    return prediction.similar_movie_votes(matrix, materialize(similar), shortlist, best)
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,10 @@ def centered_votes(
 
 
 def similar_movie_votes(
-    matrix: RatingMatrix, similar: DataFrame, shortlist: Shortlist | None = None
+    matrix: RatingMatrix,
+    similar: DataFrame,
+    shortlist: Shortlist | None = None,
+    finish: Finish = without_block,
 ) -> DataFrame:
     """The votes that a user's own ratings cast for other movies.
 
@@ -102,7 +105,7 @@ def similar_movie_votes(
     links = similar.selectExpr("similar_id AS source", "movie_id AS target", f"{_WEIGHT} AS value")
     own = similar.select("movie_id").distinct().selectExpr("movie_id", "movie_id", _OWN)
     to_similar = Links.measure(links.union(own), matrix.movie_blocks)
-    return _votes(matrix.links(), to_similar, "y", "x", shortlist)
+    return _votes(matrix.links(), to_similar, "y", "x", shortlist, finish=finish)
 
 
 def same_weighted_mean(profiles: DataFrame) -> DataFrame:

@@ -373,3 +373,12 @@ def test_lists_are_built_and_sorted_in_one_shuffle(session):
     expected = [*((n, [n + 60, n + 30, n or None]) for n in range(30)), (30, [])]
     assert list(map(tuple, found.collect())) == expected
     assert len(shuffles(found)) == 1
+
+
+def test_lists_from_similar_movies_are_ranked_in_their_blocks(session, matrix, plain):
+    alike = [(m, (m + MARKETS * n) % 960, 1 / n) for m in range(960) for n in (7, 20, 41, 77)]
+    similar = frame(session, alike, "movie_id similar_id similarity")
+    lists = collaborative.recommend_from_similar_movies
+    found, expected = (lists(m, similar, 40) for m in (matrix, plain))
+    assert_same_rows(rows := found.collect(), expected.collect())
+    assert max(shuffles(found)) < 0.7 * len(rows)
