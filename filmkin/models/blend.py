@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmkin.operators.collaborative import NEAREST_NEIGHBORS, Recipe, choose_neighbors
+from filmkin.operators.collaborative import NEAREST_NEIGHBORS, Recipe, choose_voters
 from filmkin.operators.evaluation import Holdout
 from filmkin.operators.prediction import votes_on, weighted_score
 from filmkin.operators.ratings import PAIR
@@ -24,7 +24,7 @@ def blend_inputs(holdout: Holdout, recipe: Recipe = NEAREST_NEIGHBORS) -> DataFr
     training = holdout.training
     overall = training.ratings.agg(F.avg("rating")).scalar()
     movie_means = training.ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
-    votes = votes_on(training, choose_neighbors(training, recipe), holdout.held_out)
+    votes = votes_on(training, choose_voters(training, recipe), holdout.held_out)
     return (
         training.with_ratings(holdout.with_user_means())
         .join_movies(movie_means, "left")
