@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmkin.operators.skew import fits_broadcast
@@ -33,6 +33,16 @@ _FEWEST_BLOCKS = 8
 _BLOCKS_PER_LIGHT_TASK = 16
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The number of links that fill a block."""
+    return int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def block_count(spark: SparkSession, n_links: float) -> int:
+    """The number of blocks that ``n_links`` need, and at least the session's number of tasks."""
+    return max(math.ceil(n_links / block_rows(spark)), task_count(spark))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """``count`` blocks. ``homes`` gives ``(node, block)`` rows, which are stored on first use."""
@@ -47,10 +57,9 @@ class Blocks:
         The links must be stored, and have no hot node at either end.
         """
         spark = links.sparkSession
-        size = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        if n_links < _FEWEST_BLOCKS * size:
+        if n_links < _FEWEST_BLOCKS * block_rows(spark):
             return None, None
-        count = max(math.ceil(n_links / size), task_count(spark))
+        count = block_count(spark, n_links)
 
         def near_homes() -> DataFrame:
             ends = near.spread(links.toDF("other", "node"), "node").groupBy("node")
@@ -75,6 +84,13 @@ class Blocks:
         moved = materialize(homes.selectExpr("name AS node", BLOCK))
         return Blocks(self.count, lambda: moved)
 
+    def recut(self, loads: DataFrame) -> Blocks:
+        """Other blocks for just the nodes in the stored ``(node, links)``, in the same order."""
+        count = block_count(loads.sparkSession, loads.agg(F.sum("links")).first()[0] or 0)
+        ranged = materialize(self.label(loads, "node").withColumnRenamed(BLOCK, "range"))
+        homes = _cut_ranges(ranged, count, "node")
+        return Blocks(count, lambda: homes)
+
     def coarse(self) -> Blocks:
         """Runs of these blocks as larger ones, for work that makes one row from each link."""
         homes = self.homes()
@@ -138,13 +154,18 @@ class Blocks:
         # Range bounds come from a sample, so the ranges are fixed before they are read twice.
         lined_up = nodes.repartitionByRange(self._light_tasks(nodes), "label", "node")
         ranged = materialize(lined_up.withColumn("range", F.spark_partition_id()))
-        sizes, starts = dict(ranged.groupBy("range").sum("links").collect()), [0]
-        for place in range(max(sizes, default=0) + 1):
-            starts.append(starts[-1] + sizes.get(place, 0))
-        within = F.sum("links").over(Window.partitionBy("range").orderBy("label", "node"))
-        start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[range]")
-        block = F.floor((start + within - F.col("links")) / (starts[-1] // self.count + 1))
-        return materialize(ranged.select("node", block.cast("int").alias(BLOCK)))
+        return _cut_ranges(ranged, self.count, "label", "node")
+
+
+def _cut_ranges(ranged: DataFrame, count: int, *order: str) -> DataFrame:
+    """Cut stored nodes, lined up by ``range`` and ``order``, into blocks of equally many links."""
+    sizes, starts = dict(ranged.groupBy("range").sum("links").collect()), [0]
+    for place in range(max(sizes, default=0) + 1):
+        starts.append(starts[-1] + sizes.get(place, 0))
+    within = F.sum("links").over(Window.partitionBy("range").orderBy(*order))
+    start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[range]")
+    block = F.floor((start + within - F.col("links")) / (starts[-1] // count + 1))
+    return materialize(ranged.select("node", block.cast("int").alias(BLOCK)))
 
 
 def join_in_blocks(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

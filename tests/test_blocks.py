@@ -2,10 +2,12 @@
 
 import math
 import random
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmkin.models.biases import BiasModel
 from filmkin.models.factors import FactorModel, Training
@@ -15,8 +17,11 @@ from filmkin.operators.catalog import with_titles
 from filmkin.operators.collaborative import Recipe, recommend, recommend_from_neighbors
 from filmkin.operators.content import blend_with_neighbors
 from filmkin.operators.evaluation import Holdout
+from filmkin.operators.hubs import Shortlist
 from filmkin.operators.matrix import RatingMatrix
-from filmkin.operators.ranking import lists_in_order
+from filmkin.operators.paths import Sum, fold_paths
+from filmkin.operators.ranking import lists_in_order, top_per_group
+from filmkin.operators.ratings import PAIR
 from filmkin.operators.similarity import COSINE, PEARSON, neighbors_of_each, pair_stats
 from filmkin.operators.skew import HOT_KEY_SETTING, without_key_in
 from tests.support import assert_same_rows, frame, histories, matrix_of
@@ -382,3 +387,53 @@ def test_lists_from_similar_movies_are_ranked_in_their_blocks(session, matrix, p
     found, expected = (lists(m, similar, 40) for m in (matrix, plain))
     assert_same_rows(rows := found.collect(), expected.collect())
     assert max(shuffles(found)) < 0.7 * len(rows)
+
+
+def test_votes_of_a_guest_are_not_shuffled_to_be_summed(session, matrix, plain):
+    rows = [(u, v, 1 / n, n) for u in range(USERS) for n, v in ((1, (u + 8) % USERS), (2, GUEST))]
+    fans = frame(session, rows, "user_id neighbor_id similarity rank")
+    # With lists longer than the guest's history, none of its votes can be spared.
+    shortlist = Shortlist(100)
+
+    def best(votes):
+        order = [F.expr("round(weighted / weight, 6)").desc(), "movie_id"]
+        return top_per_group(votes.drop(BLOCK), ["user_id"], order, 3).select(*PAIR, "rank")
+
+    found, expected = (
+        prediction.centered_votes(m, fans, True, shortlist, best) for m in (matrix, plain)
+    )
+    assert_same_rows(found.collect(), expected.collect())
+    assert max(shuffles(found)) <= matrix.ratings.count() < max(shuffles(expected)) / 4
+
+
+@pytest.mark.parametrize(
+    ("users", "guests", "block_rows"),
+    [(200, 0, 50), (200, 0, 20), (0, 2, 200)],
+    ids=["fans of a hit", "fans who overfill a block", "guests"],
+)
+def test_paths_of_hot_nodes_get_as_many_tasks_as_they_need(spark, users, guests, block_rows):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, 100)
+    session.conf.set(BLOCK_SETTING, block_rows)
+    cells = {(user, movie): 1 + user % 5 for user in range(users) for movie in (user, HIT)}
+    cells |= {(-1 - n, movie): 2 for n in range(guests) for movie in range(300)}
+    cells |= {(user, user % 300): 3 for user in range(12_000 * guests)}
+    matrix = matrix_of(session, cells)
+    first = matrix.links()
+    if guests:
+        first = first.with_rows(first.rows.where("source < 0"))
+
+    def with_task(part):
+        return part.drop(BLOCK).withColumn("task", F.spark_partition_id())
+
+    sums = {"total": Sum("x * y")}
+    found = fold_paths(first, matrix.links().reversed(), sums, finish=with_task).collect()
+
+    raters, expected = histories((movie, user) for user, movie in cells), Counter()
+    for (user, movie), rating in cells.items():
+        for other in raters[movie] if user < 0 or not guests else ():
+            expected[user, other] += rating * cells[other, movie]
+    assert sorted((row.source, row.target, row.total) for row in found) == sorted(
+        (*pair, total) for pair, total in expected.items()
+    )
+    assert max(Counter(row.task for row in found).values()) <= 15 * block_rows
