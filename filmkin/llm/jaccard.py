@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmkin.llm.hashing import scramble
-from filmkin.llm.tasks import as_list, over_texts, slices
+from filmkin.llm.tasks import as_list, over_texts, slices, small_batches
 from filmkin.llm.voronoi import VoronoiJoin
 from filmkin.llm.words import split_words
 from filmkin.operators.graph import component_labels
@@ -69,8 +69,10 @@ def similar_documents(
     in :func:`similarity_groups`; those without words have a null class.
     """
     join = VoronoiJoin(_exact(threshold), **tuning)
-    members, links = _linked_classes(docs, shingle_words, join)
-    return SimilarDocuments(members, links.distinct().toDF("class_id", "other_id", "similarity"))
+    with small_batches(docs.sparkSession):
+        members, links = _linked_classes(docs, shingle_words, join)
+        pairs = spill(links.distinct().toDF("class_id", "other_id", "similarity"))
+    return SimilarDocuments(members, pairs)
 
 
 def similarity_groups(
@@ -86,8 +88,9 @@ def similarity_groups(
     Other columns are ignored, and no rows give no rows. ``tuning`` goes to :class:`VoronoiJoin`.
     """
     join = VoronoiJoin(_exact(threshold), connect_only=True, **tuning)
-    members, links = _linked_classes(docs, shingle_words, join)
-    labels = component_labels(links.select("a", "b")).toDF("class_id", "label")
+    with small_batches(docs.sparkSession):
+        members, links = _linked_classes(docs, shingle_words, join)
+        labels = component_labels(links.select("a", "b")).toDF("class_id", "label")
     labelled = spill(
         look_up(members, labels, "class_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("label", "class_id").alias("label")
@@ -124,12 +127,13 @@ def _linked_classes(
     )
     lone = _lone_shingles(sets_of(texts, min(1, _MARGIN * (1 - join.threshold))))
     hopeful = spill(_hopeful(classes, lone, join.threshold))
+    # For an inner join, a second worker would shingle each text just to rule out a null digest.
     sets = spill(
         sets_of(with_key_in(texts, hopeful, "row_key"), 1)
         .dropDuplicates(_DIGEST)
-        .join(hopeful.select(*_DIGEST, "id"), _DIGEST)
+        .join(hopeful.select(*_DIGEST, "id"), _DIGEST, "left")
         .select("id", "size", "elements")
-    )
+    ).where("id IS NOT NULL")
     placed = spill(sets.join(_first_regions(sets, join.threshold), "id"))
     links = join.links(placed.withColumn("region", F.explode("regions")))
 
